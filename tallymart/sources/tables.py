@@ -97,6 +97,9 @@ ORDER_CHANGES = Table("order_changes", RAW, {**CHANGE_HEADER, **_ORDER})
 SHIPMENT_CHANGES = Table("shipment_changes", RAW, {**CHANGE_HEADER, **_SHIPMENT})
 INVENTORY_CHANGES = Table("inventory_changes", RAW, {**CHANGE_HEADER, **_INVENTORY})
 EVENT_CHANGES = Table("event_changes", RAW, {**CHANGE_HEADER, **text("raw")})
+CHANGE_LOGS = (ORDER_CHANGES, SHIPMENT_CHANGES, INVENTORY_CHANGES, EVENT_CHANGES)
+
+LANDING_TABLES = (*RAW_TABLES, NEXT_CUSTOMERS, NEXT_PRODUCTS, *CHANGE_LOGS)
 
 # Cleaned and typed. Repeated rows and repeated or null ids are still there.
 
