@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.joins import lookup, null_safe_join
-from tallymart.operators.numbering import surrogate_key
 from tallymart.operators.ranking import greatest_per_key
 
 # The DELETE half of an update only carries the old values; the INSERT half says what happens.
@@ -44,20 +43,14 @@ def snapshot_diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return _images_as_changes(before.join(after, key, "full"), key)
 
 
-def dimension_upserts(
-    dimension: DataFrame, source: DataFrame, natural_key: str, key: str
-) -> DataFrame:
-    """The source rows that are new to a dimension or differ from it, with their surrogate ``key``.
+def differing_rows(source: DataFrame, known: DataFrame, key: str, carry: str) -> DataFrame:
+    """The source rows that ``known`` lacks or has otherwise, with its column ``carry``, or null.
 
-    Known members keep their key, and new ones get keys above all in use. Both sides have one row
-    per natural key, and a null natural key matches itself.
+    Both sides have one row per key, and a null key matches itself.
     """
-    attributes = F.struct(*(name for name in dimension.columns if name not in (key, natural_key)))
-    known = dimension.select(natural_key, key, attributes.alias("_old"))
-    compared = null_safe_join(source, known, [natural_key], "left")
-    differing = compared.where(~attributes.eqNullSafe(F.col("_old"))).drop("_old")
-    highest = dimension.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
-    return differing.withColumn(key, F.coalesce(key, surrogate_key(natural_key, after=highest)))
+    values = F.struct(*(name for name in known.columns if name not in (key, carry)))
+    compared = null_safe_join(source, known.select(key, carry, values.alias("_old")), [key], "left")
+    return compared.where(~values.eqNullSafe(F.col("_old"))).drop("_old")
 
 
 def _images_as_changes(images: DataFrame, key: str) -> DataFrame:

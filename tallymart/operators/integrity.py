@@ -1,31 +1,41 @@
-"""Checking keys, and comparing a table with its copy.
-
-Rows are counted per key before anything is joined, so a hot key is one row by then.
-"""
+"""Checking keys, and comparing a table with its copy."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Each figure of a key census: what is summed, and over which key values.
+_CENSUS = {
+    "row_count": ("holders", "true"),
+    "null_keys": ("holders", "key IS NULL"),
+    "repeated_keys": ("1", "holders > 1"),
+    "unidentified_rows": ("holders", "key IS NULL OR holders > 1"),
+    "reference_count": ("referrers", "true"),
+    "null_references": ("referrers", "key IS NULL"),
+    "dangling_references": ("referrers", "key IS NOT NULL AND holders = 0"),
+}
 
-def key_profile(rows: DataFrame, key: str) -> DataFrame:
-    """One row on how well ``key`` identifies the rows; null counts as one key.
 
-    Gives row_count, null_count, repeated_keys (keys on several rows) and violation_count (rows
-    whose key is null or shared).
-    """
-    return _rows_per_key(rows, key).selectExpr(
-        *_KEY_TOTALS,
-        "count_if(key_rows > 1) AS repeated_keys",
-        f"{_rows_where('key IS NULL OR key_rows > 1')} AS violation_count",
-    )
+def key_census(keys: DataFrame, references: DataFrame | None = None) -> DataFrame:
+    """One row on a table's key column and, if given, on a column that refers to it.
 
+    Of the table it gives row_count, null_keys, repeated_keys (values on several rows, null being
+    one) and unidentified_rows (whose key is null or shared). Of the other column it gives
+    reference_count, null_references and dangling_references (not null, and no row's key).
 
-def foreign_key_profile(rows: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """One row with row_count, null_count and violation_count: non-null keys not in ``parent``."""
-    parents = parent.selectExpr(f"`{parent_key}` AS key", "true AS found").distinct()
-    keys = _rows_per_key(rows, key).join(parents.hint("merge"), "key", "left")
-    dangling = _rows_where("key IS NOT NULL AND found IS NULL")
-    return keys.selectExpr(*_KEY_TOTALS, f"{dangling} AS violation_count")
+    Both are counted in one aggregation, so nothing is joined and a hot key costs nothing extra.
+    """
+    values = keys.toDF("key").selectExpr("key", "true AS is_holder")
+    if references is not None:
+        values = values.union(references.selectExpr("*", "false"))
+    per_value = values.groupBy("key").agg(
+        F.expr("count_if(is_holder) AS holders"), F.expr("count_if(NOT is_holder) AS referrers")
+    )
+    return per_value.selectExpr(
+        *(
+            f"coalesce(sum({summed}) FILTER (WHERE {condition}), 0) AS {name}"
+            for name, (summed, condition) in _CENSUS.items()
+        )
+    )
 
 
 def fingerprints(rows: DataFrame, by: str) -> DataFrame:
@@ -41,14 +51,3 @@ def count_differing_rows(one: DataFrame, other: DataFrame) -> int:
     signed = one.withColumn("_sign", F.lit(1)).unionByName(other.withColumn("_sign", F.lit(-1)))
     surplus = signed.groupBy(*one.columns).agg(F.abs(F.sum("_sign")).alias("_surplus"))
     return surplus.agg(F.sum("_surplus")).first()[0] or 0
-
-
-def _rows_per_key(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(F.col(key).alias("key")).agg(F.count("*").alias("key_rows"))
-
-
-def _rows_where(condition: str) -> str:
-    return f"coalesce(sum(key_rows) FILTER (WHERE {condition}), 0)"
-
-
-_KEY_TOTALS = (f"{_rows_where('true')} AS row_count", f"{_rows_where('key IS NULL')} AS null_count")

@@ -6,31 +6,18 @@ qualify, so these joins spread hot keys themselves.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.runtime import fits_broadcast
+
 HOT_KEY_SHARE = 0.001
 MIN_SALTS = 64
+# A Bloom filter of 8 MiB, which lets one row in twenty through by mistake at ten million keys.
+FILTER_WORDS = 2**20
 COPIES_PER_CHUNK = 100_000
-ROWS_PER_BLOCK = 2_000
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The total size of the files that ``rows`` is computed from. Runs no job."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all input files of ``rows`` together are within the session's broadcast threshold.
-
-    This is stricter than the planner's estimate, which takes credit for dropped columns.
-    """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= threshold
+ROWS_PER_BLOCK = 1_000
 
 
 def lookup(
@@ -46,7 +33,8 @@ def lookup(
     """Join ``rows``, however skewed, to a ``table`` with one or a few rows per key.
 
     A table that passes the size check is broadcast. Otherwise the rows of hot keys are spread over
-    many tasks, and only those keys' table rows are copied to each of them.
+    many tasks, and only those keys' table rows are copied to each of them. If it is ``rows`` that
+    is small, the table is first cut down to their keys, so that the rest of it isn't shuffled.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -56,22 +44,21 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
-        table = F.broadcast(table)
-    else:
-        rows, table = _salt(rows, table, keys, rows if keys_from is None else keys_from)
-        keys = ["_salt", *keys]
-    matches = {key: f"_matched_{key}" for key in keys}
-    equals = "<=>" if match_nulls else "="
-    condition = F.expr(" AND ".join(f"`{key}` {equals} `{matches[key]}`" for key in keys))
-    if where is not None:
-        condition &= where
-    joined = rows.join(table.withColumnsRenamed(matches), condition, how)
-    return joined.drop("_salt", *matches.values())
+        return _join(rows, F.broadcast(table), keys, how, match_nulls, where)
+    if fits_broadcast(rows):
+        wanted = F.broadcast(rows.select(*keys).distinct())
+        table = _join(table, wanted, keys, "left_semi", match_nulls)
+    rows, table = _salt(rows, table, keys, rows if keys_from is None else keys_from)
+    return _join(rows, table.hint("merge"), ["_salt", *keys], how, match_nulls, where).drop("_salt")
 
 
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match one of the distinct rows of ``keys``."""
-    return lookup(rows, keys, keys.columns, "left_semi")
+    """The rows that match one of the distinct rows of ``keys``, which most are expected not to.
+
+    Keys that are too many to broadcast still keep nearly all other rows out of the shuffle.
+    """
+    candidates = rows if fits_broadcast(keys) else _passing_bloom_filter(rows, keys)
+    return lookup(candidates, keys, keys.columns, "left_semi", keys_from=rows)
 
 
 def unmatched(rows: DataFrame, other: DataFrame, on: str) -> DataFrame:
@@ -79,6 +66,11 @@ def unmatched(rows: DataFrame, other: DataFrame, on: str) -> DataFrame:
     return lookup(rows, other.select(on).distinct(), on, "left_anti")
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A plain inner, left or anti join on shared column names in which null matches null."""
+    return _join(left, right, on, how, match_nulls=True)
+
+
 def join_repeats(
     rows: DataFrame, other: DataFrame, on: str, how: str = "inner", where: Column | None = None
 ) -> DataFrame:
@@ -99,37 +91,34 @@ def join_where_less(
 ) -> DataFrame:
     """The pairs of rows with equal keys in which left's ``lower`` is less than right's ``upper``.
 
-    Both sides may have any number of different rows per key. Rows that can have no partner are
-    dropped first, and a large key is cut into blocks that are joined in separate tasks.
+    Both sides may have any number of different rows per key, but few different values of
+    ``upper``. A left row is compared with those values only, and then fetches the right rows of
+    the ones that qualify, a block at a time. So no pair is formed that isn't returned.
     """
-    sides = left.select(*on, lower).unionByName(right.select(*on, upper), allowMissingColumns=True)
-    extents = sides.groupBy(*on).agg(
-        F.min(lower).alias("_least"),
-        F.max(upper).alias("_greatest"),
-        F.ceil(F.count(lower) / ROWS_PER_BLOCK).alias("_left_blocks"),
-        F.ceil(F.count(upper) / ROWS_PER_BLOCK).alias("_right_blocks"),
-    )
-    extents = extents.where("_least < _greatest")
-
-    def in_blocks(rows: DataFrame, can_pair: Column, side: str, other_side: str) -> DataFrame:
-        own_block = F.pmod(F.xxhash64(*rows.columns), F.col(f"_{side}_blocks"))
-        other_blocks = F.sequence(F.lit(0), F.col(f"_{other_side}_blocks") - 1)
-        return lookup(rows, extents, on, "inner", where=can_pair).select(
-            *rows.columns,
-            own_block.alias(f"_{side}_block"),
-            F.explode(other_blocks).alias(f"_{other_side}_block"),
-        )
-
-    left = in_blocks(left, F.col(lower) < F.col("_greatest"), "left", "right")
-    right = in_blocks(right, F.col(upper) > F.col("_least"), "right", "left")
-    pairs = left.join(right.hint("merge"), [*on, "_left_block", "_right_block"])
-    return pairs.where(F.col(lower) < F.col(upper)).drop("_left_block", "_right_block")
-
-
-def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A plain inner, left or anti join on shared column names in which null matches null."""
-    matches = {key: f"_matched_{key}" for key in on}
-    condition = reduce(and_, (F.col(key).eqNullSafe(F.col(matches[key])) for key in on))
+    group = [*on, upper]
+    blocks = right.groupBy(*group).agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("_blocks"))
+    wanted = lookup(left, blocks, on, "inner", where=F.col(lower) < F.col(upper))
+    wanted = wanted.withColumn("_block", F.expr("explode(sequence(0, _blocks - 1))"))
+    own_block = F.pmod(F.xxhash64(*right.columns), F.col("_blocks"))
+    offered = lookup(right, blocks, group).withColumn("_block", own_block).drop("_blocks")
+    pairs = lookup(wanted.hint("rebalance"), offered, [*group, "_block"], "inner", keys_from=wanted)
+    return pairs.drop("_blocks", "_block")
+
+
+def _join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    match_nulls: bool,
+    where: Column | None = None,
+) -> DataFrame:
+    """Join on shared column names, keeping left's key columns where they are."""
+    matches = {key: f"_matched_{key}" for key in keys}
+    equals = "<=>" if match_nulls else "="
+    condition = F.expr(" AND ".join(f"`{key}` {equals} `{matches[key]}`" for key in keys))
+    if where is not None:
+        condition &= where
     return left.join(right.withColumnsRenamed(matches), condition, how).drop(*matches.values())
 
 
@@ -142,22 +131,35 @@ def _salt(
     rows; unlike a random number, it is the same when a lost task runs again. The key's hash is
     mixed in, which lets the join sort by a number before it has to compare text.
     """
-    key_hash = "hash(" + ", ".join(f"`{key}`" for key in keys) + ")"
+    key_hash = f"hash({_listed(keys)})"
     hashes = keys_from.selectExpr(f"{key_hash} AS key_hash")
     # One pass without a shuffle of the keys; returns at most 1 / HOT_KEY_SHARE numbers.
     hot = hashes.freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
     is_hot = f"{key_hash} IN ({', '.join(map(str, hot))})" if hot else "false"
     salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     one_salt = F.expr(f"{key_hash} ^ if({is_hot}, spark_partition_id() % {salts}, 0)")
-    every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
-    copied = table.withColumn("_salt", every_salt).withColumn("_salt", F.expr(f"{key_hash} ^ _salt"))
-    return rows.withColumn("_salt", one_salt), copied.hint("merge")
+    copied = table.withColumn("_salt", F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"))
+    every_salt = F.expr(f"{key_hash} ^ _salt")
+    return rows.withColumn("_salt", one_salt), copied.withColumn("_salt", every_salt)
+
+
+def _passing_bloom_filter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that match ``keys``, and a few others. At most FILTER_WORDS rows are broadcast."""
+    key_hash = f"xxhash64({_listed(keys.columns)})"
+    word = f"pmod({key_hash}, {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(({key_hash} >> {shift}) & 63))" for shift in (40, 48, 56))
+    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    has_all_bits = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.join(F.broadcast(words), has_all_bits, "left_semi")
 
 
 def _repeat(rows: DataFrame) -> DataFrame:
     """Each row ``_copies`` times, a large number being shared between tasks in chunks."""
-    starts = F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(COPIES_PER_CHUNK))
-    chunks = rows.withColumn("_start", F.explode(starts))
-    size = F.least(F.col("_copies") - F.col("_start"), F.lit(COPIES_PER_CHUNK))
-    copies = chunks.hint("rebalance").withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
-    return copies.drop("_copies", "_start", "_copy")
+    starts = F.expr(f"explode(sequence(0, _copies - 1, {COPIES_PER_CHUNK}))")
+    copies = F.expr(f"explode(sequence(1, least(_copies - _start, {COPIES_PER_CHUNK})))")
+    chunks = rows.withColumn("_start", starts).hint("rebalance")
+    return chunks.withColumn("_copy", copies).drop("_copies", "_start", "_copy")
+
+
+def _listed(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}`" for name in names)

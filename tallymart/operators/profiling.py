@@ -34,16 +34,18 @@ def sample_rows(tables: Mapping[str, DataFrame], count: int) -> DataFrame:
     return literal_rows(spark, samples, {"table_name": "string", "sample_row": "string"})
 
 
-def measure_columns(rows: DataFrame, measures: Mapping[str, Mapping[str, Column]]) -> DataFrame:
-    """One row per column_name with that column's named aggregates, all from a single scan."""
-    per_column = [
+def measure_each(
+    rows: DataFrame, label: str, measures: Mapping[str, Mapping[str, Column]]
+) -> DataFrame:
+    """One row of named aggregates for each name, which goes into ``label``, from a single scan."""
+    results = [
         F.struct(
-            F.lit(column).alias("column_name"),
+            F.lit(measured).alias(label),
             *(aggregate.alias(name) for name, aggregate in aggregates.items()),
         )
-        for column, aggregates in measures.items()
+        for measured, aggregates in measures.items()
     ]
-    return rows.agg(F.array(*per_column).alias("measured")).select(F.inline("measured"))
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -60,8 +62,11 @@ def distribution(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.withColumn("pct", percent(F.col("row_count"), F.col("_total"))).drop("_total")
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """column_name, row_count, null_count and the exact distinct_count of every column."""
+def column_profile(rows: DataFrame, *more: Column) -> DataFrame:
+    """column_name, row_count, null_count and the exact distinct_count of every column.
+
+    ``more`` are further aggregates over a column's ``value_counts``.
+    """
     counts = value_counts(rows, rows.columns)
     nothing = [(name, None, 0) for name in rows.columns]
     counts = counts.union(literal_rows(rows.sparkSession, nothing, dict(counts.dtypes)))
@@ -69,6 +74,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
         F.sum("row_count").alias("row_count"),
         F.expr("sum(if(column_value IS NULL, row_count, 0))").alias("null_count"),
         F.count("column_value").alias("distinct_count"),
+        *more,
     )
 
 
@@ -81,4 +87,4 @@ def approx_column_profile(rows: DataFrame) -> DataFrame:
         estimate = F.expr(f"hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_BITS}))")
         return {"value_count": F.count(name), "approx_distinct": estimate}
 
-    return measure_columns(rows, {name: measures(name) for name in rows.columns})
+    return measure_each(rows, "column_name", {name: measures(name) for name in rows.columns})

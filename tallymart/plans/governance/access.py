@@ -4,16 +4,19 @@ This is the policy for code that serves data to people. It doesn't replace permi
 storage: whoever can read the files can read them unmasked.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.text import hide_email_user
 from tallymart.operators.frames import literal_rows, stack, union_all
-from tallymart.plans.staging.load import ensure_staged
+from tallymart.operators.profiling import measure_each
+from tallymart.plans.staging.load import Staging
 from tallymart.plans.star.dimensions import CUSTOMER
-from tallymart.plans.star.reconciliation import VIEW_NAME, reconciliation_view
+from tallymart.plans.star.reconciliation import VIEW_INPUTS, VIEW_NAME, reconciliation_view
+from tallymart.runtime import side_by_side
 from tallymart.sources import tables as t
-from tallymart.sources.landing import Landing
 from tallymart.sources.warehouse import Warehouse
 
 # Reports and job state hold raw rows, so they are as restricted as the raw layer.
@@ -24,6 +27,7 @@ READABLE_LAYERS = {
 }
 # "other" stands for any role that isn't known.
 AUDITED_ROLES = (*READABLE_LAYERS, "other")
+CUSTOMER_TABLES = (t.RAW_CUSTOMERS, t.STG_CUSTOMERS, t.DIM_CUSTOMER)
 
 # What a role sees in place of a value that is hidden from it entirely.
 HIDDEN_EMAIL = "********"
@@ -39,79 +43,98 @@ def can_read(role: str, layer: str, environment: str) -> bool:
     return layer in READABLE_LAYERS.get(role.removeprefix(f"{environment}_"), ())
 
 
-def customer_masks(role: str) -> dict[str, Column]:
-    """What ``role`` sees of a customer's email and phone.
+def masks(table: t.Table, role: str) -> dict[str, Column]:
+    """What ``role`` sees in place of masked columns. Only the customer dimension has any.
 
-    Only the three general roles see anything; those bound to an environment see neither.
+    Only the three general roles see anything of an email; those bound to an environment don't.
     """
-    if role == "admin":
+    if table.name != t.DIM_CUSTOMER.name or role == "admin":
         return {}
     email = hide_email_user("email") if role in READABLE_LAYERS else F.lit(HIDDEN_EMAIL)
     return {"email": email, "phone": F.lit(HIDDEN_PHONE)}
 
 
-def mask(rows: DataFrame, table: t.Table, role: str) -> DataFrame:
-    """Rows of ``table`` as ``role`` sees them. Only the customer dimension carries masks."""
-    return rows.withColumns(customer_masks(role)) if table.name == t.DIM_CUSTOMER.name else rows
-
-
 def read_as(warehouse: Warehouse, name: str, role: str) -> DataFrame:
     """Open a table, or the reconciliation view, with the rights and masks of ``role``."""
+    layer = t.CURATED if name == VIEW_NAME else warehouse.table(name).layer
+    if not can_read(role, layer, warehouse.environment):
+        raise AccessDeniedError(f"{role} may not read the {layer} layer of {warehouse.environment}")
     if name == VIEW_NAME:
-        _require(warehouse, t.CURATED, role)
         return reconciliation_view(warehouse)
     table = warehouse.table(name)
-    _require(warehouse, table.layer, role)
-    return mask(warehouse.read(table), table, role)
+    return warehouse.read(table).withColumns(masks(table, role))
+
+
+def offer_views(warehouse: Warehouse, role: str) -> None:
+    """Let SQL in this session select from all that ``role`` may read, and from nothing else."""
+    names = [table.name for table in warehouse.tables]
+    if all(table in warehouse for table in VIEW_INPUTS):
+        names.append(VIEW_NAME)
+    for name in names:
+        try:
+            read_as(warehouse, name, role).createOrReplaceTempView(name)
+        except AccessDeniedError:
+            warehouse.spark.catalog.dropTempView(name)
+
+
+def ensure_customers(spark: SparkSession, source: str, target: str | None) -> Warehouse:
+    """Open a warehouse, first loading the customers into those layers that lack them."""
+    with Warehouse(spark, target) as warehouse:
+        staging = Staging(spark, source, warehouse)
+        if t.RAW_CUSTOMERS not in warehouse:
+            warehouse.attach(t.RAW_CUSTOMERS, staging.landing.path(t.RAW_CUSTOMERS))
+        side_by_side(
+            spark,
+            lambda: staging.store_missing([t.STG_CUSTOMERS]),
+            lambda: CUSTOMER.ensure(warehouse, source),
+        )
+    return warehouse
+
+
+def audit_access(warehouse: Warehouse, roles: Sequence[str]) -> DataFrame:
+    """Per role and customer table: can_read, and if so row_count and the emails seen as stored."""
+    audits = {table.name: _exposure(warehouse, table, roles) for table in CUSTOMER_TABLES}
+    return stack("table_name", audits).select(
+        "role_name", "table_name", "can_read", "row_count", "clear_email_count"
+    )
 
 
 def masked_customers(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    roles: tuple[str, ...] = AUDITED_ROLES,
+    roles: Sequence[str] = AUDITED_ROLES,
 ) -> DataFrame:
     """Show the stored customer dimension as each role's masks present it."""
-    customers = _customer_tables(spark, source, target).read(t.DIM_CUSTOMER).drop(CUSTOMER.key)
-    return stack("role_name", {role: mask(customers, t.DIM_CUSTOMER, role) for role in roles})
+    with Warehouse(spark, target) as warehouse:
+        customers = CUSTOMER.ensure(warehouse, source).drop(CUSTOMER.key)
+    shown = {role: customers.withColumns(masks(t.DIM_CUSTOMER, role)) for role in roles}
+    return stack("role_name", shown)
 
 
 def role_layer_access(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Audit which customer tables each role can open, and how many emails it sees as stored."""
-    warehouse = _customer_tables(spark, source, target)
-    seen, refused = [], []
-    for role in AUDITED_ROLES:
-        for table in (t.RAW_CUSTOMERS, t.STG_CUSTOMERS, t.DIM_CUSTOMER):
-            try:
-                seen.append(_exposure(warehouse, table, role))
-            except AccessDeniedError:
-                refused.append((role, table.name, False))
-    columns = {"role_name": "string", "table_name": "string", "can_read": "boolean"}
-    return union_all([*seen, literal_rows(spark, refused, columns)])
-
-
-def _require(warehouse: Warehouse, layer: str, role: str) -> None:
-    if not can_read(role, layer, warehouse.environment):
-        raise AccessDeniedError(f"{role} may not read the {layer} layer of {warehouse.environment}")
-
-
-def _exposure(warehouse: Warehouse, table: t.Table, role: str) -> DataFrame:
-    _require(warehouse, table.layer, role)
-    shown = mask(warehouse.read(table).withColumn("stored_email", F.col("email")), table, role)
-    return shown.agg(
-        F.lit(role).alias("role_name"),
-        F.lit(table.name).alias("table_name"),
-        F.lit(True).alias("can_read"),
-        F.count("*").alias("row_count"),
-        F.count_if(F.expr("email = stored_email")).alias("clear_email_count"),
-    )
-
-
-def _customer_tables(spark: SparkSession, source: str, target: str | None) -> Warehouse:
-    """A warehouse that has the customers in all three layers, loading those it lacks."""
-    with ensure_staged(spark, source, target, [t.STG_CUSTOMERS]) as warehouse:
-        if t.RAW_CUSTOMERS not in warehouse:
-            warehouse.attach(t.RAW_CUSTOMERS, Landing(spark, source).path(t.RAW_CUSTOMERS))
-        if t.DIM_CUSTOMER not in warehouse:
-            CUSTOMER.load(warehouse, CUSTOMER.members(warehouse))
-    return warehouse
+    return audit_access(ensure_customers(spark, source, target), AUDITED_ROLES)
+
+
+def _exposure(warehouse: Warehouse, table: t.Table, roles: Sequence[str]) -> DataFrame:
+    """Try to open the table under each role, and count for all that get in with a single scan."""
+    admitted, refused = {}, []
+    for role in roles:
+        try:
+            read_as(warehouse, table.name, role)
+        except AccessDeniedError:
+            refused.append((role, False, None, None))
+            continue
+        shown = masks(table, role).get("email", F.col("email"))
+        admitted[role] = {
+            "can_read": F.lit(True),
+            "row_count": F.count("*"),
+            "clear_email_count": F.count_if(shown == F.col("email")),
+        }
+    counts = dict.fromkeys(("row_count", "clear_email_count"), "bigint")
+    columns = {"role_name": "string", "can_read": "boolean", **counts}
+    parts = [literal_rows(warehouse.spark, refused, columns)]
+    if admitted:
+        parts.append(measure_each(warehouse.read(table), "role_name", admitted))
+    return union_all(parts)

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.operators.frames import literal_rows, stack
 from tallymart.operators.integrity import count_differing_rows, fingerprints
-from tallymart.plans.star.load import ensure_star
-from tallymart.plans.star.reconciliation import VIEW_NAME, publish_view
+from tallymart.plans.governance.access import READABLE_LAYERS, audit_access, ensure_customers
+from tallymart.plans.star.load import ensure_loaded
+from tallymart.plans.star.reconciliation import VIEW_INPUTS, VIEW_NAME, publish_view
 from tallymart.runtime import for_each, new_shared_folder
 from tallymart.sources import tables as t
 from tallymart.sources.warehouse import Warehouse
 
+DEVELOPMENT = "dev"
+COPIED_ENVIRONMENTS = ("test", "prod")
 DATA_LAYERS = (t.RAW, t.STAGED, t.CURATED)
 
 _REPORT_COLUMNS = {
@@ -37,7 +40,8 @@ def promote(origin: Warehouse, copies: Sequence[Warehouse]) -> DataFrame:
     for copy in copies:
         if all(compared[table][copy.environment][1] == 0 for table in tables):
             copy.publish()
-            publish_view(copy, f"{copy.environment}_{VIEW_NAME}")
+            if all(table in copy for table in VIEW_INPUTS):
+                publish_view(copy, f"{copy.environment}_{VIEW_NAME}")
     report = [
         (environment, table.name, table.layer, *figures)
         for table in tables
@@ -51,7 +55,7 @@ def promote_environments(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    environments: tuple[str, ...] = ("test", "prod"),
+    environments: Sequence[str] = COPIED_ENVIRONMENTS,
 ) -> DataFrame:
     """Copy the warehouse ``<target>/dev`` to ``<target>/test`` and ``<target>/prod``, and verify.
 
@@ -59,10 +63,33 @@ def promote_environments(
     as a view such as prod_inventory_reconciliation.
     """
     root = target or new_shared_folder(spark, "environments")
-    copies = [Warehouse(spark, f"{root}/{name}") for name in environments]
-    for copy, name in zip(copies, environments):
-        copy.environment = name
-    return promote(ensure_star(spark, source, f"{root}/dev"), copies)
+    origin = ensure_loaded(spark, source, f"{root}/{DEVELOPMENT}")
+    return promote(origin, [_open(spark, root, name) for name in environments])
+
+
+def environment_role_access(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Audit what the general roles and those bound to one environment see in each environment.
+
+    An environment under ``target`` that doesn't exist yet is first copied from development.
+    """
+    root = target or new_shared_folder(spark, "environments")
+    origin = ensure_customers(spark, source, f"{root}/{DEVELOPMENT}")
+    copies = [_open(spark, root, name) for name in COPIED_ENVIRONMENTS]
+    if absent := [copy for copy in copies if not copy.tables]:
+        promote(origin, absent)
+    warehouses = {each.environment: each for each in (origin, *copies)}
+    bound = [f"{environment}_{role}" for environment in warehouses for role in READABLE_LAYERS]
+    roles = [*READABLE_LAYERS, *bound]
+    audits = {name: audit_access(warehouse, roles) for name, warehouse in warehouses.items()}
+    return stack("environment", audits)
+
+
+def _open(spark: SparkSession, root: str, environment: str) -> Warehouse:
+    warehouse = Warehouse(spark, f"{root}/{environment}")
+    warehouse.environment = environment
+    return warehouse
 
 
 def _copy_and_compare(

@@ -8,8 +8,8 @@ from tallymart.operators.joins import null_safe_join
 from tallymart.plans.incremental.merges import MergedStaging
 from tallymart.plans.incremental.staged import staging_job
 from tallymart.plans.staging.entities import CUSTOMERS, INVENTORY, PRODUCTS, SHIPMENTS
-from tallymart.plans.staging.load import Staging
-from tallymart.plans.staging.order_lines import number_products, split_into_lines, unique_orders
+from tallymart.plans.staging.load import stored_catalogue
+from tallymart.plans.staging.order_lines import split_into_lines, unique_orders
 from tallymart.plans.star.dimensions import (
     CUSTOMER,
     DEFAULT_CALENDAR,
@@ -20,7 +20,7 @@ from tallymart.plans.star.dimensions import (
     Dimension,
 )
 from tallymart.plans.star.facts import fact_rows, facts_with_ids
-from tallymart.plans.star.load import ensure_star
+from tallymart.plans.star.load import ensure_loaded
 from tallymart.plans.star.reconciliation import reconcile_staged
 from tallymart.runtime import for_each, materialize, side_by_side
 from tallymart.sources import tables as t
@@ -60,7 +60,7 @@ def incremental_star_refresh(
 
     ``is_rebuilt`` marks the rows of changed orders. An empty warehouse is first loaded in full.
     """
-    job = staging_job(spark, source, ensure_star(spark, source, target).root)
+    job = staging_job(spark, source, ensure_loaded(spark, source, target).root)
     with job.run_pending() as warehouse:
         changed = warehouse.read(t.CHANGED_ORDERS).selectExpr("order_id", "true AS is_rebuilt")
         refresh_star(warehouse)
@@ -107,14 +107,15 @@ def _catch_up(warehouse: Warehouse, dimension: Dimension) -> None:
     if all(warehouse.changed_in(table) <= since for table in dimension.inputs):
         return
     if any(warehouse.loaded_in(table) > since for table in dimension.inputs):
-        inputs = [warehouse.read(table) for table in dimension.inputs]
+        dimension.upsert(warehouse, dimension.members(warehouse))
     elif dimension is PRODUCT:
         products = warehouse.read(t.CHANGED_PRODUCTS).select("product_id")
         inputs = [warehouse.read(table, among=products) for table in dimension.inputs]
+        dimension.upsert(warehouse, dimension.derive(*inputs), among=products)
     else:
         is_recent = f"change_type = 'INSERT' AND applied_in > {since}"
         inputs = [warehouse.read(each.ledger).where(is_recent) for each in (SHIPMENTS, INVENTORY)]
-    dimension.upsert(warehouse, dimension.derive(*inputs))
+        dimension.upsert(warehouse, dimension.derive(*inputs))
 
 
 def _rebuild_lines(warehouse: Warehouse, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -122,7 +123,7 @@ def _rebuild_lines(warehouse: Warehouse, changed: DataFrame) -> tuple[DataFrame,
     orders, catalogue = side_by_side(
         warehouse.spark,
         lambda: materialize(warehouse.read(t.STG_ORDERS, among=changed)),
-        lambda: number_products(warehouse.read(t.STG_PRODUCTS)),
+        lambda: stored_catalogue(warehouse),
     )
     lines = split_into_lines(unique_orders(orders), catalogue)
     return warehouse.replace_keys(t.STG_ORDER_ITEMS, changed, lines), orders
@@ -133,9 +134,7 @@ def _merge_dimension(
 ) -> DataFrame:
     """Upsert ``members`` and compare the stored dimension with what it was before."""
     with Warehouse(spark, target) as warehouse:
-        if dimension.table not in warehouse:
-            dimension.load(warehouse, dimension.members(Staging(spark, source, verdicts=False)))
-        before = warehouse.read(dimension.table)
+        before = dimension.ensure(warehouse, source)
         dimension.upsert(warehouse, members)
     key, *attributes = dimension.table.columns
     previous = before.select(

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.changes import apply_changes, deciding_changes
+from tallymart.operators.changes import TAKES_EFFECT, apply_changes, deciding_changes
 from tallymart.operators.frames import union_all
 from tallymart.operators.joins import lookup
 from tallymart.plans.staging.entities import ORDERS, SHIPMENTS, Entity, flag_shipments
@@ -40,6 +40,19 @@ def read_changes(landing: Landing, entities: Iterable[Entity]) -> Changes:
     return {entity: entity.judge(landing.read(entity.log)) for entity in entities}
 
 
+def invalid_as_deletes(changes: DataFrame) -> DataFrame:
+    """Judged changes in which one that breaks a staging rule removes its id's staged rows.
+
+    Merged like this, a staged table stays what a full load of the source would give, at the price
+    of losing a record's last good values.
+    """
+    change_type = F.expr("if(broken_rule IS NULL, change_type, 'DELETE')")
+    is_update = F.expr("is_update AND broken_rule IS NULL")
+    return changes.where(TAKES_EFFECT).withColumns(
+        {"change_type": change_type, "is_update": is_update, "broken_rule": F.expr("string(NULL)")}
+    )
+
+
 def merge_changes(warehouse: Warehouse, changes: Changes) -> dict[Entity, DataFrame]:
     """Apply changes to the staged tables, and return those that took effect, one per id.
 
@@ -51,7 +64,7 @@ def merge_changes(warehouse: Warehouse, changes: Changes) -> dict[Entity, DataFr
     def merge(entity: Entity) -> DataFrame:
         decided = _record_decisions(warehouse, entity, changes[entity])
         if entity is not SHIPMENTS:
-            warehouse.upsert(entity.staged, decided, delete_if=F.col("change_type") == "DELETE")
+            warehouse.upsert(entity.staged, decided, delete_if="change_type = 'DELETE'")
         return decided
 
     applied = for_each(spark, changes, merge)

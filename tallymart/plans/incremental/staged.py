@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.frames import stack, union_all
 from tallymart.operators.ranking import greatest_per_key
-from tallymart.plans.incremental.merges import merge_changes, read_changes
+from tallymart.plans.incremental.merges import invalid_as_deletes, merge_changes, read_changes
 from tallymart.plans.incremental.tracking import merge_and_track
 from tallymart.plans.staging.entities import (
     EVENTS,
@@ -69,10 +69,21 @@ def merge_stg_events(spark: SparkSession, source: str, target: str | None = None
     return _merge_logs(spark, source, target, EVENTS).read(t.STG_EVENTS)
 
 
-def _merge_logs(spark: SparkSession, source: str, target: str | None, *entities: Entity) -> Warehouse:
+def strict_order_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Merge the order log so that an invalid change removes its order instead of being ignored."""
+    return _merge_logs(spark, source, target, ORDERS, strict=True).read(t.STG_ORDERS)
+
+
+def _merge_logs(
+    spark: SparkSession, source: str, target: str | None, *entities: Entity, strict: bool = False
+) -> Warehouse:
+    changes = read_changes(Landing(spark, source), entities)
+    if strict:
+        changes = {entity: invalid_as_deletes(rows) for entity, rows in changes.items()}
     with ensure_staged(spark, source, target, [each.staged for each in entities]) as warehouse:
-        merge = merge_and_track if t.FACT_ORDER in warehouse else merge_changes
-        merge(warehouse, read_changes(Landing(spark, source), entities))
+        has_dependants = t.STG_ORDER_ITEMS in warehouse or t.DIM_PRODUCT in warehouse
+        merge = merge_and_track if has_dependants else merge_changes
+        merge(warehouse, changes)
     return warehouse
 
 

@@ -7,7 +7,7 @@ from tallymart.operators.frames import union_all
 from tallymart.plans.incremental.merges import Changes, MergedStaging, merge_changes, read_changes
 from tallymart.plans.staging.entities import EVENTS, INVENTORY, ORDERS, SHIPMENTS, Entity
 from tallymart.plans.staging.load import Staging
-from tallymart.runtime import side_by_side
+from tallymart.runtime import materialize, side_by_side
 from tallymart.sources import tables as t
 from tallymart.sources.warehouse import Warehouse
 
@@ -48,35 +48,35 @@ def track_products(
     Products that no refresh has consumed yet stay listed and keep their earlier stock_before.
     """
     pending = warehouse.read(t.CHANGED_PRODUCTS)
+    named = touched(before, INVENTORY, changes[INVENTORY], "product_id")
+    products = materialize(named.union(pending.select("product_id")).distinct())
     parts = [
-        pending.selectExpr("product_id", "true AS listed", "stock_before AS earlier"),
-        touched(before, INVENTORY, changes[INVENTORY], "product_id").selectExpr("*", "true AS listed"),
-        before.read(t.STG_INVENTORY).selectExpr("product_id", "stock_quantity AS before"),
-        after.read(t.STG_INVENTORY).selectExpr("product_id", "stock_quantity AS after"),
+        products,
+        pending.selectExpr("product_id", "stock_before AS earlier"),
+        before.read(t.STG_INVENTORY, products).selectExpr("product_id", "stock_quantity AS before"),
+        after.read(t.STG_INVENTORY, products).selectExpr("product_id", "stock_quantity AS after"),
     ]
-    figures = [
-        F.expr("bool_or(listed) AS listed"),
+    stock = [
         F.expr("coalesce(max(earlier), sum(before), 0) AS stock_before"),
         F.expr("coalesce(sum(after), 0) AS stock_after"),
     ]
-    products = union_all(parts).groupBy("product_id").agg(*figures)
-    return warehouse.write(t.CHANGED_PRODUCTS, products.where("listed"))
+    return warehouse.write(t.CHANGED_PRODUCTS, union_all(parts).groupBy("product_id").agg(*stock))
 
 
 def merge_and_track(warehouse: Warehouse, changes: Changes) -> None:
     """Apply changes to the staged tables and note what the star schema has to catch up on."""
     before = warehouse.snapshot()
+    of_orders = {entity: rows for entity, rows in changes.items() if entity in ORDER_FLAGS}
 
-    def merge() -> None:
-        merge_changes(warehouse, changes)
-        if INVENTORY in changes:
-            track_products(warehouse, before, warehouse, changes)
+    def merge_inventory() -> None:
+        merge_changes(warehouse, {INVENTORY: changes[INVENTORY]})
+        track_products(warehouse, before, warehouse, changes)
 
-    def note_orders() -> None:
-        if changes.keys() & ORDER_FLAGS.keys():
-            track_orders(warehouse, before, changes)
-
-    side_by_side(warehouse.spark, merge, note_orders)
+    steps = [merge_inventory] if INVENTORY in changes else []
+    if of_orders:
+        steps.append(lambda: merge_changes(warehouse, of_orders))
+        steps.append(lambda: track_orders(warehouse, before, of_orders))
+    side_by_side(warehouse.spark, *steps)
 
 
 def changed_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

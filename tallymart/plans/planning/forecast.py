@@ -100,6 +100,14 @@ def demand_forecast(
     return forecasts
 
 
+def forecast_accuracy(
+    spark: SparkSession, source: str, horizon: Horizon = DEFAULT_HORIZON
+) -> DataFrame:
+    """Measure the shipment forecast and the plain weekday mean against the held-out days."""
+    shipments = Landing(spark, source).read(t.RAW_SHIPMENTS)
+    return forecast_errors(forecast_shipments(shipments, horizon))
+
+
 def _counts_by_weekday(shipments: DataFrame, horizon: Horizon) -> DataFrame:
     """Seven rows per warehouse, each with that weekday's count in every week, zeros included."""
     weeks = horizon.learning_weeks + horizon.forecast_weeks

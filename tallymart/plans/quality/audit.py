@@ -3,34 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.operators.frames import stack, union_all
-from tallymart.operators.integrity import foreign_key_profile, key_profile
+from tallymart.operators.frames import union_all
+from tallymart.operators.integrity import key_census
 from tallymart.operators.profiling import sample_rows
-from tallymart.plans.quality.anomalies import PARENTS, find_delivery_before_shipment
+from tallymart.plans.quality.anomalies import find_delivery_before_shipment
 from tallymart.runtime import for_each
 from tallymart.sources import tables as t
 from tallymart.sources.landing import Landing
 from tallymart.sources.warehouse import Warehouse
 
 SAMPLE_SIZE = 5
+# The tables that are checked for orphans, under the table whose key they refer to.
+AUDITED_CHILDREN = {t.RAW_CUSTOMERS: t.RAW_ORDERS, t.RAW_ORDERS: t.RAW_SHIPMENTS}
 
 
 def audit_raw_tables(landing: Landing) -> DataFrame:
-    """Per raw table: rows, null keys and repeated keys, and where they apply orphans and invalids."""
-    keys, orphans = {}, {}
-    for table in t.RAW_TABLES:
-        rows = landing.flat(table)
-        keys[table.name] = key_profile(rows, rows.columns[0]).selectExpr(
-            "row_count", "null_count AS null_key_count", "repeated_keys AS duplicate_key_count"
-        )
-    for table in (t.RAW_ORDERS, t.RAW_SHIPMENTS):
-        key, parent = PARENTS[table]
-        profile = foreign_key_profile(landing.read(table), key, landing.read(parent), key)
-        orphans[table.name] = profile.selectExpr("null_count + violation_count AS orphan_count")
-    invalid = find_delivery_before_shipment(landing).selectExpr("count(*) AS invalid_count")
-    figures = union_all(
-        stack("table_name", part) for part in (keys, orphans, {t.RAW_SHIPMENTS.name: invalid})
+    """Per raw table: rows, null keys, repeated keys and, where they apply, orphans and invalids."""
+    invalid = find_delivery_before_shipment(landing).selectExpr(
+        f"'{t.RAW_SHIPMENTS.name}' AS table_name", "count(*) AS invalid_count"
     )
+    figures = union_all([*(_key_figures(landing, table) for table in t.RAW_TABLES), invalid])
     return figures.groupBy("table_name").agg(
         *(F.max(name).alias(name) for name in figures.columns[1:])
     )
@@ -55,3 +47,18 @@ def landing_audit(spark: SparkSession, source: str, target: str | None = None) -
             lambda name: warehouse.write_report(name, sample_rows(sampled[name], SAMPLE_SIZE)),
         )
     return audit_raw_tables(landing)
+
+
+def _key_figures(landing: Landing, table: t.Table) -> DataFrame:
+    """A row on the table's key and, from the same count, one on the orphans of its child."""
+    rows = landing.flat(table)
+    key = rows.columns[0]
+    findings = [f"'{table.name}', row_count, null_keys, repeated_keys, bigint(NULL)"]
+    references = None
+    if child := AUDITED_CHILDREN.get(table):
+        findings.append(f"'{child.name}', NULL, NULL, NULL, null_references + dangling_references")
+        references = landing.read(child).select(key)
+    census = key_census(rows.select(key), references)
+    return census.selectExpr(f"stack({len(findings)}, {', '.join(findings)})").toDF(
+        "table_name", "row_count", "null_key_count", "duplicate_key_count", "orphan_count"
+    )

@@ -80,13 +80,19 @@ def crosstabs(spark: SparkSession, source: str) -> DataFrame:
     return count_by(stack("table_name", pairs), "table_name", "first_value", "second_value")
 
 
-def value_histograms(spark: SparkSession, source: str) -> DataFrame:
-    """Count stock levels, order amounts and prices in the fixed business buckets."""
+def value_histograms(spark: SparkSession, source: str, half_open: bool = False) -> DataFrame:
+    """Count stock levels, order amounts and prices in the fixed business buckets.
+
+    With ``half_open`` each range reaches up to the next, and nulls and negative stock count under
+    a null bucket, so that the last one holds high values only.
+    """
     landing = Landing(spark, source)
     bucketed = {}
     for column, (table, ranges, rest) in BUCKETS.items():
-        tests = {label: F.expr(f"{column} {test}") for label, test in ranges.items()}
-        bucketed[column] = landing.read(table).select(first_that_holds(tests, rest).alias("bucket"))
+        value = f"floor({column})" if half_open else column
+        tests = {label: F.expr(f"{value} {test}") for label, test in ranges.items()}
+        tests[rest] = F.expr(f"{column} > 0" if half_open else "true")
+        bucketed[column] = landing.read(table).select(first_that_holds(tests).alias("bucket"))
     return count_by(stack("column_name", bucketed), "column_name", "bucket")
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.functions.dates import parse_timestamp
+from tallymart.functions.dates import parse_date, parse_timestamp
 from tallymart.operators.frames import literal_rows, stack, union_all
 from tallymart.operators.profiling import (
     approx_column_profile,
     column_profile,
-    measure_columns,
+    measure_each,
     sample_rows,
 )
 from tallymart.operators.statistics import QUARTILES, exact_summary
@@ -42,6 +42,30 @@ def source_profile(spark: SparkSession, source: str, target: str | None = None)
     return stack("table_name", profiles)
 
 
+def combined_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Profile every raw column in one pass: counts, and the range of its numbers or dates.
+
+    Values are counted first, so each different text is parsed only once.
+    """
+    landing = Landing(spark, source)
+    name, value = F.col("column_name"), F.col("column_value")
+    number = F.when(name.isin(*NUMERIC_COLUMNS), value.try_cast("decimal(12,2)"))
+    day = (
+        F.when(name.isin("order_date", *SHIPMENT_DATES), parse_date(value))
+        .when(name.isin("last_updated", "event_timestamp"), parse_timestamp(value).cast("date"))
+    )
+    total = F.sum(number * F.col("row_count")).cast("double")
+    ranges = (
+        F.min(number).alias("min_value"),
+        F.max(number).alias("max_value"),
+        (total / F.sum(F.when(number.isNotNull(), F.col("row_count")))).alias("avg_value"),
+        F.min(day).alias("earliest_date"),
+        F.max(day).alias("latest_date"),
+    )
+    profiles = {table.name: column_profile(landing.flat(table), *ranges) for table in t.RAW_TABLES}
+    return stack("table_name", profiles)
+
+
 def approx_distinct_profile(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the distinct values of every raw column in one scan that shuffles only sketches."""
     landing = Landing(spark, source)
@@ -114,7 +138,8 @@ def date_ranges(spark: SparkSession, source: str) -> DataFrame:
         }
 
     return union_all(
-        measure_columns(rows, {name: measures(name) for name in rows.columns}) for rows in dates
+        measure_each(rows, "column_name", {name: measures(name) for name in rows.columns})
+        for rows in dates
     )
 
 

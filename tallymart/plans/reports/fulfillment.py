@@ -66,6 +66,25 @@ def warehouse_fulfillment(spark: SparkSession, source: str) -> DataFrame:
     return with_warehouse_site(figures).select(warehouse_id, "warehouse_name", *measures)
 
 
+def on_time_fulfillment(spark: SparkSession, source: str, promised_days: int = 7) -> DataFrame:
+    """Show per order week and channel the share of orders delivered within the promised days.
+
+    The days run from the order date to the delivery of its best shipment. Cancelled orders were
+    promised nothing and don't count. The latest week still has orders that aren't due yet.
+    """
+    orders = _orders_with_shipment(Staging(spark, source)).where("order_status <> 'CANCELLED'")
+    is_in_time = F.when(
+        F.expr(IS_FULFILLED), F.datediff("delivery_date", "order_date") <= promised_days
+    )
+    return orders.groupBy(F.trunc("order_date", "week").alias("order_week"), "channel").agg(
+        F.count("*").alias("order_count"),
+        F.count_if(is_in_time).alias("on_time_count"),
+        F.count_if(~is_in_time).alias("late_count"),
+        F.count_if(is_in_time.isNull()).alias("unfulfilled_count"),
+        (F.count_if(is_in_time) / F.count("*")).alias("on_time_rate"),
+    )
+
+
 def order_lifecycle_summary(spark: SparkSession, source: str) -> DataFrame:
     """Count orders and revenue by order status, shipment status and latest event."""
     staging = Staging(spark, source)

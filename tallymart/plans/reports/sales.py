@@ -80,12 +80,22 @@ def product_performance(spark: SparkSession, source: str) -> DataFrame:
         PRODUCT.members(staging), "category", "sub_category", "is_low_stock", "is_overstock"
     )
     lines = split_into_lines(unique_orders(staging.read(t.STG_ORDERS)), catalogue)
-    return lines.groupBy("category", "sub_category").agg(
-        F.count("*").alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct("product_id").alias("product_count"),
-        F.zeroifnull(F.sum("quantity")).alias("quantity"),
-        F.zeroifnull(money_sum("line_total")).alias("line_revenue"),
-        F.count_if("is_low_stock").alias("low_stock_line_count"),
-        F.count_if("is_overstock").alias("overstock_line_count"),
+    # An order counts by its first line in a category, which saves shuffling all order ids.
+    kinds = "arrays_zip(basket.category, basket.sub_category)"
+    is_first_of_kind = F.expr(f"array_position({kinds}, {kinds}[line_number - 1]) = line_number")
+    per_product = {
+        "line_count": F.count("*"),
+        "order_count": F.count_if(is_first_of_kind),
+        "product_count": F.lit(1),
+        "quantity": F.zeroifnull(F.sum("quantity")),
+        "line_revenue": F.zeroifnull(F.sum("line_total")),
+        "low_stock_line_count": F.count_if("is_low_stock"),
+        "overstock_line_count": F.count_if("is_overstock"),
+    }
+    products = lines.groupBy("category", "sub_category", "product_id").agg(
+        *(figure.alias(name) for name, figure in per_product.items())
+    )
+    totals = {name: F.sum(name) for name in per_product} | {"line_revenue": money_sum("line_revenue")}
+    return products.groupBy("category", "sub_category").agg(
+        *(total.alias(name) for name, total in totals.items())
     )

@@ -1,10 +1,11 @@
 """What staging did to the data: counts before and after, rejected rows and overlong text."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymart.functions.numbers import percent
 from tallymart.operators.frames import stack
-from tallymart.operators.profiling import measure_columns, row_counts
+from tallymart.operators.profiling import count_by, measure_each, row_counts
 from tallymart.plans.staging.entities import ENTITIES, Entity
 from tallymart.plans.staging.load import Staging
 from tallymart.runtime import for_each, side_by_side
@@ -43,9 +44,10 @@ def staging_load(spark: SparkSession, source: str, target: str | None = None) ->
 
     The summaries of shipment quality and order lines are stored as reports.
     """
-    staging = Staging(spark, source)
     with Warehouse(spark, target) as warehouse:
-        staging.store(warehouse)
+        warehouse.drop(*t.STAGED_TABLES)
+        staging = Staging(spark, source, warehouse)
+        staging.store_missing(t.STAGED_TABLES)
         shipments, lines = warehouse.read(t.STG_SHIPMENTS), warehouse.read(t.STG_ORDER_ITEMS)
         side_by_side(
             spark,
@@ -106,6 +108,23 @@ def quarantine_rejects(spark: SparkSession, source: str, target: str | None = No
     return stack("entity", listed)
 
 
+def reject_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Count the raw rows that each staging rule drops, and their share of the entity's rows.
+
+    The rows that are staged count under a null reason.
+    """
+    landing = Landing(spark, source)
+    reasons = {
+        entity.name: entity.judge(landing.read(entity.raw)).select("broken_rule")
+        for entity in ENTITIES
+    }
+    reason = F.col("broken_rule").alias("rejection_reason")
+    # The window holds one row per rule of an entity.
+    raw_count = F.sum("row_count").over(Window.partitionBy("entity"))
+    counts = count_by(stack("entity", reasons), "entity", reason)
+    return counts.withColumn("pct", percent(F.col("row_count"), raw_count))
+
+
 def staged_width_check(spark: SparkSession, source: str) -> DataFrame:
     """Find staged text that is longer than its column's declared width, which Parquet lets pass."""
     staging = Staging(spark, source, verdicts=False)
@@ -118,8 +137,10 @@ def staged_width_check(spark: SparkSession, source: str) -> DataFrame:
         }
 
     measured = {
-        table.name: measure_columns(
-            staging.read(table), {name: measures(name, width) for name, width in widths.items()}
+        table.name: measure_each(
+            staging.read(table),
+            "column_name",
+            {name: measures(name, width) for name, width in widths.items()},
         )
         for table, widths in DECLARED_WIDTHS.items()
     }

@@ -6,12 +6,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.operators.joins import restrict
-from tallymart.plans.staging.entities import ENTITIES, Entity, flag_shipments
+from tallymart.plans.staging.entities import ENTITIES, LOGGED_ENTITIES, Entity, flag_shipments
 from tallymart.plans.staging.order_lines import (
     Catalogue,
+    number_lines,
     number_products,
     split_into_lines,
     unique_orders,
+    unique_products,
 )
 from tallymart.runtime import for_each, side_by_side
 from tallymart.sources import tables as t
@@ -19,48 +21,75 @@ from tallymart.sources.landing import Landing
 from tallymart.sources.warehouse import Warehouse
 
 _ENTITY_OF = {entity.staged: entity for entity in ENTITIES}
-_BUILT_ON_ORDERS = (t.STG_SHIPMENTS, t.STG_ORDER_ITEMS)
 
 
 class Staging:
-    """The staged tables as computed from a landing folder; reads like a loaded ``Warehouse``.
+    """The staged tables: those that ``warehouse`` has, the others computed from a landing folder.
 
     A reader that needs no ``verdicts`` on the shipments is spared their join with the orders.
     """
 
-    def __init__(self, spark: SparkSession, source: str, verdicts: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        warehouse: Warehouse | None = None,
+        verdicts: bool = True,
+    ):
         self.spark = spark
-        self._verdicts = verdicts
         self.landing = Landing(spark, source)
-        self._written: dict[t.Table, DataFrame] = {}
+        self._warehouse = warehouse
+        self._verdicts = verdicts
 
     @cached_property
     def catalogue(self) -> Catalogue:
-        return number_products(self.read(t.STG_PRODUCTS))
+        if self._is_stored(t.CATALOGUE):
+            return stored_catalogue(self._warehouse)
+        return number_products(unique_products(self.read(t.STG_PRODUCTS)))
 
     def read(self, table: t.Table, among: DataFrame | None = None) -> DataFrame:
         """A staged table's rows, or only those that match one of the distinct rows of ``among``."""
-        rows = self._written[table] if table in self._written else self._compute(table)
+        if self._is_stored(table):
+            return self._warehouse.read(table, among)
+        rows = self._compute(table)
         return rows if among is None else restrict(rows, among)
 
-    def store(self, warehouse: Warehouse, tables: Iterable[t.Table] = t.STAGED_TABLES) -> None:
-        """Replace staged tables of ``warehouse``, which forgets the changes it applied to them."""
-        tables = list(tables)
-        later = [table for table in tables if table in _BUILT_ON_ORDERS]
-
-        def write(table: t.Table) -> None:
-            self._written[table] = warehouse.write(table, self._compute(table))
+    def store_missing(self, tables: Iterable[t.Table]) -> None:
+        """Load those of ``tables`` that the warehouse lacks. All changes are pending for them."""
+        warehouse = self._warehouse
+        missing = [table for table in tables if table not in warehouse]
+        if t.STG_ORDER_ITEMS in missing:
+            warehouse.drop(t.CATALOGUE)
+            missing.append(t.CATALOGUE)
+
+        def write(*candidates: t.Table) -> None:
+            wanted = [table for table in candidates if table in missing]
+            for_each(self.spark, wanted, lambda table: warehouse.write(table, self._compute(table)))
+
+        def write_orders_and_dependants() -> None:
+            side_by_side(
+                self.spark,
+                lambda: write(t.STG_ORDERS),
+                lambda: self.catalogue if t.CATALOGUE in missing else None,
+            )
+            write(t.STG_SHIPMENTS, t.STG_ORDER_ITEMS, t.CATALOGUE)
 
         side_by_side(
             self.spark,
-            lambda: for_each(self.spark, [table for table in tables if table not in later], write),
-            lambda: self.catalogue if t.STG_ORDER_ITEMS in tables else None,
+            write_orders_and_dependants,
+            lambda: write(t.STG_CUSTOMERS, t.STG_PRODUCTS, t.STG_INVENTORY, t.STG_EVENTS),
         )
-        for_each(self.spark, later, write)
-        warehouse.drop(*(_ENTITY_OF[table].ledger for table in tables if table in _ENTITY_OF))
-        warehouse.rewind_streams()
+        for entity in LOGGED_ENTITIES:
+            if entity.staged in missing:
+                warehouse.drop(entity.ledger)
+                warehouse.rewind_streams()
+
+    def _is_stored(self, table: t.Table) -> bool:
+        return self._warehouse is not None and table in self._warehouse
 
     def _compute(self, table: t.Table) -> DataFrame:
+        if table == t.CATALOGUE:
+            return self.catalogue.products
         if table == t.STG_ORDER_ITEMS:
             lines = split_into_lines(unique_orders(self.read(t.STG_ORDERS)), self.catalogue)
             return table.conform(lines)
@@ -73,13 +102,10 @@ class Staging:
         return entity.accept(self.landing.read(entity.raw))
 
 
-def load_staged(
-    spark: SparkSession, source: str, target: str | None, tables: Iterable[t.Table]
-) -> Warehouse:
-    """Load and publish some staged tables."""
-    with Warehouse(spark, target) as warehouse:
-        Staging(spark, source).store(warehouse, tables)
-    return warehouse
+def stored_catalogue(warehouse: Warehouse) -> Catalogue:
+    """The products that the warehouse's order lines were picked from."""
+    products = warehouse.read(t.CATALOGUE)
+    return Catalogue(products, products.count())
 
 
 def ensure_staged(
@@ -87,9 +113,7 @@ def ensure_staged(
 ) -> Warehouse:
     """Open a warehouse, first loading those of the staged ``tables`` that it doesn't have."""
     with Warehouse(spark, target) as warehouse:
-        missing = [table for table in tables if table not in warehouse]
-        if missing:
-            Staging(spark, source).store(warehouse, missing)
+        Staging(spark, source, warehouse).store_missing(tables)
     return warehouse
 
 
@@ -128,5 +152,15 @@ def stg_order_items(spark: SparkSession, source: str, target: str | None = None)
     return _load_one(spark, source, target, t.STG_ORDER_ITEMS)
 
 
+def order_item_sequence(spark: SparkSession, source: str) -> DataFrame:
+    """Number the one to three lines of each order, before any product is assigned to them."""
+    lines = number_lines(unique_orders(Staging(spark, source).read(t.STG_ORDERS)))
+    return lines.select("order_item_id", "order_id", "line_number", "line_count", "total_amount")
+
+
 def _load_one(spark: SparkSession, source: str, target: str | None, table: t.Table) -> DataFrame:
-    return load_staged(spark, source, target, [table]).read(table)
+    """Replace this table only; ``staging_load`` and ``full_load`` also redo what rests on it."""
+    with Warehouse(spark, target) as warehouse:
+        warehouse.drop(table)
+        Staging(spark, source, warehouse).store_missing([table])
+    return warehouse.read(table)

@@ -6,7 +6,7 @@ gets the same lines, so rebuilding a few orders agrees with rebuilding them all.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.numbers import share_of
@@ -24,9 +24,8 @@ class Catalogue(NamedTuple):
     size: int
 
 
-def number_products(staged_products: DataFrame, *attributes: str) -> Catalogue:
-    """The catalogue that lines pick their products from, and get any ``attributes`` from."""
-    products = greatest_per_key(staged_products, "product_id")
+def number_products(products: DataFrame, *attributes: str) -> Catalogue:
+    """The catalogue of distinct products that lines pick from, and get any ``attributes`` from."""
     prices = products.selectExpr("product_id", "price AS unit_price", *attributes)
     return Catalogue(*number_in_order(prices, "product_id", "product_number"))
 
@@ -36,22 +35,56 @@ def unique_orders(staged_orders: DataFrame) -> DataFrame:
     return greatest_per_key(staged_orders, "order_id")
 
 
+def unique_products(staged_products: DataFrame) -> DataFrame:
+    """One row per non-null product_id: of several that disagree, always the greatest."""
+    return greatest_per_key(staged_products, "product_id")
+
+
+def number_lines(orders: DataFrame) -> DataFrame:
+    """Each order once per line, with order_item_id, line_number and its line_count."""
+    line_count = stable_hash("order_id") % MAX_LINES_PER_ORDER + 1
+    return (
+        orders.withColumn("line_count", line_count.cast("int"))
+        .withColumn("line_number", F.expr("explode(sequence(1, line_count))"))
+        .withColumn("order_item_id", _line_id(F.col("line_number")))
+    )
+
+
 def split_into_lines(orders: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """The lines of ``unique_orders``, each with all the columns of its order.
+    """The lines of ``unique_orders``, each with the columns of its order and of its product.
 
     The order's amount is shared out by price. A single line has no quantity and no line_total.
+    The first line_count products in ``basket`` are those of the order's lines.
     """
-    line_count = stable_hash("order_id") % MAX_LINES_PER_ORDER + 1
-    lines = (
-        orders.withColumn("_lines", line_count)
-        .withColumn("_line", F.explode(F.sequence(F.lit(1), "_lines")))
-        .withColumn("order_item_id", F.concat_ws("-", "order_id", "_line"))
-        .withColumn("product_number", stable_hash("order_item_id") % max(catalogue.size, 1))
+    lines = number_lines(_with_basket(orders, catalogue))
+    priced = lines.withColumn("_product", F.expr("basket[line_number - 1]")).select("*", "_product.*")
+    order_prices = " + ".join(
+        f"if(line_count > {index}, coalesce(basket[{index}].unit_price, 0.00), 0.00)"
+        for index in range(MAX_LINES_PER_ORDER)
     )
-    # Hashed product numbers are evenly spread, and the window below holds three rows at most.
-    priced = lines.join(catalogue.products, "product_number")
-    order_prices = F.sum("unit_price").over(Window.partitionBy("order_id"))
-    line_total = share_of(F.col("total_amount"), F.col("unit_price"), order_prices)
-    is_split = F.col("_lines") > 1
+    line_total = share_of(F.col("total_amount"), F.col("unit_price"), F.expr(order_prices))
+    is_split = F.expr("line_count > 1")
     amounts = {"quantity": F.when(is_split, 1), "line_total": F.when(is_split, line_total)}
-    return priced.withColumns(amounts).drop("product_number", "_lines", "_line")
+    return priced.withColumns(amounts).drop("_product")
+
+
+def _with_basket(orders: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """Add ``basket``, the products that the order's first, second and third line would get.
+
+    Fetching them while the order is still one row saves bringing its lines together again to sum
+    their prices. Hashed product numbers are evenly spread, so these joins have no hot key.
+    """
+    product = F.struct(*catalogue.products.drop("product_number").columns)
+    picks = {line: f"_product_{line}" for line in range(1, MAX_LINES_PER_ORDER + 1)}
+    for line, name in picks.items():
+        number = stable_hash(_line_id(F.lit(line))) % max(catalogue.size, 1)
+        products = catalogue.products.select("product_number", product.alias(name))
+        # A key that might be null would be hashed a second time, for a filter ahead of the join.
+        numbered = orders.withColumn("product_number", F.zeroifnull(number))
+        orders = numbered.join(products, "product_number")
+    basket = F.array(*picks.values())
+    return orders.withColumn("basket", basket).drop("product_number", *picks.values())
+
+
+def _line_id(line_number: Column) -> Column:
+    return F.concat_ws("-", "order_id", line_number)

@@ -1,14 +1,10 @@
 -- Amounts are shared out in whole cents, which rounds exactly once.
-WITH lines AS (
-    SELECT *, order_id || '-' || unnest(generate_series(1, line_count)) AS order_item_id
-    FROM (SELECT *, ('0x' || md5(order_id)[:8])::BIGINT % 3 + 1 AS line_count FROM unique_orders)
-),
-picked AS (
+WITH picked AS (
     SELECT
         *,
         ('0x' || md5(order_item_id)[:8])::BIGINT % (SELECT nullif(count(*), 0) FROM unique_products)
             AS product_number
-    FROM lines
+    FROM order_item_sequence
 ),
 priced AS (
     SELECT

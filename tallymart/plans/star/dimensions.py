@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.dates import date_key, is_weekend
 from tallymart.functions.numbers import divide_half_up, money_sum
-from tallymart.operators.changes import dimension_upserts
+from tallymart.operators.changes import differing_rows
 from tallymart.operators.numbering import surrogate_key
 from tallymart.operators.ranking import greatest_per_key
 from tallymart.plans.staging.load import Staging
-from tallymart.plans.staging.order_lines import unique_orders
+from tallymart.plans.staging.order_lines import unique_orders, unique_products
+from tallymart.runtime import for_each, side_by_side
 from tallymart.sources import tables as t
 from tallymart.sources.warehouse import Warehouse
 
@@ -80,7 +81,7 @@ def product_members(products: DataFrame, inventory: DataFrame) -> DataFrame:
     stocked = inventory.groupBy("product_id").agg(
         *(figure.alias(name) for name, (figure, _) in figures.items())
     )
-    members = greatest_per_key(products, "product_id")
+    members = unique_products(products)
     without_stock = {name: default for name, (_, default) in figures.items()}
     return members.join(stocked.hint("merge"), "product_id", "left").fillna(without_stock)
 
@@ -122,14 +123,33 @@ class Dimension:
         """The rows that the staged tables call for, without keys."""
         return self.derive(*(staged.read(table) for table in self.inputs))
 
-    def load(self, warehouse: Warehouse, members: DataFrame) -> DataFrame:
-        """Store the dimension anew, with new keys."""
-        return warehouse.write(self.table, members.withColumn(self.key, surrogate_key(self.id)))
-
-    def upsert(self, warehouse: Warehouse, members: DataFrame) -> None:
-        """Store those members that are new or differ. Keys never change, and no row is removed."""
+    def ensure(self, warehouse: Warehouse, source: str) -> DataFrame:
+        """The stored dimension, which is first loaded if the warehouse doesn't have it."""
+        if self.table not in warehouse:
+            self.load(warehouse, source)
+        return warehouse.read(self.table)
+
+    def load(self, warehouse: Warehouse, source: str) -> None:
+        """Upsert the members of the staged tables, taking those that aren't stored from landing."""
+        staging = Staging(warehouse.spark, source, warehouse, verdicts=False)
+        self.upsert(warehouse, self.members(staging))
+
+    def upsert(
+        self, warehouse: Warehouse, members: DataFrame, among: DataFrame | None = None
+    ) -> None:
+        """Store those members that are new or differ. Keys never change, and no row is removed.
+
+        If all members are ``among`` some distinct ids, no other stored row has to be compared.
+        """
+        if self.table not in warehouse:
+            warehouse.write(self.table, members.withColumn(self.key, surrogate_key(self.id)))
+            return
         stored = warehouse.read(self.table)
-        warehouse.upsert(self.table, dimension_upserts(stored, members, self.id, self.key))
+        known = stored if among is None else warehouse.read(self.table, among)
+        highest = stored.agg(F.zeroifnull(F.max(self.key))).scalar()
+        key = F.coalesce(self.key, surrogate_key(self.id, after=highest))
+        differing = differing_rows(members, known, self.id, carry=self.key)
+        warehouse.upsert(self.table, differing.withColumn(self.key, key))
 
     def keys(self, warehouse: Warehouse) -> DataFrame:
         """Each stored member's id, and its key under the name it has in the fact table."""
@@ -146,6 +166,16 @@ WAREHOUSE = Dimension(
 DIMENSIONS = (CUSTOMER, PRODUCT, WAREHOUSE)
 
 
+def store_dimensions(warehouse: Warehouse, source: str, calendar: Calendar) -> None:
+    """Load all four dimensions. Members that are stored already keep their keys."""
+    spark = warehouse.spark
+    side_by_side(
+        spark,
+        lambda: for_each(spark, DIMENSIONS, lambda dimension: dimension.load(warehouse, source)),
+        lambda: warehouse.write(t.DIM_DATE, calendar.rows(spark)),
+    )
+
+
 def dim_customer(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build the customer dimension: one row and one surrogate key per customer."""
     return _build(spark, source, target, CUSTOMER)
@@ -179,9 +209,6 @@ def dim_date(
 
 
 def _build(spark: SparkSession, source: str, target: str | None, dimension: Dimension) -> DataFrame:
-    """A stored fact table points at the dimension's keys, so with one they are kept."""
-    members = dimension.members(Staging(spark, source, verdicts=False))
     with Warehouse(spark, target) as warehouse:
-        store = dimension.upsert if t.FACT_ORDER in warehouse else dimension.load
-        store(warehouse, members)
+        dimension.load(warehouse, source)
     return warehouse.read(dimension.table)

@@ -76,6 +76,12 @@ def fact_rows(
     return t.FACT_ORDER.conform(facts.withColumns(measures))
 
 
+def store_facts(warehouse: Warehouse, staging: Staging) -> None:
+    """Replace the whole fact table. The dimensions must have been stored."""
+    staged = (t.STG_ORDER_ITEMS, t.STG_ORDERS, t.STG_SHIPMENTS, t.STG_EVENTS)
+    warehouse.write(t.FACT_ORDER, fact_rows(warehouse, *map(staging.read, staged)))
+
+
 def facts_with_ids(warehouse: Warehouse) -> DataFrame:
     """The stored fact table with the ids that its dimension keys lead to in place of all keys."""
     stored = facts = warehouse.read(t.FACT_ORDER)

@@ -1,20 +1,21 @@
 """The full load, from the landing folder to the finished star schema, and the check of its keys."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallymart.operators.frames import stack
-from tallymart.operators.integrity import foreign_key_profile, key_profile
+from tallymart.operators.frames import stack, union_all
+from tallymart.operators.integrity import key_census
 from tallymart.plans.quality.audit import audit_raw_tables
 from tallymart.plans.staging.load import Staging
-from tallymart.plans.star.dimensions import DEFAULT_CALENDAR, DIMENSIONS, Calendar
-from tallymart.plans.star.facts import fact_rows, facts_with_ids
+from tallymart.plans.star.dimensions import DEFAULT_CALENDAR, Calendar, store_dimensions
+from tallymart.plans.star.facts import facts_with_ids, store_facts
 from tallymart.plans.star.reconciliation import VIEW_NAME, publish_view
-from tallymart.runtime import for_each, side_by_side
+from tallymart.runtime import side_by_side
 from tallymart.sources import tables as t
 from tallymart.sources.landing import Landing
 from tallymart.sources.warehouse import Warehouse
 
+LOADED_TABLES = (*t.STAGED_TABLES, *t.CURATED_TABLES)
+
 # The column whose sum shows whether a table was loaded completely.
 CONTROL_COLUMNS = {
     t.STG_ORDERS.name: "total_amount",
@@ -26,36 +27,20 @@ CONTROL_COLUMNS = {
     VIEW_NAME: "total_qty_ordered",
 }
 
+# For each dimension, the name of the fact table's reference to it and the column that holds it.
 FOREIGN_KEYS = {
-    "fk_product": ("product_key", t.DIM_PRODUCT),
-    "fk_customer": ("customer_key", t.DIM_CUSTOMER),
-    "fk_order_date": ("order_date_key", t.DIM_DATE),
-    "fk_warehouse": ("warehouse_key", t.DIM_WAREHOUSE),
+    t.DIM_PRODUCT: ("fk_product", "product_key"),
+    t.DIM_CUSTOMER: ("fk_customer", "customer_key"),
+    t.DIM_DATE: ("fk_order_date", "order_date_key"),
+    t.DIM_WAREHOUSE: ("fk_warehouse", "warehouse_key"),
 }
 
 
-def build_star(warehouse: Warehouse, source: str, calendar: Calendar = DEFAULT_CALENDAR) -> None:
-    """Replace all three layers of ``warehouse``, without publishing. Raw tables are not copied."""
-    spark = warehouse.spark
-    staging = Staging(spark, source)
-    for table in t.RAW_TABLES:
-        warehouse.attach(table, staging.landing.path(table))
-    side_by_side(
-        spark,
-        lambda: staging.store(warehouse),
-        lambda: warehouse.write(t.DIM_DATE, calendar.rows(spark)),
-    )
-    for_each(spark, DIMENSIONS, lambda each: each.load(warehouse, each.members(warehouse)))
-    staged = (t.STG_ORDER_ITEMS, t.STG_ORDERS, t.STG_SHIPMENTS, t.STG_EVENTS)
-    warehouse.write(t.FACT_ORDER, fact_rows(warehouse, *map(warehouse.read, staged)))
-    warehouse.drop(t.CHANGED_ORDERS, t.CHANGED_PRODUCTS)
-
-
-def ensure_star(spark: SparkSession, source: str, target: str | None = None) -> Warehouse:
-    """Open a warehouse, first loading it in full unless it has its star schema already."""
+def ensure_loaded(spark: SparkSession, source: str, target: str | None = None) -> Warehouse:
+    """Open a warehouse, first loading whatever it lacks of its three layers."""
     with Warehouse(spark, target) as warehouse:
-        if t.FACT_ORDER not in warehouse:
-            build_star(warehouse, source)
+        if not all(table in warehouse for table in t.RAW_TABLES + LOADED_TABLES):
+            _load_layers(warehouse, source, DEFAULT_CALENDAR)
     return warehouse
 
 
@@ -73,20 +58,26 @@ def full_load(
     landing = Landing(spark, source)
     landing.verify()
     with Warehouse(spark, target) as warehouse:
+        warehouse.drop(*t.RAW_TABLES, *LOADED_TABLES, t.CHANGED_ORDERS, t.CHANGED_PRODUCTS)
         side_by_side(
             spark,
-            lambda: build_star(warehouse, source, calendar),
+            lambda: _load_layers(warehouse, source, calendar),
             lambda: warehouse.write_report("landing_audit", audit_raw_tables(landing)),
         )
-    loaded = {table.name: warehouse.read(table) for table in t.STAGED_TABLES + t.CURATED_TABLES}
+    loaded = {table.name: warehouse.read(table) for table in LOADED_TABLES}
     loaded[VIEW_NAME] = publish_view(warehouse)
     return stack("table_name", {name: _control_figures(name, loaded[name]) for name in loaded})
 
 
-def fact_order(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Build the fact table and all it rests on, and show it with ids in place of its keys."""
+def fact_order(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    calendar: Calendar = DEFAULT_CALENDAR,
+) -> DataFrame:
+    """Build the fact table and its dimensions, and show it with ids in place of its keys."""
     with Warehouse(spark, target) as warehouse:
-        build_star(warehouse, source)
+        _load_star(warehouse, source, calendar)
     return facts_with_ids(warehouse)
 
 
@@ -95,21 +86,52 @@ def star_constraint_check(spark: SparkSession, source: str, target: str | None =
 
     A sound load violates only fk_order_date, by orders dated outside the calendar.
     """
-    warehouse = ensure_star(spark, source, target)
-    checks = {
-        f"pk_{table.name}": key_profile(warehouse.read(table), table.first_column)
-        for table in t.CURATED_TABLES
-    }
-    facts = warehouse.read(t.FACT_ORDER)
-    for name, (key, table) in FOREIGN_KEYS.items():
-        checks[name] = foreign_key_profile(facts, key, warehouse.read(table), table.first_column)
-    return stack("constraint_name", checks).selectExpr(
-        "constraint_name", "row_count AS checked_rows", "null_count", "violation_count"
+    with Warehouse(spark, target) as warehouse:
+        if t.FACT_ORDER not in warehouse:
+            _load_star(warehouse, source, DEFAULT_CALENDAR)
+    return union_all(_check_keys(warehouse, table) for table in t.CURATED_TABLES)
+
+
+def _load_layers(warehouse: Warehouse, source: str, calendar: Calendar) -> None:
+    """Store the missing staged tables and the star. Raw tables stay where they landed."""
+    staging = Staging(warehouse.spark, source, warehouse)
+    for table in t.RAW_TABLES:
+        if table not in warehouse:
+            warehouse.attach(table, staging.landing.path(table))
+    side_by_side(
+        warehouse.spark,
+        lambda: staging.store_missing(t.STAGED_TABLES),
+        lambda: store_dimensions(warehouse, source, calendar),
     )
+    store_facts(warehouse, staging)
+
+
+def _load_star(warehouse: Warehouse, source: str, calendar: Calendar) -> None:
+    """Store the star alone. Staged tables that the warehouse lacks are computed on the way."""
+    staging = Staging(warehouse.spark, source, warehouse)
+    side_by_side(
+        warehouse.spark,
+        lambda: staging.catalogue,
+        lambda: store_dimensions(warehouse, source, calendar),
+    )
+    store_facts(warehouse, staging)
+
+
+def _check_keys(warehouse: Warehouse, table: t.Table) -> DataFrame:
+    """A row for the table's primary key and, for a dimension, one for the reference to it."""
+    constraints = [f"'pk_{table.name}', row_count, null_keys, unidentified_rows"]
+    references = None
+    if table in FOREIGN_KEYS:
+        name, column = FOREIGN_KEYS[table]
+        constraints.append(f"'{name}', reference_count, null_references, dangling_references")
+        references = warehouse.read(t.FACT_ORDER).select(column)
+    census = key_census(warehouse.read(table).select(table.first_column), references)
+    checked = census.selectExpr(f"stack({len(constraints)}, {', '.join(constraints)})")
+    return checked.toDF("constraint_name", "checked_rows", "null_count", "violation_count")
 
 
 def _control_figures(name: str, rows: DataFrame) -> DataFrame:
-    total = F.zeroifnull(F.sum(CONTROL_COLUMNS[name])) if name in CONTROL_COLUMNS else F.lit(None)
-    return rows.agg(
-        F.count("*").alias("row_count"), total.cast("decimal(22,2)").alias("control_total")
+    total = f"coalesce(sum({CONTROL_COLUMNS[name]}), 0)" if name in CONTROL_COLUMNS else "NULL"
+    return rows.selectExpr(
+        "count(*) AS row_count", f"CAST({total} AS decimal(22,2)) AS control_total"
     )

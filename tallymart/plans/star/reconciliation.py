@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.rules import first_that_holds
 from tallymart.operators.frames import union_all
 from tallymart.operators.joins import lookup, null_safe_join
+from tallymart.operators.profiling import count_by
 from tallymart.plans.staging.load import Staging
 from tallymart.plans.staging.order_lines import split_into_lines, unique_orders
 from tallymart.plans.star.dimensions import (
@@ -20,6 +21,7 @@ from tallymart.sources import tables as t
 from tallymart.sources.warehouse import Warehouse
 
 VIEW_NAME = "inventory_reconciliation"
+VIEW_INPUTS = (t.FACT_ORDER, t.DIM_DATE, t.DIM_PRODUCT, t.DIM_WAREHOUSE, t.STG_INVENTORY)
 STALE_AFTER_DAYS = 30
 STOCK_KEY = ("product_id", "warehouse_id")
 
@@ -28,13 +30,13 @@ def reconcile(demand: DataFrame, inventory: DataFrame) -> DataFrame:
     """Every staged inventory row with its demand, and all demand that has no inventory row.
 
     This is a full outer join in two halves, since only a one-sided join can spread a hot key. Both
-    halves compare null-safely so that no filter is pushed into ``demand``, whose shuffle they can
-    then share; a null warehouse is kept from matching on the inventory side.
+    are null-safe left joins, so that nothing is pushed into ``demand`` and they can share its
+    shuffle; a null warehouse is kept from matching on the inventory side.
     """
     has_warehouse = F.col("warehouse_id").isNotNull()
     stocked = lookup(inventory, demand, STOCK_KEY, where=has_warehouse, match_nulls=True)
-    places = inventory.where(has_warehouse).select(*STOCK_KEY).distinct()
-    unstocked = null_safe_join(demand, places, STOCK_KEY, "left_anti")
+    records = count_by(inventory.where(has_warehouse), *STOCK_KEY).hint("merge")
+    unstocked = null_safe_join(demand, records, STOCK_KEY, "left").where("row_count IS NULL")
 
     stock, reorder_level = F.col("stock_quantity"), F.col("reorder_level")
     is_short = F.col("total_qty_ordered") > stock

@@ -1,4 +1,4 @@
-"""The Spark session, the cluster's shared scratch folder, and running jobs side by side."""
+"""The Spark session, the cluster's shared scratch folder, size checks and concurrent steps."""
 
 import tempfile
 import uuid
@@ -10,6 +10,8 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymart.sources.files import Files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -18,6 +20,8 @@ MAX_CONCURRENT_JOBS = 8
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # One batch of changes runs several hundred generated classes; the default keeps a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -50,6 +54,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_parts(rows: DataFrame, by: str) -> dict[str, DataFrame]:
+    """Like ``materialize``, but apart for each of the few plain words in the column ``by``."""
+    spark = rows.sparkSession
+    folder = new_shared_folder(spark, "scratch")
+    rows.write.partitionBy(by).parquet(folder)
+    reader = spark.read.schema(rows.drop(by).schema)
+    parts = Files(spark, folder).glob(f"{folder}/{by}=*")
+    return {part.rpartition("=")[2]: reader.parquet(part) for part in parts}
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether all input files of ``rows`` together are within the session's broadcast threshold.
+
+    This is stricter than the planner's estimate, which takes credit for dropped columns. It runs
+    no job, since the sizes are known from listing the files.
+    """
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return sum(int(str(size)) for size in sizes) <= threshold
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that the tail of one doesn't leave the cluster idle.
 

@@ -32,6 +32,10 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
+    @property
+    def quoted_columns(self) -> list[str]:
+        return [f"`{name}`" for name in self.columns]
+
     @property
     def first_column(self) -> str:
         return next(iter(self.columns))
@@ -140,6 +144,12 @@ STG_ORDER_ITEMS = Table(
     },
     key=("order_id",),
 )
+# The products that the stored order lines were picked from. Rebuilt lines pick from the same ones.
+CATALOGUE = Table(
+    "product_catalogue",
+    STATE,
+    {"product_number": "bigint", "product_id": "string", "unit_price": MONEY},
+)
 STAGED_TABLES = (
     STG_CUSTOMERS,
     STG_ORDERS,

@@ -1,10 +1,8 @@
-"""One environment's stored tables: Parquet folders that a small manifest publishes together.
+"""One environment's stored tables: Parquet folders, and a small file that lists the current ones.
 
-Plain Parquet has no MERGE or DELETE and can't be overwritten while it is read. So every write goes
-to a new folder, and a change to some rows is stored as a patch that holds those rows only, which
-keeps the cost of writing a batch in proportion to the batch. Nothing is ever deleted here: a
-failed job leaves the published tables as they were, and a DataFrame keeps showing the version
-that it was read from.
+Parquet can't be overwritten while it is read, so every write goes to a new folder and the list is
+published last. Nothing is ever deleted here: a failed job leaves the published tables as they
+were, and a DataFrame keeps showing the version that it was read from.
 """
 
 import copy
@@ -13,20 +11,17 @@ import uuid
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.operators.joins import input_bytes, lookup, restrict
+from tallymart.operators.joins import restrict
+from tallymart.operators.patches import PATCH_SCHEMA, inserting, live_rows, replacing, upserting
 from tallymart.runtime import new_shared_folder
 from tallymart.sources.files import Files
 from tallymart.sources.tables import REPORTS, STATE, Table
 
-MAX_PATCHES = 32
-REWRITE_AT_PATCH_SHARE = 0.25
-
-# A patch row that ``_replaces`` hides the rows of its key in the base and in earlier patches.
-# One that is ``_deleted`` does nothing else.
-_PATCH_COLUMNS = "_patch int, _replaces boolean, _deleted boolean"
+# A table is rewritten once it has this many patches: a day's worth at one every five minutes.
+MAX_PATCHES = 288
 
 
 class MissingTableError(Exception):
@@ -67,7 +62,6 @@ class Warehouse:
         latest = self._files.last_match(f"{self.root}/_manifests/*.json")
         manifest = json.loads(self._files.read_text(latest)) if latest else {}
         self.version: int = manifest.get("version", 0)
-        self.next_version = self.version + 1
         self.environment: str = manifest.get("environment", "dev")
         self._load_id: str = manifest.get("load_id", "initial")
         self._stored = {
@@ -89,6 +83,11 @@ class Warehouse:
     def tables(self) -> list[Table]:
         return [stored.table for stored in self._stored.values()]
 
+    @property
+    def next_version(self) -> int:
+        """The version under which the writes made now will be published."""
+        return self.version + 1
+
     def table(self, name: str) -> Table:
         """The declaration of a stored table."""
         if name not in self._stored:
@@ -101,7 +100,13 @@ class Warehouse:
         A table of the state layer is empty until something is written to it.
         """
         stored = self._find(table)
-        return self._current_rows(stored, among).select(*stored.table.columns)
+        if not stored.base + stored.patches:
+            return table.empty(self.spark)
+        scanned = self._scan(table, stored.base + stored.patches)
+        rows = scanned if among is None else restrict(scanned, among)
+        if table.key and stored.patches:
+            rows = live_rows(rows, self._scan(table, stored.patches), table.key, keys_from=scanned)
+        return rows.selectExpr(*table.quoted_columns)
 
     def snapshot(self) -> "Warehouse":
         """The tables as they are now, for reading, whatever is written afterwards."""
@@ -141,18 +146,18 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return the added rows as stored."""
-        return self._add_patch(table, _patch_rows(table, rows, replaces=False))
+        return self._add_patch(table, inserting(rows))
 
-    def upsert(self, table: Table, rows: DataFrame, delete_if: Column | bool = False) -> None:
+    def upsert(self, table: Table, rows: DataFrame, delete_if: str = "false") -> None:
         """Let each of ``rows``, one per key, take the place of its key's rows or delete them."""
-        self._add_patch(table, _patch_rows(table, rows, replaces=True, deleted=delete_if))
+        self._add_patch(table, upserting(rows, delete_if))
 
     def replace_keys(self, table: Table, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Delete all rows of the distinct ``keys``, insert ``rows``, and return those as stored."""
-        return self._add_patch(table, _delete_and_insert(table, keys, rows))
+        return self._add_patch(table, replacing(keys, table.conform(rows)))
 
     def drop(self, *tables: Table) -> None:
-        """Take tables out of the manifest. Their files stay."""
+        """Take tables off the list. Their files stay."""
         for table in tables:
             self._stored.pop(table.name, None)
 
@@ -190,7 +195,7 @@ class Warehouse:
             self._files.create_text(f"{self.root}/_manifests/{version:010d}.json", content)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} changed while this job ran") from error
-        self.version, self.next_version, self._published = version, version + 1, manifest
+        self.version, self._published = version, manifest
 
     def _manifest(self) -> dict:
         tables = [asdict(self._stored[name]) for name in sorted(self._stored)]
@@ -204,6 +209,10 @@ class Warehouse:
     def _path(self, folder: str) -> str:
         return folder if urlparse(folder).scheme else f"{self.root}/{folder}"
 
+    def _scan(self, table: Table, folders: tuple[str, ...]) -> DataFrame:
+        reader = self.spark.read.schema(f"{table.schema}, {PATCH_SCHEMA}")
+        return reader.parquet(*map(self._path, folders))
+
     def _save(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.layer}/{table.name}/v{self.next_version}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(self._path(folder))
@@ -213,65 +222,12 @@ class Warehouse:
         version = self.next_version
         self._stored[table.name] = _Stored(table, (folder,), loaded_in=version, changed_in=version)
 
-    def _scan(self, table: Table, folders: tuple[str, ...]) -> DataFrame:
-        reader = self.spark.read.schema(f"{table.schema}, {_PATCH_COLUMNS}")
-        return reader.parquet(*map(self._path, folders))
-
-    def _current_rows(self, stored: _Stored, among: DataFrame | None = None) -> DataFrame:
-        table = stored.table
-        if not stored.base + stored.patches:
-            return table.empty(self.spark)
-        scanned = self._scan(table, stored.base + stored.patches)
-        rows = scanned if among is None else restrict(scanned, among)
-        if not (table.key and stored.patches):
-            return rows
-        return lookup(
-            rows.where("_deleted IS NOT TRUE"),
-            self._replaced_keys(stored),
-            table.key,
-            "left_anti",
-            where=F.expr("coalesce(_patch, 0) < _replaced_in"),
-            match_nulls=True,
-            keys_from=scanned,
-        )
-
-    def _replaced_keys(self, stored: _Stored) -> DataFrame:
-        replacing = self._scan(stored.table, stored.patches).where("_replaces")
-        return replacing.select(*stored.table.key, F.col("_patch").alias("_replaced_in"))
-
     def _add_patch(self, table: Table, patch: DataFrame) -> DataFrame:
         if len(self._find(table).patches) >= MAX_PATCHES:
-            self._fold_patches(table)
+            self.compact(table)
         stored = self._find(table)
-        folder = self._save(table, patch.withColumn("_patch", F.lit(len(stored.patches) + 1)))
+        numbered = patch.withColumn("_patch", F.lit(len(stored.patches) + 1))
+        folder = self._save(table, table.conform(numbered, "_patch", "_replaces", "_deleted"))
         patches = (*stored.patches, folder)
         self._stored[table.name] = replace(stored, patches=patches, changed_in=self.next_version)
-        return self._scan(table, (folder,)).where("NOT _deleted").select(*table.columns)
-
-    def _fold_patches(self, table: Table) -> None:
-        """Merge many patches into one, or into the base once they are a good part of its size."""
-        stored = self._find(table)
-        base_bytes = input_bytes(self._scan(table, stored.base)) if stored.base else 0
-        if input_bytes(self._scan(table, stored.patches)) >= REWRITE_AT_PATCH_SHARE * base_bytes:
-            self.compact(table)
-            return
-        survivors = self._current_rows(replace(stored, base=()))
-        if table.key:
-            keys = self._replaced_keys(stored).select(*table.key).distinct()
-            patch = _delete_and_insert(table, keys, survivors)
-        else:
-            patch = _patch_rows(table, survivors, replaces=False)
-        folder = self._save(table, patch.withColumn("_patch", F.lit(1)))
-        self._stored[table.name] = replace(stored, patches=(folder,))
-
-
-def _patch_rows(
-    table: Table, rows: DataFrame, replaces: bool, deleted: Column | bool = False
-) -> DataFrame:
-    flagged = rows.withColumns({"_replaces": F.lit(replaces), "_deleted": F.lit(deleted)})
-    return table.conform(flagged, "_replaces", "_deleted")
-
-
-def _delete_and_insert(table: Table, keys: DataFrame, rows: DataFrame) -> DataFrame:
-    deletes = keys.selectExpr(*table.key, "true AS _replaces", "true AS _deleted")
-    return _patch_rows(table, rows, replaces=False).unionByName(deletes, allowMissingColumns=True)
+        return self._scan(table, (folder,)).where("NOT _deleted").selectExpr(*table.quoted_columns)

@@ -11,7 +11,7 @@ from tallymart.plans.incremental.tracking import merge_and_track
 from tallymart.plans.staging.entities import EVENTS, INVENTORY, ORDERS, SHIPMENTS
 from tallymart.plans.staging.load import ensure_staged
 from tallymart.plans.star.facts import facts_with_ids
-from tallymart.plans.star.load import ensure_star
+from tallymart.plans.star.load import ensure_loaded
 from tallymart.sources.landing import Landing
 from tallymart.streaming.runner import ChangeJob
 
@@ -38,7 +38,7 @@ def curated_job(spark: SparkSession, source: str, target: str | None = None) ->
     Orders that an earlier run merged but didn't get to refresh are caught up on here, since the
     job itself only wakes for new data.
     """
-    with ensure_star(spark, source, target) as warehouse:
+    with ensure_loaded(spark, source, target) as warehouse:
         refresh_star(warehouse)
     job = staging_job(spark, source, warehouse.root)
     return replace(job, steps=[*job.steps, lambda merged, _: refresh_star(merged)])

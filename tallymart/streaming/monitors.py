@@ -136,11 +136,21 @@ def _raise_alerts(warehouse: Warehouse, changes: Changes) -> None:
 
 
 def _early_pairs(shipments: DataFrame, orders: DataFrame) -> DataFrame:
-    def named(rows: DataFrame, side: str) -> DataFrame:
-        return rows.withColumnsRenamed({"change_id": f"{side}_change_id", "committed_at": f"{side}_at"})
-
-    shipments, orders = named(shipments, "shipment"), named(orders, "order")
-    pairs = join_where_less(shipments, orders, ["order_id"], "shipment_date", "order_date")
+    """Commit times are cut into periods as long as the limit, and only neighbouring ones meet."""
+    hours = "timestampdiff(HOUR, TIMESTAMP_NTZ '0001-01-01', committed_at)"
+    period = f"{hours} div {ALERT_WITHIN_HOURS}"
+
+    def placed(rows: DataFrame, side: str, periods: str) -> DataFrame:
+        names = {"change_id": f"{side}_change_id", "committed_at": f"{side}_at"}
+        return rows.withColumn("period", F.expr(periods)).withColumnsRenamed(names)
+
+    pairs = join_where_less(
+        placed(shipments, "shipment", f"explode(sequence({period} - 1, {period} + 1))"),
+        placed(orders, "order", period),
+        on=["order_id", "period"],
+        lower="shipment_date",
+        upper="order_date",
+    )
     return pairs.where(f"abs(shipment_at - order_at) <= INTERVAL {ALERT_WITHIN_HOURS} HOURS")
 
 

@@ -4,11 +4,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymart.operators.frames import stack
 from tallymart.plans.staging.entities import Entity
+from tallymart.runtime import materialize_parts
 from tallymart.sources.landing import Landing
 from tallymart.sources.warehouse import Warehouse
 
@@ -55,7 +55,7 @@ class ChangeJob:
         columns = {name: stream.columns for name, stream in streams.items()}
         position = Warehouse(self.landing.spark, self.target).stream_position(self.name)
         return (
-            stack("_entity", streams)
+            stack("entity", streams)
             .writeStream.foreachBatch(lambda batch, _: self._process(batch, columns))
             .option("checkpointLocation", position)
             .trigger(**trigger)
@@ -63,16 +63,15 @@ class ChangeJob:
         )
 
     def _process(self, batch: DataFrame, columns: Mapping[str, list[str]]) -> None:
-        batch.persist()
-        try:
-            present = {row[0] for row in batch.select("_entity").distinct().collect()}
-            changes = {
-                entity: batch.where(F.col("_entity") == entity.name).select(*columns[entity.name])
-                for entity in self.entities
-                if entity.name in present
-            }
-            for step in self.steps if changes else ():
-                with Warehouse(batch.sparkSession, self.target) as warehouse:
-                    step(warehouse, changes)
-        finally:
-            batch.unpersist()
+        """The batch is parsed once and stored per entity, since steps read it many times."""
+        arrived = materialize_parts(batch, "entity")
+        changes = {
+            entity: arrived[entity.name].select(*columns[entity.name])
+            for entity in self.entities
+            if entity.name in arrived
+        }
+        if not changes:
+            return
+        for step in self.steps:
+            with Warehouse(batch.sparkSession, self.target) as warehouse:
+                step(warehouse, changes)

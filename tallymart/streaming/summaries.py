@@ -39,7 +39,7 @@ class LiveSummary:
             if self.table not in warehouse:
                 if self.entity.staged in warehouse:
                     raise ValueError(f"{self.table.name} needs a target of its own, not {target}")
-                Staging(spark, source).store(warehouse, [self.entity.staged])
+                Staging(spark, source, warehouse).store_missing([self.entity.staged])
                 warehouse.write(self.table, self.summarise(warehouse.read(self.entity.staged)))
         landing = Landing(spark, source)
         return ChangeJob(self.table.name, landing, warehouse.root, [self.entity], [self._update])
