@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def quoted(names: Iterable[str]) -> str:
+    """Column names as a list for an SQL expression."""
+    return ", ".join(f"`{name}`" for name in names)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matching columns by name. A column that a part lacks is null."""
     return reduce(lambda done, part: done.unionByName(part, allowMissingColumns=True), parts)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.operators.frames import quoted
 from tallymart.runtime import fits_broadcast
 
 HOT_KEY_SHARE = 0.001
@@ -131,7 +132,7 @@ def _salt(
     rows; unlike a random number, it is the same when a lost task runs again. The key's hash is
     mixed in, which lets the join sort by a number before it has to compare text.
     """
-    key_hash = f"hash({_listed(keys)})"
+    key_hash = f"hash({quoted(keys)})"
     hashes = keys_from.selectExpr(f"{key_hash} AS key_hash")
     # One pass without a shuffle of the keys; returns at most 1 / HOT_KEY_SHARE numbers.
     hot = hashes.freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
@@ -145,7 +146,7 @@ def _salt(
 
 def _passing_bloom_filter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """All rows that match ``keys``, and a few others. At most FILTER_WORDS rows are broadcast."""
-    key_hash = f"xxhash64({_listed(keys.columns)})"
+    key_hash = f"xxhash64({quoted(keys.columns)})"
     word = f"pmod({key_hash}, {FILTER_WORDS})"
     bits = " | ".join(f"shiftleft(1L, int(({key_hash} >> {shift}) & 63))" for shift in (40, 48, 56))
     words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
@@ -159,7 +160,3 @@ def _repeat(rows: DataFrame) -> DataFrame:
     copies = F.expr(f"explode(sequence(1, least(_copies - _start, {COPIES_PER_CHUNK})))")
     chunks = rows.withColumn("_start", starts).hint("rebalance")
     return chunks.withColumn("_copy", copies).drop("_copies", "_start", "_copy")
-
-
-def _listed(names: Sequence[str]) -> str:
-    return ", ".join(f"`{name}`" for name in names)

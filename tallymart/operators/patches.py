@@ -14,7 +14,7 @@ from tallymart.operators.joins import lookup
 
 # Patches are numbered from 1 in ``_patch``. A row that ``_replaces`` hides the rows of its key in
 # the table and in earlier patches. One that is ``_deleted`` does nothing else.
-PATCH_SCHEMA = "_patch int, _replaces boolean, _deleted boolean"
+PATCH_COLUMNS = {"_patch": "int", "_replaces": "boolean", "_deleted": "boolean"}
 
 
 def inserting(rows: DataFrame) -> DataFrame:

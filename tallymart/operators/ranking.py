@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymart.operators.frames import quoted
+
 
 def greatest_per_key(rows: DataFrame, key: str, *first: str) -> DataFrame:
     """The greatest row of each non-null key, with null lowest.
@@ -16,15 +18,14 @@ def greatest_per_key(rows: DataFrame, key: str, *first: str) -> DataFrame:
     Rows compare by the columns ``first``, then by the others from left to right.
     """
     compared = [*first, *(name for name in rows.columns if name not in (key, *first))]
-    return _pick(rows, key, F.max(F.struct(*compared)))
+    return _pick(rows, key, f"max(struct({quoted(compared)}))")
 
 
-def first_per_key(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The row of each non-null key that comes first by ``order``, ascending with nulls last."""
-    rank = [part for value in order for part in (F.isnull(value), value)]
-    ranked_by_name = [value for value in order if isinstance(value, str)]
-    rest = [name for name in rows.columns if name not in (key, *ranked_by_name)]
-    return _pick(rows, key, F.min(F.struct(*rank, *rest)))
+    rest = [name for name in rows.columns if name not in (key, *order)]
+    compared = [f"`{name}` IS NULL, `{name}`" for name in order] + [f"`{name}`" for name in rest]
+    return _pick(rows, key, f"min(struct({', '.join(compared)}))")
 
 
 def top(rows: DataFrame, count: int, by: Column, ties: Sequence[str]) -> DataFrame:
@@ -38,6 +39,7 @@ def top(rows: DataFrame, count: int, by: Column, ties: Sequence[str]) -> DataFra
     return rows.orderBy(*order).limit(count).select(place.alias("place"), "*")
 
 
-def _pick(rows: DataFrame, key: str, choice: Column) -> DataFrame:
-    picked = rows.where(F.col(key).isNotNull()).groupBy(key).agg(choice.alias("_row"))
-    return picked.select(*(name if name == key else f"_row.{name}" for name in rows.columns))
+def _pick(rows: DataFrame, key: str, choice: str) -> DataFrame:
+    picked = rows.where(f"`{key}` IS NOT NULL").groupBy(key).agg(F.expr(f"{choice} AS _row"))
+    columns = [f"`{name}`" if name == key else f"_row.`{name}`" for name in rows.columns]
+    return picked.selectExpr(*columns)

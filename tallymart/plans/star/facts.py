@@ -19,7 +19,8 @@ FULFILLMENT_DAYS = "datediff(delivery_date, shipment_date)"
 def best_shipments(shipments: DataFrame) -> DataFrame:
     """The staged shipment that stands for each order: a valid one if any, then the earliest."""
     ties = ("shipment_id", "warehouse_id", "delivery_date", "shipment_status")
-    return first_per_key(shipments, "order_id", [~F.col("is_valid"), "shipment_date", *ties])
+    ranked = shipments.selectExpr("*", "NOT is_valid AS _invalid")
+    return first_per_key(ranked, "order_id", ["_invalid", "shipment_date", *ties]).drop("_invalid")
 
 
 def last_events(events: DataFrame) -> DataFrame:

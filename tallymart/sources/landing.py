@@ -21,12 +21,16 @@ class Landing:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._opened: dict[Table, DataFrame] = {}
 
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self.path(table))
+        """The files that were there when the table was first read through this object."""
+        if table not in self._opened:
+            self._opened[table] = self.spark.read.schema(table.schema).parquet(self.path(table))
+        return self._opened[table]
 
     def stream(self, table: Table, max_batch_bytes: int | None = None) -> DataFrame:
         """The table's files as they arrive, at most ``max_batch_bytes`` of them per batch."""

@@ -32,10 +32,6 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
-    @property
-    def quoted_columns(self) -> list[str]:
-        return [f"`{name}`" for name in self.columns]
-
     @property
     def first_column(self) -> str:
         return next(iter(self.columns))

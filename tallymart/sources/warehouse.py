@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.operators.joins import restrict
-from tallymart.operators.patches import PATCH_SCHEMA, inserting, live_rows, replacing, upserting
+from tallymart.operators.patches import PATCH_COLUMNS, inserting, live_rows, replacing, upserting
 from tallymart.runtime import new_shared_folder
 from tallymart.sources.files import Files
 from tallymart.sources.tables import REPORTS, STATE, Table
@@ -68,6 +68,7 @@ class Warehouse:
             entry["table"]["name"]: _Stored.from_json(entry) for entry in manifest.get("tables", [])
         }
         self._published = self._manifest()
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def __enter__(self) -> "Warehouse":
         return self
@@ -106,7 +107,7 @@ class Warehouse:
         rows = scanned if among is None else restrict(scanned, among)
         if table.key and stored.patches:
             rows = live_rows(rows, self._scan(table, stored.patches), table.key, keys_from=scanned)
-        return rows.selectExpr(*table.quoted_columns)
+        return rows.drop(*PATCH_COLUMNS)
 
     def snapshot(self) -> "Warehouse":
         """The tables as they are now, for reading, whatever is written afterwards."""
@@ -210,8 +211,12 @@ class Warehouse:
         return folder if urlparse(folder).scheme else f"{self.root}/{folder}"
 
     def _scan(self, table: Table, folders: tuple[str, ...]) -> DataFrame:
-        reader = self.spark.read.schema(f"{table.schema}, {PATCH_SCHEMA}")
-        return reader.parquet(*map(self._path, folders))
+        """Written folders never change, so their files are listed only once."""
+        if folders not in self._scans:
+            patched = replace(table, columns={**table.columns, **PATCH_COLUMNS})
+            reader = self.spark.read.schema(patched.schema)
+            self._scans[folders] = reader.parquet(*map(self._path, folders))
+        return self._scans[folders]
 
     def _save(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.layer}/{table.name}/v{self.next_version}-{uuid.uuid4().hex[:12]}"
@@ -227,7 +232,7 @@ class Warehouse:
             self.compact(table)
         stored = self._find(table)
         numbered = patch.withColumn("_patch", F.lit(len(stored.patches) + 1))
-        folder = self._save(table, table.conform(numbered, "_patch", "_replaces", "_deleted"))
+        folder = self._save(table, table.conform(numbered, *PATCH_COLUMNS))
         patches = (*stored.patches, folder)
         self._stored[table.name] = replace(stored, patches=patches, changed_in=self.next_version)
-        return self._scan(table, (folder,)).where("NOT _deleted").selectExpr(*table.quoted_columns)
+        return self._scan(table, (folder,)).where("NOT _deleted").drop(*PATCH_COLUMNS)

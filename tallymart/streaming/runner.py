@@ -66,7 +66,7 @@ class ChangeJob:
         """The batch is parsed once and stored per entity, since steps read it many times."""
         arrived = materialize_parts(batch, "entity")
         changes = {
-            entity: arrived[entity.name].select(*columns[entity.name])
+            entity: arrived[entity.name].selectExpr(*columns[entity.name])
             for entity in self.entities
             if entity.name in arrived
         }

@@ -1,6 +1,7 @@
 """Comparing results as bags of rows, and running the SQL definitions in DuckDB."""
 
 from collections import Counter
+from collections.abc import Mapping
 from pathlib import Path
 
 import duckdb
@@ -9,6 +10,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tallymart import sql_definitions
+from tallymart.runtime import for_each
+from tallymart.sources.warehouse import Warehouse
+
+# The definitions that the staged tables equal once the whole logs have been merged.
+MERGED_TABLES = {
+    name: f"merge_{name}" for name in ("stg_orders", "stg_shipments", "stg_inventory", "stg_events")
+}
 
 
 def run_sql(query: str, landing: str) -> pa.Table:
@@ -25,6 +33,11 @@ def defined(name: str, landing: str) -> pa.Table:
     return run_sql(f"SELECT * FROM {name}", landing)
 
 
+def stored(warehouse: Warehouse, name: str) -> DataFrame:
+    """The warehouse's table of that name."""
+    return warehouse.read(warehouse.table(name))
+
+
 def bag(rows: DataFrame | pa.Table, *columns: str) -> Counter:
     """How often each row occurs, as a tuple of ``columns`` or of all columns."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
@@ -48,6 +61,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert is_rounding, f"{len(surplus)} surplus {surplus[:3]}, {len(missing)} missing {missing[:3]}"
 
 
+def assert_stored_as_defined(
+    warehouse: Warehouse, landing: str, definitions: Mapping[str, str]
+) -> None:
+    """Require each named table to hold the rows of the definition given for it."""
+    tables = for_each(warehouse.spark, definitions, lambda name: stored(warehouse, name).toArrow())
+    for name, definition in definitions.items():
+        assert_same_rows(tables[name], defined(definition, landing))
+
+
 def _typed_columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return list(zip(table.column_names, table.schema.types))
 

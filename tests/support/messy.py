@@ -7,7 +7,9 @@ import json
 import random
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from pathlib import Path
 
+from tallymart.sources.tables import CHANGE_LOGS
 from tests.support import rows
 
 FLAW_RATE = 0.12
@@ -162,3 +164,19 @@ class MessySource:
 
     def _usually(self, sound, flawed: Sequence, rate: float = FLAW_RATE):
         return self._random.choice(flawed) if self._random.random() < rate else sound
+
+
+class Trickle:
+    """A messy landing folder whose shuffled logs arrive in several overlapping deliveries."""
+
+    deliveries = 3
+
+    def __init__(self, folder: Path):
+        tables = MessySource(seed=2).tables()
+        self._logs = {log.name: tables.pop(log.name) for log in CHANGE_LOGS}
+        self._pending = list(range(self.deliveries))
+        self.source = rows.write_landing(folder, **tables)
+
+    def deliver_next(self) -> None:
+        share = slice(self._pending.pop(), None, self.deliveries)
+        rows.deliver(self.source, **{name: log[share] + log[:9] for name, log in self._logs.items()})

@@ -130,6 +130,8 @@ def deliver(folder: Path | str, **rows: list[dict]) -> None:
     declared = {table.name: table for table in t.LANDING_TABLES}
     for name, records in rows.items():
         types = {column: _ARROW_TYPES[kind] for column, kind in declared[name].columns.items()}
-        file = Path(folder, f"{name}.parquet", f"part-{uuid.uuid4().hex}.parquet")
-        file.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(types)), file)
+        # A running stream must not see the file before it is complete.
+        draft = Path(folder, f"{name}.parquet", "_draft")
+        draft.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.Table.from_pylist(records, pa.schema(types)), draft)
+        draft.rename(draft.with_name(f"part-{uuid.uuid4().hex}.parquet"))
