@@ -7,7 +7,7 @@ qualify, so these joins spread hot keys themselves.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.operators.frames import quoted
@@ -18,7 +18,7 @@ MIN_SALTS = 64
 # A Bloom filter of 8 MiB, which lets one row in twenty through by mistake at ten million keys.
 FILTER_WORDS = 2**20
 COPIES_PER_CHUNK = 100_000
-ROWS_PER_BLOCK = 1_000
+ROWS_PER_BLOCK = 250
 
 
 def lookup(
@@ -92,18 +92,25 @@ def join_where_less(
 ) -> DataFrame:
     """The pairs of rows with equal keys in which left's ``lower`` is less than right's ``upper``.
 
-    Both sides may have any number of different rows per key, but few different values of
-    ``upper``. A left row is compared with those values only, and then fetches the right rows of
-    the ones that qualify, a block at a time. So no pair is formed that isn't returned.
+    Both sides may have any number of different rows per key, but few different values in those
+    two columns. The values alone are compared. The rows behind each ``upper`` and those below it
+    are then cut into blocks that meet in separate tasks, so no pair is formed that isn't returned.
     """
-    group = [*on, upper]
-    blocks = right.groupBy(*group).agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("_blocks"))
-    wanted = lookup(left, blocks, on, "inner", where=F.col(lower) < F.col(upper))
-    wanted = wanted.withColumn("_block", F.expr("explode(sequence(0, _blocks - 1))"))
-    own_block = F.pmod(F.xxhash64(*right.columns), F.col("_blocks"))
-    offered = lookup(right, blocks, group).withColumn("_block", own_block).drop("_blocks")
-    pairs = lookup(wanted.hint("rebalance"), offered, [*group, "_block"], "inner", keys_from=wanted)
-    return pairs.drop("_blocks", "_block")
+    grid = _block_grid(left, right, on, lower, upper)
+
+    def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_block = F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}s"))
+        other_blocks = F.expr(f"explode(sequence(0, {other}s - 1))")
+        placed = rows.withColumn(own, own_block).withColumn(other, other_blocks)
+        return placed.drop(f"{own}s", f"{other}s")
+
+    below = lookup(left, grid, on, "inner", where=F.col(lower) < F.col(upper))
+    above = lookup(right, grid, [*on, upper], "inner")
+    pairs = in_blocks(below, "_left_block", "_right_block").join(
+        in_blocks(above, "_right_block", "_left_block").hint("merge"),
+        [*on, upper, "_left_block", "_right_block"],
+    )
+    return pairs.select(*left.columns, *right.drop(*on).columns)
 
 
 def _join(
@@ -139,9 +146,9 @@ def _salt(
     is_hot = f"{key_hash} IN ({', '.join(map(str, hot))})" if hot else "false"
     salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     one_salt = F.expr(f"{key_hash} ^ if({is_hot}, spark_partition_id() % {salts}, 0)")
-    copied = table.withColumn("_salt", F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"))
-    every_salt = F.expr(f"{key_hash} ^ _salt")
-    return rows.withColumn("_salt", one_salt), copied.withColumn("_salt", every_salt)
+    copies = F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
+    copied = table.withColumn("_salt", copies).withColumn("_salt", F.expr(f"{key_hash} ^ _salt"))
+    return rows.withColumn("_salt", one_salt), copied
 
 
 def _passing_bloom_filter(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -154,9 +161,30 @@ def _passing_bloom_filter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(words), has_all_bits, "left_semi")
 
 
+def _block_grid(
+    left: DataFrame, right: DataFrame, on: Sequence[str], lower: str, upper: str
+) -> DataFrame:
+    """Per key and ``upper`` with any pair: how many blocks its rows, and those below it, fill."""
+    lowers = left.selectExpr(*on, f"`{lower}` AS `{upper}`", "true AS _is_left")
+    values = lowers.union(right.selectExpr(*on, upper, "false")).dropna()
+    counts = values.groupBy(*on, upper).agg(
+        F.expr("count_if(_is_left) AS _lefts"), F.expr("count_if(NOT _is_left) AS _rights")
+    )
+    lower_values = Window.partitionBy(*on).orderBy(upper).rowsBetween(Window.unboundedPreceding, -1)
+    grid = counts.select(
+        *on,
+        upper,
+        F.ceil(F.sum("_lefts").over(lower_values) / ROWS_PER_BLOCK).alias("_left_blocks"),
+        F.ceil(F.col("_rights") / ROWS_PER_BLOCK).alias("_right_blocks"),
+    )
+    return grid.where("_left_blocks > 0 AND _right_blocks > 0")
+
+
 def _repeat(rows: DataFrame) -> DataFrame:
     """Each row ``_copies`` times, a large number being shared between tasks in chunks."""
     starts = F.expr(f"explode(sequence(0, _copies - 1, {COPIES_PER_CHUNK}))")
     copies = F.expr(f"explode(sequence(1, least(_copies - _start, {COPIES_PER_CHUNK})))")
-    chunks = rows.withColumn("_start", starts).hint("rebalance")
+    # Chunks are tiny until expanded, so adaptive execution would merge them if it were left to it.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    chunks = rows.withColumn("_start", starts).repartition(tasks)
     return chunks.withColumn("_copy", copies).drop("_copies", "_start", "_copy")

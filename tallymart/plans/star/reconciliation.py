@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallymart.functions.rules import first_that_holds
 from tallymart.operators.frames import union_all
 from tallymart.operators.joins import lookup, null_safe_join
-from tallymart.operators.profiling import count_by
 from tallymart.plans.staging.load import Staging
 from tallymart.plans.staging.order_lines import split_into_lines, unique_orders
 from tallymart.plans.star.dimensions import (
@@ -17,6 +16,7 @@ from tallymart.plans.star.dimensions import (
     Calendar,
 )
 from tallymart.plans.star.facts import best_shipments, join_by_order
+from tallymart.runtime import materialize, side_by_side
 from tallymart.sources import tables as t
 from tallymart.sources.warehouse import Warehouse
 
@@ -30,13 +30,13 @@ def reconcile(demand: DataFrame, inventory: DataFrame) -> DataFrame:
     """Every staged inventory row with its demand, and all demand that has no inventory row.
 
     This is a full outer join in two halves, since only a one-sided join can spread a hot key. Both
-    are null-safe left joins, so that nothing is pushed into ``demand`` and they can share its
-    shuffle; a null warehouse is kept from matching on the inventory side.
+    halves compare null-safely so that no filter is pushed into ``demand``, whose shuffle they can
+    then share; a null warehouse is kept from matching on the inventory side.
     """
     has_warehouse = F.col("warehouse_id").isNotNull()
     stocked = lookup(inventory, demand, STOCK_KEY, where=has_warehouse, match_nulls=True)
-    records = count_by(inventory.where(has_warehouse), *STOCK_KEY).hint("merge")
-    unstocked = null_safe_join(demand, records, STOCK_KEY, "left").where("row_count IS NULL")
+    places = inventory.where(has_warehouse).select(*STOCK_KEY).distinct()
+    unstocked = null_safe_join(demand, places, STOCK_KEY, "left_anti")
 
     stock, reorder_level = F.col("stock_quantity"), F.col("reorder_level")
     is_short = F.col("total_qty_ordered") > stock
@@ -65,16 +65,20 @@ def reconcile(demand: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def shipped_lines(staging: Staging) -> DataFrame:
     """The order lines with the columns of their order and the warehouse of its best shipment."""
-    shipments = best_shipments(staging.read(t.STG_SHIPMENTS)).select("order_id", "warehouse_id")
-    orders = join_by_order(unique_orders(staging.read(t.STG_ORDERS)), shipments)
-    return split_into_lines(orders, staging.catalogue)
+    shipments, catalogue = side_by_side(
+        staging.spark, lambda: staging.read(t.STG_SHIPMENTS), lambda: staging.catalogue
+    )
+    warehouses = best_shipments(shipments).select("order_id", "warehouse_id")
+    orders = join_by_order(unique_orders(staging.read(t.STG_ORDERS)), warehouses)
+    return split_into_lines(orders, catalogue)
 
 
 def reconcile_staged(staging: Staging, calendar: Calendar) -> DataFrame:
     """The reconciliation that a star built from ``staging`` would give, without building it."""
     reported_day = F.when(calendar.covers("order_date"), F.col("order_date"))
     lines = shipped_lines(staging).withColumn("full_date", reported_day)
-    return reconcile(_sum_demand(lines, *STOCK_KEY), staging.read(t.STG_INVENTORY))
+    demand = materialize(_sum_demand(lines, *STOCK_KEY))
+    return reconcile(demand, staging.read(t.STG_INVENTORY))
 
 
 def reconciliation_view(warehouse: Warehouse) -> DataFrame:

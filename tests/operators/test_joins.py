@@ -91,6 +91,13 @@ def test_join_repeats_equals_a_plain_join(spark, monkeypatch, how):
     )
 
 
+def test_join_repeats_shares_the_copies_of_one_row_between_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "COPIES_PER_CHUNK", 10)
+    copies = spark.range(10_000).selectExpr("id div 10000 AS id")
+    fair_share = 1 / spark.sparkContext.defaultParallelism
+    assert largest_share(join_repeats(spark.range(1), copies, "id")) < 1.5 * fair_share
+
+
 @pytest.mark.usefixtures("either_join")
 def test_join_where_less_equals_a_plain_join(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_BLOCK", 3)
@@ -106,6 +113,7 @@ def test_join_where_less_equals_a_plain_join(spark, monkeypatch):
 def test_a_key_that_is_hot_on_both_sides_costs_only_its_result(spark):
     size = 300_000
     left = spark.range(size).selectExpr("id div 1000000 AS key", "id", "if(id = 0, 1, 5) AS a")
-    right = spark.range(size).selectExpr("id div 1000000 AS key", "-id", "if(id = 0, 9, 3) AS b")
-    assert join_where_less(left, right.toDF("key", "n", "b"), ["key"], "a", "b").count() == 2 * size - 1
-    assert join_repeats(left, right.select("key", "b"), "key", where=F.expr("a < b")).count() == 2 * size - 1
+    right = left.selectExpr("key", "id AS serial", "if(id = 0, 9, 3) AS b")
+    by_blocks = join_where_less(left, right, ["key"], "a", "b")
+    by_counts = join_repeats(left, right.drop("serial"), "key", where=F.expr("a < b"))
+    assert by_blocks.count() == by_counts.count() == 2 * size - 1
