@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import re
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -55,7 +56,7 @@ def _follow(options: argparse.Namespace) -> None:
 def _query(options: argparse.Namespace) -> None:
     """Run SQL on the stored tables, as a role sees them."""
     warehouse = _open_loaded(options.target)
-    offer_views(warehouse, options.role)
+    offer_views(warehouse, options.role, only=re.findall(r"\w+", options.sql.lower()))
     _deliver(warehouse.spark.sql(options.sql), options)
 
 

@@ -39,7 +39,9 @@ def demand_quantile(mean: Column, dispersion: Column, probability: float) -> Col
     )
 
 
-def economic_order_quantity(yearly_demand: Column, order_cost: float, holding_cost: Column) -> Column:
+def economic_order_quantity(
+    yearly_demand: Column, order_cost: float, holding_cost: Column
+) -> Column:
     """The whole lot size with the lowest yearly cost of ordering plus holding; 0 without demand."""
     # One more unit per lot stops paying at the first q with q * (q + 1) >= 2 * D * K / h.
     return F.ceil(F.sqrt(yearly_demand * 2 * order_cost / holding_cost + 0.25) - 0.5)

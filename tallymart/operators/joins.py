@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Many-to-one joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle and
 nothing after it reuses the partitioning. A join against an aggregate, the usual case here, doesn't
@@ -6,19 +6,23 @@ qualify, so these joins spread hot keys themselves.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.frames import quoted
 from tallymart.runtime import fits_broadcast
 
-HOT_KEY_SHARE = 0.001
-MIN_SALTS = 64
+# Keys are weighed by hash bucket. A bucket is hot if it holds more than half of what a task should
+# get, and is then cut into pieces of a quarter.
+BUCKETS_PER_TASK = 32
+MAX_BUCKETS = 2**17
+HOT_TASK_SHARE = 0.5
+PIECE_TASK_SHARE = 0.25
+
 # A Bloom filter of 8 MiB, which lets one row in twenty through by mistake at ten million keys.
 FILTER_WORDS = 2**20
-COPIES_PER_CHUNK = 100_000
-ROWS_PER_BLOCK = 250
 
 
 def lookup(
@@ -34,8 +38,8 @@ def lookup(
     """Join ``rows``, however skewed, to a ``table`` with one or a few rows per key.
 
     A table that passes the size check is broadcast. Otherwise the rows of hot keys are spread over
-    many tasks, and only those keys' table rows are copied to each of them. If it is ``rows`` that
-    is small, the table is first cut down to their keys, so that the rest of it isn't shuffled.
+    many tasks, and only the table rows they need are copied to each. If it is ``rows`` that is
+    small, the table is first cut down to their keys, so that the rest of it isn't shuffled.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -49,8 +53,13 @@ def lookup(
     if fits_broadcast(rows):
         wanted = F.broadcast(rows.select(*keys).distinct())
         table = _join(table, wanted, keys, "left_semi", match_nulls)
-    rows, table = _salt(rows, table, keys, rows if keys_from is None else keys_from)
-    return _join(rows, table.hint("merge"), ["_salt", *keys], how, match_nulls, where).drop("_salt")
+    if pieces := _pieces_per_key(rows if keys_from is None else keys_from, keys):
+        # Unlike a hash of the row, its input partition separates identical rows. Unlike a random
+        # number, it is the same when a lost task runs again.
+        rows = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {pieces}"))
+        table = table.withColumn("_salt", F.expr(f"explode(sequence(0, {pieces} - 1))"))
+        keys.append("_salt")
+    return _join(rows, table.hint("merge"), keys, how, match_nulls, where).drop("_salt")
 
 
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -72,47 +81,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return _join(left, right, on, how, match_nulls=True)
 
 
-def join_repeats(
-    rows: DataFrame, other: DataFrame, on: str, how: str = "inner", where: Column | None = None
-) -> DataFrame:
-    """An inner or left join with a side that has many rows per key but few different ones.
-
-    Equal rows of ``other`` are joined once and multiplied afterwards, so the work follows the size
-    of the result and not the product of the two sides. ``where`` filters the joined rows.
-    """
-    counted = other.groupBy(*other.columns).agg(F.count("*").alias("_copies"))
-    joined = lookup(rows, counted, on, how)
-    if where is not None:
-        joined = joined.where(where)
-    return _repeat(joined.fillna({"_copies": 1}))
-
-
-def join_where_less(
-    left: DataFrame, right: DataFrame, on: Sequence[str], lower: str, upper: str
-) -> DataFrame:
-    """The pairs of rows with equal keys in which left's ``lower`` is less than right's ``upper``.
-
-    Both sides may have any number of different rows per key, but few different values in those
-    two columns. The values alone are compared. The rows behind each ``upper`` and those below it
-    are then cut into blocks that meet in separate tasks, so no pair is formed that isn't returned.
-    """
-    grid = _block_grid(left, right, on, lower, upper)
-
-    def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_block = F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}s"))
-        other_blocks = F.expr(f"explode(sequence(0, {other}s - 1))")
-        placed = rows.withColumn(own, own_block).withColumn(other, other_blocks)
-        return placed.drop(f"{own}s", f"{other}s")
-
-    below = lookup(left, grid, on, "inner", where=F.col(lower) < F.col(upper))
-    above = lookup(right, grid, [*on, upper], "inner")
-    pairs = in_blocks(below, "_left_block", "_right_block").join(
-        in_blocks(above, "_right_block", "_left_block").hint("merge"),
-        [*on, upper, "_left_block", "_right_block"],
-    )
-    return pairs.select(*left.columns, *right.drop(*on).columns)
-
-
 def _join(
     left: DataFrame,
     right: DataFrame,
@@ -130,25 +98,21 @@ def _join(
     return left.join(right.withColumnsRenamed(matches), condition, how).drop(*matches.values())
 
 
-def _salt(
-    rows: DataFrame, table: DataFrame, keys: list[str], keys_from: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Add a ``_salt`` column to both sides that splits the hot keys of ``rows``.
+def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """An SQL expression for the number of tasks that a key needs; None if no key needs several.
 
-    A row's salt comes from its input partition. Unlike a hash of the row, that separates identical
-    rows; unlike a random number, it is the same when a lost task runs again. The key's hash is
-    mixed in, which lets the join sort by a number before it has to compare text.
+    Takes one scan of the key columns, and collects no more than MAX_BUCKETS counts.
     """
-    key_hash = f"hash({quoted(keys)})"
-    hashes = keys_from.selectExpr(f"{key_hash} AS key_hash")
-    # One pass without a shuffle of the keys; returns at most 1 / HOT_KEY_SHARE numbers.
-    hot = hashes.freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
-    is_hot = f"{key_hash} IN ({', '.join(map(str, hot))})" if hot else "false"
-    salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    one_salt = F.expr(f"{key_hash} ^ if({is_hot}, spark_partition_id() % {salts}, 0)")
-    copies = F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
-    copied = table.withColumn("_salt", copies).withColumn("_salt", F.expr(f"{key_hash} ^ _salt"))
-    return rows.withColumn("_salt", one_salt), copied
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = f"int(pmod(xxhash64({quoted(keys)}), {min(tasks * BUCKETS_PER_TASK, MAX_BUCKETS)}))"
+    counts = dict(rows.groupBy(F.expr(bucket)).count().collect())
+    task_rows = max(sum(counts.values()) / tasks, 1 / PIECE_TASK_SHARE)
+    hot = [
+        f"{number}, {ceil(count / (task_rows * PIECE_TASK_SHARE))}"
+        for number, count in sorted(counts.items())
+        if count > task_rows * HOT_TASK_SHARE
+    ]
+    return f"coalesce(map({', '.join(hot)})[{bucket}], 1)" if hot else None
 
 
 def _passing_bloom_filter(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -159,32 +123,3 @@ def _passing_bloom_filter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     has_all_bits = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
     return rows.join(F.broadcast(words), has_all_bits, "left_semi")
-
-
-def _block_grid(
-    left: DataFrame, right: DataFrame, on: Sequence[str], lower: str, upper: str
-) -> DataFrame:
-    """Per key and ``upper`` with any pair: how many blocks its rows, and those below it, fill."""
-    lowers = left.selectExpr(*on, f"`{lower}` AS `{upper}`", "true AS _is_left")
-    values = lowers.union(right.selectExpr(*on, upper, "false")).dropna()
-    counts = values.groupBy(*on, upper).agg(
-        F.expr("count_if(_is_left) AS _lefts"), F.expr("count_if(NOT _is_left) AS _rights")
-    )
-    lower_values = Window.partitionBy(*on).orderBy(upper).rowsBetween(Window.unboundedPreceding, -1)
-    grid = counts.select(
-        *on,
-        upper,
-        F.ceil(F.sum("_lefts").over(lower_values) / ROWS_PER_BLOCK).alias("_left_blocks"),
-        F.ceil(F.col("_rights") / ROWS_PER_BLOCK).alias("_right_blocks"),
-    )
-    return grid.where("_left_blocks > 0 AND _right_blocks > 0")
-
-
-def _repeat(rows: DataFrame) -> DataFrame:
-    """Each row ``_copies`` times, a large number being shared between tasks in chunks."""
-    starts = F.expr(f"explode(sequence(0, _copies - 1, {COPIES_PER_CHUNK}))")
-    copies = F.expr(f"explode(sequence(1, least(_copies - _start, {COPIES_PER_CHUNK})))")
-    # Chunks are tiny until expanded, so adaptive execution would merge them if it were left to it.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    chunks = rows.withColumn("_start", starts).repartition(tasks)
-    return chunks.withColumn("_copy", copies).drop("_copies", "_start", "_copy")

@@ -33,6 +33,7 @@ def number_in_order(rows: DataFrame, by: str, name: str) -> tuple[DataFrame, int
     extents = sorted(placed.groupBy("_partition").agg(F.min("_serial"), F.count("*")).collect())
     starts = list(accumulate((count for _, _, count in extents), initial=0))
     shifts = {part: start - serial for (part, serial, _), start in zip(extents, starts)}
-    by_partition = ", ".join(f"{shifts.get(part, 0)}L" for part in range(max(shifts, default=0) + 1))
+    partitions = range(max(shifts, default=0) + 1)
+    by_partition = ", ".join(f"{shifts.get(part, 0)}L" for part in partitions)
     numbered = placed.withColumn(name, F.expr(f"_serial + array({by_partition})[_partition]"))
     return numbered.drop(*position), starts[-1]

@@ -100,4 +100,5 @@ def _sample_variance() -> str:
     """Squares are centred on the whole part of the mean in exact decimals, so nothing cancels."""
     centre, rest = "(_sum div value_count)", "(_sum % value_count)"
     centred = f"CAST(_squares - {centre} * (_sum + {rest}) AS double)"
-    return f"if(value_count > 1, ({centred} - pow({rest}, 2) / value_count) / (value_count - 1), NULL)"
+    deviations = f"({centred} - pow({rest}, 2) / value_count)"
+    return f"if(value_count > 1, {deviations} / (value_count - 1), NULL)"

@@ -4,7 +4,7 @@ This is the policy for code that serves data to people. It doesn't replace permi
 storage: whoever can read the files can read them unmasked.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,12 +65,15 @@ def read_as(warehouse: Warehouse, name: str, role: str) -> DataFrame:
     return warehouse.read(table).withColumns(masks(table, role))
 
 
-def offer_views(warehouse: Warehouse, role: str) -> None:
-    """Let SQL in this session select from all that ``role`` may read, and from nothing else."""
-    names = [table.name for table in warehouse.tables]
+def offer_views(warehouse: Warehouse, role: str, only: Iterable[str] | None = None) -> None:
+    """Let SQL in this session select from what ``role`` may read, and from nothing else.
+
+    Opening a large patched table takes a scan of its keys, so name those needed in ``only``.
+    """
+    names = {table.name for table in warehouse.tables}
     if all(table in warehouse for table in VIEW_INPUTS):
-        names.append(VIEW_NAME)
-    for name in names:
+        names.add(VIEW_NAME)
+    for name in names if only is None else names.intersection(only):
         try:
             read_as(warehouse, name, role).createOrReplaceTempView(name)
         except AccessDeniedError:

@@ -1,6 +1,7 @@
 """Promoting the development warehouse to test and production."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,7 +37,7 @@ def promote(origin: Warehouse, copies: Sequence[Warehouse]) -> DataFrame:
         copy.drop(*copy.tables)
         copy.rewind_streams()
     tables = [table for table in origin.tables if table.layer != t.REPORTS]
-    compared = for_each(origin.spark, tables, lambda table: _copy_and_compare(origin, copies, table))
+    compared = for_each(origin.spark, tables, partial(_copy_and_compare, origin, copies))
     for copy in copies:
         if all(compared[table][copy.environment][1] == 0 for table in tables):
             copy.publish()

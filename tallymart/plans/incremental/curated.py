@@ -101,18 +101,17 @@ def _catch_up(warehouse: Warehouse, dimension: Dimension) -> None:
     """Upsert the members that may have changed since the dimension was last written.
 
     That is all of them if an input was reloaded, the only way in which customers change. Otherwise
-    it is the tracked products, and the warehouses that applied changes name.
+    it is the stock figures of the tracked products, and the warehouses that applied changes name.
     """
     since = warehouse.changed_in(dimension.table)
-    if all(warehouse.changed_in(table) <= since for table in dimension.inputs):
-        return
     if any(warehouse.loaded_in(table) > since for table in dimension.inputs):
         dimension.upsert(warehouse, dimension.members(warehouse))
-    elif dimension is PRODUCT:
-        products = warehouse.read(t.CHANGED_PRODUCTS).select("product_id")
-        inputs = [warehouse.read(table, among=products) for table in dimension.inputs]
-        dimension.upsert(warehouse, dimension.derive(*inputs), among=products)
-    else:
+    elif dimension is PRODUCT and t.CHANGED_PRODUCTS in warehouse:
+        changed = warehouse.read(t.CHANGED_PRODUCTS).select("product_id")
+        products = t.STG_PRODUCTS.conform(warehouse.read(t.DIM_PRODUCT, among=changed))
+        inventory = warehouse.read(t.STG_INVENTORY, among=changed)
+        dimension.upsert(warehouse, dimension.derive(products, inventory), among=changed)
+    elif dimension is WAREHOUSE and max(map(warehouse.changed_in, dimension.inputs)) > since:
         is_recent = f"change_type = 'INSERT' AND applied_in > {since}"
         inputs = [warehouse.read(each.ledger).where(is_recent) for each in (SHIPMENTS, INVENTORY)]
         dimension.upsert(warehouse, dimension.derive(*inputs))

@@ -40,8 +40,8 @@ def stale_staged_orders(spark: SparkSession, source: str) -> DataFrame:
             "INVALID_UPDATE": F.expr("change_type = 'INSERT' AND broken_rule IS NOT NULL"),
         }
     )
-    changes = ORDERS.judge(merged.landing.read(t.ORDER_CHANGES))
-    latest = greatest_per_key(changes.select("order_id", "change_id", cause.alias("cause")), "order_id")
+    changes = ORDERS.judge(merged.landing.read(t.ORDER_CHANGES)).withColumn("cause", cause)
+    latest = greatest_per_key(changes.select("order_id", "change_id", "cause"), "order_id")
     stale = lookup(
         merged.read(t.STG_ORDERS),
         latest.where("cause IS NOT NULL"),

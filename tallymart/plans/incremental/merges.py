@@ -78,7 +78,7 @@ def merge_changes(warehouse: Warehouse, changes: Changes) -> dict[Entity, DataFr
 
 
 def with_applied_version(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    """A staged table with ``applied_in``, the version whose merge wrote the row; null if none did."""
+    """A staged table with ``applied_in``, the version whose merge wrote the row, or null."""
     merged = warehouse.read(entity.ledger).groupBy(entity.id)
     versions = merged.agg(F.max("applied_in").alias("applied_in"))
     return lookup(warehouse.read(entity.staged), versions, entity.id)

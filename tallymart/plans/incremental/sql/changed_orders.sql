@@ -6,7 +6,8 @@ SELECT
 FROM (
     SELECT order_id, 'order' AS cause FROM order_changes
     UNION SELECT order_id, 'shipment' FROM shipment_changes
-    UNION SELECT order_id, 'shipment' FROM raw_shipments SEMI JOIN shipment_changes USING (shipment_id)
+    UNION
+    SELECT order_id, 'shipment' FROM raw_shipments SEMI JOIN shipment_changes USING (shipment_id)
     UNION SELECT order_id, 'event' FROM event_documents WHERE change_id IS NOT NULL
     UNION
     SELECT order_id, 'event'

@@ -22,7 +22,8 @@ differing AS (
 )
 SELECT
     *,
-    if(product_id IN (SELECT product_id FROM product_members), 'UPDATED', 'INSERTED') AS merge_action
+    if(product_id IN (SELECT product_id FROM product_members), 'UPDATED', 'INSERTED')
+        AS merge_action
 FROM differing
 UNION ALL
 SELECT *, 'UNCHANGED' FROM product_members ANTI JOIN differing USING (product_id)

@@ -3,7 +3,9 @@ SELECT *, false AS is_new FROM warehouse_members
 UNION ALL
 SELECT warehouse_id, coalesce(warehouse_name, 'Unknown'), coalesce(region, 'UNKNOWN'), true
 FROM (
-    (SELECT warehouse_id FROM merge_stg_shipments UNION SELECT warehouse_id FROM merge_stg_inventory)
+    SELECT warehouse_id FROM merge_stg_shipments
+    UNION
+    SELECT warehouse_id FROM merge_stg_inventory
     EXCEPT
     SELECT warehouse_id FROM warehouse_members
 )

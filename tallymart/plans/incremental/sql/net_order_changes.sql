@@ -1,13 +1,14 @@
 WITH ends AS (
     SELECT
         order_id,
-        if(arg_min(change_type, change_id) = 'DELETE', arg_min(image, change_id), NULL) AS old_image,
-        if(arg_max(change_type, change_id) = 'INSERT', arg_max(image, change_id), NULL) AS new_image
+        if(min_by(change_type, change_id) = 'DELETE', min_by(image, change_id), NULL) AS old_image,
+        if(max_by(change_type, change_id) = 'INSERT', max_by(image, change_id), NULL) AS new_image
     FROM (
         SELECT
             *,
-            struct_pack(customer_id, order_date, order_status, total_amount, payment_method, channel)
-                AS image
+            struct_pack(
+                customer_id, order_date, order_status, total_amount, payment_method, channel
+            ) AS image
         FROM order_changes
         WHERE order_id IS NOT NULL
     )

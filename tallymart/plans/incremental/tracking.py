@@ -14,7 +14,9 @@ from tallymart.sources.warehouse import Warehouse
 ORDER_FLAGS = {ORDERS: "by_order", SHIPMENTS: "by_shipment", EVENTS: "by_event"}
 
 
-def touched(before: Staging | Warehouse, entity: Entity, changes: DataFrame, column: str) -> DataFrame:
+def touched(
+    before: Staging | Warehouse, entity: Entity, changes: DataFrame, column: str
+) -> DataFrame:
     """The non-null values of ``column`` in the changes and in the staged rows they aim at.
 
     Both count, because a change that moves a row affects the old parent as well as the new one.

@@ -93,9 +93,9 @@ def demand_forecast(
 
     Stores the reports demand_forecast and forecast_errors.
     """
-    shipments = Landing(spark, source).read(t.RAW_SHIPMENTS)
+    forecasts = forecast_shipments(Landing(spark, source).read(t.RAW_SHIPMENTS), horizon)
     with Warehouse(spark, target) as warehouse:
-        forecasts = warehouse.write_report("demand_forecast", forecast_shipments(shipments, horizon))
+        forecasts = warehouse.write_report("demand_forecast", forecasts)
         warehouse.write_report("forecast_errors", forecast_errors(forecasts))
     return forecasts
 
@@ -111,7 +111,8 @@ def forecast_accuracy(
 def _counts_by_weekday(shipments: DataFrame, horizon: Horizon) -> DataFrame:
     """Seven rows per warehouse, each with that weekday's count in every week, zeros included."""
     weeks = horizon.learning_weeks + horizon.forecast_weeks
-    per_text = count_by(shipments.where("warehouse_id IS NOT NULL"), "warehouse_id", "shipment_date")
+    located = shipments.where("warehouse_id IS NOT NULL")
+    per_text = count_by(located, "warehouse_id", "shipment_date")
     day = F.datediff(parse_date("shipment_date"), F.lit(horizon.first_day)).alias("day")
     daily = per_text.groupBy("warehouse_id", day).agg(F.sum("row_count").alias("count"))
     entry = F.when(F.col("day").between(0, weeks * 7 - 1), F.struct("day", "count"))

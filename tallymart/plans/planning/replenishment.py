@@ -76,8 +76,8 @@ def stock_positions(staging: Staging, policy: StockPolicy) -> DataFrame:
     located = inventory.where("warehouse_id IS NOT NULL")
     places = union_all([daily, located]).groupBy(*STOCK_KEY).agg(*figures)
 
-    last_sale = staging.read(t.STG_ORDERS).where(history.covers("order_date")).agg(F.max("order_date"))
-    last_day = F.coalesce(last_sale.scalar(), F.lit(history.last_day))
+    orders = staging.read(t.STG_ORDERS).where(history.covers("order_date"))
+    last_day = F.coalesce(orders.agg(F.max("order_date")).scalar(), F.lit(history.last_day))
     places = _share_unshipped_sales(places).withColumn(
         "history_days", F.datediff(last_day, F.lit(history.first_day)) + 1
     )
@@ -116,7 +116,8 @@ def optimize_levels(positions: DataFrame, policy: StockPolicy) -> DataFrame:
     """The lowest reorder level that meets the service level, and the cheapest lot size."""
     holding_cost = F.col("unit_value") * policy.holding_rate
     lot = economic_order_quantity(F.col("daily_demand") * 365, policy.order_cost, holding_cost)
-    levels = {"reorder_level": _units_to_cover(F.col("lead_time_days"), policy), "order_quantity": lot}
+    reorder_level = _units_to_cover(F.col("lead_time_days"), policy)
+    levels = {"reorder_level": reorder_level, "order_quantity": lot}
     safety_stock = F.expr("greatest(reorder_level - daily_demand * lead_time_days, 0)")
     average_stock = safety_stock + (F.col("order_quantity") + 1) / 2
     max_stock = F.expr("reorder_level + order_quantity")
@@ -159,8 +160,8 @@ def _share_unshipped_sales(places: DataFrame) -> DataFrame:
     unshipped = F.sum(F.when(is_located, 0).otherwise(F.col("units_sold"))).over(product)
     received = F.zeroifnull(unshipped * weight / F.sum(weight).over(product))
     is_kept = is_located | (F.count("warehouse_id").over(product) == 0)
-    shared = places.withColumns({"demand_units": F.col("units_sold") + received, "is_kept": is_kept})
-    return shared.where("is_kept")
+    demand_units = F.col("units_sold") + received
+    return places.withColumns({"demand_units": demand_units, "is_kept": is_kept}).where("is_kept")
 
 
 def _transit_times(staging: Staging, history: Calendar) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallymart.functions.dates import parse_date, parse_timestamp
 from tallymart.functions.text import looks_like_email, normalize_code
 from tallymart.operators.frames import sort_evenly, stack, with_costly_column
-from tallymart.operators.joins import join_repeats, unmatched
+from tallymart.operators.joins import unmatched
+from tallymart.operators.pairs import join_repeats
 from tallymart.operators.profiling import row_counts, value_counts
 from tallymart.plans.staging.entities import ORDER_STATUSES, with_order_date, with_shipment_dates
 from tallymart.runtime import for_each
@@ -250,7 +251,8 @@ def _breaking(landing: Landing, rule: str) -> DataFrame:
 def _list_invalid_values(offenders: dict[str, DataFrame]) -> DataFrame:
     def listed(rule: str) -> DataFrame:
         table, column, _ = VALUE_RULES[rule]
-        as_text, as_number = (column, "NULL") if table.columns[column] == "string" else ("NULL", column)
+        is_text = table.columns[column] == "string"
+        as_text, as_number = (column, "NULL") if is_text else ("NULL", column)
         return offenders[rule].selectExpr(
             f"{table.first_column} AS record_id",
             f"CAST({as_text} AS string) AS text_value",

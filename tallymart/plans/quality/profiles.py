@@ -50,9 +50,9 @@ def combined_profile(spark: SparkSession, source: str) -> DataFrame:
     landing = Landing(spark, source)
     name, value = F.col("column_name"), F.col("column_value")
     number = F.when(name.isin(*NUMERIC_COLUMNS), value.try_cast("decimal(12,2)"))
-    day = (
-        F.when(name.isin("order_date", *SHIPMENT_DATES), parse_date(value))
-        .when(name.isin("last_updated", "event_timestamp"), parse_timestamp(value).cast("date"))
+    day = F.coalesce(
+        F.when(name.isin("order_date", *SHIPMENT_DATES), parse_date(value)),
+        F.when(name.isin("last_updated", "event_timestamp"), parse_timestamp(value).cast("date")),
     )
     total = F.sum(number * F.col("row_count")).cast("double")
     ranges = (
@@ -87,10 +87,9 @@ def approx_quantiles(spark: SparkSession, source: str) -> DataFrame:
     shipments = with_shipment_dates(landing.read(t.RAW_SHIPMENTS))
     delivery_days = shipments.selectExpr("datediff(delivery_date, shipment_date) AS value")
     sketch = F.percentile_approx("value", list(QUARTILES.values()), QUANTILE_ACCURACY)
+    found = sketch.cast("array<decimal(12,2)>").alias("found")
     sketched = {
-        name: values.agg(
-            F.count("value").alias("value_count"), sketch.cast("array<decimal(12,2)>").alias("found")
-        )
+        name: values.agg(F.count("value").alias("value_count"), found)
         for name, values in {**_numeric_values(landing), "delivery_days": delivery_days}.items()
     }
     percentiles = F.lit([round(share * 100) for share in QUARTILES.values()])

@@ -1,5 +1,6 @@
 SELECT 'duplicate_keys' AS check_name, count(*) AS finding_count FROM duplicate_keys
-UNION ALL SELECT 'duplicate_order_groups', count(*) FROM duplicate_keys WHERE table_name = 'raw_orders'
+UNION ALL
+SELECT 'duplicate_order_groups', count(*) FROM duplicate_keys WHERE table_name = 'raw_orders'
 UNION ALL SELECT 'invalid_emails', count(*) FROM invalid_emails
 UNION ALL SELECT 'invalid_values', count(*) FROM invalid_values
 UNION ALL SELECT 'malformed_events', count(*) FROM malformed_events

@@ -6,7 +6,9 @@ WITH days (column_name, day) AS (
     UNION ALL SELECT 'event_timestamp', event_time::DATE FROM event_fields
 ),
 declared (column_name) AS (
-    SELECT unnest(['order_date', 'shipment_date', 'delivery_date', 'last_updated', 'event_timestamp'])
+    SELECT unnest([
+        'order_date', 'shipment_date', 'delivery_date', 'last_updated', 'event_timestamp'
+    ])
 )
 SELECT
     declared.column_name,

@@ -1,9 +1,12 @@
 WITH declared (table_name, column_name) AS (
     SELECT 'raw_customers', unnest([
-        'customer_id', 'customer_name', 'email', 'phone', 'city', 'state', 'region', 'customer_segment'
+        'customer_id', 'customer_name', 'email', 'phone', 'city', 'state', 'region',
+        'customer_segment'
     ])
     UNION ALL
-    SELECT 'raw_products', unnest(['product_id', 'product_name', 'category', 'sub_category', 'price'])
+    SELECT 'raw_products', unnest([
+        'product_id', 'product_name', 'category', 'sub_category', 'price'
+    ])
     UNION ALL
     SELECT 'raw_orders', unnest([
         'order_id', 'customer_id', 'order_date', 'order_status', 'total_amount', 'payment_method',
@@ -11,11 +14,13 @@ WITH declared (table_name, column_name) AS (
     ])
     UNION ALL
     SELECT 'raw_shipments', unnest([
-        'shipment_id', 'order_id', 'warehouse_id', 'shipment_date', 'delivery_date', 'shipment_status'
+        'shipment_id', 'order_id', 'warehouse_id', 'shipment_date', 'delivery_date',
+        'shipment_status'
     ])
     UNION ALL
     SELECT 'raw_inventory', unnest([
-        'inventory_id', 'product_id', 'warehouse_id', 'stock_quantity', 'reorder_level', 'last_updated'
+        'inventory_id', 'product_id', 'warehouse_id', 'stock_quantity', 'reorder_level',
+        'last_updated'
     ])
     UNION ALL
     SELECT 'raw_events_json', unnest([

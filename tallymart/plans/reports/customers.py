@@ -50,4 +50,5 @@ def group_by_shared_email(customers: DataFrame) -> DataFrame:
 def duplicate_customer_groups(spark: SparkSession, source: str) -> DataFrame:
     """Group the accounts of both extracts that share an email, directly or through others."""
     landing = Landing(spark, source)
-    return group_by_shared_email(landing.read(t.RAW_CUSTOMERS).union(landing.read(t.NEXT_CUSTOMERS)))
+    customers = landing.read(t.RAW_CUSTOMERS).union(landing.read(t.NEXT_CUSTOMERS))
+    return group_by_shared_email(customers)

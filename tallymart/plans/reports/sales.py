@@ -95,7 +95,8 @@ def product_performance(spark: SparkSession, source: str) -> DataFrame:
     products = lines.groupBy("category", "sub_category", "product_id").agg(
         *(figure.alias(name) for name, figure in per_product.items())
     )
-    totals = {name: F.sum(name) for name in per_product} | {"line_revenue": money_sum("line_revenue")}
+    totals = {name: F.sum(name) for name in per_product}
+    totals["line_revenue"] = money_sum("line_revenue")
     return products.groupBy("category", "sub_category").agg(
         *(total.alias(name) for name, total in totals.items())
     )

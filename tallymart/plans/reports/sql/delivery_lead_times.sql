@@ -1,5 +1,6 @@
 SELECT
-    CASE grouping(warehouse_id, shipment_status) WHEN 1 THEN 'WAREHOUSE' WHEN 2 THEN 'STATUS' ELSE 'ALL'
+    CASE grouping(warehouse_id, shipment_status)
+        WHEN 1 THEN 'WAREHOUSE' WHEN 2 THEN 'STATUS' ELSE 'ALL'
     END AS breakdown,
     coalesce(warehouse_id, shipment_status) AS group_value,
     count(*) AS shipment_count,

@@ -7,7 +7,9 @@ SELECT
     count(*) - count(days) AS unfulfilled_count,
     count(*) FILTER (days <= 7) / count(*) AS on_time_rate
 FROM (
-    SELECT *, if(is_valid AND shipment_status = 'DELIVERED', delivery_date - order_date, NULL) AS days
+    SELECT
+        *,
+        if(is_valid AND shipment_status = 'DELIVERED', delivery_date - order_date, NULL) AS days
     FROM unique_orders
     LEFT JOIN best_shipment USING (order_id)
     WHERE order_status <> 'CANCELLED'

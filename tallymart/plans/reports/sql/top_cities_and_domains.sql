@@ -1,7 +1,7 @@
 SELECT
     ranking,
-    (row_number() OVER (PARTITION BY ranking ORDER BY count(*) DESC, ranked_value NULLS LAST))::INTEGER
-        AS place,
+    (row_number() OVER (PARTITION BY ranking ORDER BY count(*) DESC, ranked_value NULLS LAST))
+        ::INTEGER AS place,
     ranked_value,
     count(*) AS customer_count
 FROM (

@@ -1,5 +1,6 @@
 SELECT
-    (row_number() OVER (ORDER BY sum(stock_quantity) DESC, product_id NULLS LAST))::INTEGER AS place,
+    (row_number() OVER (ORDER BY sum(stock_quantity) DESC, product_id NULLS LAST))::INTEGER
+        AS place,
     product_id,
     sum(stock_quantity)::BIGINT AS total_stock
 FROM raw_inventory

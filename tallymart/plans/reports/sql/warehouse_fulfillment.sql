@@ -9,7 +9,8 @@ SELECT
     sum(days) / count(days) AS avg_fulfillment_days
 FROM (
     SELECT
-        *, if(is_valid AND shipment_status = 'DELIVERED', delivery_date - shipment_date, NULL) AS days
+        *,
+        if(is_valid AND shipment_status = 'DELIVERED', delivery_date - shipment_date, NULL) AS days
     FROM unique_orders
     LEFT JOIN best_shipment USING (order_id)
 )

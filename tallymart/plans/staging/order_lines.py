@@ -57,7 +57,7 @@ def split_into_lines(orders: DataFrame, catalogue: Catalogue) -> DataFrame:
     The first line_count products in ``basket`` are those of the order's lines.
     """
     lines = number_lines(_with_basket(orders, catalogue))
-    priced = lines.withColumn("_product", F.expr("basket[line_number - 1]")).select("*", "_product.*")
+    priced = lines.selectExpr("*", "basket[line_number - 1] AS _product").select("*", "_product.*")
     order_prices = " + ".join(
         f"if(line_count > {index}, coalesce(basket[{index}].unit_price, 0.00), 0.00)"
         for index in range(MAX_LINES_PER_ORDER)

@@ -1,4 +1,5 @@
-SELECT order_id || '-' || line_number AS order_item_id, order_id, line_number, line_count, total_amount
+SELECT
+    order_id || '-' || line_number AS order_item_id, order_id, line_number, line_count, total_amount
 FROM (
     SELECT *, unnest(generate_series(1, line_count))::INTEGER AS line_number
     FROM (

@@ -20,7 +20,9 @@ WITH declared AS (
                 'shipment_id': 20, 'order_id': 20, 'warehouse_id': 10, 'shipment_status': 20
             }),
             ('stg_inventory', MAP {'inventory_id': 10, 'product_id': 10, 'warehouse_id': 10}),
-            ('stg_events', MAP {'event_id': 20, 'order_id': 20, 'event_type': 30, 'event_status': 20})
+            ('stg_events', MAP {
+                'event_id': 20, 'order_id': 20, 'event_type': 30, 'event_status': 20
+            })
     ) AS tables (table_name, widths)
 ),
 staged AS (

@@ -27,7 +27,7 @@ CONTROL_COLUMNS = {
     VIEW_NAME: "total_qty_ordered",
 }
 
-# For each dimension, the name of the fact table's reference to it and the column that holds it.
+# For each dimension, the fact table's foreign key to it and the column that holds it.
 FOREIGN_KEYS = {
     t.DIM_PRODUCT: ("fk_product", "product_key"),
     t.DIM_CUSTOMER: ("fk_customer", "customer_key"),
@@ -118,7 +118,7 @@ def _load_star(warehouse: Warehouse, source: str, calendar: Calendar) -> None:
 
 
 def _check_keys(warehouse: Warehouse, table: t.Table) -> DataFrame:
-    """A row for the table's primary key and, for a dimension, one for the reference to it."""
+    """A row for the table's primary key and, for a dimension, one for the foreign key to it."""
     constraints = [f"'pk_{table.name}', row_count, null_keys, unidentified_rows"]
     references = None
     if table in FOREIGN_KEYS:

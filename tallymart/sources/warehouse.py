@@ -142,6 +142,8 @@ class Warehouse:
 
     def copy_from(self, other: "Warehouse", table: Table) -> None:
         """Store another warehouse's table as one folder of plain Parquet."""
+        # The table remembers versions of the other warehouse, which later writes here must exceed.
+        self.version = max(self.version, other.version)
         folder = self._save(table, other.read(table))
         self._stored[table.name] = replace(other._find(table), base=(folder,), patches=())
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.changes import TAKES_EFFECT
 from tallymart.operators.frames import stack
-from tallymart.operators.joins import join_where_less
+from tallymart.operators.pairs import join_where_less
 from tallymart.plans.incremental.merges import Changes
 from tallymart.plans.staging.entities import LOGGED_ENTITIES, ORDERS, SHIPMENTS, Entity
 from tallymart.runtime import for_each

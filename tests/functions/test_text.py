@@ -13,7 +13,13 @@ from tests.support.spark import mapped
 
 
 def test_codes_lose_outer_spaces_but_keep_other_white_space(spark):
-    codes = {" web ": "WEB", "\tweb\n": "\tWEB\n", "  ": "", "café straße": "CAFÉ STRASSE", None: None}
+    codes = {
+        " web ": "WEB",
+        "\tweb\n": "\tWEB\n",
+        "  ": "",
+        "café straße": "CAFÉ STRASSE",
+        None: None,
+    }
     assert mapped(spark, normalize_code("text"), codes) == codes
 
 

@@ -1,4 +1,5 @@
 import random
+from unittest.mock import Mock
 
 import pytest
 
@@ -27,9 +28,9 @@ def test_components_equal_those_found_by_merging_sets(spark):
 
 
 def test_a_long_chain_takes_few_steps(spark, monkeypatch):
-    steps = []
-    monkeypatch.setattr(components, "materialize", lambda rows: steps.append(1) or materialize(rows))
+    step = Mock(wraps=materialize)
+    monkeypatch.setattr(components, "materialize", step)
     nodes = random.Random(6).sample(range(256), 256)
     found = connected_components(frame(spark, "a int, b int", zip(nodes, nodes[1:])))
     assert listed(found) == [(node, 0) for node in range(256)]
-    assert len(steps) <= 12
+    assert step.call_count <= 12

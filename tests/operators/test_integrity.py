@@ -25,8 +25,8 @@ def test_checksums_ignore_row_order_but_notice_moved_values_and_repeats(spark):
         "moved": [(None, "x"), ("y", "z"), ("y", "z")],
         "other pair": [("x", None), ("q", "r"), ("q", "r")],
     }
-    rows = stack("name", {name: frame(spark, "a string, b string", versions[name]) for name in versions})
-    checksums = dict(listed(fingerprints(rows, "name"), "name", "checksum"))
+    tables = {name: frame(spark, "a string, b string", rows) for name, rows in versions.items()}
+    checksums = dict(listed(fingerprints(stack("name", tables), "name"), "name", "checksum"))
     assert checksums["original"] == checksums["reordered"]
     assert len(set(checksums.values())) == 3
 

@@ -1,33 +1,13 @@
-import random
-
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators import joins
-from tallymart.operators.joins import join_repeats, join_where_less, lookup, restrict, unmatched
-from tests.support.compare import assert_same_rows, bag, listed
+from tallymart.operators.joins import lookup, restrict, unmatched
+from tests.support.compare import assert_same_rows, listed
+from tests.support.skew import largest_share, plain_join, skewed
 from tests.support.spark import NO_BROADCASTS, NO_COALESCING, frame, plan_of, setting
 
 
-def skewed(spark, value: str, seed: int) -> DataFrame:
-    """Rows with a hot key, null keys and many copies."""
-    draw = random.Random(seed)
-    keys = ["hot"] * 20 + [None, None, "", *map(str, range(seed, seed + 30))]
-    rows = [(draw.choice(keys), draw.choice([None, *range(6)])) for _ in range(200)]
-    return frame(spark, f"key string, {value} int", rows)
-
-
-def plain_join(left: DataFrame, right: DataFrame, condition: str, how: str) -> DataFrame:
-    return left.join(right.withColumnRenamed("key", "other"), F.expr(condition), how).drop("other")
-
-
-def largest_share(rows: DataFrame) -> float:
-    """The share of the rows that comes out of the busiest task."""
-    tasks = bag(rows.withColumn("task", F.spark_partition_id()), "task")
-    return max(tasks.values()) / tasks.total()
-
-
 @pytest.mark.usefixtures("either_join")
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, how):
@@ -48,6 +28,13 @@ def test_lookup_spreads_identical_rows_of_a_hot_key(spark, hot_key):
         assert largest_share(lookup(rows, table, "key")) < 0.25
 
 
+def test_evenly_spread_keys_stay_partitioned_for_what_follows(spark):
+    rows = spark.range(12_000).selectExpr("id div 2 AS key")
+    with setting(spark, NO_BROADCASTS):
+        joined = lookup(rows, rows.groupBy("key").count(), "key")
+        assert plan_of(joined.groupBy("key").max("count")).count(") Exchange") == 2
+
+
 def test_lookup_broadcasts_only_a_table_that_passes_the_size_check(spark):
     rows = spark.range(10_000)
     with setting(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
@@ -77,43 +64,3 @@ def test_restrict_stays_exact_when_its_bloom_filter_is_full(spark, monkeypatch):
     keys = spark.range(0, 3_000, step=3)
     with setting(spark, NO_BROADCASTS):
         assert_same_rows(restrict(spark.range(3_000), keys), keys)
-
-
-@pytest.mark.usefixtures("either_join")
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_join_repeats_equals_a_plain_join(spark, monkeypatch, how):
-    monkeypatch.setattr(joins, "COPIES_PER_CHUNK", 4)
-    rows, other = skewed(spark, "a", 1), skewed(spark, "b", 9)
-    differs = F.expr("NOT (a <=> b)")
-    assert_same_rows(
-        join_repeats(rows, other, "key", how, where=differs),
-        plain_join(rows, other, "key = other", how).where(differs),
-    )
-
-
-def test_join_repeats_shares_the_copies_of_one_row_between_tasks(spark, monkeypatch):
-    monkeypatch.setattr(joins, "COPIES_PER_CHUNK", 10)
-    copies = spark.range(10_000).selectExpr("id div 10000 AS id")
-    fair_share = 1 / spark.sparkContext.defaultParallelism
-    assert largest_share(join_repeats(spark.range(1), copies, "id")) < 1.5 * fair_share
-
-
-@pytest.mark.usefixtures("either_join")
-def test_join_where_less_equals_a_plain_join(spark, monkeypatch):
-    monkeypatch.setattr(joins, "ROWS_PER_BLOCK", 3)
-    left = skewed(spark, "a", 1)
-    right = skewed(spark, "b", 9).withColumn("serial", F.monotonically_increasing_id())
-    assert_same_rows(
-        join_where_less(left, right, ["key"], "a", "b"),
-        plain_join(left, right, "key = other AND a < b", "inner"),
-    )
-
-
-@pytest.mark.usefixtures("either_join")
-def test_a_key_that_is_hot_on_both_sides_costs_only_its_result(spark):
-    size = 300_000
-    left = spark.range(size).selectExpr("id div 1000000 AS key", "id", "if(id = 0, 1, 5) AS a")
-    right = left.selectExpr("key", "id AS serial", "if(id = 0, 9, 3) AS b")
-    by_blocks = join_where_less(left, right, ["key"], "a", "b")
-    by_counts = join_repeats(left, right.drop("serial"), "key", where=F.expr("a < b"))
-    assert by_blocks.count() == by_counts.count() == 2 * size - 1

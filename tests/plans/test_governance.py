@@ -2,20 +2,25 @@ import pytest
 
 from tallymart.plans.governance.access import AccessDeniedError, ensure_customers, read_as
 from tallymart.plans.governance.environments import promote, promote_environments
+from tallymart.plans.incremental.curated import incremental_star_refresh
 from tallymart.plans.incremental.staged import merge_stg_orders
 from tallymart.sources import tables as t
 from tallymart.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, assert_stored_as_defined, bag, defined, listed
-from tests.support.rows import customer, write_landing
+from tests.support.rows import customer, insert, order, product, shipment, write_landing
 
 # Made up for the tests.
 CONTACT = ("sam@example.org", "555-010-0000")
+NO_PHONE = "XXX-XXX-XXXX"
 
 
 @pytest.fixture(scope="module")
 def customers(spark, tmp_path_factory) -> Warehouse:
     folder = tmp_path_factory.mktemp("customers")
-    rows = [customer("C1", email=CONTACT[0], phone=CONTACT[1]), customer("C2", email=None, phone=None)]
+    rows = [
+        customer("C1", email=CONTACT[0], phone=CONTACT[1]),
+        customer("C2", email=None, phone=None),
+    ]
     return ensure_customers(spark, write_landing(folder / "in", raw_customers=rows), folder / "dev")
 
 
@@ -23,8 +28,8 @@ def customers(spark, tmp_path_factory) -> Warehouse:
     ("role", "table", "seen"),
     [
         ("admin", "dim_customer", [(None, None), CONTACT]),
-        ("analyst", "dim_customer", [(None, "XXX-XXX-XXXX"), ("*****@example.org", "XXX-XXX-XXXX")]),
-        ("dev_admin", "dim_customer", [("********", "XXX-XXX-XXXX")] * 2),
+        ("analyst", "dim_customer", [(None, NO_PHONE), ("*****@example.org", NO_PHONE)]),
+        ("dev_admin", "dim_customer", [("********", NO_PHONE)] * 2),
         ("operations", "stg_customers", [(None, None), CONTACT]),
     ],
 )
@@ -69,6 +74,22 @@ def test_promoted_environments_replace_what_was_there_and_go_their_own_way(spark
     assert all(f"{target}/prod/" in file for file in files)
 
 
+def test_a_copy_of_a_long_lived_warehouse_goes_on_refreshing_its_dimensions(spark, inbox, target):
+    source = write_landing(
+        inbox,
+        raw_products=[product("P1")],
+        raw_orders=[order("O1")],
+        shipment_changes=[insert(1, shipment("S1", "O1", warehouse_id="W7"))],
+    )
+    for _ in range(9):
+        with Warehouse(spark, f"{target}/dev") as aging:
+            aging.rewind_streams()
+    promote_environments(spark, source, target, environments=["prod"])
+
+    facts = incremental_star_refresh(spark, source, f"{target}/prod")
+    assert bag(facts, "warehouse_id").keys() == {("W7",)}
+
+
 def test_a_faulty_copy_is_reported_and_not_published(spark, customers, target, monkeypatch):
     def copy_badly(copy: Warehouse, origin: Warehouse, table: t.Table) -> None:
         copy.write(table, origin.read(table).fillna({"email": ""}))

@@ -1,4 +1,8 @@
-from tallymart.plans.incremental.curated import incremental_star_refresh, merge_dim_customer
+from tallymart.plans.incremental.curated import (
+    incremental_star_refresh,
+    merge_dim_customer,
+    merge_dim_product,
+)
 from tallymart.plans.incremental.feeds import stale_staged_orders
 from tallymart.plans.incremental.staged import (
     incremental_staging_merge,
@@ -10,7 +14,13 @@ from tallymart.plans.staging.load import stg_customers, stg_orders
 from tallymart.plans.star.load import ensure_loaded
 from tallymart.sources import tables as t
 from tallymart.sources.warehouse import Warehouse
-from tests.support.compare import MERGED_TABLES, assert_same_rows, assert_stored_as_defined, bag, listed
+from tests.support.compare import (
+    MERGED_TABLES,
+    assert_same_rows,
+    assert_stored_as_defined,
+    bag,
+    listed,
+)
 from tests.support.rows import (
     customer,
     delete,
@@ -38,7 +48,7 @@ def test_an_old_change_that_arrives_late_neither_overrides_nor_revives(spark, in
     )
     assert amounts(merge_stg_orders(spark, source, target)) == [(None, 100), ("changed", 20)]
 
-    late = [insert(10, order("changed", "10.00")), insert(11, order("deleted")), insert(12, order("new"))]
+    late = [insert(10, order("changed")), insert(11, order("deleted")), insert(12, order("new"))]
     later_log = write_landing(inbox / "later", order_changes=late)
     merged = merge_stg_orders(spark, later_log, target)
     assert amounts(merged) == [(None, 100), ("changed", 20), ("new", 100)]
@@ -98,7 +108,7 @@ def test_changed_orders_overturn_the_verdicts_on_untouched_shipments(spark, inbo
     ]
 
 
-def test_shipments_loaded_after_an_order_merge_are_judged_by_the_merged_orders(spark, inbox, target):
+def test_shipments_loaded_after_a_merge_are_judged_by_the_merged_orders(spark, inbox, target):
     log = [insert(1, order("O1", order_date="3/4/2025"))]
     source = write_landing(inbox, raw_shipments=[shipment("S1", "O1")], order_changes=log)
     merge_stg_orders(spark, source, target)
@@ -121,6 +131,23 @@ def test_upserting_the_same_extract_again_changes_no_attribute_or_key(spark, mes
     assert_same_rows(*(run.drop("previous_key", "merge_action") for run in (first, second)))
 
 
+def test_stock_changes_leave_the_attributes_of_a_later_extract_in_place(spark, inbox, target):
+    extract = [product("P1", "12.00"), product("P2", "5.00")]
+    source = write_landing(inbox, raw_products=[product("P1", "10.00")], raw_products_next=extract)
+    ensure_loaded(spark, source, target)
+    merge_dim_product(spark, source, target)
+
+    counts = [insert(1, stock("I1", "P1", 7)), insert(2, stock("I2", "P2", 8))]
+    deliver(source, inventory_changes=counts)
+    incremental_star_refresh(spark, source, target)
+
+    products = Warehouse(spark, target).read(t.DIM_PRODUCT)
+    assert listed(products, "product_id", "price", "total_stock_quantity") == [
+        ("P1", 12, 7),
+        ("P2", 5, 8),
+    ]
+
+
 def test_a_refresh_rebuilds_changed_orders_only_and_keeps_all_keys(spark, inbox, target):
     source = write_landing(
         inbox,

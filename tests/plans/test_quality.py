@@ -12,7 +12,11 @@ from tallymart.plans.quality.anomalies import (
 )
 from tallymart.plans.quality.audit import landing_audit
 from tallymart.plans.quality.distributions import value_histograms
-from tallymart.plans.quality.profiles import approx_distinct_profile, approx_quantiles, source_profile
+from tallymart.plans.quality.profiles import (
+    approx_distinct_profile,
+    approx_quantiles,
+    source_profile,
+)
 from tallymart.sources import tables as t
 from tallymart.sources.warehouse import Warehouse
 from tests.support.compare import assert_stored_as_defined, bag, defined, listed, run_sql, stored
@@ -35,8 +39,8 @@ def source(request, data_dir) -> str:
 
 def test_distinct_estimates_are_within_five_percent(spark, source):
     estimates = listed(approx_distinct_profile(spark, source))
-    profile = listed(defined("source_profile", source))
-    for (*column, values, estimate), (*name, rows, nulls, exact) in zip(estimates, profile, strict=True):
+    pairs = zip(estimates, listed(defined("source_profile", source)), strict=True)
+    for (*column, values, estimate), (*name, rows, nulls, exact) in pairs:
         assert (column, values) == (name, rows - nulls)
         assert estimate == pytest.approx(exact, rel=0.05, abs=2 if exact else 0)
 
@@ -62,9 +66,10 @@ def test_audit_and_profile_store_sample_rows_of_every_table(spark, sample, targe
     source_profile(spark, sample, target)
 
     warehouse = Warehouse(spark, target)
+    declared = [(table.name, list(table.columns)) for table in t.RAW_TABLES]
     for report, size in {"landing_samples": 5, "source_samples": 10}.items():
         shapes = [(name, list(json.loads(row))) for name, row in listed(stored(warehouse, report))]
-        assert shapes == sorted([(table.name, list(table.columns)) for table in t.RAW_TABLES] * size)
+        assert shapes == sorted(declared * size)
     invalid = [json.loads(row) for _, row in listed(stored(warehouse, "invalid_shipment_samples"))]
     assert [row["delivery_date"] < row["shipment_date"] for row in invalid] == [True] * 5
 

@@ -75,7 +75,7 @@ def test_only_a_warehouse_that_runs_short_is_told_to_order(spark, inbox):
 
 
 @pytest.mark.parametrize("job", [order_quantity_recommendation, inventory_optimization])
-def test_messy_rows_give_one_usable_answer_per_place_and_no_rows_give_none(spark, messy, empty, job):
+def test_each_place_gets_one_usable_answer_whatever_the_rows(spark, messy, empty, job):
     answers = job(spark, messy).toArrow()
     assert set(bag(answers, "product_id", "warehouse_id").values()) == {1}
     for name in set(answers.column_names[2:]) - {"current_reorder_level"}:

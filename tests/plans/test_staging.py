@@ -13,7 +13,8 @@ from tests.support.rows import event, order, product, shipment, stock, write_lan
 def test_orders_are_cleaned_and_only_the_three_rules_drop_any(spark, inbox):
     padded = order("O1", order_date="1/5/2025", order_status=" placed ", channel="web\t")
     orders = [
-        *[padded, padded],
+        padded,
+        padded,
         order(None, customer_id=None, payment_method=None),
         order("bad date", order_date="2/30/2025"),
         order("free", "0.00"),
@@ -23,7 +24,8 @@ def test_orders_are_cleaned_and_only_the_three_rules_drop_any(spark, inbox):
     cleaned = ("O1", "C1", date(2025, 1, 5), "PLACED", 100, "CARD", "WEB\t")
     assert listed(stg_orders(spark, write_landing(inbox, raw_orders=orders))) == [
         (None, None, date(2025, 3, 1), "PLACED", 100, None, "WEB"),
-        *[cleaned, cleaned],
+        cleaned,
+        cleaned,
     ]
 
 
@@ -83,7 +85,8 @@ def test_lines_add_up_to_their_order_within_rounding(spark, inbox):
 def test_a_second_load_replaces_the_tables_of_the_first(spark, sample, messy, target):
     staging_load(spark, sample, target)
     staging_load(spark, messy, target)
-    names = [table.name for table in t.STAGED_TABLES] + ["shipment_dq_summary", "order_items_summary"]
+    names = [table.name for table in t.STAGED_TABLES]
+    names += ["shipment_dq_summary", "order_items_summary"]
     assert_stored_as_defined(Warehouse(spark, target), messy, {name: name for name in names})
 
 
@@ -98,7 +101,8 @@ def test_rejected_rows_are_kept_as_they_came(spark, inbox, target):
     listing = quarantine_rejects(spark, source, target)
 
     warehouse = Warehouse(spark, target)
-    assert listed(stored(warehouse, "reject_orders")) == [(*rejected.values(), "INVALID_AMOUNT")] * 2
+    with_reason = (*rejected.values(), "INVALID_AMOUNT")
+    assert listed(stored(warehouse, "reject_orders")) == [with_reason] * 2
     assert listed(stored(warehouse, "reject_events")) == [
         ("made-up text that is no JSON", "MISSING_EVENT_ID")
     ]

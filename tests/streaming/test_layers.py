@@ -18,7 +18,7 @@ from tests.support.compare import (
 )
 
 
-def test_the_star_ends_up_as_if_rebuilt_however_changes_arrive_and_runs_stop(spark, trickle, target):
+def test_the_star_equals_a_rebuild_however_changes_arrive_and_runs_stop(spark, trickle, target):
     source = trickle.source
 
     trickle.deliver_next()

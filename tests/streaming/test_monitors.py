@@ -40,7 +40,10 @@ def test_a_shipment_waits_for_orders_committed_up_to_48_hours_either_side(spark,
 
     beyond = limit + timedelta(microseconds=1)
     distances = {1: -beyond, 2: -limit, 3: limit, 4: beyond}
-    orders = [insert(number, order("O1"), committed_at=shipped_at + distances[number]) for number in distances]
+    orders = [
+        insert(change_id, order("O1"), committed_at=shipped_at + distance)
+        for change_id, distance in distances.items()
+    ]
     deliver(source, order_changes=orders)
     alerts = stream_shipment_before_order(spark, source, target)
     assert listed(alerts, "order_change_id") == [(2,), (3,)]

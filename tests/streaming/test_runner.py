@@ -40,7 +40,8 @@ def test_a_new_run_sees_only_what_arrived_since_the_last(new_job, source, batche
     assert batches == []
     job.run_pending()
     new_job().run_pending()
-    deliver(source, order_changes=[insert(2, order("O2"))], inventory_changes=[insert(7, stock("I", "P"))])
+    deliver(source, order_changes=[insert(2, order("O2"))])
+    deliver(source, inventory_changes=[insert(7, stock("I1", "P1"))])
     new_job().run_pending()
     assert batches == [{"ORDERS": [1]}, {"ORDERS": [2], "INVENTORY": [7]}]
 

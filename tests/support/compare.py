@@ -50,7 +50,7 @@ def listed(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Require the same columns, types and rows in any order; only doubles may differ by rounding."""
+    """Require the same columns, types and rows in any order; doubles may differ by rounding."""
     actual, expected = (
         side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)
     )
@@ -58,7 +58,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     surplus = sorted((bag(actual) - bag(expected)).elements(), key=_nulls_first)
     missing = sorted((bag(expected) - bag(actual)).elements(), key=_nulls_first)
     is_rounding = surplus == [tuple(map(_roughly, row)) for row in missing]
-    assert is_rounding, f"{len(surplus)} surplus {surplus[:3]}, {len(missing)} missing {missing[:3]}"
+    assert is_rounding, f"{len(surplus)} extra {surplus[:3]}, {len(missing)} missing {missing[:3]}"
 
 
 def assert_stored_as_defined(

@@ -15,29 +15,38 @@ from tests.support import rows
 FLAW_RATE = 0.12
 
 ODD_IDS = (None, "", " ", "é", "\U0001f600", "￮", "7", "x-1")
-ODD_DATES = (
-    *(None, "", "soon", "2/30/2025", "2/29/2025", "2/29/2024", "13/1/2025", "0/1/2025"),
-    *("2025-03-01", " 3/1/2025", "3/1/2025\n", "3/1/25", "003/1/2025", "3/1/20250", "٣/١/٢٠٢٥"),
-    *("12/31/2024", "4/1/2025", "1/1/0001", "10/10/1582", "12/31/9999", "1/1/0000"),
-)
-ODD_TIMES = (
-    *(None, "", "noon", 1740823200, "2025-03-01", "2025-02-30T10:00:00", "2025-03-01T24:00:00"),
-    *("2025-03-01T10:00:60", "2025-03-01T10:00:00+01:00", "2025-03-01t10:00:00", "2025-3-1 1:0:0"),
-    *("2025-03-09 02:30:00", "2025-03-01T10:00:00.9999999Z", "1500-03-01 10:00:00.5"),
-)
+IMPOSSIBLE_DATES = (None, "", "soon", "2/30/2025", "2/29/2025", "13/1/2025", "0/1/2025", "1/1/0000")
+MISSHAPEN_DATES = ("2025-03-01", " 3/1/2025", "3/1/2025\n", "3/1/25", "003/1/2025", "٣/١/٢٠٢٥")
+DISTANT_DATES = ("12/31/2024", "4/1/2025", "2/29/2024", "1/1/0001", "10/10/1582", "12/31/9999")
+ODD_DATES = (*IMPOSSIBLE_DATES, *MISSHAPEN_DATES, *DISTANT_DATES, "3/1/20250")
+
+IMPOSSIBLE_TIMES = (None, "", "2025-02-30T10:00:00", "2025-03-01T24:00:00", "2025-03-01T10:00:60")
+MISSHAPEN_TIMES = ("noon", "2025-03-01", "2025-03-01T10:00:00+01:00", "2025-03-01t10:00:00")
+UNUSUAL_TIMES = ("2025-03-09 02:30:00", "2025-03-01T10:00:00.9999999Z", "1500-03-01 10:00:00.5")
+ODD_TIMES = (*IMPOSSIBLE_TIMES, *MISSHAPEN_TIMES, *UNUSUAL_TIMES, "2025-3-1 1:0:0", 1740823200)
+
 ODD_CODES = (None, "", "  ", "\tWEB", "café", " APP", "x" * 40, "PROCESSING")
 ODD_AMOUNTS = (None, "0.00", "-10.00", "0.01", "99999999.99", "-99999999.99", "499.50", "99.99")
 ODD_QUANTITIES = (None, -1, 0, 2**31 - 1, -(2**31))
-ODD_EMAILS = (
-    *(None, "", "nobody", "@example.org", "a.b@localhost", "a@b@example.org", "*****@example.org"),
-    *(" USER1@EXAMPLE.ORG ", "line\nbreak@example\n.org", "@@.", "********"),
-)
+INVALID_EMAILS = (None, "", "nobody", "a.b@localhost", "********")
+UNUSUAL_EMAILS = ("@example.org", "@@.", "a@b@example.org", "line\nbreak@example\n.org")
+ODD_EMAILS = (*INVALID_EMAILS, *UNUSUAL_EMAILS, "*****@example.org", " USER1@EXAMPLE.ORG ")
 ODD_PHONES = (None, "", "n/a", "9" * 18, "9" * 19, "0012", "12 ", "١٢٣")
 ODD_DOCUMENTS = (
-    *(None, "", "null", "42", "plain text", "{}", '{"event_id": "E1", "order_id": "O'),
-    *('[{"event_id": "E1"}]', '{"event_id": "E1"} trailing', '{"event_id": "E1"}{"event_id": "E2"}'),
-    *("{'event_id': 'E1'}", '{"EVENT_ID": "E1", "nested": {"event_id": "E2", "order_id": "O1"}}'),
-    *('{"event_id": true, "order_id": [1,2], "event_type": {"a":1}}', '{"event_id": "E1"},'),
+    None,
+    "",
+    "null",
+    "42",
+    "plain text",
+    "{}",
+    '{"event_id": "E1", "order_id": "O',
+    '[{"event_id": "E1"}]',
+    '{"event_id": "E1"},',
+    '{"event_id": "E1"} trailing',
+    '{"event_id": "E1"}{"event_id": "E2"}',
+    "{'event_id': 'E1'}",
+    '{"EVENT_ID": "E1", "nested": {"event_id": "E2", "order_id": "O1"}}',
+    '{"event_id": true, "order_id": [1,2], "event_type": {"a":1}}',
 )
 
 
@@ -98,9 +107,10 @@ class MessySource:
         )
 
     def _product(self) -> dict:
+        price = self._random.choice(("10.00", "49.99", "50.00", "249.01"))
         return rows.product(
             self._id("P", 35),
-            self._usually(self._random.choice(("10.00", "49.99", "50.00", "249.01")), ODD_AMOUNTS, 0.4),
+            self._usually(price, ODD_AMOUNTS, 0.4),
             product_name=self._usually(f" Item {self._random.randrange(40)} ", ODD_CODES),
             category=self._code("Home", "Garden"),
             sub_category=self._code("Tools", "Lamps"),
@@ -179,4 +189,5 @@ class Trickle:
 
     def deliver_next(self) -> None:
         share = slice(self._pending.pop(), None, self.deliveries)
-        rows.deliver(self.source, **{name: log[share] + log[:9] for name, log in self._logs.items()})
+        changes = {name: log[share] + log[:9] for name, log in self._logs.items()}
+        rows.deliver(self.source, **changes)

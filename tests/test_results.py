@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from tallymart import sql_definitions
@@ -47,8 +48,12 @@ def results(request, spark, source) -> Iterator[dict[str, Future]]:
     """Starts the jobs of all selected tests side by side, since each one leaves most cores idle."""
     tests = [test for test in request.session.items if "results" in test.fixturenames]
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def run(name: str) -> pa.Table:
+        return JOBS[name](spark, source).toArrow()
+
     pool = ThreadPoolExecutor(8)
-    yield {name: pool.submit(lambda job: job(spark, source).toArrow(), JOBS[name]) for name in names}
+    yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

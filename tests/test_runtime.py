@@ -41,13 +41,13 @@ def test_materialized_rows_are_read_from_files(spark):
 
 def test_parts_are_materialized_per_value(spark):
     rows = frame(spark, "kind string, number int", [("A", 1), ("B", 2), ("A", None)])
-    parts = materialize_parts(rows, "kind")
-    assert {kind: listed(part) for kind, part in parts.items()} == {"A": [(None,), (1,)], "B": [(2,)]}
+    parts = {kind: listed(part) for kind, part in materialize_parts(rows, "kind").items()}
+    assert parts == {"A": [(None,), (1,)], "B": [(2,)]}
     assert materialize_parts(rows.limit(0), "kind") == {}
 
 
 def test_size_check_adds_up_all_inputs_and_takes_no_credit_for_filters(spark):
-    rows = materialize(spark.range(1_000, numPartitions=1).selectExpr("id", "xxhash64(id) AS noise"))
+    rows = materialize(spark.range(1_000, numPartitions=1).selectExpr("id", "xxhash64(id) AS hash"))
     with setting(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
         assert fits_broadcast(rows)
         assert not fits_broadcast(rows.union(rows).where("id = 1").select("id"))
