@@ -2,14 +2,17 @@
 
 import argparse
 import inspect
+import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tallymart.jobs import AREAS, JOBS, STREAMS, Job
 from tallymart.plans.governance.access import offer_views
+from tallymart.plans.star.dimensions import Calendar
 from tallymart.runtime import build_session, for_each
 from tallymart.sources.landing import LandingError
 from tallymart.sources.warehouse import ConcurrentWriteError, MissingTableError, Warehouse
@@ -19,6 +22,8 @@ from tallymart.streaming.runner import SCHEDULE
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallymart").setLevel(logging.INFO)
     try:
         options.command(options)
     except (LandingError, MissingTableError, ConcurrentWriteError) as error:
@@ -30,17 +35,18 @@ def _list(_: argparse.Namespace) -> None:
     for area, jobs in AREAS.items():
         print(area)
         for job in jobs:
-            name = job.__name__ + (" *" if _stores_tables(job) else "")
+            name = job.__name__ + (" *" if _takes(job, "target") else "")
             print(f"  {name:32}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(options: argparse.Namespace) -> None:
     """Run one job to its end."""
     job = JOBS[options.job]
-    if options.target and not _stores_tables(job):
-        raise SystemExit(f"tallymart: {options.job} stores no tables and takes no --target")
-    target = {"target": options.target} if options.target else {}
-    _deliver(job(build_session(), options.source, **target), options)
+    given = {name: value for name in ("target", "calendar") if (value := getattr(options, name))}
+    for name in given:
+        if not _takes(job, name):
+            raise SystemExit(f"tallymart: {options.job} takes no --{name}")
+    _deliver(job(build_session(), options.source, **given), options)
 
 
 def _follow(options: argparse.Namespace) -> None:
@@ -60,6 +66,13 @@ def _query(options: argparse.Namespace) -> None:
     _deliver(warehouse.spark.sql(options.sql), options)
 
 
+def _tables(options: argparse.Namespace) -> None:
+    """Show the stored tables, and the version of the warehouse in which each last changed."""
+    warehouse = _open_loaded(options.target)
+    for table in sorted(warehouse.tables, key=lambda table: (table.layer, table.name)):
+        print(f"{table.layer:10}{table.name:32}{warehouse.changed_in(table)}")
+
+
 def _compact(options: argparse.Namespace) -> None:
     """Rewrite patched tables as plain Parquet, and print the folders that are no longer used."""
     with _open_loaded(options.target) as warehouse:
@@ -68,8 +81,13 @@ def _compact(options: argparse.Namespace) -> None:
         print(folder)
 
 
-def _stores_tables(job: Job) -> bool:
-    return "target" in inspect.signature(job).parameters
+def _takes(job: Job, parameter: str) -> bool:
+    return parameter in inspect.signature(job).parameters
+
+
+def _period(text: str) -> Calendar:
+    first, last = map(date.fromisoformat, text.split("/"))
+    return Calendar(first, days=(last - first).days + 1)
 
 
 def _open_loaded(target: str) -> Warehouse:
@@ -90,17 +108,18 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallymart", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
 
-    def add(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
 
     add("list", _list)
     run, follow = add("run", _run), add("follow", _follow)
-    query, compact = add("query", _query), add("compact", _compact)
+    query, tables, compact = add("query", _query), add("tables", _tables), add("compact", _compact)
 
     run.add_argument("job", choices=JOBS, metavar="job", help="a name that `list` shows")
     run.add_argument("--target", help="the warehouse folder; by default a new scratch folder")
+    run.add_argument("--calendar", type=_period, help="a period such as 2025-01-01/2025-12-31")
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("--every", default=SCHEDULE, help="the interval; default: %(default)s")
     follow.add_argument("--once", action="store_true", help="process what is pending, then stop")
@@ -109,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--role", required=True, help="such as admin, analyst or prod_operations")
     for command in (run, follow):
         command.add_argument("--source", required=True, help="the landing folder")
-    for command in (follow, query, compact):
+    for command in (follow, query, tables, compact):
         command.add_argument("--target", required=True, help="the warehouse folder")
     for command in (run, query):
         command.add_argument("--output", help="write the whole result to this new folder")

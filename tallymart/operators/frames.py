@@ -23,14 +23,20 @@ def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
 
 
+def records(rows: Iterable[Mapping[str, Column]]) -> Column:
+    """An array of structs with the same named fields, which ``F.inline`` turns into rows."""
+    structs = [F.struct(*(value.alias(name) for name, value in row.items())) for row in rows]
+    return F.array(*structs)
+
+
 def literal_rows(
     spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[str, str]
 ) -> DataFrame:
     """A handful of Python rows as a DataFrame that needs no Python worker to be read."""
-    records = json.dumps([dict(zip(columns, row)) for row in rows])
+    document = json.dumps([dict(zip(columns, row)) for row in rows])
     fields = ", ".join(f"`{name}`: {kind}" for name, kind in columns.items())
     one_row = spark.range(1, numPartitions=1)
-    return one_row.select(F.inline(F.from_json(F.lit(records), f"array<struct<{fields}>>")))
+    return one_row.select(F.inline(F.from_json(F.lit(document), f"array<struct<{fields}>>")))
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

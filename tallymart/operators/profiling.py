@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.numbers import percent
-from tallymart.operators.frames import literal_rows, stack
+from tallymart.operators.frames import literal_rows, records, stack
 from tallymart.runtime import for_each
 
 # 2**14 registers give a standard error of 0.8%.
@@ -38,21 +38,16 @@ def measure_each(
     rows: DataFrame, label: str, measures: Mapping[str, Mapping[str, Column]]
 ) -> DataFrame:
     """One row of named aggregates for each name, which goes into ``label``, from a single scan."""
-    results = [
-        F.struct(
-            F.lit(measured).alias(label),
-            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-        )
-        for measured, aggregates in measures.items()
-    ]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    results = records({label: F.lit(name), **aggregates} for name, aggregates in measures.items())
+    return rows.agg(results.alias("results")).select(F.inline("results"))
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """column_name, column_value (as text) and row_count of every value, null included."""
-    pairs = ", ".join(f"'{name}', CAST(`{name}` AS string)" for name in columns)
-    cells = rows.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, column_value)")
-    return count_by(cells, "column_name", "column_value")
+    values = F.array(*(F.col(name).cast("string") for name in columns))
+    cells = rows.select(F.posexplode(values).alias("position", "column_value"))
+    name = F.lit(list(columns))[F.col("position")].alias("column_name")
+    return count_by(cells, "position", "column_value").select(name, "column_value", "row_count")
 
 
 def distribution(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

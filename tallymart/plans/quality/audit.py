@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.operators.frames import union_all
+from tallymart.operators.frames import records, union_all
 from tallymart.operators.integrity import key_census
 from tallymart.operators.profiling import sample_rows
 from tallymart.plans.quality.anomalies import find_delivery_before_shipment
@@ -53,12 +53,17 @@ def _key_figures(landing: Landing, table: t.Table) -> DataFrame:
     """A row on the table's key and, from the same count, one on the orphans of its child."""
     rows = landing.flat(table)
     key = rows.columns[0]
-    findings = [f"'{table.name}', row_count, null_keys, repeated_keys, bigint(NULL)"]
+    key_counts = {
+        "row_count": F.col("row_count"),
+        "null_key_count": F.col("null_keys"),
+        "duplicate_key_count": F.col("repeated_keys"),
+    }
+    unknown = F.lit(None).cast("bigint")
+    findings = [{"table_name": F.lit(table.name), **key_counts, "orphan_count": unknown}]
     references = None
     if child := AUDITED_CHILDREN.get(table):
-        findings.append(f"'{child.name}', NULL, NULL, NULL, null_references + dangling_references")
         references = landing.read(child).select(key)
-    census = key_census(rows.select(key), references)
-    return census.selectExpr(f"stack({len(findings)}, {', '.join(findings)})").toDF(
-        "table_name", "row_count", "null_key_count", "duplicate_key_count", "orphan_count"
-    )
+        no_counts = dict.fromkeys(key_counts, unknown)
+        orphans = F.expr("null_references + dangling_references")
+        findings.append({"table_name": F.lit(child.name), **no_counts, "orphan_count": orphans})
+    return key_census(rows.select(key), references).select(F.inline(records(findings)))

@@ -17,9 +17,13 @@ from tallymart.operators.joins import lookup
 from tallymart.operators.json_fields import with_json_fields
 from tallymart.sources import tables as t
 
+# The statuses that a staged order, and a staged event, may have.
 ORDER_STATUSES = ("PENDING", "PLACED", "SHIPPED", "DELIVERED", "CANCELLED", "RETURNED")
 EVENT_STATUSES = ("SUCCESS", "FAILED")
 
+SHIPMENT_DATES = ("shipment_date", "delivery_date")
+VERDICT = ("is_valid", "rejection_reason")
+
 
 @dataclass(frozen=True, eq=False)
 class Entity:
@@ -106,9 +110,6 @@ def _clean_events(rows: DataFrame) -> DataFrame:
     return _with_codes(timed, "event_type", "event_status")
 
 
-SHIPMENT_DATES = ("shipment_date", "delivery_date")
-VERDICT = ("is_valid", "rejection_reason")
-
 CUSTOMERS = Entity("CUSTOMERS", t.RAW_CUSTOMERS, t.STG_CUSTOMERS, _clean_customers)
 PRODUCTS = Entity("PRODUCTS", t.RAW_PRODUCTS, t.STG_PRODUCTS, _clean_products)
 ORDERS = Entity(

@@ -14,6 +14,7 @@ from tallymart.plans.staging.order_lines import (
     split_into_lines,
     unique_orders,
     unique_products,
+    with_line_count,
 )
 from tallymart.runtime import for_each, side_by_side
 from tallymart.sources import tables as t
@@ -21,6 +22,7 @@ from tallymart.sources.landing import Landing
 from tallymart.sources.warehouse import Warehouse
 
 _ENTITY_OF = {entity.staged: entity for entity in ENTITIES}
+_ORDER_TABLES = {t.STG_ORDERS, t.STG_SHIPMENTS, t.STG_ORDER_ITEMS}
 
 
 class Staging:
@@ -56,33 +58,30 @@ class Staging:
 
     def store_missing(self, tables: Iterable[t.Table]) -> None:
         """Load those of ``tables`` that the warehouse lacks. All changes are pending for them."""
-        warehouse = self._warehouse
-        missing = [table for table in tables if table not in warehouse]
-        if t.STG_ORDER_ITEMS in missing:
-            warehouse.drop(t.CATALOGUE)
-            missing.append(t.CATALOGUE)
-
-        def write(*candidates: t.Table) -> None:
-            wanted = [table for table in candidates if table in missing]
-            for_each(self.spark, wanted, lambda table: warehouse.write(table, self._compute(table)))
-
-        def write_orders_and_dependants() -> None:
-            side_by_side(
-                self.spark,
-                lambda: write(t.STG_ORDERS),
-                lambda: self.catalogue if t.CATALOGUE in missing else None,
-            )
-            write(t.STG_SHIPMENTS, t.STG_ORDER_ITEMS, t.CATALOGUE)
-
+        missing = {table for table in tables if not self._is_stored(table)}
         side_by_side(
             self.spark,
-            write_orders_and_dependants,
-            lambda: write(t.STG_CUSTOMERS, t.STG_PRODUCTS, t.STG_INVENTORY, t.STG_EVENTS),
+            lambda: self._store(missing - _ORDER_TABLES),
+            lambda: self._store_order_tables(missing & _ORDER_TABLES),
         )
         for entity in LOGGED_ENTITIES:
             if entity.staged in missing:
-                warehouse.drop(entity.ledger)
-                warehouse.rewind_streams()
+                self._warehouse.drop(entity.ledger)
+                self._warehouse.rewind_streams()
+
+    def _store_order_tables(self, tables: set[t.Table]) -> None:
+        """Shipments and lines are built on the stored orders. Products are numbered meanwhile."""
+        steps = [lambda: self._store(tables & {t.STG_ORDERS})]
+        dependants = tables - {t.STG_ORDERS}
+        if t.STG_ORDER_ITEMS in tables:
+            self._warehouse.drop(t.CATALOGUE)
+            steps.append(lambda: self.catalogue)
+            dependants.add(t.CATALOGUE)
+        side_by_side(self.spark, *steps)
+        self._store(dependants)
+
+    def _store(self, tables: set[t.Table]) -> None:
+        for_each(self.spark, tables, lambda each: self._warehouse.write(each, self._compute(each)))
 
     def _is_stored(self, table: t.Table) -> bool:
         return self._warehouse is not None and table in self._warehouse
@@ -154,7 +153,8 @@ def stg_order_items(spark: SparkSession, source: str, target: str | None = None)
 
 def order_item_sequence(spark: SparkSession, source: str) -> DataFrame:
     """Number the one to three lines of each order, before any product is assigned to them."""
-    lines = number_lines(unique_orders(Staging(spark, source).read(t.STG_ORDERS)))
+    orders = unique_orders(Staging(spark, source).read(t.STG_ORDERS))
+    lines = number_lines(with_line_count(orders))
     return lines.select("order_item_id", "order_id", "line_number", "line_count", "total_amount")
 
 

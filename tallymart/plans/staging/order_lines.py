@@ -40,14 +40,16 @@ def unique_products(staged_products: DataFrame) -> DataFrame:
     return greatest_per_key(staged_products, "product_id")
 
 
-def number_lines(orders: DataFrame) -> DataFrame:
-    """Each order once per line, with order_item_id, line_number and its line_count."""
+def with_line_count(orders: DataFrame) -> DataFrame:
+    """Add the number of lines that each order is split into."""
     line_count = stable_hash("order_id") % MAX_LINES_PER_ORDER + 1
-    return (
-        orders.withColumn("line_count", line_count.cast("int"))
-        .withColumn("line_number", F.expr("explode(sequence(1, line_count))"))
-        .withColumn("order_item_id", _line_id(F.col("line_number")))
-    )
+    return orders.withColumn("line_count", line_count.cast("int"))
+
+
+def number_lines(orders: DataFrame) -> DataFrame:
+    """Each order line_count times, with line_number and order_item_id."""
+    lines = orders.withColumn("line_number", F.expr("explode(sequence(1, line_count))"))
+    return lines.withColumn("order_item_id", _line_id(F.col("line_number")))
 
 
 def split_into_lines(orders: DataFrame, catalogue: Catalogue) -> DataFrame:
@@ -56,7 +58,7 @@ def split_into_lines(orders: DataFrame, catalogue: Catalogue) -> DataFrame:
     The order's amount is shared out by price. A single line has no quantity and no line_total.
     The first line_count products in ``basket`` are those of the order's lines.
     """
-    lines = number_lines(_with_basket(orders, catalogue))
+    lines = number_lines(_with_basket(with_line_count(orders), catalogue))
     priced = lines.selectExpr("*", "basket[line_number - 1] AS _product").select("*", "_product.*")
     order_prices = " + ".join(
         f"if(line_count > {index}, coalesce(basket[{index}].unit_price, 0.00), 0.00)"
@@ -69,19 +71,19 @@ def split_into_lines(orders: DataFrame, catalogue: Catalogue) -> DataFrame:
 
 
 def _with_basket(orders: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """Add ``basket``, the products that the order's first, second and third line would get.
+    """Add ``basket``, the products of the order's lines, filled up by repeating the last.
 
     Fetching them while the order is still one row saves bringing its lines together again to sum
     their prices. Hashed product numbers are evenly spread, so these joins have no hot key.
     """
     product = F.struct(*catalogue.products.drop("product_number").columns)
     picks = {line: f"_product_{line}" for line in range(1, MAX_LINES_PER_ORDER + 1)}
+    orders = orders.withColumn("product_number", F.lit(0))
     for line, name in picks.items():
-        number = stable_hash(_line_id(F.lit(line))) % max(catalogue.size, 1)
+        hashed = stable_hash(_line_id(F.lit(line))) % max(catalogue.size, 1)
+        number = F.coalesce(F.when(F.col("line_count") >= line, hashed), "product_number")
         products = catalogue.products.select("product_number", product.alias(name))
-        # A key that might be null would be hashed a second time, for a filter ahead of the join.
-        numbered = orders.withColumn("product_number", F.zeroifnull(number))
-        orders = numbered.join(products, "product_number")
+        orders = orders.withColumn("product_number", number).join(products, "product_number")
     basket = F.array(*picks.values())
     return orders.withColumn("basket", basket).drop("product_number", *picks.values())
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tallymart.operators.numbering import surrogate_key
 from tallymart.operators.ranking import greatest_per_key
 from tallymart.plans.staging.load import Staging
 from tallymart.plans.staging.order_lines import unique_orders, unique_products
-from tallymart.runtime import for_each, side_by_side
+from tallymart.runtime import side_by_side
 from tallymart.sources import tables as t
 from tallymart.sources.warehouse import Warehouse
 
@@ -37,6 +38,10 @@ class Calendar:
     first_day: date = date(2025, 1, 1)
     days: int = 90
 
+    def __post_init__(self) -> None:
+        if self.days < 1:
+            raise ValueError("a calendar needs at least one day")
+
     @property
     def last_day(self) -> date:
         return self.first_day + timedelta(self.days - 1)
@@ -167,13 +172,11 @@ DIMENSIONS = (CUSTOMER, PRODUCT, WAREHOUSE)
 
 
 def store_dimensions(warehouse: Warehouse, source: str, calendar: Calendar) -> None:
-    """Load all four dimensions. Members that are stored already keep their keys."""
-    spark = warehouse.spark
-    side_by_side(
-        spark,
-        lambda: for_each(spark, DIMENSIONS, lambda dimension: dimension.load(warehouse, source)),
-        lambda: warehouse.write(t.DIM_DATE, calendar.rows(spark)),
-    )
+    """Load all four dimensions. Stored members keep their keys, and a stored calendar stays."""
+    steps = [partial(dimension.load, warehouse, source) for dimension in DIMENSIONS]
+    if t.DIM_DATE not in warehouse:
+        steps.append(lambda: warehouse.write(t.DIM_DATE, calendar.rows(warehouse.spark)))
+    side_by_side(warehouse.spark, *steps)
 
 
 def dim_customer(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -1,8 +1,9 @@
 """The full load, from the landing folder to the finished star schema, and the check of its keys."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallymart.operators.frames import stack, union_all
+from tallymart.operators.frames import records, stack, union_all
 from tallymart.operators.integrity import key_census
 from tallymart.plans.quality.audit import audit_raw_tables
 from tallymart.plans.staging.load import Staging
@@ -69,15 +70,10 @@ def full_load(
     return stack("table_name", {name: _control_figures(name, loaded[name]) for name in loaded})
 
 
-def fact_order(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    calendar: Calendar = DEFAULT_CALENDAR,
-) -> DataFrame:
+def fact_order(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build the fact table and its dimensions, and show it with ids in place of its keys."""
     with Warehouse(spark, target) as warehouse:
-        _load_star(warehouse, source, calendar)
+        _load_star(warehouse, source)
     return facts_with_ids(warehouse)
 
 
@@ -88,7 +84,7 @@ def star_constraint_check(spark: SparkSession, source: str, target: str | None =
     """
     with Warehouse(spark, target) as warehouse:
         if t.FACT_ORDER not in warehouse:
-            _load_star(warehouse, source, DEFAULT_CALENDAR)
+            _load_star(warehouse, source)
     return union_all(_check_keys(warehouse, table) for table in t.CURATED_TABLES)
 
 
@@ -106,28 +102,38 @@ def _load_layers(warehouse: Warehouse, source: str, calendar: Calendar) -> None:
     store_facts(warehouse, staging)
 
 
-def _load_star(warehouse: Warehouse, source: str, calendar: Calendar) -> None:
+def _load_star(warehouse: Warehouse, source: str) -> None:
     """Store the star alone. Staged tables that the warehouse lacks are computed on the way."""
     staging = Staging(warehouse.spark, source, warehouse)
     side_by_side(
         warehouse.spark,
         lambda: staging.catalogue,
-        lambda: store_dimensions(warehouse, source, calendar),
+        lambda: store_dimensions(warehouse, source, DEFAULT_CALENDAR),
     )
     store_facts(warehouse, staging)
 
 
 def _check_keys(warehouse: Warehouse, table: t.Table) -> DataFrame:
     """A row for the table's primary key and, for a dimension, one for the foreign key to it."""
-    constraints = [f"'pk_{table.name}', row_count, null_keys, unidentified_rows"]
+    constraints = [_constraint(f"pk_{table.name}", "row_count", "null_keys", "unidentified_rows")]
     references = None
     if table in FOREIGN_KEYS:
         name, column = FOREIGN_KEYS[table]
-        constraints.append(f"'{name}', reference_count, null_references, dangling_references")
         references = warehouse.read(t.FACT_ORDER).select(column)
+        constraints.append(
+            _constraint(name, "reference_count", "null_references", "dangling_references")
+        )
     census = key_census(warehouse.read(table).select(table.first_column), references)
-    checked = census.selectExpr(f"stack({len(constraints)}, {', '.join(constraints)})")
-    return checked.toDF("constraint_name", "checked_rows", "null_count", "violation_count")
+    return census.select(F.inline(records(constraints)))
+
+
+def _constraint(name: str, checked: str, nulls: str, violations: str) -> dict[str, Column]:
+    return {
+        "constraint_name": F.lit(name),
+        "checked_rows": F.col(checked),
+        "null_count": F.col(nulls),
+        "violation_count": F.col(violations),
+    }
 
 
 def _control_figures(name: str, rows: DataFrame) -> DataFrame:

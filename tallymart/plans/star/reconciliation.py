@@ -22,8 +22,9 @@ from tallymart.sources.warehouse import Warehouse
 
 VIEW_NAME = "inventory_reconciliation"
 VIEW_INPUTS = (t.FACT_ORDER, t.DIM_DATE, t.DIM_PRODUCT, t.DIM_WAREHOUSE, t.STG_INVENTORY)
-STALE_AFTER_DAYS = 30
 STOCK_KEY = ("product_id", "warehouse_id")
+# A stock count is stale if its product was ordered there more than this many days later.
+STALE_AFTER_DAYS = 30
 
 
 def reconcile(demand: DataFrame, inventory: DataFrame) -> DataFrame:

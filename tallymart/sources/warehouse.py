@@ -7,6 +7,7 @@ were, and a DataFrame keeps showing the version that it was read from.
 
 import copy
 import json
+import logging
 import uuid
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import urlparse
@@ -22,6 +23,10 @@ from tallymart.sources.tables import REPORTS, STATE, Table
 
 # A table is rewritten once it has this many patches: a day's worth at one every five minutes.
 MAX_PATCHES = 288
+# Makes the fact table a quarter smaller than the default codec does, in the same time.
+COMPRESSION = "zstd"
+
+_log = logging.getLogger(__name__)
 
 
 class MissingTableError(Exception):
@@ -199,6 +204,7 @@ class Warehouse:
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} changed while this job ran") from error
         self.version, self._published = version, manifest
+        _log.info("published version %d of %s", version, self.root)
 
     def _manifest(self) -> dict:
         tables = [asdict(self._stored[name]) for name in sorted(self._stored)]
@@ -222,7 +228,8 @@ class Warehouse:
 
     def _save(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.layer}/{table.name}/v{self.next_version}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(self._path(folder))
+        rows.write.parquet(self._path(folder), compression=COMPRESSION)
+        _log.info("wrote %s", self._path(folder))
         return folder
 
     def _set_base(self, table: Table, folder: str) -> None:

@@ -13,22 +13,39 @@ from tallymart.plans.staging.load import ensure_staged
 from tallymart.plans.star.facts import facts_with_ids
 from tallymart.plans.star.load import ensure_loaded
 from tallymart.sources.landing import Landing
+from tallymart.sources.tables import REPORTS, Table, text
 from tallymart.streaming.runner import ChangeJob
 
-RECORD_COLUMNS = {
-    "record_id": "string",
-    "parent_id": "string",
-    "record_date": "date",
-    "status": "string",
-    "amount": "decimal(12,2)",
-    "rejection_reason": "string",
-}
-# What each staged table shows in those columns.
-_RECORDS = {
-    ORDERS: "order_id, customer_id, order_date, order_status, total_amount, NULL",
-    SHIPMENTS: "shipment_id, order_id, shipment_date, shipment_status, NULL, rejection_reason",
-    INVENTORY: "inventory_id, product_id, last_updated, NULL, stock_quantity, NULL",
-    EVENTS: "event_id, order_id, event_timestamp, event_status, NULL, NULL",
+# The columns in which rows of all four staged tables can be listed together.
+RECORDS = Table(
+    "staged_records",
+    REPORTS,
+    {
+        **text("entity", "record_id", "parent_id"),
+        "record_date": "date",
+        "status": "string",
+        "amount": "decimal(12,2)",
+        "rejection_reason": "string",
+    },
+)
+_LISTED_AS = {
+    ORDERS: {
+        "customer_id": "parent_id",
+        "order_date": "record_date",
+        "order_status": "status",
+        "total_amount": "amount",
+    },
+    SHIPMENTS: {
+        "order_id": "parent_id",
+        "shipment_date": "record_date",
+        "shipment_status": "status",
+    },
+    INVENTORY: {
+        "product_id": "parent_id",
+        "last_updated": "record_date",
+        "stock_quantity": "amount",
+    },
+    EVENTS: {"order_id": "parent_id", "event_timestamp": "record_date", "event_status": "status"},
 }
 
 
@@ -53,16 +70,13 @@ def order_merge_job(spark: SparkSession, source: str, target: str | None = None)
 def stream_raw_to_stg(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Stream the four logs to their end, and list the rows of the four staged tables together."""
     warehouse = staging_job(spark, source, target).run_pending()
-    records = {
-        entity.name: warehouse.read(entity.staged).selectExpr(
-            *(
-                f"CAST({value} AS {kind}) AS {name}"
-                for value, (name, kind) in zip(values.split(", "), RECORD_COLUMNS.items())
-            )
+    listed = {
+        entity.name: warehouse.read(entity.staged).withColumnsRenamed(
+            {entity.id: "record_id", **names}
         )
-        for entity, values in _RECORDS.items()
+        for entity, names in _LISTED_AS.items()
     }
-    return stack("entity", records)
+    return RECORDS.conform(stack("entity", listed))
 
 
 def stream_stg_to_curated(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

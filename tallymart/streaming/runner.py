@@ -1,5 +1,6 @@
 """Following change logs with one streaming query that writes to a warehouse."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ SCHEDULE = "5 minutes"
 
 Step = Callable[[Warehouse, Mapping[Entity, DataFrame]], None]
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ChangeJob:
@@ -72,6 +75,7 @@ class ChangeJob:
         }
         if not changes:
             return
+        _log.info("%s has a batch of changes to %s", self.name, ", ".join(arrived))
         for step in self.steps:
             with Warehouse(batch.sparkSession, self.target) as warehouse:
                 step(warehouse, changes)

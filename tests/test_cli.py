@@ -34,6 +34,16 @@ def test_a_report_refuses_a_target(sample, target):
         main(["run", "top_customers", "--source", sample, "--target", target])
 
 
+def test_a_load_takes_its_calendar_and_tables_shows_what_it_stored(spark, empty, target, capsys):
+    leap_year = ["--calendar", "2024-01-01/2024-12-31"]
+    main(["run", "dim_date", "--source", empty, "--target", target, *leap_year])
+    assert Warehouse(spark, target).read(t.DIM_DATE).count() == 366
+
+    capsys.readouterr()
+    main(["tables", "--target", target])
+    assert capsys.readouterr().out.split() == ["curated", "dim_date", "1"]
+
+
 def test_missing_tables_end_the_program_with_their_names(tmp_path):
     with pytest.raises(SystemExit, match="raw_orders is missing"):
         main(["run", "landing_audit", "--source", str(tmp_path)])
