@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tallymart.jobs import AREAS, JOBS, STREAMS, Job
@@ -26,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tallymart").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (LandingError, MissingTableError, ConcurrentWriteError) as error:
+    except (LandingError, MissingTableError, ConcurrentWriteError, AnalysisException) as error:
         raise SystemExit(f"tallymart: {error}") from error
 
 

@@ -67,7 +67,7 @@ def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     Keys that are too many to broadcast still keep nearly all other rows out of the shuffle.
     """
-    candidates = rows if fits_broadcast(keys) else _passing_bloom_filter(rows, keys)
+    candidates = rows if fits_broadcast(keys) else split_by_bloom_filter(rows, keys)[0]
     return lookup(candidates, keys, keys.columns, "left_semi", keys_from=rows)
 
 
@@ -81,6 +81,19 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return _join(left, right, on, how, match_nulls=True)
 
 
+def split_by_bloom_filter(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match one of ``keys``, and those that can't, without shuffling either.
+
+    However many keys there are, at most FILTER_WORDS rows are broadcast.
+    """
+    key_hash = f"xxhash64({quoted(keys.columns)})"
+    word = f"pmod({key_hash}, {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(({key_hash} >> {shift}) & 63))" for shift in (40, 48, 56))
+    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    bloom, has_bits = F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.join(bloom, has_bits, "left_semi"), rows.join(bloom, has_bits, "left_anti")
+
+
 def _join(
     left: DataFrame,
     right: DataFrame,
@@ -113,13 +126,3 @@ def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> str | None:
         if count > task_rows * HOT_TASK_SHARE
     ]
     return f"coalesce(map({', '.join(hot)})[{bucket}], 1)" if hot else None
-
-
-def _passing_bloom_filter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """All rows that match ``keys``, and a few others. At most FILTER_WORDS rows are broadcast."""
-    key_hash = f"xxhash64({quoted(keys.columns)})"
-    word = f"pmod({key_hash}, {FILTER_WORDS})"
-    bits = " | ".join(f"shiftleft(1L, int(({key_hash} >> {shift}) & 63))" for shift in (40, 48, 56))
-    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    has_all_bits = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
-    return rows.join(F.broadcast(words), has_all_bits, "left_semi")

@@ -19,7 +19,7 @@ from tallymart.plans.star.dimensions import (
     Calendar,
     Dimension,
 )
-from tallymart.plans.star.facts import fact_rows, facts_with_ids
+from tallymart.plans.star.facts import fact_rows, resolve_keys
 from tallymart.plans.star.load import ensure_loaded
 from tallymart.plans.star.reconciliation import reconcile_staged
 from tallymart.runtime import for_each, materialize, side_by_side
@@ -64,9 +64,8 @@ def incremental_star_refresh(
     with job.run_pending() as warehouse:
         changed = warehouse.read(t.CHANGED_ORDERS).selectExpr("order_id", "true AS is_rebuilt")
         refresh_star(warehouse)
-    facts = facts_with_ids(warehouse)
-    marked = facts.join(changed, "order_id", "left").fillna({"is_rebuilt": False})
-    return marked.select(*facts.columns, "is_rebuilt")
+    marked = null_safe_join(warehouse.read(t.FACT_ORDER), changed, ["order_id"], "left")
+    return resolve_keys(warehouse, marked.fillna({"is_rebuilt": False}))
 
 
 def refreshed_reconciliation(
@@ -119,10 +118,10 @@ def _catch_up(warehouse: Warehouse, dimension: Dimension) -> None:
 
 def _rebuild_lines(warehouse: Warehouse, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Replace the changed orders' lines; return the new lines and the staged rows behind them."""
+    # Left as scanned, the few rows would be written as one tiny file per partition of the table.
+    staged = warehouse.read(t.STG_ORDERS, among=changed).hint("rebalance")
     orders, catalogue = side_by_side(
-        warehouse.spark,
-        lambda: materialize(warehouse.read(t.STG_ORDERS, among=changed)),
-        lambda: stored_catalogue(warehouse),
+        warehouse.spark, lambda: materialize(staged), lambda: stored_catalogue(warehouse)
     )
     lines = split_into_lines(unique_orders(orders), catalogue)
     return warehouse.replace_keys(t.STG_ORDER_ITEMS, changed, lines), orders

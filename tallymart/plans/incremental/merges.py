@@ -27,8 +27,9 @@ Changes = Mapping[Entity, DataFrame]
 class MergedStaging(Staging):
     """The staged tables as they will be once the landing folder's whole logs have been merged."""
 
-    def _accepted(self, entity: Entity) -> DataFrame:
-        rows = super()._accepted(entity)
+    def accepted(self, entity: Entity) -> DataFrame:
+        """The cleaned rows, with each id's deciding change applied."""
+        rows = super().accepted(entity)
         if entity.log is None:
             return rows
         changes = entity.accept(self.landing.read(entity.log))

@@ -50,6 +50,7 @@ VALUE_RULES = {
 
 
 def find_duplicate_keys(landing: Landing) -> DataFrame:
+    """Each repeated value of a column that should be unique. Missing emails are no repeats."""
     counts = {
         table.name: value_counts(landing.flat(table), columns)
         for table, columns in UNIQUE_COLUMNS.items()
@@ -61,37 +62,45 @@ def find_duplicate_keys(landing: Landing) -> DataFrame:
 
 
 def find_duplicate_order_groups(landing: Landing) -> DataFrame:
+    """Each order_id on several rows, all but one of which the star schema will leave out."""
     by_id = landing.read(t.RAW_ORDERS).groupBy("order_id")
     return by_id.agg(F.count("*").alias("duplicate_count")).where("duplicate_count > 1")
 
 
 def find_invalid_emails(landing: Landing) -> DataFrame:
+    """The whole rows of customers who can't be written to."""
     return landing.read(t.RAW_CUSTOMERS).where(F.isnull("email") | ~looks_like_email("email"))
 
 
 def find_invalid_values(landing: Landing) -> DataFrame:
+    """One row per raw row and value rule that it breaks, so an order can appear twice."""
     return _list_invalid_values({rule: _breaking(landing, rule) for rule in VALUE_RULES})
 
 
 def find_malformed_events(landing: Landing) -> DataFrame:
+    """The JSON of incomplete events with a flag per missing part; broken JSON has all four."""
     flags = {f"no_{name}": F.isnull(name) for name in ("event_id", "order_id", "event_type")}
     flags["no_timestamp"] = parse_timestamp("event_timestamp").isNull()
     return landing.events.withColumns(flags).select("raw", *flags).where(" OR ".join(flags))
 
 
 def find_low_stock(landing: Landing) -> DataFrame:
+    """The whole rows that need restocking, unsorted. A null quantity or level is no finding."""
     return landing.read(t.RAW_INVENTORY).where("stock_quantity <= reorder_level")
 
 
 def find_orphan_rows(landing: Landing) -> DataFrame:
+    """The own and the parent's id of each row without a parent. Any raw parent row counts."""
     return _list_orphans({table: _orphans_of(landing, table) for table in PARENTS})
 
 
 def find_delivery_before_shipment(landing: Landing) -> DataFrame:
+    """The whole rows, with dates parsed. Equal or unreadable dates are no finding."""
     return with_shipment_dates(landing.read(t.RAW_SHIPMENTS)).where("delivery_date < shipment_date")
 
 
 def find_shipment_before_order(landing: Landing) -> DataFrame:
+    """One row per pair of a shipment and a later row of its order, with that order_date."""
     shipments = landing.read(t.RAW_SHIPMENTS)
     dated = with_costly_column(shipments, "shipment_date", parse_date("shipment_date"))
     early = _before_their_order(landing, dated, F.col("shipment_date"))
@@ -99,21 +108,25 @@ def find_shipment_before_order(landing: Landing) -> DataFrame:
 
 
 def find_event_before_order(landing: Landing) -> DataFrame:
+    """One row per pair of an event and a later row of its order. The order's own day is fine."""
     events = landing.flat(t.RAW_EVENTS)
     timed = with_costly_column(events, "event_timestamp", parse_timestamp("event_timestamp"))
     return _before_their_order(landing, timed, F.col("event_timestamp").cast("date"))
 
 
 def find_orders_without_shipments(landing: Landing) -> DataFrame:
+    """The orders that no shipment names, whatever their status."""
     orders = _orders_without(landing, landing.read(t.RAW_SHIPMENTS))
     return orders.select("order_id", "customer_id", "order_date", "order_status")
 
 
 def find_orders_without_events(landing: Landing) -> DataFrame:
+    """The orders that no event names, not even one that staging would drop."""
     return _orders_without(landing, landing.events).select("order_id", "order_status", "order_date")
 
 
 def find_delivered_without_delivery(landing: Landing) -> DataFrame:
+    """Each shipment that contradicts its delivered order, even if another one was delivered."""
     shipments = landing.read(t.RAW_SHIPMENTS).select("order_id", "shipment_status")
     undelivered = ~normalize_code("shipment_status").eqNullSafe("DELIVERED")
     orders = _orders_with_status(landing, "DELIVERED")
@@ -121,6 +134,7 @@ def find_delivered_without_delivery(landing: Landing) -> DataFrame:
 
 
 def find_cancelled_but_shipped(landing: Landing) -> DataFrame:
+    """One row per pair of a cancelled order row and a shipment of it, whatever the dates."""
     shipments = landing.read(t.RAW_SHIPMENTS)
     shipped = join_repeats(shipments, _orders_with_status(landing, "CANCELLED"), "order_id")
     shipment_date = parse_date("shipment_date").alias("shipment_date")

@@ -56,6 +56,10 @@ class Staging:
         rows = self._compute(table)
         return rows if among is None else restrict(rows, among)
 
+    def accepted(self, entity: Entity) -> DataFrame:
+        """The cleaned rows that the entity's staged table is computed from."""
+        return entity.accept(self.landing.read(entity.raw))
+
     def store_missing(self, tables: Iterable[t.Table]) -> None:
         """Load those of ``tables`` that the warehouse lacks. All changes are pending for them."""
         missing = {table for table in tables if not self._is_stored(table)}
@@ -92,14 +96,11 @@ class Staging:
         if table == t.STG_ORDER_ITEMS:
             lines = split_into_lines(unique_orders(self.read(t.STG_ORDERS)), self.catalogue)
             return table.conform(lines)
-        rows = self._accepted(_ENTITY_OF[table])
+        rows = self.accepted(_ENTITY_OF[table])
         if table == t.STG_SHIPMENTS and self._verdicts:
             return flag_shipments(rows, self.read(t.STG_ORDERS))
         return rows
 
-    def _accepted(self, entity: Entity) -> DataFrame:
-        return entity.accept(self.landing.read(entity.raw))
-
 
 def stored_catalogue(warehouse: Warehouse) -> Catalogue:
     """The products that the warehouse's order lines were picked from."""
@@ -159,8 +160,11 @@ def order_item_sequence(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _load_one(spark: SparkSession, source: str, target: str | None, table: t.Table) -> DataFrame:
-    """Replace this table only; ``staging_load`` and ``full_load`` also redo what rests on it."""
+    """Stored shipments and lines are built on the orders, so they are reloaded along with them."""
     with Warehouse(spark, target) as warehouse:
-        warehouse.drop(table)
-        Staging(spark, source, warehouse).store_missing([table])
+        tables = {table}
+        if table == t.STG_ORDERS:
+            tables |= {each for each in _ORDER_TABLES if each in warehouse}
+        warehouse.drop(*tables)
+        Staging(spark, source, warehouse).store_missing(tables)
     return warehouse.read(table)

@@ -12,6 +12,8 @@ from tallymart.plans.star.dimensions import CUSTOMER, DIMENSIONS, PRODUCT, WAREH
 from tallymart.sources import tables as t
 from tallymart.sources.warehouse import Warehouse
 
+FACT_INPUTS = (t.STG_ORDER_ITEMS, t.STG_ORDERS, t.STG_SHIPMENTS, t.STG_EVENTS)
+
 IS_FULFILLED = "is_valid AND shipment_status = 'DELIVERED'"
 FULFILLMENT_DAYS = "datediff(delivery_date, shipment_date)"
 
@@ -79,17 +81,22 @@ def fact_rows(
 
 def store_facts(warehouse: Warehouse, staging: Staging) -> None:
     """Replace the whole fact table. The dimensions must have been stored."""
-    staged = (t.STG_ORDER_ITEMS, t.STG_ORDERS, t.STG_SHIPMENTS, t.STG_EVENTS)
-    warehouse.write(t.FACT_ORDER, fact_rows(warehouse, *map(staging.read, staged)))
+    warehouse.write(t.FACT_ORDER, fact_rows(warehouse, *map(staging.read, FACT_INPUTS)))
 
 
 def facts_with_ids(warehouse: Warehouse) -> DataFrame:
     """The stored fact table with the ids that its dimension keys lead to in place of all keys."""
-    stored = facts = warehouse.read(t.FACT_ORDER)
-    for dimension in DIMENSIONS:
-        facts = lookup(facts, dimension.keys(warehouse), dimension.fact_key, keys_from=stored)
+    return resolve_keys(warehouse, warehouse.read(t.FACT_ORDER))
+
+
+def resolve_keys(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """Rows of the stored fact table with ids in place of their keys."""
     ids = {dimension.fact_key: dimension.id for dimension in DIMENSIONS}
-    return facts.select(*(ids.get(name, name) for name in stored.columns)).drop("fact_order_key")
+    columns = [ids.get(name, name) for name in facts.columns if name != "fact_order_key"]
+    written = warehouse.written_rows(t.FACT_ORDER)
+    for dimension in DIMENSIONS:
+        facts = lookup(facts, dimension.keys(warehouse), dimension.fact_key, keys_from=written)
+    return facts.selectExpr(*columns)
 
 
 def best_shipment(spark: SparkSession, source: str) -> DataFrame:

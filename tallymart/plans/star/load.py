@@ -8,7 +8,7 @@ from tallymart.operators.integrity import key_census
 from tallymart.plans.quality.audit import audit_raw_tables
 from tallymart.plans.staging.load import Staging
 from tallymart.plans.star.dimensions import DEFAULT_CALENDAR, Calendar, store_dimensions
-from tallymart.plans.star.facts import facts_with_ids, store_facts
+from tallymart.plans.star.facts import FACT_INPUTS, facts_with_ids, store_facts
 from tallymart.plans.star.reconciliation import VIEW_NAME, publish_view
 from tallymart.runtime import side_by_side
 from tallymart.sources import tables as t
@@ -38,9 +38,13 @@ FOREIGN_KEYS = {
 
 
 def ensure_loaded(spark: SparkSession, source: str, target: str | None = None) -> Warehouse:
-    """Open a warehouse, first loading whatever it lacks of its three layers."""
+    """Open a warehouse, first loading whatever it lacks of its three layers.
+
+    The star is also built anew if staged rows were reloaded under it, which no change log tells.
+    """
     with Warehouse(spark, target) as warehouse:
-        if not all(table in warehouse for table in t.RAW_TABLES + LOADED_TABLES):
+        is_complete = all(table in warehouse for table in t.RAW_TABLES + LOADED_TABLES)
+        if not is_complete or _has_reloaded_inputs(warehouse):
             _load_layers(warehouse, source, DEFAULT_CALENDAR)
     return warehouse
 
@@ -88,6 +92,10 @@ def star_constraint_check(spark: SparkSession, source: str, target: str | None =
     return union_all(_check_keys(warehouse, table) for table in t.CURATED_TABLES)
 
 
+def _has_reloaded_inputs(warehouse: Warehouse) -> bool:
+    return max(map(warehouse.loaded_in, FACT_INPUTS)) > warehouse.loaded_in(t.FACT_ORDER)
+
+
 def _load_layers(warehouse: Warehouse, source: str, calendar: Calendar) -> None:
     """Store the missing staged tables and the star. Raw tables stay where they landed."""
     staging = Staging(warehouse.spark, source, warehouse)

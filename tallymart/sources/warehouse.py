@@ -105,15 +105,19 @@ class Warehouse:
 
         A table of the state layer is empty until something is written to it.
         """
-        stored = self._find(table)
-        if not stored.base + stored.patches:
-            return table.empty(self.spark)
-        scanned = self._scan(table, stored.base + stored.patches)
-        rows = scanned if among is None else restrict(scanned, among)
-        if table.key and stored.patches:
-            rows = live_rows(rows, self._scan(table, stored.patches), table.key, keys_from=scanned)
+        patches, rows = self._find(table).patches, self.written_rows(table)
+        if table.key and patches:
+            rows = live_rows(rows, self._scan(table, patches), table.key, among)
+        elif among is not None:
+            rows = restrict(rows, among)
         return rows.drop(*PATCH_COLUMNS)
 
+    def written_rows(self, table: Table) -> DataFrame:
+        """A plain scan of the table's files, with the patch columns and all outdated rows."""
+        stored = self._find(table)
+        folders = stored.base + stored.patches
+        return self._scan(table, folders) if folders else table.empty(self.spark)
+
     def snapshot(self) -> "Warehouse":
         """The tables as they are now, for reading, whatever is written afterwards."""
         frozen = copy.copy(self)

@@ -2,8 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart.operators import joins
-from tallymart.operators.joins import lookup, restrict, unmatched
-from tests.support.compare import assert_same_rows, listed
+from tallymart.operators.joins import lookup, restrict, split_by_bloom_filter, unmatched
+from tests.support.compare import assert_same_rows, bag, listed
 from tests.support.skew import largest_share, plain_join, skewed
 from tests.support.spark import NO_BROADCASTS, NO_COALESCING, frame, plan_of, setting
 
@@ -59,6 +59,15 @@ def test_restrict_and_unmatched_split_the_rows_between_them(spark):
     assert_same_rows(kept.union(unmatched(rows, other, "key")), rows)
 
 
+def test_the_bloom_filter_misses_no_match_and_suspects_few_other_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 100)
+    rows, keys = spark.range(20_000), spark.range(1_000)
+    suspects, others = map(bag, split_by_bloom_filter(rows, keys))
+    assert suspects + others == bag(rows)
+    assert bag(keys) <= suspects
+    assert others.total() > 0.9 * 19_000
+
+
 def test_restrict_stays_exact_when_its_bloom_filter_is_full(spark, monkeypatch):
     monkeypatch.setattr(joins, "FILTER_WORDS", 2)
     keys = spark.range(0, 3_000, step=3)

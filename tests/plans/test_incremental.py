@@ -148,6 +148,17 @@ def test_stock_changes_leave_the_attributes_of_a_later_extract_in_place(spark, i
     ]
 
 
+def test_reloaded_orders_reach_the_star_although_no_log_mentions_them(spark, inbox, target):
+    shipments = [shipment("S1", "O1")]
+    source = write_landing(inbox, raw_products=[product("P1")], raw_shipments=shipments)
+    ensure_loaded(spark, source, target)
+    deliver(source, raw_orders=[order("O1", order_date="3/4/2025")])
+    stg_orders(spark, source, target)
+
+    facts = incremental_star_refresh(spark, source, target)
+    assert bag(facts, "order_id", "shipment_dq_reason").keys() == {("O1", "SHIPMENT_BEFORE_ORDER")}
+
+
 def test_a_refresh_rebuilds_changed_orders_only_and_keeps_all_keys(spark, inbox, target):
     source = write_landing(
         inbox,

@@ -1,6 +1,7 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 
 from tallymart.cli import main
 from tallymart.jobs import JOBS
@@ -19,13 +20,18 @@ def test_list_describes_every_job(capsys):
     assert all(words[-1].endswith(".") for words in lines)
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 def test_run_writes_the_whole_result(sample, tmp_path):
     main(["run", "top_customers", "--source", sample, "--output", str(tmp_path / "out")])
     assert_same_rows(pq.read_table(tmp_path / "out"), defined("top_customers", sample))
 
 
 def test_run_never_overwrites_an_output_folder(sample, tmp_path):
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(SystemExit, match="already exists"):
         main(["run", "top_customers", "--source", sample, "--output", str(tmp_path)])
 
 
@@ -62,7 +68,7 @@ def test_query_shows_a_role_its_masked_tables_and_no_others(inbox, target, capsy
 
     main(["query", "SELECT email FROM dim_customer", "--target", target, "--role", "analyst"])
     assert "*****@example.org" in capsys.readouterr().out
-    with pytest.raises(AnalysisException, match="stg_customers"):
+    with pytest.raises(SystemExit, match="`stg_customers` cannot be found"):
         main(["query", "SELECT email FROM stg_customers", "--target", target, "--role", "analyst"])
 
 
