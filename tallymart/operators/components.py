@@ -19,14 +19,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges, moved = materialize(edges.where("high > low").distinct()), True
-    while moved:
-        progress = Observation()
-        step = _small_star(_large_star(edges), edges)
-        edges = materialize(step.observe(progress, F.max("moved").alias("moved")).drop("moved"))
-        moved = progress.get.get("moved")
+    edges = materialize(edges.where("high > low").distinct())
+    has_moved = True
+    while has_moved:
+        edges, has_moved = _contract(edges)
     members = edges.selectExpr("high AS node", "low AS component")
-    return members.union(edges.select("low", "low").distinct())
+    centres = edges.selectExpr("low AS node", "low AS component").distinct()
+    return members.union(centres)
+
+
+def _contract(edges: DataFrame) -> tuple[DataFrame, bool]:
+    """The stored edges after one step of each kind, and whether any of them moved."""
+    progress = Observation()
+    step = _small_star(_large_star(edges), edges).observe(progress, F.max("moved").alias("moved"))
+    contracted = materialize(step.drop("moved"))
+    return contracted, any(progress.get.values())
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

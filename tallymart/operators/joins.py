@@ -6,13 +6,12 @@ qualify, so these joins spread hot keys themselves.
 """
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.frames import quoted
-from tallymart.runtime import fits_broadcast
+from tallymart.runtime import fits_broadcast, shuffle_tasks
 
 # Keys are weighed by hash bucket. A bucket is hot if it holds more than half of what a task should
 # get, and is then cut into pieces of a quarter.
@@ -114,15 +113,15 @@ def _join(
 def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> str | None:
     """An SQL expression for the number of tasks that a key needs; None if no key needs several.
 
-    Takes one scan of the key columns, and collects no more than MAX_BUCKETS counts.
+    Takes one scan of the key columns. Only the hot buckets are collected, two per task at most.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     bucket = f"int(pmod(xxhash64({quoted(keys)}), {min(tasks * BUCKETS_PER_TASK, MAX_BUCKETS)}))"
-    counts = dict(rows.groupBy(F.expr(bucket)).count().collect())
-    task_rows = max(sum(counts.values()) / tasks, 1 / PIECE_TASK_SHARE)
-    hot = [
-        f"{number}, {ceil(count / (task_rows * PIECE_TASK_SHARE))}"
-        for number, count in sorted(counts.items())
-        if count > task_rows * HOT_TASK_SHARE
-    ]
-    return f"coalesce(map({', '.join(hot)})[{bucket}], 1)" if hot else None
+    counts = rows.groupBy(F.expr(f"{bucket} AS bucket")).count()
+    weighed = counts.withColumn("total", counts.agg(F.sum("count")).scalar())
+    task_shares = f"count / total * {tasks}"
+    hot = weighed.where(f"{task_shares} > {HOT_TASK_SHARE}").selectExpr(
+        "bucket", f"least(ceil({task_shares} / {PIECE_TASK_SHARE}), count)"
+    )
+    entries = ", ".join(f"{number}, {pieces}" for number, pieces in sorted(hot.collect()))
+    return f"coalesce(map({entries})[{bucket}], 1)" if entries else None

@@ -28,12 +28,13 @@ def number_in_order(rows: DataFrame, by: str, name: str) -> tuple[DataFrame, int
     The sorted rows are stored, since a second sort could draw other range boundaries. Only one
     count per partition is collected.
     """
-    position = {"_partition": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    # The lower 33 bits of such an id count the rows of a partition.
+    within = F.monotonically_increasing_id() % 2**33
+    position = {"_partition": F.spark_partition_id(), "_within": within}
     placed = materialize(rows.orderBy(by).withColumns(position))
-    extents = sorted(placed.groupBy("_partition").agg(F.min("_serial"), F.count("*")).collect())
-    starts = list(accumulate((count for _, _, count in extents), initial=0))
-    shifts = {part: start - serial for (part, serial, _), start in zip(extents, starts)}
-    partitions = range(max(shifts, default=0) + 1)
-    by_partition = ", ".join(f"{shifts.get(part, 0)}L" for part in partitions)
-    numbered = placed.withColumn(name, F.expr(f"_serial + array({by_partition})[_partition]"))
-    return numbered.drop(*position), starts[-1]
+
+    counts = dict(placed.groupBy("_partition").count().collect())
+    sizes = [counts.get(partition, 0) for partition in range(max(counts, default=0) + 1)]
+    starts = ", ".join(f"{start}L" for start in accumulate(sizes, initial=0))
+    numbered = placed.withColumn(name, F.expr(f"array({starts})[_partition] + _within"))
+    return numbered.drop(*position), sum(sizes)

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +27,14 @@ _REPORT_COLUMNS = {
 }
 
 
+class _Comparison(NamedTuple):
+    environment: str
+    table_name: str
+    layer: str
+    row_count: int
+    differing_rows: int
+
+
 def promote(origin: Warehouse, copies: Sequence[Warehouse]) -> DataFrame:
     """Make each of ``copies`` an independent copy of ``origin``, and compare them table by table.
 
@@ -37,18 +47,16 @@ def promote(origin: Warehouse, copies: Sequence[Warehouse]) -> DataFrame:
         copy.drop(*copy.tables)
         copy.rewind_streams()
     tables = [table for table in origin.tables if table.layer != t.REPORTS]
-    compared = for_each(origin.spark, tables, partial(_copy_and_compare, origin, copies))
+    per_table = for_each(origin.spark, tables, partial(_copy_and_compare, origin, copies))
+    results = list(chain.from_iterable(per_table.values()))
+
+    faulty = {result.environment for result in results if result.differing_rows}
     for copy in copies:
-        if all(compared[table][copy.environment][1] == 0 for table in tables):
+        if copy.environment not in faulty:
             copy.publish()
             if all(table in copy for table in VIEW_INPUTS):
                 publish_view(copy, f"{copy.environment}_{VIEW_NAME}")
-    report = [
-        (environment, table.name, table.layer, *figures)
-        for table in tables
-        for environment, figures in compared[table].items()
-        if table.layer in DATA_LAYERS or figures[1]
-    ]
+    report = [result for result in results if result.layer in DATA_LAYERS or result.differing_rows]
     return literal_rows(origin.spark, report, _REPORT_COLUMNS)
 
 
@@ -95,20 +103,19 @@ def _open(spark: SparkSession, root: str, environment: str) -> Warehouse:
 
 def _copy_and_compare(
     origin: Warehouse, copies: Sequence[Warehouse], table: t.Table
-) -> dict[str, tuple[int, int]]:
-    """Each environment's row count and differing rows.
-
-    Checksums take a scan and no shuffle, so rows are only matched up where checksums disagree.
-    """
+) -> list[_Comparison]:
+    """Checksums take a scan and no shuffle, so rows are only matched up where they disagree."""
     for copy in copies:
         copy.copy_from(origin, table)
     versions = {each.root: each.read(table) for each in (origin, *copies)}
-    found = {root: (0, None) for root in versions}
-    for root, *fingerprint in fingerprints(stack("_root", versions), "_root").collect():
-        found[root] = tuple(fingerprint)
+    found = fingerprints(stack("_root", versions), "_root").collect()
+    row_counts = {row["_root"]: row.row_count for row in found}
+    checksums = {row["_root"]: row.checksum for row in found}
 
-    def differing(root: str) -> int:
-        is_same = found[root] == found[origin.root]
-        return 0 if is_same else count_differing_rows(versions[origin.root], versions[root])
+    def compare(copy: Warehouse) -> _Comparison:
+        row_count, differing_rows = row_counts.get(copy.root, 0), 0
+        if checksums.get(copy.root) != checksums.get(origin.root):
+            differing_rows = count_differing_rows(versions[origin.root], versions[copy.root])
+        return _Comparison(copy.environment, table.name, table.layer, row_count, differing_rows)
 
-    return {copy.environment: (found[copy.root][0], differing(copy.root)) for copy in copies}
+    return [compare(copy) for copy in copies]

@@ -88,6 +88,7 @@ def _merge_logs(
 
 
 def _merge_counts(before: Warehouse, after: Warehouse, entity: Entity) -> DataFrame:
+    """Three rows that each hold some of the table's figures. Only changed ids are compared."""
     applied = after.read(entity.ledger).where(F.col("applied_in") > before.version)
     decided = greatest_per_key(applied.select(entity.id, "change_id", "change_type"), entity.id)
     known = before.read(entity.staged, among=decided.select(entity.id))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import parse_date
+from tallymart.operators.frames import union_all, with_costly_column
 from tallymart.operators.profiling import count_by
 from tallymart.sources import tables as t
 from tallymart.sources.landing import Landing
@@ -26,6 +27,10 @@ class Horizon:
     learning_weeks: int = 10
     forecast_weeks: int = 2
 
+    @property
+    def days(self) -> int:
+        return (self.learning_weeks + self.forecast_weeks) * 7
+
 
 DEFAULT_HORIZON = Horizon()
 
@@ -39,38 +44,33 @@ def forecast_shipments(shipments: DataFrame, horizon: Horizon) -> DataFrame:
     are of whole numbers, so the result doesn't depend on the order of the rows.
     """
     weeks = horizon.learning_weeks
-    median = f"array_sort(past)[{weeks // 2}]"
-    ceiling = f"ceil({SPIKE_FACTOR} * {median} + 3 * sqrt({median} + 1))"
-    weekdays = (
-        _counts_by_weekday(shipments, horizon)
-        .withColumn("past", F.slice("counts", 1, weeks))
-        .withColumn("usual", F.expr(f"transform(past, count -> least(count, {ceiling}))"))
-        .selectExpr(
-            "warehouse_id",
-            "weekday",
-            f"slice(counts, {weeks + 1}, {horizon.forecast_weeks}) AS actual",
-            f"{_total('past')} AS observed",
-            f"{_total('usual')} AS volume",
-            f"{_total('transform(usual, (count, week) -> count * (week + 1))')} AS weighted",
-        )
-    )
-    week_volume = F.sum("volume").over(Window.partitionBy("warehouse_id"))
-    level = F.sum("weighted").over(Window.partitionBy("warehouse_id")) / (weeks * (weeks + 1) / 2)
-    learned = weekdays.withColumns({"week_volume": week_volume, "level": level})
-    learned = learned.where("week_volume > 0")
-
-    network_share = (F.sum("volume") / F.sum("week_volume")).alias("network_share")
-    seven_shares = F.broadcast(learned.groupBy("weekday").agg(network_share))
-    share = F.expr(f"(volume + {NETWORK_PRIOR} * network_share) / (week_volume + {NETWORK_PRIOR})")
-    days = learned.join(seven_shares, "weekday").select(
-        "*", F.posexplode("actual").alias("week_ahead", "actual_count")
+    site = Window.partitionBy("warehouse_id")
+    same_weekday = Window.partitionBy("warehouse_id", "weekday")
+    is_learned = F.col("week") <= weeks
+    past_count = F.when(is_learned, F.col("actual_count"))
+
+    median = F.median(past_count).over(same_weekday)
+    ceiling = F.ceil(median * SPIKE_FACTOR + 3 * F.sqrt(median + 1))
+    days = _daily_counts(shipments, horizon).withColumn(
+        "usual_count", F.when(is_learned, F.least("actual_count", ceiling))
     )
-    days_from_start = (F.col("week_ahead") + weeks) * 7 + F.col("weekday")
-    return days.select(
+    figures = {
+        "baseline_count": F.sum(past_count).over(same_weekday) / weeks,
+        "weekday_volume": F.sum("usual_count").over(same_weekday),
+        "volume": F.sum("usual_count").over(site),
+        "level": F.sum(F.expr("usual_count * week")).over(site) / sum(range(1, weeks + 1)),
+    }
+    ahead = days.withColumns(figures).where(~is_learned & (F.col("volume") > 0))
+
+    network_share = (F.sum("weekday_volume") / F.sum("volume")).alias("network_share")
+    seven_shares = F.broadcast(ahead.groupBy("weekday").agg(network_share))
+    blended_volume = F.col("weekday_volume") + F.col("network_share") * NETWORK_PRIOR
+    share = blended_volume / (F.col("volume") + NETWORK_PRIOR)
+    return ahead.join(seven_shares, "weekday").select(
         "warehouse_id",
-        F.date_add(F.lit(horizon.first_day), days_from_start).alias("forecast_date"),
+        F.date_add(F.lit(horizon.first_day), "day").alias("forecast_date"),
         "actual_count",
-        (F.col("observed") / weeks).alias("baseline_count"),
+        "baseline_count",
         (F.col("level") * share).alias("forecast_count"),
     )
 
@@ -108,24 +108,20 @@ def forecast_accuracy(
     return forecast_errors(forecast_shipments(shipments, horizon))
 
 
-def _counts_by_weekday(shipments: DataFrame, horizon: Horizon) -> DataFrame:
-    """Seven rows per warehouse, each with that weekday's count in every week, zeros included."""
-    weeks = horizon.learning_weeks + horizon.forecast_weeks
+def _daily_counts(shipments: DataFrame, horizon: Horizon) -> DataFrame:
+    """One row per warehouse and day of the horizon, also for days without shipments.
+
+    Days and weekdays count from 0, weeks from 1.
+    """
     located = shipments.where("warehouse_id IS NOT NULL")
-    per_text = count_by(located, "warehouse_id", "shipment_date")
-    day = F.datediff(parse_date("shipment_date"), F.lit(horizon.first_day)).alias("day")
-    daily = per_text.groupBy("warehouse_id", day).agg(F.sum("row_count").alias("count"))
-    entry = F.when(F.col("day").between(0, weeks * 7 - 1), F.struct("day", "count"))
-    # A warehouse's map has one entry per day of the horizon at most.
-    by_day = F.map_from_entries(F.collect_list(entry)).alias("by_day")
-    counts = f"transform(sequence(0, {weeks - 1}), week -> coalesce(by_day[week * 7 + weekday], 0))"
+    day = F.datediff(parse_date("shipment_date"), F.lit(horizon.first_day))
+    counted = with_costly_column(count_by(located, "warehouse_id", "shipment_date"), "day", day)
+    every_day = F.explode(F.sequence(F.lit(0), F.lit(horizon.days - 1)))
+    quiet_days = located.select("warehouse_id").distinct().withColumn("day", every_day)
     return (
-        daily.groupBy("warehouse_id")
-        .agg(by_day)
-        .withColumn("weekday", F.expr("explode(sequence(0, 6))"))
-        .selectExpr("warehouse_id", "weekday", f"{counts} AS counts")
+        union_all([counted, quiet_days])
+        .groupBy("warehouse_id", "day")
+        .agg(F.zeroifnull(F.sum("row_count")).alias("actual_count"))
+        .where(F.col("day").between(0, horizon.days - 1))
+        .selectExpr("*", "day div 7 + 1 AS week", "day % 7 AS weekday")
     )
-
-
-def _total(numbers: str) -> str:
-    return f"aggregate({numbers}, 0L, (total, number) -> total + number)"

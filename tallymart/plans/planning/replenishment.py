@@ -13,6 +13,7 @@ from tallymart.plans.staging.load import Staging
 from tallymart.plans.star.dimensions import DEFAULT_CALENDAR, Calendar
 from tallymart.plans.star.facts import FULFILLMENT_DAYS
 from tallymart.plans.star.reconciliation import STOCK_KEY, shipped_lines
+from tallymart.runtime import materialize
 from tallymart.sources import tables as t
 
 UNSOLD_STATUSES = ("CANCELLED", "RETURNED")
@@ -59,30 +60,19 @@ def stock_positions(staging: Staging, policy: StockPolicy) -> DataFrame:
 
     Sales that no warehouse has shipped yet are shared among the product's warehouses by their own
     sales. They only stay under a null warehouse if the product has no other.
+
+    A line without a quantity counts as one unit. ``dispersion`` is the variance of daily sales over
+    their mean, but never less than that of pure chance.
     """
     history = policy.history
-    inventory = staging.read(t.STG_INVENTORY)
-    sold = shipped_lines(staging).where(
-        history.covers("order_date") & ~F.col("order_status").isin(*UNSOLD_STATUSES)
-    )
-    units = F.sum(F.coalesce("quantity", F.lit(1))).alias("units")
-    daily = sold.groupBy(*STOCK_KEY, "order_date").agg(units)
-    figures = [
-        F.expr("coalesce(sum(units), 0) AS units_sold"),
-        F.expr("sum(pow(units, 2)) AS squares"),
-        F.expr("coalesce(sum(stock_quantity), 0) AS stock_on_hand"),
-        F.expr("sum(reorder_level) AS current_reorder_level"),
-    ]
-    located = inventory.where("warehouse_id IS NOT NULL")
-    places = union_all([daily, located]).groupBy(*STOCK_KEY).agg(*figures)
-
     orders = staging.read(t.STG_ORDERS).where(history.covers("order_date"))
     last_day = F.coalesce(orders.agg(F.max("order_date")).scalar(), F.lit(history.last_day))
-    places = _share_unshipped_sales(places).withColumn(
+    places = _share_unshipped_sales(_sales_and_stock(staging, history)).withColumn(
         "history_days", F.datediff(last_day, F.lit(history.first_day)) + 1
     )
     priced = places.join(staging.catalogue.products, "product_id", "left")
-    timed = lookup(priced, _transit_times(staging, history), "warehouse_id", keys_from=inventory)
+    # Once stored, the few transit times can be seen to be small enough to broadcast.
+    timed = lookup(priced, materialize(_transit_times(staging, history)), "warehouse_id")
     return timed.selectExpr(
         *STOCK_KEY,
         "units_sold",
@@ -141,17 +131,43 @@ def optimize_levels(positions: DataFrame, policy: StockPolicy) -> DataFrame:
 def order_quantity_recommendation(
     spark: SparkSession, source: str, policy: StockPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Recommend how many units of each product each warehouse should order now."""
+    """Recommend how many units of each product each warehouse should order now.
+
+    recommended_quantity fills stock_on_hand up to target_stock, which covers demand until the
+    delivery after the next review at the policy's service level. days_of_cover shows the urgency.
+    """
     return recommend_orders(stock_positions(Staging(spark, source), policy), policy)
 
 
 def inventory_optimization(
     spark: SparkSession, source: str, policy: StockPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Choose reorder levels and lot sizes, and compare their yearly holding cost with today's."""
+    """Choose reorder levels and lot sizes, and compare their yearly holding cost with today's.
+
+    When stock falls to reorder_level, order_quantity units are ordered, so it never has to exceed
+    max_stock; what does today is excess_stock. safety_stock is the part of the reorder level beyond
+    the demand expected while the delivery is under way.
+    """
     return optimize_levels(stock_positions(Staging(spark, source), policy), policy)
 
 
+def _sales_and_stock(staging: Staging, history: Calendar) -> DataFrame:
+    """Per product and warehouse: units sold, the summed squares of its daily sales, and stock."""
+    sold = shipped_lines(staging).where(
+        history.covers("order_date") & ~F.col("order_status").isin(*UNSOLD_STATUSES)
+    )
+    units = F.sum(F.coalesce("quantity", F.lit(1))).alias("units")
+    daily = sold.groupBy(*STOCK_KEY, "order_date").agg(units)
+    figures = [
+        F.expr("coalesce(sum(units), 0) AS units_sold"),
+        F.expr("sum(pow(units, 2)) AS squares"),
+        F.expr("coalesce(sum(stock_quantity), 0) AS stock_on_hand"),
+        F.expr("sum(reorder_level) AS current_reorder_level"),
+    ]
+    located = staging.read(t.STG_INVENTORY).where("warehouse_id IS NOT NULL")
+    return union_all([daily, located]).groupBy(*STOCK_KEY).agg(*figures)
+
+
 def _share_unshipped_sales(places: DataFrame) -> DataFrame:
     """Add ``demand_units``. A product's window has one row per warehouse."""
     product = Window.partitionBy("product_id")

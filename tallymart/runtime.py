@@ -76,6 +76,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return sum(int(str(size)) for size in sizes) <= threshold
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Into how many parts the session splits a shuffle, before small ones are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that the tail of one doesn't leave the cluster idle.
 

@@ -102,6 +102,7 @@ def _monitor(
 
 
 def _count_changes(warehouse: Warehouse, changes: Changes) -> None:
+    """Add the changes not seen before to the totals of their windows, however old those are."""
     judged = {
         entity.log.name: rows.where(TAKES_EFFECT).selectExpr(
             *CHANGE_HEADER, f"{entity.id} IS NULL OR broken_rule IS NOT NULL AS is_rejected"
