@@ -3,4 +3,7 @@
 A job is a function ``job(spark, source)`` that reads the landing folder ``source`` and returns a
 DataFrame. Jobs that store tables also take ``target``, the root folder of a warehouse; without it
 they use a new folder under ``spark.checkpoint.dir``.
+
+Such a job builds on the staged tables that the warehouse has, and computes those it lacks from the
+landing folder, so each can be run alone.
 """

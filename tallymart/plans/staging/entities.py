@@ -42,6 +42,7 @@ class Entity:
 
     @property
     def id(self) -> str:
+        """The column by which changes name a record."""
         return self.staged.first_column
 
     @property

@@ -45,6 +45,7 @@ class Staging:
 
     @cached_property
     def catalogue(self) -> Catalogue:
+        """The numbered products that order lines are picked from."""
         if self._is_stored(t.CATALOGUE):
             return stored_catalogue(self._warehouse)
         return number_products(unique_products(self.read(t.STG_PRODUCTS)))

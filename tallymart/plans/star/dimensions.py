@@ -47,6 +47,7 @@ class Calendar:
         return self.first_day + timedelta(self.days - 1)
 
     def covers(self, day: str) -> Column:
+        """Whether the date in the column ``day`` lies within the period."""
         return F.col(day).between(self.first_day, self.last_day)
 
     def rows(self, spark: SparkSession) -> DataFrame:
@@ -118,10 +119,12 @@ class Dimension:
 
     @property
     def key(self) -> str:
+        """The column of the surrogate key."""
         return self.table.first_column
 
     @property
     def id(self) -> str:
+        """The column of the id that a member has in the source."""
         return self.table.key[0]
 
     def members(self, staged: Staging | Warehouse) -> DataFrame:

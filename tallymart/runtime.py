@@ -60,8 +60,8 @@ def materialize_parts(rows: DataFrame, by: str) -> dict[str, DataFrame]:
     folder = new_shared_folder(spark, "scratch")
     rows.write.partitionBy(by).parquet(folder)
     reader = spark.read.schema(rows.drop(by).schema)
-    parts = Files(spark, folder).glob(f"{folder}/{by}=*")
-    return {part.rpartition("=")[2]: reader.parquet(part) for part in parts}
+    parts = [name for name in Files(spark, folder).names_in(folder) if name.startswith(f"{by}=")]
+    return {part.removeprefix(f"{by}="): reader.parquet(f"{folder}/{part}") for part in parts}
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

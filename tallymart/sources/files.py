@@ -17,9 +17,15 @@ class Files:
         return self._system.makeQualified(self._path(path)).toString()
 
     def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder."""
         return self._system.exists(self._path(path))
 
+    def names_in(self, folder: str) -> list[str]:
+        """The names of a folder's files and subfolders."""
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
+
     def glob(self, pattern: str) -> list[str]:
+        """The paths that match ``pattern``."""
         return [status.getPath().toString() for status in self._matches(pattern)]
 
     def last_match(self, pattern: str) -> str | None:
@@ -28,6 +34,7 @@ class Files:
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
     def read_text(self, path: str) -> str:
+        """A small file's whole content."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()

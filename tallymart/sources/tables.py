@@ -30,6 +30,7 @@ class Table:
 
     @property
     def schema(self) -> str:
+        """The columns in the form that Spark's readers take."""
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
     @property

@@ -11,7 +11,7 @@ from tallymart.operators.frames import stack
 from tallymart.plans.staging.entities import Entity
 from tallymart.runtime import materialize_parts
 from tallymart.sources.landing import Landing
-from tallymart.sources.warehouse import Warehouse
+from tallymart.sources.warehouse import ConcurrentWriteError, Warehouse
 
 SCHEDULE = "5 minutes"
 
@@ -59,13 +59,13 @@ class ChangeJob:
         position = Warehouse(self.landing.spark, self.target).stream_position(self.name)
         return (
             stack("entity", streams)
-            .writeStream.foreachBatch(lambda batch, _: self._process(batch, columns))
+            .writeStream.foreachBatch(lambda batch, _: self._process(batch, columns, position))
             .option("checkpointLocation", position)
             .trigger(**trigger)
             .start()
         )
 
-    def _process(self, batch: DataFrame, columns: Mapping[str, list[str]]) -> None:
+    def _process(self, batch: DataFrame, columns: Mapping[str, list[str]], position: str) -> None:
         """The batch is parsed once and stored per entity, since steps read it many times."""
         arrived = materialize_parts(batch, "entity")
         changes = {
@@ -78,4 +78,6 @@ class ChangeJob:
         _log.info("%s has a batch of changes to %s", self.name, ", ".join(arrived))
         for step in self.steps:
             with Warehouse(batch.sparkSession, self.target) as warehouse:
+                if warehouse.stream_position(self.name) != position:
+                    raise ConcurrentWriteError(f"{self.target} was reloaded; restart {self.name}")
                 step(warehouse, changes)

@@ -6,6 +6,7 @@ import pytest
 from tallymart.plans.quality.anomalies import (
     CHECKS,
     anomaly_report,
+    duplicate_keys,
     invalid_values,
     low_stock,
     orphan_rows,
@@ -20,7 +21,7 @@ from tallymart.plans.quality.profiles import (
 from tallymart.sources import tables as t
 from tallymart.sources.warehouse import Warehouse
 from tests.support.compare import assert_stored_as_defined, bag, defined, listed, run_sql, stored
-from tests.support.rows import order, stock, write_landing
+from tests.support.rows import customer, order, stock, write_landing
 
 MEASURED_VALUES = """
 SELECT * FROM numeric_values
@@ -89,6 +90,15 @@ def test_invalid_and_orphaned_rows_are_stored_with_all_their_columns(spark, inbo
         assert listed(stored(Warehouse(spark, target), report)) == [tuple(offender.values())]
 
 
+def test_null_ids_are_repeats_but_missing_emails_are_not(spark, inbox):
+    customers = [customer(None, email=None), customer("C1", email="")] * 2
+    assert listed(duplicate_keys(spark, write_landing(inbox, raw_customers=customers))) == [
+        ("raw_customers", "customer_id", None, 2),
+        ("raw_customers", "customer_id", "C1", 2),
+        ("raw_customers", "email", "", 2),
+    ]
+
+
 def test_low_stock_is_listed_lowest_first(spark, messy):
     listing = low_stock(spark, messy).toArrow().to_pylist()
     levels = [(row["stock_quantity"], row["reorder_level"]) for row in listing]

@@ -69,6 +69,16 @@ def test_a_backlog_can_be_taken_in_several_batches(new_job, source, batches):
     assert sorted(batch["ORDERS"] for batch in batches) == [[1], [2]]
 
 
+def test_a_reload_under_a_running_job_stops_it_and_the_next_run_starts_over(new_job, batches):
+    def reload(warehouse, _) -> None:
+        warehouse.rewind_streams()
+
+    with pytest.raises(StreamingQueryException, match="was reloaded"):
+        new_job(reload, lambda *_: None).run_pending()
+    new_job().run_pending()
+    assert batches == [{"ORDERS": [1]}] * 2
+
+
 def test_a_scheduled_job_picks_up_changes_as_they_arrive(new_job, source, batches):
     query = new_job().start(every="1 second")
     try:

@@ -3,7 +3,7 @@ import pytest
 from tallymart.plans.staging.load import stg_events
 from tallymart.streaming.summaries import stream_latest_event, stream_low_stock
 from tests.support.compare import assert_same_rows, defined, listed
-from tests.support.rows import delete, deliver, event, update, write_landing
+from tests.support.rows import delete, deliver, event, insert, stock, update, write_landing
 
 
 @pytest.mark.parametrize("job", [stream_latest_event, stream_low_stock])
@@ -28,6 +28,19 @@ def test_the_next_event_takes_over_when_the_latest_is_moved_or_withdrawn(spark,
     assert listed(summary, *columns) == [("O1", "E1", 1), ("O3", "E2", 1)]
 
 
+def test_products_join_the_list_at_their_reorder_level_and_leave_it_above(spark, inbox):
+    levels = {"falls": (11, 10), "stays low": (10, 0), "recovers": (10, 11)}
+    removed = stock("I9", "loses its record", 0)
+    inventory = [stock(name, name, before) for name, (before, _) in levels.items()]
+    counts = [stock(name, name, after) for name, (_, after) in levels.items()]
+    changes = [insert(change_id, row) for change_id, row in enumerate(counts)]
+    source = write_landing(
+        inbox, raw_inventory=[*inventory, removed], inventory_changes=[*changes, delete(9, removed)]
+    )
+    low = stream_low_stock(spark, source)
+    assert listed(low) == [("falls", 10, 10, False), ("stays low", 0, 10, True)]
+
+
 def test_a_summary_refuses_a_staged_table_that_other_jobs_maintain(spark, empty, target):
     stg_events(spark, empty, target)
     with pytest.raises(ValueError, match="target of its own"):

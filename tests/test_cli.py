@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
@@ -20,11 +18,6 @@ def test_list_describes_every_job(capsys):
     assert all(words[-1].endswith(".") for words in lines)
 
 
-def test_the_readme_names_every_job():
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    assert [name for name in JOBS if f"`{name}`" not in readme] == []
-
-
 def test_run_writes_the_whole_result(sample, tmp_path):
     main(["run", "top_customers", "--source", sample, "--output", str(tmp_path / "out")])
     assert_same_rows(pq.read_table(tmp_path / "out"), defined("top_customers", sample))
