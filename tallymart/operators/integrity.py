@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.operators.joins import restrict, unmatched
+from tallymart.runtime import fits_broadcast, materialize
+
 # Each figure of a key census: what is summed, and over which key values.
 _CENSUS = {
     "row_count": ("holders", "true"),
@@ -21,16 +24,8 @@ def key_census(keys: DataFrame, references: DataFrame | None = None) -> DataFram
     Of the table it gives row_count, null_keys, repeated_keys (values on several rows, null being
     one) and unidentified_rows (whose key is null or shared). Of the other column it gives
     reference_count, null_references and dangling_references (not null, and no row's key).
-
-    Both are counted in one aggregation, so nothing is joined and a hot key costs nothing extra.
     """
-    values = keys.toDF("key").selectExpr("key", "true AS is_holder")
-    if references is not None:
-        values = values.union(references.selectExpr("*", "false"))
-    per_value = values.groupBy("key").agg(
-        F.expr("count_if(is_holder) AS holders"), F.expr("count_if(NOT is_holder) AS referrers")
-    )
-    return per_value.selectExpr(
+    return _count_per_key(keys, references).selectExpr(
         *(
             f"coalesce(sum({summed}) FILTER (WHERE {condition}), 0) AS {name}"
             for name, (summed, condition) in _CENSUS.items()
@@ -38,6 +33,18 @@ def key_census(keys: DataFrame, references: DataFrame | None = None) -> DataFram
     )
 
 
+def orphans(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is null or occurs nowhere in ``parent``, which few are expected to be.
+
+    With a large parent the stray keys are found first, so that few whole rows are shuffled.
+    """
+    if fits_broadcast(parent):
+        return unmatched(rows, parent, key)
+    counts = _count_per_key(parent.select(key), rows.select(key))
+    strays = counts.where("key IS NULL OR holders = 0").select(F.col("key").alias(key))
+    return restrict(rows, materialize(strays), match_nulls=True)
+
+
 def fingerprints(rows: DataFrame, by: str) -> DataFrame:
     """Per value of ``by``, row_count and a checksum of the other columns that ignores row order."""
     # The hash skips nulls, so without the flags a value could move to a neighbouring column.
@@ -51,3 +58,13 @@ def count_differing_rows(one: DataFrame, other: DataFrame) -> int:
     signed = one.withColumn("_sign", F.lit(1)).unionByName(other.withColumn("_sign", F.lit(-1)))
     surplus = signed.groupBy(*one.columns).agg(F.abs(F.sum("_sign")).alias("_surplus"))
     return surplus.agg(F.sum("_surplus")).first()[0] or 0
+
+
+def _count_per_key(keys: DataFrame, references: DataFrame | None) -> DataFrame:
+    """Each key's holders and referrers, from one aggregation in which a hot key costs no more."""
+    values = keys.toDF("key").selectExpr("key", "true AS is_holder")
+    if references is not None:
+        values = values.union(references.selectExpr("*", "false"))
+    return values.groupBy("key").agg(
+        F.expr("count_if(is_holder) AS holders"), F.expr("count_if(NOT is_holder) AS referrers")
+    )

@@ -61,13 +61,15 @@ def lookup(
     return _join(rows, table.hint("merge"), keys, how, match_nulls, where).drop("_salt")
 
 
-def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def restrict(rows: DataFrame, keys: DataFrame, match_nulls: bool = False) -> DataFrame:
     """The rows that match one of the distinct rows of ``keys``, which most are expected not to.
 
     Keys that are too many to broadcast still keep nearly all other rows out of the shuffle.
     """
     candidates = rows if fits_broadcast(keys) else split_by_bloom_filter(rows, keys)[0]
-    return lookup(candidates, keys, keys.columns, "left_semi", keys_from=rows)
+    return lookup(
+        candidates, keys, keys.columns, "left_semi", match_nulls=match_nulls, keys_from=rows
+    )
 
 
 def unmatched(rows: DataFrame, other: DataFrame, on: str) -> DataFrame:

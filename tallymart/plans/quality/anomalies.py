@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.dates import parse_date, parse_timestamp
 from tallymart.functions.text import looks_like_email, normalize_code
 from tallymart.operators.frames import sort_evenly, stack, with_costly_column
+from tallymart.operators.integrity import orphans
 from tallymart.operators.joins import unmatched
 from tallymart.operators.pairs import join_repeats
 from tallymart.operators.profiling import row_counts, value_counts
@@ -280,13 +281,13 @@ def _orphans_of(landing: Landing, table: t.Table) -> DataFrame:
     key, parent = PARENTS[table]
     is_json = table == t.RAW_EVENTS
     rows = landing.events.select(*t.EVENT_FIELDS, "raw") if is_json else landing.read(table)
-    return unmatched(rows, landing.read(parent), key)
+    return orphans(rows, landing.read(parent), key)
 
 
-def _list_orphans(orphans: dict[t.Table, DataFrame]) -> DataFrame:
+def _list_orphans(found: dict[t.Table, DataFrame]) -> DataFrame:
     listed = {
         table.name: rows.select(rows.columns[0], PARENTS[table][0]).toDF("record_id", "parent_id")
-        for table, rows in orphans.items()
+        for table, rows in found.items()
     }
     return stack("table_name", listed)
 
