@@ -22,8 +22,8 @@ def surrogate_key(natural_key: str, after: Column | int = 0) -> Column:
     return (turn - 1) * KEY_LANES + lane + 1 + after
 
 
-def number_in_order(rows: DataFrame, by: str, name: str) -> tuple[DataFrame, int]:
-    """Number the rows from 0, without gaps, by the unique column ``by``; also return their count.
+def number_in_order(rows: DataFrame, by: str | list[str], name: str) -> tuple[DataFrame, int]:
+    """Number the rows from 0, without gaps, by the column or columns ``by``; also count them.
 
     The sorted rows are stored, since a second sort could draw other range boundaries. Only one
     count per partition is collected.
