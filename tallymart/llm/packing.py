@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallymart.llm.arrays import binary_array, bounds_of, chunks, flat_bytes, ranges
 from tallymart.llm.corpus import CHUNK_BYTES, text_bytes, unwrap, wrap
-from tallymart.llm.tokens import ID_BYTES, TextEncoder, pack_ids
+from tallymart.llm.tokens import ID_BYTES, pack_ids, shared_encoder
 from tallymart.runtime import materialize, shuffle_tasks
 
 
@@ -83,13 +83,12 @@ def cut_into_pieces(
     as little-endian unsigned 32-bit numbers; other columns are dropped. A null or empty text is
     just ``end_id``. Every row gets its pieces, also if its ``doc_id`` is null or repeated.
     """
-    encoder = documents.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_file))
-    end = pack_ids([end_id])
+    encode, end = shared_encoder(documents.sparkSession, tokenizer_file), pack_ids([end_id])
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(flat_bytes(batch["text"])[1], CHUNK_BYTES):
-                ids = [encoder.value.encode(text) + end for text in batch["text"][part].to_pylist()]
+                ids = [encode(text) + end for text in batch["text"][part].to_pylist()]
                 yield _pieces(batch["doc_id"][part], ids, longest)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))

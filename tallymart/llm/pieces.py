@@ -5,6 +5,7 @@ same text. The ``sentencepiece`` library only reads the vocabulary: its own samp
 so a task that ran again would give other ids.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -126,10 +127,12 @@ def encode_pieces(
 def decode_pieces(encoded: DataFrame, model: PieceModel, into: str = "text") -> DataFrame:
     """Add the text that the column ``ids`` spells; null or empty ids give the empty text."""
 
+    # Spark would fuse a plain function with an encoding just before it, and so encode twice.
     @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-        return pa.concat_arrays([model.decode(lists[at]) for at in chunks(bounds, IDS_PER_STEP)])
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+            yield from (model.decode(lists[part]) for part in chunks(bounds, IDS_PER_STEP))
 
     return encoded.withColumn(into, F.make_valid_utf8(decode("ids").cast("string")))
 

@@ -93,7 +93,7 @@ def close_links(
         raise ValueError(f"the keys cover distances from 0 to {MAX_DISTANCE}")
     if max_bucket < 2**max_distance:
         raise ValueError(f"buckets of up to {2**max_distance} fingerprints can't always be split")
-    keyed, buckets = fingerprints.mapInArrow(_golay_keys, KEY_COLUMNS), []
+    keyed, buckets = fingerprints.mapInArrow(golay_keys, KEY_COLUMNS), []
     total = fingerprints.count() * MAX_KEYS
     while not (crowded := _crowded_keys(keyed, max_bucket)).isEmpty():
         marked = lookup(keyed, crowded, "key")
@@ -110,6 +110,19 @@ def close_links(
     return grouped.applyInArrow(verify, "fingerprint bigint, other bigint")
 
 
+def golay_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``key`` and ``fingerprint``: from 6 to ``MAX_KEYS`` for each fingerprint."""
+    code = GolayCode()
+    for batch in batches:
+        fingerprints = batch["fingerprint"].to_numpy()
+        halves = (fingerprints & LOW_32, fingerprints >> 32 & LOW_32)
+        for table, (sides, (start, width)) in enumerate(product((halves, halves[::-1]), BLOCKS)):
+            exact, fuzzy = (half >> (start + width) << start | half % 2**start for half in sides)
+            owners, codewords = code.nearby(fuzzy)
+            keys = (table << WORD_BITS | exact[owners]) << INDEX_BITS | codewords
+            yield pa.record_batch({"key": keys, "fingerprint": fingerprints[owners]})
+
+
 def _identity() -> Column:
     return F.struct(
         F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest")
@@ -142,18 +155,6 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     return pa.array(np.packbits(majorities).view(np.int64))
 
 
-def _golay_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    code = GolayCode()
-    for batch in batches:
-        fingerprints = batch["fingerprint"].to_numpy()
-        halves = (fingerprints & LOW_32, fingerprints >> 32 & LOW_32)
-        for table, (sides, (start, width)) in enumerate(product((halves, halves[::-1]), BLOCKS)):
-            exact, fuzzy = (half >> (start + width) << start | half % 2**start for half in sides)
-            owners, codewords = code.nearby(fuzzy)
-            keys = (table << WORD_BITS | exact[owners]) << INDEX_BITS | codewords
-            yield pa.record_batch({"key": keys, "fingerprint": fingerprints[owners]})
-
-
 def _crowded_keys(keyed: DataFrame, max_bucket: int) -> DataFrame:
     """The keys with too many fingerprints, and the bits that are ``varying`` among these."""
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))

@@ -2,8 +2,10 @@
 
 import os
 import struct
+from collections.abc import Callable
 from pathlib import Path
 
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
@@ -25,41 +27,51 @@ def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class TextEncoder:
-    """Turns UTF-8 texts into packed ids. It carries the file's content, so it can be broadcast.
+def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[bytes], bytes]:
+    """A function for tasks that gives the packed ids of a whole UTF-8 text, with none added.
 
-    If the tokenizer splits at white space and drops it, a word's ids don't depend on its
-    neighbours. They are then remembered, which is several times faster.
+    The file's content is broadcast, so executors need no access to it. A Python worker keeps a
+    broadcast between tasks, and with it the tokenizer that it built and the words it has seen.
     """
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = spark.sparkContext.broadcast({"definition": definition})
 
-    def __init__(self, tokenizer_file: str):
-        self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._ids: _RememberedIds | None = None
+    def encode(text: bytes) -> bytes:
+        held = shared.value
+        if "encoder" not in held:
+            held["encoder"] = WordEncoder(Tokenizer.from_str(held["definition"]))
+        return held["encoder"].encode(text)
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a whole text, without special tokens around it."""
-        if self._ids is None:
-            self._ids = _RememberedIds(Tokenizer.from_str(self._definition))
-        return self._ids.by_word(text) if self._ids.ignores_spacing else self._ids.whole(text)
+    return encode
+
+
+class WordEncoder(dict):
+    """The packed ids of each word, worked out when first asked for.
 
+    If a tokenizer splits at white space and drops it, a word's ids don't depend on its neighbours,
+    and remembering them is several times faster. Any other tokenizer is given whole texts.
+    """
 
-class _RememberedIds(dict):
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        probe = " It 's  one of\tthe\n12 3\r\n, . café \u0301\x0bx\x0cy ".encode()
-        self.ignores_spacing = self.by_word(probe) == self.whole(probe)
+        probe = " It 's  one of\tthe\n12 3\r\n, . caf\u00e9 \u0301\x0bx\x0cy ".encode()
+        self._ignores_spacing = self._by_word(probe) == self._whole(probe)
+
+    def encode(self, text: bytes) -> bytes:
+        """The packed ids of a text."""
+        return self._by_word(text) if self._ignores_spacing else self._whole(text)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.whole(word)
+        ids = self._whole(word)
         if len(self) < MAX_REMEMBERED_WORDS and len(word) <= MAX_REMEMBERED_WORD_BYTES:
             self[word] = ids
         return ids
 
-    def by_word(self, text: bytes) -> bytes:
+    def _by_word(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
 
-    def whole(self, text: bytes) -> bytes:
+    def _whole(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return pack_ids(encoding.ids)
