@@ -30,7 +30,7 @@ class Boosting:
     cycles: int = 150
     pairs: int = 6
     learning_rate: float = 0.1
-    min_gain: float = 6.0
+    min_gain: float = 3.0
     ridge: float = 1.0
 
 
@@ -75,7 +75,8 @@ class _Learner:
         for _ in range(self._boosting.cycles):
             is_settled = True
             for term, table in tables.items():
-                tree = self._tree(self._histogram(term), depth=2)
+                grow = self._steps if len(term) == 1 else self._quadrants
+                tree = grow(self._histogram(term))
                 if np.ptp(tree):
                     step = self._boosting.learning_rate * tree
                     table += step
@@ -87,10 +88,7 @@ class _Learner:
 
     def promise(self, pair: Term) -> float:
         """How much the best division of a pair's plane into quadrants explains of the residuals."""
-        corner = self._histogram(pair).cumsum(axis=1).cumsum(axis=2)
-        rows, columns, whole = corner[:, :, -1:], corner[:, -1:], corner[:, -1:, -1:]
-        quadrants = (corner, rows - corner, columns - corner, whole - rows - columns + corner)
-        return sum(map(self._worth, quadrants)).max()
+        return self._quadrant_gains(self._histogram(pair)).max()
 
     def _histogram(self, term: Term) -> np.ndarray:
         """The sums of the residuals and of their variances, for each cell of a term's table."""
@@ -99,20 +97,34 @@ class _Learner:
         sums = [np.bincount(cells, moment, np.prod(shape)) for moment in moments]
         return np.reshape(sums, (2, *shape))
 
-    def _tree(self, histogram: np.ndarray, depth: int) -> np.ndarray:
-        """A Newton step for each cell, constant on the leaves of a greedy tree."""
-        whole, shape = histogram.reshape(2, -1).sum(axis=1), histogram.shape[1:]
-        best_gain, best_cut = self._boosting.min_gain, None
-        for axis in range(1, histogram.ndim if depth else 0):
-            along = np.moveaxis(histogram, axis, 1).reshape(2, histogram.shape[axis], -1)
-            below = along.sum(axis=2).cumsum(axis=1)[:, :-1]
-            gains = self._worth(below) + self._worth(whole[:, None] - below) - self._worth(whole)
-            if gains.max(initial=0) > best_gain:
-                best_gain, best_cut = gains.max(), ([gains.argmax() + 1], axis)
-        if best_cut is None:
-            return np.full(shape, whole[0] / (whole[1] + self._boosting.ridge))
-        sides = [self._tree(side, depth - 1) for side in np.split(histogram, *best_cut)]
-        return np.concatenate(sides, axis=best_cut[1] - 1)
+    def _steps(self, histogram: np.ndarray, depth: int = 2) -> np.ndarray:
+        """A Newton step for each bin of a feature, constant on the leaves of a greedy tree."""
+        whole, below = histogram.sum(axis=1), histogram.cumsum(axis=1)[:, :-1]
+        gains = self._worth(below) + self._worth(whole[:, None] - below) - self._worth(whole)
+        if not depth or gains.max(initial=0) <= self._boosting.min_gain:
+            return self._leaf(histogram)
+        sides = np.split(histogram, [gains.argmax() + 1], axis=1)
+        return np.concatenate([self._steps(side, depth - 1) for side in sides])
+
+    def _quadrants(self, histogram: np.ndarray) -> np.ndarray:
+        """Likewise for a pair. Both cuts are chosen together, as neither may gain on its own."""
+        gains = self._quadrant_gains(histogram)
+        # Four leaves are three cuts' worth of freedom.
+        if gains.max() <= 3 * self._boosting.min_gain:
+            return self._leaf(histogram)
+        row, column = np.unravel_index(gains.argmax(), gains.shape)
+        halves = (np.dsplit(half, [column + 1]) for half in np.hsplit(histogram, [row + 1]))
+        return np.block([[self._leaf(quadrant) for quadrant in half] for half in halves])
+
+    def _quadrant_gains(self, histogram: np.ndarray) -> np.ndarray:
+        corner = histogram.cumsum(axis=1).cumsum(axis=2)
+        rows, columns, whole = corner[:, :, -1:], corner[:, -1:], corner[:, -1:, -1:]
+        quadrants = (corner, rows - corner, columns - corner, whole - rows - columns + corner)
+        return sum(map(self._worth, quadrants)) - self._worth(whole)
+
+    def _leaf(self, histogram: np.ndarray) -> np.ndarray:
+        residual, variance = histogram.reshape(2, -1).sum(axis=1)
+        return np.full(histogram.shape[1:], residual / (variance + self._boosting.ridge))
 
     def _worth(self, sums: np.ndarray) -> np.ndarray:
         return sums[0] ** 2 / (sums[1] + self._boosting.ridge)
