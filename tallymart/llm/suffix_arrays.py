@@ -112,6 +112,8 @@ def sample_suffixes(texts: pa.RecordBatch, window_bytes: int) -> Iterator[Suffix
         count = np.diff(first, append=len(least))
         text = np.searchsorted(bounds, base + first, "right") - 1
         inside = base + first + window_bytes <= bounds[text + 1]
+        if not inside.any():
+            continue
         first, count, text = first[inside], count[inside], text[inside]
 
         origin = picked[first] - (reach - 1)

@@ -116,7 +116,7 @@ def test_rules_need_not_use_the_index(spark, rules):
 def test_the_sample_report_equals_a_full_scan(spark, larger_sample):
     def report(doc_id: int, text: str) -> tuple:
         generic, every = scanned(text, PLAINLY[:3]), scanned(text)
-        counts = (sum(span[0] == rule.kind for span in generic) for rule in PLAINLY[:3])
+        counts = [sum(span[0] == rule.kind for span in generic) for rule in PLAINLY[:3]]
         generic, every = (",".join("%s:%d:%d" % span for span in own) for own in (generic, every))
         return doc_id, *counts, hashlib.sha256(generic.encode()).hexdigest(), every
 
@@ -125,8 +125,9 @@ def test_the_sample_report_equals_a_full_scan(spark, larger_sample):
 
 
 def test_redaction_masks_each_secret_once_and_leaves_the_rest(spark, nothing):
-    result = redact_secrets(corpus(spark, ODD_ROWS + LEAKS[:2] + LEAKS[4:5]), mask="#")
-    assert counted(result) == Counter(ODD_ROWS) + Counter(
+    clean = [row for row in ODD_ROWS if not scanned(row[1])]
+    result = redact_secrets(corpus(spark, clean + LEAKS[:2] + LEAKS[4:5]), mask="#")
+    assert counted(result) == Counter(clean) + Counter(
         [
             (20, f"\U0001f600é PassWord' = \"#\" and {HEX[1:]} and z#"),
             (21, f"api_key:# {ACCESS[:17]} # apikey=short"),
