@@ -1,42 +1,42 @@
 """The formulas of stock control."""
 
+from collections.abc import Callable
 from math import sqrt
-from statistics import NormalDist
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Up to this many units the distribution of demand is summed term by term.
-EXACT_UP_TO = 300
-
 
 def demand_quantile(mean: Column, dispersion: Column, probability: float) -> Column:
     """The fewest units that cover demand with the given probability.
 
     Demand is negative binomial with variance ``dispersion * mean``, which is Poisson at a
-    dispersion of 1. Most products sell too rarely for a normal curve, so that is used, corrected
-    for skew, only where demand is large.
+    dispersion of 1. Its terms are summed one by one, however large or lumpy it is. Each is derived
+    from the last as a logarithm, because the first ones of a large demand underflow.
     """
-    spread, excess = F.sqrt(mean * dispersion), dispersion - 1
+    excess = dispersion - 1
+    log_no_demand = -mean * F.when(excess > 0, F.log1p(excess) / excess).otherwise(1.0)
     # Cantelli's inequality: the quantile of no distribution lies further out.
-    bound = F.ceil(mean + spread * sqrt(probability / (1 - probability)))
-    no_demand = F.exp(-mean * F.when(excess > 0, F.log1p(excess) / excess).otherwise(1.0))
-
-    def state(term: Column, covered: Column, units: Column) -> Column:
-        return F.struct(term.alias("term"), covered.alias("covered"), units.alias("units"))
-
-    def add_unit(so_far: Column, unit: Column) -> Column:
-        term = so_far.term * (mean + (unit - 1) * excess) / (dispersion * unit)
-        more = state(term, so_far.covered + term, unit)
-        return F.when(so_far.covered < probability, more).otherwise(so_far)
-
-    units = F.sequence(F.lit(1), F.greatest(bound, F.lit(1)))
-    exact = F.aggregate(units, state(no_demand, no_demand, F.lit(0).cast("bigint")), add_unit).units
-    z = NormalDist().inv_cdf(probability)
-    approximate = F.ceil(mean + spread * z + (dispersion * 2 - 1) * (z * z - 1) / 6 - 0.5)
-    return F.when(bound <= EXACT_UP_TO, exact).otherwise(
-        F.greatest(F.least(approximate, bound), F.lit(0))
-    )
+    bound = mean + F.sqrt(mean * dispersion) * sqrt(probability / (1 - probability))
+    # Two nested loops reach the bound without an array of its length.
+    turns = F.sequence(F.lit(0), F.ceil(F.sqrt(bound)))
+
+    def state(units: Column, log_term: Column, below: Column) -> Column:
+        covered = below + F.exp(log_term)
+        return F.struct(units.alias("units"), log_term.alias("log_term"), covered.alias("covered"))
+
+    def add_unit(so_far: Column) -> Column:
+        ratio = (mean + so_far.units * excess) / (dispersion * (so_far.units + 1))
+        return state(so_far.units + 1, so_far.log_term + F.log(ratio), so_far.covered)
+
+    def until_covered(start: Column, step: Callable[[Column], Column]) -> Column:
+        def turn(so_far: Column, _: Column) -> Column:
+            return F.when(so_far.covered < probability, step(so_far)).otherwise(so_far)
+
+        return F.aggregate(turns, start, turn)
+
+    no_units = state(F.lit(0).cast("bigint"), log_no_demand, F.lit(0.0))
+    return until_covered(no_units, lambda so_far: until_covered(so_far, add_unit)).units
 
 
 def economic_order_quantity(

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tallymart.functions.demand import demand_quantile, economic_order_quantity
 from tallymart.operators.frames import union_all
 from tallymart.operators.joins import lookup
+from tallymart.plans.reports.trading import trading_days
 from tallymart.plans.staging.entities import with_shipment_dates
 from tallymart.plans.staging.load import Staging
-from tallymart.plans.star.dimensions import DEFAULT_CALENDAR, Calendar
+from tallymart.plans.star.dimensions import Calendar
 from tallymart.plans.star.facts import FULFILLMENT_DAYS
 from tallymart.plans.star.reconciliation import STOCK_KEY, shipped_lines
 from tallymart.runtime import materialize
@@ -32,7 +33,8 @@ class StockPolicy:
         order_cost: the fixed cost of one replenishment.
         holding_rate: the yearly cost of keeping a unit, as a share of its price.
         least_unit_value: the value of a unit whose price is lower or unknown.
-        history: the period whose sales are learned from.
+        longest_transit_days: a parcel that took longer has a wrong date, and isn't learned from.
+        history: the period to learn from, as for a test on later sales; by default all there is.
     """
 
     service_level: float = 0.95
@@ -41,7 +43,8 @@ class StockPolicy:
     order_cost: float = 25.0
     holding_rate: float = 0.25
     least_unit_value: float = 1.0
-    history: Calendar = DEFAULT_CALENDAR
+    longest_transit_days: int = 60
+    history: Calendar | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.service_level < 1:
@@ -51,6 +54,10 @@ class StockPolicy:
         if self.supplier_days <= 0 or self.review_days < 0:
             raise ValueError("supplier_days must be positive and review_days not negative")
 
+    def learns_from(self, day: str) -> Column:
+        """Whether the date in the column ``day`` lies within the history."""
+        return self.history.covers(day) if self.history else F.lit(True)
+
 
 DEFAULT_POLICY = StockPolicy()
 
@@ -62,17 +69,16 @@ def stock_positions(staging: Staging, policy: StockPolicy) -> DataFrame:
     sales. They only stay under a null warehouse if the product has no other.
 
     A line without a quantity counts as one unit. ``dispersion`` is the variance of daily sales over
-    their mean, but never less than that of pure chance.
+    their mean, but never less than that of pure chance. All sales count, and are spread over the
+    trading days, so that a date which is years off doesn't dilute the rate.
     """
-    history = policy.history
-    orders = staging.read(t.STG_ORDERS).where(history.covers("order_date"))
-    last_day = F.coalesce(orders.agg(F.max("order_date")).scalar(), F.lit(history.last_day))
-    places = _share_unshipped_sales(_sales_and_stock(staging, history)).withColumn(
-        "history_days", F.datediff(last_day, F.lit(history.first_day)) + 1
+    orders = staging.read(t.STG_ORDERS).where(policy.learns_from("order_date"))
+    places = _share_unshipped_sales(_sales_and_stock(staging, policy)).withColumn(
+        "history_days", F.lit(max(trading_days(orders).count(), 1))
     )
     priced = places.join(staging.catalogue.products, "product_id", "left")
     # Once stored, the few transit times can be seen to be small enough to broadcast.
-    timed = lookup(priced, materialize(_transit_times(staging, history)), "warehouse_id")
+    timed = lookup(priced, materialize(_transit_times(staging, policy)), "warehouse_id")
     return timed.selectExpr(
         *STOCK_KEY,
         "units_sold",
@@ -151,10 +157,10 @@ def inventory_optimization(
     return optimize_levels(stock_positions(Staging(spark, source), policy), policy)
 
 
-def _sales_and_stock(staging: Staging, history: Calendar) -> DataFrame:
+def _sales_and_stock(staging: Staging, policy: StockPolicy) -> DataFrame:
     """Per product and warehouse: units sold, the summed squares of its daily sales, and stock."""
     sold = shipped_lines(staging).where(
-        history.covers("order_date") & ~F.col("order_status").isin(*UNSOLD_STATUSES)
+        policy.learns_from("order_date") & ~F.col("order_status").isin(*UNSOLD_STATUSES)
     )
     units = F.sum(F.coalesce("quantity", F.lit(1))).alias("units")
     daily = sold.groupBy(*STOCK_KEY, "order_date").agg(units)
@@ -180,11 +186,12 @@ def _share_unshipped_sales(places: DataFrame) -> DataFrame:
     return places.withColumns({"demand_units": demand_units, "is_kept": is_kept}).where("is_kept")
 
 
-def _transit_times(staging: Staging, history: Calendar) -> DataFrame:
+def _transit_times(staging: Staging, policy: StockPolicy) -> DataFrame:
     """Mean and variance of the days that each warehouse's parcels took within the history."""
     days = F.expr(FULFILLMENT_DAYS)
     shipments = with_shipment_dates(staging.landing.read(t.RAW_SHIPMENTS))
-    is_plausible = history.covers("shipment_date") & history.covers("delivery_date") & (days >= 0)
+    is_known = policy.learns_from("shipment_date") & policy.learns_from("delivery_date")
+    is_plausible = is_known & days.between(0, policy.longest_transit_days)
     measured = shipments.withColumn("days", F.when(is_plausible, days))
     return measured.groupBy("warehouse_id").agg(
         F.avg("days").alias("transit_days"), F.var_pop("days").alias("transit_variance")

@@ -26,7 +26,7 @@ def summed_quantile(mean: float, dispersion: float, probability: float) -> int:
 
 
 def quantiles(spark, means: list[float], probability: float) -> list[tuple]:
-    rows = frame(spark, "mean double, dispersion double", product(means, [1.0, 1.3, 4.0]))
+    rows = frame(spark, "mean double, dispersion double", product(means, [1.0, 1.3, 4.0, 250.0]))
     quantile = demand_quantile(F.col("mean"), F.col("dispersion"), probability)
     return listed(rows.withColumn("units", quantile))
 
@@ -38,9 +38,18 @@ def test_small_demand_is_covered_by_the_exact_quantile(spark, probability):
 
 
 @pytest.mark.parametrize("probability", [0.5, 0.95, 0.99])
-def test_large_demand_is_covered_to_within_one_unit(spark, probability):
-    for mean, dispersion, units in quantiles(spark, [290.0, 2_000.0, 20_000.0], probability):
-        assert units == pytest.approx(summed_quantile(mean, dispersion, probability), abs=1)
+def test_large_demand_is_covered_by_the_exact_quantile(spark, probability):
+    means = [290.0, 2_000.0, 10_000.0, 20_000.0]
+    for mean, dispersion, units in quantiles(spark, means, probability):
+        assert units == summed_quantile(mean, dispersion, probability)
+
+
+def test_lumpy_demand_gets_no_more_than_it_needs(spark):
+    cases = [(0.0, 1.0, 0), (20.0, 200.0, 116), (20.0, 210.0, 117), (20.0, 300.0, 114)]
+    cases.append((100.0, 400.0, 484))
+    rows = frame(spark, "mean double, dispersion double", cases)
+    units = demand_quantile(F.col("mean"), F.col("dispersion"), 0.95)
+    assert listed(rows.withColumn("units", units)) == cases
 
 
 def test_no_whole_lot_size_is_cheaper_than_the_economic_one(spark):

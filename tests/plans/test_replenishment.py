@@ -74,6 +74,20 @@ def test_only_a_warehouse_that_runs_short_is_told_to_order(spark, inbox):
     assert ample.recommended_quantity == 0
 
 
+@pytest.mark.parametrize("job", [order_quantity_recommendation, inventory_optimization])
+def test_sales_of_any_year_count_and_a_stray_date_does_not_dilute_them(spark, inbox, job):
+    def advice(year: int) -> tuple:
+        orders = [order(f"O{n}", order_date=f"6/{n % 5 + 1}/{year}") for n in range(140)]
+        orders.append(order("stray", order_date="6/1/1999"))
+        tables = {"raw_products": [product("P1")], "raw_inventory": [stock("I1", "P1", 5)]}
+        source = write_landing(inbox / str(year), raw_orders=orders, **tables)
+        return job(spark, source).first(), run_sql("FROM stg_order_items", source).num_rows
+
+    answer, units = advice(2026)
+    assert answer.daily_demand == (units + 0.5) / 5
+    assert advice(2025) == (answer, units)
+
+
 @pytest.mark.parametrize("job", [order_quantity_recommendation, inventory_optimization])
 def test_each_place_gets_one_usable_answer_whatever_the_rows(spark, messy, empty, job):
     answers = job(spark, messy).toArrow()
