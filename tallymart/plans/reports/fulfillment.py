@@ -1,5 +1,7 @@
 """How orders get to customers: lead times, warehouse performance and where orders stand."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tallymart.operators.frames import literal_rows, union_all
 from tallymart.operators.profiling import count_by
 from tallymart.operators.statistics import MEDIAN, exact_summary
 from tallymart.plans.reports.sales import order_totals
+from tallymart.plans.reports.trading import trading_days
 from tallymart.plans.staging.entities import SHIPMENT_DATES, with_shipment_dates
 from tallymart.plans.staging.load import Staging
 from tallymart.plans.staging.order_lines import unique_orders
@@ -66,22 +69,29 @@ def warehouse_fulfillment(spark: SparkSession, source: str) -> DataFrame:
     return with_warehouse_site(figures).select(warehouse_id, "warehouse_name", *measures)
 
 
-def on_time_fulfillment(spark: SparkSession, source: str, promised_days: int = 7) -> DataFrame:
-    """Show per order week and channel the share of orders delivered within the promised days.
+def on_time_fulfillment(
+    spark: SparkSession, source: str, promised_days: int = 7, as_of: date | None = None
+) -> DataFrame:
+    """Show per order week and channel the share of due orders delivered within the promised days.
 
     The days run from the order date to the delivery of its best shipment. Cancelled orders were
-    promised nothing and don't count. The latest week still has orders that aren't due yet.
+    promised nothing and don't count. An order whose days haven't run out by ``as_of``, by default
+    the last trading day, only counts as not due, even if it has arrived: early arrivals alone would
+    flatter the rate. A week without due orders has no rate.
     """
-    orders = _orders_with_shipment(Staging(spark, source)).where("order_status <> 'CANCELLED'")
-    is_in_time = F.when(
-        F.expr(IS_FULFILLED), F.datediff("delivery_date", "order_date") <= promised_days
-    )
+    staging = Staging(spark, source)
+    as_of = as_of or trading_days(staging.read(t.STG_ORDERS)).agg(F.max("order_date")).first()[0]
+    orders = _orders_with_shipment(staging).where("order_status <> 'CANCELLED'")
+    is_due = F.datediff(F.lit(as_of), "order_date") >= promised_days
+    has_arrived = F.expr(IS_FULFILLED) & (F.col("delivery_date") <= F.lit(as_of))
+    is_in_time = F.when(has_arrived, F.datediff("delivery_date", "order_date") <= promised_days)
     return orders.groupBy(F.trunc("order_date", "week").alias("order_week"), "channel").agg(
         F.count("*").alias("order_count"),
-        F.count_if(is_in_time).alias("on_time_count"),
-        F.count_if(~is_in_time).alias("late_count"),
-        F.count_if(is_in_time.isNull()).alias("unfulfilled_count"),
-        (F.count_if(is_in_time) / F.count("*")).alias("on_time_rate"),
+        F.count_if(is_due & is_in_time).alias("on_time_count"),
+        F.count_if(is_due & ~is_in_time).alias("late_count"),
+        F.count_if(is_due & is_in_time.isNull()).alias("unfulfilled_count"),
+        F.count_if(~is_due).alias("not_due_count"),
+        F.try_divide(F.count_if(is_due & is_in_time), F.count_if(is_due)).alias("on_time_rate"),
     )
 
 

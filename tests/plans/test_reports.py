@@ -52,5 +52,18 @@ def test_delivery_on_the_last_promised_day_is_on_time(spark, inbox):
         ],
     )
     monday = date(2025, 2, 24)
-    rates = on_time_fulfillment(spark, source, promised_days=3)
-    assert listed(rates) == [(monday, "WEB", 4, 1, 1, 2, 0.25)]
+    rates = on_time_fulfillment(spark, source, promised_days=3, as_of=date(2025, 3, 5))
+    assert listed(rates) == [(monday, "WEB", 4, 1, 1, 2, 0, 0.25)]
+
+
+def test_orders_that_are_not_due_on_the_last_trading_day_do_not_lower_the_rate(spark, inbox):
+    orders = [order("due", order_date="3/3/2025"), order("nearly", order_date="3/4/2025")]
+    orders += [order(f"O{number}", order_date="3/10/2025") for number in range(30)]
+    parcel = shipment("S1", "due", shipment_date="3/4/2025")
+    stray = order("stray", order_date="3/1/2100")
+    source = write_landing(inbox, raw_orders=[*orders, stray], raw_shipments=[parcel])
+    assert listed(on_time_fulfillment(spark, source)) == [
+        (date(2025, 3, 3), "WEB", 2, 1, 0, 0, 1, 1.0),
+        (date(2025, 3, 10), "WEB", 30, 0, 0, 0, 30, None),
+        (date(2100, 3, 1), "WEB", 1, 0, 0, 0, 1, None),
+    ]
