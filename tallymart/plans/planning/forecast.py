@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import parse_date
@@ -18,6 +18,15 @@ NETWORK_PRIOR = 200
 # A day counts for at most this multiple of its weekday's median, plus three standard deviations.
 SPIKE_FACTOR = 1.25
 
+# The models that compete for each warehouse. Of two that did equally well, the earlier one wins.
+MODELS = {
+    "recent level, own rhythm": "recent_level * own_share",
+    "mean level, own rhythm": "mean_level * own_share",
+    "recent level, shared rhythm": "recent_level * blended_share",
+    "mean level, shared rhythm": "mean_level * blended_share",
+    "weekday mean": "baseline_count",
+}
+
 
 @dataclass(frozen=True)
 class Horizon:
@@ -38,40 +47,26 @@ DEFAULT_HORIZON = Horizon()
 def forecast_shipments(shipments: DataFrame, horizon: Horizon) -> DataFrame:
     """Per warehouse and forecast day: the actual count, the weekday's mean, and the forecast.
 
-    The forecast is a weekly level times the weekday's share. The level is a moving average that
-    weighs each week by its number, so recent ones count most. Shares lean on the whole network
-    where a warehouse is small, and one-off spikes such as promotions are cut off first. All sums
-    are of whole numbers, so the result doesn't depend on the order of the rows.
+    Each warehouse gets the one of ``MODELS`` that would have erred least in the second half of the
+    learning weeks, forecasting them from the weeks before. Errors are summed as decimals, so the
+    choice doesn't depend on the order of the rows.
     """
-    weeks = horizon.learning_weeks
-    site = Window.partitionBy("warehouse_id")
-    same_weekday = Window.partitionBy("warehouse_id", "weekday")
-    is_learned = F.col("week") <= weeks
-    past_count = F.when(is_learned, F.col("actual_count"))
+    weeks, site = horizon.learning_weeks, Window.partitionBy("warehouse_id")
 
-    median = F.median(past_count).over(same_weekday)
-    ceiling = F.ceil(median * SPIKE_FACTOR + 3 * F.sqrt(median + 1))
-    days = _daily_counts(shipments, horizon).withColumn(
-        "usual_count", F.when(is_learned, F.least("actual_count", ceiling))
-    )
-    figures = {
-        "baseline_count": F.sum(past_count).over(same_weekday) / weeks,
-        "weekday_volume": F.sum("usual_count").over(same_weekday),
-        "volume": F.sum("usual_count").over(site),
-        "level": F.sum(F.expr("usual_count * week")).over(site) / sum(range(1, weeks + 1)),
-    }
-    ahead = days.withColumns(figures).where(~is_learned & (F.col("volume") > 0))
+    def contender(rank: int, model: str) -> Column:
+        error = F.abs(F.expr(f"{model} - actual_count")).cast("decimal(28,6)")
+        tested = F.sum(F.when(F.col("week") <= weeks, error)).over(site)
+        return F.struct(tested.alias("error"), F.lit(rank), F.expr(f"{model} AS forecast"))
 
-    network_share = (F.sum("weekday_volume") / F.sum("volume")).alias("network_share")
-    seven_shares = F.broadcast(ahead.groupBy("weekday").agg(network_share))
-    blended_volume = F.col("weekday_volume") + F.col("network_share") * NETWORK_PRIOR
-    share = blended_volume / (F.col("volume") + NETWORK_PRIOR)
-    return ahead.join(seven_shares, "weekday").select(
+    winner = F.least(*(contender(rank, model) for rank, model in enumerate(MODELS.values())))
+    days = _trials(_daily_counts(shipments, horizon), horizon)
+    ahead = days.withColumn("forecast_count", winner["forecast"])
+    return ahead.where(f"known_weeks = {weeks} AND mean_level > 0").select(
         "warehouse_id",
         F.date_add(F.lit(horizon.first_day), "day").alias("forecast_date"),
         "actual_count",
         "baseline_count",
-        (F.col("level") * share).alias("forecast_count"),
+        "forecast_count",
     )
 
 
@@ -108,6 +103,44 @@ def forecast_accuracy(
     return forecast_errors(forecast_shipments(shipments, horizon))
 
 
+def _trials(days: DataFrame, horizon: Horizon) -> DataFrame:
+    """For each number of ``known_weeks``, the days that follow them with what the models learn.
+
+    A level is a week's shipments; the recent one weighs each week by its number. A share is the
+    weekday's part of them; the blended one leans on the whole network where a warehouse is small.
+    One-off spikes such as promotions are cut off first.
+    """
+    counts = range((horizon.learning_weeks + 1) // 2, horizon.learning_weeks + 1)
+    site = Window.partitionBy("warehouse_id", "known_weeks")
+    same_weekday = Window.partitionBy("warehouse_id", "known_weeks", "weekday")
+    weeks, is_known = F.col("known_weeks"), F.expr("week <= known_weeks")
+    past_count = F.when(is_known, F.col("actual_count"))
+
+    median = F.median(past_count).over(same_weekday)
+    ceiling = F.ceil(median * SPIKE_FACTOR + 3 * F.sqrt(median + 1))
+    trials = days.withColumn("known_weeks", F.explode(F.lit(list(counts)))).withColumn(
+        "usual_count", F.when(is_known, F.least("actual_count", ceiling))
+    )
+    figures = {
+        "baseline_count": F.sum(past_count).over(same_weekday) / weeks,
+        "weekday_volume": F.sum("usual_count").over(same_weekday),
+        "volume": F.sum("usual_count").over(site),
+        "recent_level": F.sum(F.expr("usual_count * week")).over(site) * 2 / (weeks * (weeks + 1)),
+    }
+    is_ahead = (F.col("week") - weeks).between(1, horizon.forecast_weeks)
+    ahead = trials.withColumns(figures).where(is_ahead)
+
+    network_share = F.expr("zeroifnull(try_divide(sum(weekday_volume), sum(volume))) AS network")
+    # Seven rows for each number of known weeks.
+    network = F.broadcast(ahead.groupBy("known_weeks", "weekday").agg(network_share))
+    return ahead.join(network, ["known_weeks", "weekday"]).selectExpr(
+        "*",
+        "volume / known_weeks AS mean_level",
+        "zeroifnull(try_divide(weekday_volume, volume)) AS own_share",
+        f"(weekday_volume + network * {NETWORK_PRIOR}) / (volume + {NETWORK_PRIOR}) blended_share",
+    )
+
+
 def _daily_counts(shipments: DataFrame, horizon: Horizon) -> DataFrame:
     """One row per warehouse and day of the horizon, also for days without shipments.
 

@@ -2,6 +2,7 @@ from collections import Counter
 from datetime import date, timedelta
 from math import isfinite
 
+import numpy as np
 import pytest
 
 from tallymart.plans.planning.forecast import demand_forecast, forecast_accuracy
@@ -28,6 +29,27 @@ def test_the_forecast_holds_up_against_the_weekday_mean_on_held_out_days(spark,
     assert overall.forecast_error <= 1.2 * overall.baseline_error
 
 
+@pytest.mark.parametrize("seed", range(2))
+@pytest.mark.parametrize(
+    "rhythms",
+    [
+        {"weekdays": [20] * 5 + [0] * 2, "weekends": [0] * 5 + [10] * 2},
+        {"large": [60] * 7, "closes midweek": [9, 9, 0, 0, 0, 9, 9], "one day": [0] * 6 + [30]},
+    ],
+)
+def test_a_warehouse_keeps_a_rhythm_that_differs_from_the_networks(spark, inbox, rhythms, seed):
+    draw = np.random.default_rng(seed)
+    rows = [
+        row
+        for name, means in rhythms.items()
+        for day in DAYS
+        for row in parcels(name, day, draw.poisson(means[day.weekday()]))
+    ]
+    errors = forecast_accuracy(spark, write_landing(inbox, raw_shipments=rows))
+    overall = errors.where("warehouse_id IS NULL").first()
+    assert overall.forecast_error <= 1.2 * overall.baseline_error
+
+
 def test_actuals_baselines_and_errors_equal_those_counted_in_memory(spark, messy, target):
     demand = bag(defined("dated_shipments", messy), "warehouse_id", "shipment_date")
     active = sorted({name for name, day in demand if name is not None and day in LEARNED})
