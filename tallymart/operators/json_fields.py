@@ -1,5 +1,6 @@
 """Reading the members of JSON objects that may be malformed."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,22 +9,33 @@ from pyspark.sql import functions as F
 from tallymart.operators.frames import with_costly_column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "_end_of_document"
+# Text that no document holds, by accident or on purpose.
+_MARK = uuid.uuid4().hex
+
+# Everything up to the next number that stands outside a string, and that number.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
+_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,}\]])"
 
 
 def with_json_fields(rows: DataFrame, document: str, fields: Sequence[str]) -> DataFrame:
     """Add the top-level members ``fields`` of the JSON text in ``document`` as string columns.
 
-    Names are case-sensitive, and a value that is no string gives its JSON text. A field is null if
-    it is absent, is JSON null, or the text is anything but exactly one well-formed object.
+    Names are case-sensitive, and a value that is no string gives its JSON text, with numbers as
+    they were written. A field is null if it is absent, is JSON null, or the text is anything but
+    exactly one well-formed object.
     """
+    # Spark would round numbers through a double, so they are parsed as marked strings.
+    quoted = F.regexp_replace(document, _UP_TO_NUMBER + _NUMBER, f'$1"{_MARK}<$2>{_MARK}"')
     # Spark stops reading after the first value and would accept anything behind it. Parsed as an
-    # array that ends in a marker, the text only counts if the marker comes out second.
-    wrapped = F.concat(F.lit("["), document, F.lit(f',{{"{_END}":true}}]'))
-    members = ", ".join(f"`{name}`: string" for name in (*fields, _END))
+    # array that ends in the mark, the text only counts if the mark comes out second.
+    wrapped = F.concat(F.lit("["), quoted, F.lit(f',{{"{_MARK}":true}}]'))
+    members = ", ".join(f"`{name}`: string" for name in (*fields, _MARK))
     parsed = F.from_json(wrapped, f"array<struct<{members}>>", _STRICT)
-    values = {
-        name: F.expr(f"if(get(_parsed, 1).{_END} IS NULL, NULL, get(_parsed, 0).`{name}`)")
-        for name in fields
-    }
+
+    def value(name: str) -> str:
+        unmarked = f"""replace(replace(get(_parsed, 0).`{name}`, '"{_MARK}<'), '>{_MARK}"')"""
+        bare = f"replace(replace({unmarked}, '{_MARK}<'), '>{_MARK}')"
+        return f"if(get(_parsed, 1).`{_MARK}` IS NULL, NULL, {bare})"
+
+    values = {name: F.expr(value(name)) for name in fields}
     return with_costly_column(rows, "_parsed", parsed).withColumns(values).drop("_parsed")
