@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.joins import lookup, null_safe_join
+from tallymart.operators.frames import union_all
+from tallymart.operators.joins import null_safe_join, sift
 from tallymart.operators.ranking import greatest_per_key
 
 # The DELETE half of an update only carries the old values; the INSERT half says what happens.
@@ -18,9 +19,12 @@ def deciding_changes(changes: DataFrame, key: str) -> DataFrame:
 
 
 def apply_changes(rows: DataFrame, deciding: DataFrame, key: str) -> DataFrame:
-    """``rows`` after one change per key: an INSERT leaves exactly its row, a DELETE none."""
-    untouched = lookup(rows, deciding.select(key), key, "left_anti")
-    return untouched.union(deciding.where("change_type = 'INSERT'").select(*rows.columns))
+    """``rows`` after one change per key: an INSERT leaves exactly its row, a DELETE none.
+
+    A column that the changes lack is null in their rows.
+    """
+    untouched = sift(rows, deciding.select(key), [key], "left_anti")
+    return union_all([untouched, deciding.where("change_type = 'INSERT'")]).select(*rows.columns)
 
 
 def net_changes(changes: DataFrame, key: str, values: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda done, part: done.unionByName(part, allowMissingColumns=True), parts)
 
 
-def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+def stack(label: str, parts: Mapping[str | int, DataFrame]) -> DataFrame:
     """All rows of all parts, with each part's name in a first column called ``label``."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
 

@@ -3,9 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.joins import restrict, unmatched
-from tallymart.runtime import fits_broadcast, materialize
-
 # Each figure of a key census: what is summed, and over which key values.
 _CENSUS = {
     "row_count": ("holders", "true"),
@@ -33,18 +30,6 @@ def key_census(keys: DataFrame, references: DataFrame | None = None) -> DataFram
     )
 
 
-def orphans(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is null or occurs nowhere in ``parent``, which few are expected to be.
-
-    With a large parent the stray keys are found first, so that few whole rows are shuffled.
-    """
-    if fits_broadcast(parent):
-        return unmatched(rows, parent, key)
-    counts = _count_per_key(parent.select(key), rows.select(key))
-    strays = counts.where("key IS NULL OR holders = 0").select(F.col("key").alias(key))
-    return restrict(rows, materialize(strays), match_nulls=True)
-
-
 def fingerprints(rows: DataFrame, by: str) -> DataFrame:
     """Per value of ``by``, row_count and a checksum of the other columns that ignores row order."""
     # The hash skips nulls, so without the flags a value could move to a neighbouring column.

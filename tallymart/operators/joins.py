@@ -1,8 +1,8 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle and
-nothing after it reuses the partitioning. A join against an aggregate, the usual case here, doesn't
-qualify, so these joins spread hot keys themselves.
+nothing after it reuses the partitioning. ``lookup`` keeps such reuse possible and spreads hot keys
+itself, for which it first scans the keys. ``sift`` gives up the reuse and needs no such scan.
 """
 
 from collections.abc import Sequence
@@ -20,9 +20,6 @@ MAX_BUCKETS = 2**17
 HOT_TASK_SHARE = 0.5
 PIECE_TASK_SHARE = 0.25
 
-# A Bloom filter of 8 MiB, which lets one row in twenty through by mistake at ten million keys.
-FILTER_WORDS = 2**20
-
 
 def lookup(
     rows: DataFrame,
@@ -33,6 +30,7 @@ def lookup(
     where: Column | None = None,
     match_nulls: bool = False,
     keys_from: DataFrame | None = None,
+    is_even: bool = False,
 ) -> DataFrame:
     """Join ``rows``, however skewed, to a ``table`` with one or a few rows per key.
 
@@ -45,6 +43,7 @@ def lookup(
         where: a further join condition. The sides must share no column name outside ``on``.
         match_nulls: whether a null key matches a null key.
         keys_from: rows with the same keys that are cheaper to scan for the hot ones.
+        is_even: that no key can be hot, so that none is looked for.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
@@ -52,7 +51,7 @@ def lookup(
     if fits_broadcast(rows):
         wanted = F.broadcast(rows.select(*keys).distinct())
         table = _join(table, wanted, keys, "left_semi", match_nulls)
-    if pieces := _pieces_per_key(rows if keys_from is None else keys_from, keys):
+    if not is_even and (pieces := _pieces_per_key(rows if keys_from is None else keys_from, keys)):
         # Unlike a hash of the row, its input partition separates identical rows. Unlike a random
         # number, it is the same when a lost task runs again.
         rows = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {pieces}"))
@@ -61,20 +60,34 @@ def lookup(
     return _join(rows, table.hint("merge"), keys, how, match_nulls, where).drop("_salt")
 
 
-def restrict(rows: DataFrame, keys: DataFrame, match_nulls: bool = False) -> DataFrame:
-    """The rows that match one of the distinct rows of ``keys``, which most are expected not to.
+def sift(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str,
+    *,
+    where: Column | None = None,
+    match_nulls: bool = False,
+) -> DataFrame:
+    """Like ``lookup``, but ``rows`` are read only once, and adaptive execution splits hot keys.
 
-    Keys that are too many to broadcast still keep nearly all other rows out of the shuffle.
+    Joining on a hash as well gives the join a partitioning that no neighbouring step shares.
     """
-    candidates = rows if fits_broadcast(keys) else split_by_bloom_filter(rows, keys)[0]
-    return lookup(
-        candidates, keys, keys.columns, "left_semi", match_nulls=match_nulls, keys_from=rows
-    )
+    if fits_broadcast(table):
+        return _join(rows, F.broadcast(table), on, how, match_nulls, where)
+    route = F.xxhash64(F.lit(how), *(F.col(key).cast("string") for key in on))
+    rows, table = rows.withColumn("_route", route), table.withColumn("_route", route).hint("merge")
+    return _join(rows, table, ["_route", *on], how, match_nulls, where).drop("_route")
+
+
+def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of the distinct rows of ``keys``."""
+    return sift(rows, keys, keys.columns, "left_semi")
 
 
 def unmatched(rows: DataFrame, other: DataFrame, on: str) -> DataFrame:
     """The rows whose key is null or occurs nowhere in ``other``."""
-    return lookup(rows, other.select(on).distinct(), on, "left_anti")
+    return sift(rows, other.select(on).distinct(), [on], "left_anti")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -82,19 +95,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return _join(left, right, on, how, match_nulls=True)
 
 
-def split_by_bloom_filter(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that may match one of ``keys``, and those that can't, without shuffling either.
-
-    However many keys there are, at most FILTER_WORDS rows are broadcast.
-    """
-    key_hash = f"xxhash64({quoted(keys.columns)})"
-    word = f"pmod({key_hash}, {FILTER_WORDS})"
-    bits = " | ".join(f"shiftleft(1L, int(({key_hash} >> {shift}) & 63))" for shift in (40, 48, 56))
-    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    bloom, has_bits = F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
-    return rows.join(bloom, has_bits, "left_semi"), rows.join(bloom, has_bits, "left_anti")
-
-
 def _join(
     left: DataFrame,
     right: DataFrame,

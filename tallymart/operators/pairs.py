@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.operators.joins import lookup
+from tallymart.runtime import materialize
 
 COPIES_PER_CHUNK = 100_000
 ROWS_PER_BLOCK = 250
@@ -18,11 +19,12 @@ def join_repeats(
 
     Equal rows of ``other`` are joined once, and multiplied after ``where`` has filtered the result.
     """
-    counted = other.groupBy(*other.columns).agg(F.count("*").alias("_copies"))
+    counted = materialize(other.groupBy(*other.columns).agg(F.count("*").alias("_copies")))
     joined = lookup(rows, counted, on, how)
     if where is not None:
         joined = joined.where(where)
-    return _repeat(joined.fillna({"_copies": 1}))
+    has_many = not counted.where(f"_copies > {COPIES_PER_CHUNK}").isEmpty()
+    return _repeat(joined.fillna({"_copies": 1}), share_out=has_many)
 
 
 def join_where_less(
@@ -44,13 +46,14 @@ def join_where_less(
     return pairs.select(*left.columns, *right.drop(*on).columns)
 
 
-def _repeat(rows: DataFrame) -> DataFrame:
-    """Each row ``_copies`` times, a large number being shared between tasks in chunks."""
+def _repeat(rows: DataFrame, share_out: bool) -> DataFrame:
+    """Each row ``_copies`` times, in chunks that can be shared out between tasks."""
     starts = F.expr(f"explode(sequence(0, _copies - 1, {COPIES_PER_CHUNK}))")
     copies = F.expr(f"explode(sequence(1, least(_copies - _start, {COPIES_PER_CHUNK})))")
-    # Chunks are tiny until expanded, so adaptive execution would merge them if it were left to it.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    chunks = rows.withColumn("_start", starts).repartition(tasks)
+    chunks = rows.withColumn("_start", starts)
+    if share_out:
+        # Chunks are tiny until expanded, so adaptive execution would merge them if left to it.
+        chunks = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     return chunks.withColumn("_copy", copies).drop("_copies", "_start", "_copy")
 
 

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.frames import union_all
-from tallymart.operators.joins import lookup, restrict, split_by_bloom_filter
-from tallymart.runtime import fits_broadcast
+from tallymart.operators.joins import sift
 
 # Patches are numbered from 1 in ``_patch``. A row that ``_replaces`` hides the rows of its key in
 # the table and in earlier patches. One that is ``_deleted`` does nothing else.
@@ -33,25 +32,9 @@ def replacing(keys: DataFrame, rows: DataFrame) -> DataFrame:
     return union_all([inserting(rows), upserting(keys, delete_if="true")])
 
 
-def live_rows(
-    written: DataFrame, patches: DataFrame, key: Sequence[str], among: DataFrame | None = None
-) -> DataFrame:
-    """Of all rows ``written`` to a table and its ``patches``, those that no later patch hides.
-
-    With ``among``, only those that match one of its distinct rows.
-    """
+def live_rows(written: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of the rows ``written`` to a table and its ``patches``, those that no later patch hides."""
     replaced = patches.where("_replaces").selectExpr(*key, "_patch AS _replaced_in")
     is_older = F.expr("coalesce(_patch, 0) < _replaced_in")
-
-    def unreplaced(rows: DataFrame) -> DataFrame:
-        return lookup(
-            rows, replaced, key, "left_anti", where=is_older, match_nulls=True, keys_from=written
-        )
-
     rows = written.where("_deleted IS NOT TRUE")
-    if among is not None:
-        return unreplaced(restrict(rows, among))
-    if fits_broadcast(replaced):
-        return unreplaced(rows)
-    suspects, untouched = split_by_bloom_filter(rows, replaced.select(*key))
-    return untouched.union(unreplaced(suspects))
+    return sift(rows, replaced, key, "left_anti", where=is_older, match_nulls=True)

@@ -1,15 +1,28 @@
 """Bringing the stored star schema up to date without rebuilding it."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.rules import first_that_holds
-from tallymart.operators.joins import null_safe_join
-from tallymart.plans.incremental.merges import MergedStaging
+from tallymart.operators.frames import union_all
+from tallymart.operators.joins import null_safe_join, restrict
+from tallymart.plans.incremental.merges import Changes, Merge, MergedStaging, excerpt
 from tallymart.plans.incremental.staged import staging_job
-from tallymart.plans.staging.entities import CUSTOMERS, INVENTORY, PRODUCTS, SHIPMENTS
+from tallymart.plans.incremental.tracking import merge_and_track
+from tallymart.plans.staging.entities import (
+    CUSTOMERS,
+    EVENTS,
+    INVENTORY,
+    ORDERS,
+    PRODUCTS,
+    SHIPMENTS,
+    Entity,
+)
 from tallymart.plans.staging.load import stored_catalogue
-from tallymart.plans.staging.order_lines import split_into_lines, unique_orders
+from tallymart.plans.staging.order_lines import picked_numbers, split_into_lines, unique_orders
 from tallymart.plans.star.dimensions import (
     CUSTOMER,
     DEFAULT_CALENDAR,
@@ -19,38 +32,47 @@ from tallymart.plans.star.dimensions import (
     Calendar,
     Dimension,
 )
-from tallymart.plans.star.facts import fact_rows, resolve_keys
+from tallymart.plans.star.facts import fact_rows, without_keys
 from tallymart.plans.star.load import ensure_loaded
 from tallymart.plans.star.reconciliation import reconcile_staged
-from tallymart.runtime import for_each, materialize, side_by_side
+from tallymart.runtime import for_each, side_by_side
 from tallymart.sources import tables as t
 from tallymart.sources.landing import Landing
 from tallymart.sources.warehouse import Warehouse
 
 
-def refresh_star(warehouse: Warehouse) -> None:
-    """Upsert the dimensions, then replace the order lines and fact rows of the changed orders.
+def refresh_star(warehouse: Warehouse, merge: Merge | None = None) -> None:
+    """Upsert the dimensions, and replace the order lines and fact rows of the pending orders.
 
-    The tracking tables are emptied in the version that publishes the new rows, so an order is
-    either still listed or rebuilt, wherever a run stops.
+    The pending lists are emptied in the version that publishes the new rows, so an order is either
+    still listed or rebuilt, wherever a run stops. The staged rows that a ``merge`` just before has
+    read aren't read again.
     """
-    spark = warehouse.spark
+    spark, merge = warehouse.spark, merge or Merge(warehouse, {})
+    for pending in (t.PENDING_ORDERS, t.PENDING_PRODUCTS):
+        merge.focus(warehouse.read(pending))
+    has_orders = t.PENDING_ORDERS in warehouse
+    has_stock = t.PENDING_PRODUCTS in warehouse and not _was_reloaded(warehouse, PRODUCT)
+
+    _, lines, details = side_by_side(
+        spark,
+        lambda: for_each(spark, DIMENSIONS, partial(_catch_up, warehouse)),
+        lambda: _rebuild_lines(merge) if has_orders else t.STG_ORDER_ITEMS.empty(spark),
+        lambda: for_each(spark, (SHIPMENTS, EVENTS) if has_orders else (), merge.after),
+    )
+    if has_orders or has_stock:
+        wanted = union_all([lines, warehouse.read(t.PENDING_PRODUCTS)]).select("product_id")
+        products = excerpt(warehouse, t.DIM_PRODUCT, wanted.distinct())
+        steps = [partial(_rebuild_facts, merge, lines, details, products)] if has_orders else []
+        if has_stock:
+            steps.append(partial(_restock, merge, products))
+        side_by_side(spark, *steps)
+    warehouse.drop(t.PENDING_ORDERS, t.PENDING_PRODUCTS)
 
-    def upsert_dimensions() -> None:
-        for_each(spark, DIMENSIONS, lambda dimension: _catch_up(warehouse, dimension))
 
-    if t.CHANGED_ORDERS in warehouse:
-        changed = warehouse.read(t.CHANGED_ORDERS).select("order_id")
-        _, (lines, orders) = side_by_side(
-            spark, upsert_dimensions, lambda: _rebuild_lines(warehouse, changed)
-        )
-        shipments = warehouse.read(t.STG_SHIPMENTS, among=changed)
-        events = warehouse.read(t.STG_EVENTS, among=changed)
-        facts = fact_rows(warehouse, lines, orders, shipments, events)
-        warehouse.replace_keys(t.FACT_ORDER, changed, facts)
-    else:
-        upsert_dimensions()
-    warehouse.drop(t.CHANGED_ORDERS, t.CHANGED_PRODUCTS)
+def merge_and_refresh(warehouse: Warehouse, changes: Changes) -> None:
+    """Take a batch of changes through both layers."""
+    refresh_star(warehouse, merge_and_track(warehouse, changes))
 
 
 def incremental_star_refresh(
@@ -62,10 +84,9 @@ def incremental_star_refresh(
     """
     job = staging_job(spark, source, ensure_loaded(spark, source, target).root)
     with job.run_pending() as warehouse:
-        changed = warehouse.read(t.CHANGED_ORDERS).selectExpr("order_id", "true AS is_rebuilt")
+        merged = warehouse.snapshot()
         refresh_star(warehouse)
-    marked = null_safe_join(warehouse.read(t.FACT_ORDER), changed, ["order_id"], "left")
-    return resolve_keys(warehouse, marked.fillna({"is_rebuilt": False}))
+    return without_keys(warehouse.read_marked(t.FACT_ORDER, "is_rebuilt", since=merged))
 
 
 def refreshed_reconciliation(
@@ -96,35 +117,59 @@ def merge_dim_warehouse(spark: SparkSession, source: str, target: str | None = N
     return merged.withColumn("is_new", F.col("merge_action") == "INSERTED").drop("merge_action")
 
 
+def _was_reloaded(warehouse: Warehouse, dimension: Dimension) -> bool:
+    since = warehouse.changed_in(dimension.table)
+    return any(warehouse.loaded_in(table) > since for table in dimension.inputs)
+
+
 def _catch_up(warehouse: Warehouse, dimension: Dimension) -> None:
-    """Upsert the members that may have changed since the dimension was last written.
+    """Add the members that may have come since the dimension was last written.
 
-    That is all of them if an input was reloaded, the only way in which customers change. Otherwise
-    it is the stock figures of the tracked products, and the warehouses that applied changes name.
+    All are upserted if an input was reloaded, the only way in which customers and products come.
+    Warehouses also come with the changes that name them.
     """
     since = warehouse.changed_in(dimension.table)
-    if any(warehouse.loaded_in(table) > since for table in dimension.inputs):
+    if _was_reloaded(warehouse, dimension):
         dimension.upsert(warehouse, dimension.members(warehouse))
-    elif dimension is PRODUCT and t.CHANGED_PRODUCTS in warehouse:
-        changed = warehouse.read(t.CHANGED_PRODUCTS).select("product_id")
-        products = t.STG_PRODUCTS.conform(warehouse.read(t.DIM_PRODUCT, among=changed))
-        inventory = warehouse.read(t.STG_INVENTORY, among=changed)
-        dimension.upsert(warehouse, dimension.derive(products, inventory), among=changed)
     elif dimension is WAREHOUSE and max(map(warehouse.changed_in, dimension.inputs)) > since:
         is_recent = f"change_type = 'INSERT' AND applied_in > {since}"
-        inputs = [warehouse.read(each.ledger).where(is_recent) for each in (SHIPMENTS, INVENTORY)]
-        dimension.upsert(warehouse, dimension.derive(*inputs))
+        ledgers = (warehouse.read_versions(entity.ledger) for entity in (SHIPMENTS, INVENTORY))
+        dimension.upsert(warehouse, dimension.derive(*(rows.where(is_recent) for rows in ledgers)))
+
+
+def _restock(merge: Merge, products: DataFrame) -> None:
+    """Renew the stock figures of the pending products, whose stored rows are among ``products``."""
+    stored = restrict(products, merge.warehouse.read(t.PENDING_PRODUCTS).select("product_id"))
+    members = PRODUCT.derive(t.STG_PRODUCTS.conform(stored), merge.after(INVENTORY))
+    PRODUCT.update(merge.warehouse, members, stored)
 
 
-def _rebuild_lines(warehouse: Warehouse, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Replace the changed orders' lines; return the new lines and the staged rows behind them."""
-    # Left as scanned, the few rows would be written as one tiny file per partition of the table.
-    staged = warehouse.read(t.STG_ORDERS, among=changed).hint("rebalance")
+def _rebuild_lines(merge: Merge) -> DataFrame:
+    """Replace the pending orders' lines, and return the new ones."""
+    warehouse = merge.warehouse
     orders, catalogue = side_by_side(
-        warehouse.spark, lambda: materialize(staged), lambda: stored_catalogue(warehouse)
+        warehouse.spark, lambda: merge.after(ORDERS), lambda: stored_catalogue(warehouse)
     )
-    lines = split_into_lines(unique_orders(orders), catalogue)
-    return warehouse.replace_keys(t.STG_ORDER_ITEMS, changed, lines), orders
+    picked = excerpt(warehouse, t.CATALOGUE, picked_numbers(orders, catalogue))
+    lines = split_into_lines(unique_orders(orders), catalogue._replace(products=picked))
+    return warehouse.replace_keys(t.STG_ORDER_ITEMS, _pending_orders(warehouse), lines)
+
+
+def _rebuild_facts(
+    merge: Merge, lines: DataFrame, details: Mapping[Entity, DataFrame], products: DataFrame
+) -> None:
+    warehouse, orders = merge.warehouse, merge.after(ORDERS)
+    members = {
+        CUSTOMER: warehouse.read(t.DIM_CUSTOMER, among=orders.select("customer_id").distinct()),
+        PRODUCT: products,
+        WAREHOUSE: warehouse.read(t.DIM_WAREHOUSE),
+    }
+    facts = fact_rows(members, lines, orders, details[SHIPMENTS], details[EVENTS])
+    warehouse.replace_keys(t.FACT_ORDER, _pending_orders(warehouse), facts)
+
+
+def _pending_orders(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(t.PENDING_ORDERS).select("order_id")
 
 
 def _merge_dimension(

@@ -3,19 +3,24 @@
 Each entity has a ledger of the changes applied to it. A change only takes effect if it is later
 than all the ledger holds for its id, so changes may come twice, late or in any order: an old one
 never overrides a newer one or revives a deleted row, and merging a batch again does nothing.
+
+A batch reads each staged table at most once, and only the rows of the orders and products it
+touches. What those rows are after the merge is derived from that slice, not read back.
 """
 
 from collections.abc import Iterable, Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.changes import TAKES_EFFECT, apply_changes, deciding_changes
 from tallymart.operators.frames import union_all
-from tallymart.operators.joins import lookup
+from tallymart.operators.joins import lookup, restrict
+from tallymart.operators.ranking import greatest_per_key
 from tallymart.plans.staging.entities import ORDERS, SHIPMENTS, Entity, flag_shipments
 from tallymart.plans.staging.load import Staging
-from tallymart.runtime import for_each, materialize
+from tallymart.runtime import fits_broadcast, for_each, materialize
 from tallymart.sources import tables as t
 from tallymart.sources.landing import Landing
 from tallymart.sources.warehouse import Warehouse
@@ -54,60 +59,132 @@ def invalid_as_deletes(changes: DataFrame) -> DataFrame:
     )
 
 
-def merge_changes(warehouse: Warehouse, changes: Changes) -> dict[Entity, DataFrame]:
-    """Apply changes to the staged tables, and return those that took effect, one per id.
+class Merge:
+    """A batch of changes on its way into the staged tables, and the staged rows around it.
 
-    A change that breaks a staging rule is ignored, even a delete. Shipments come last, because
-    their verdicts depend on the merged orders.
+    Call ``apply``, and ``focus`` on the orders or products of interest, in any order. Then
+    ``judge_shipments`` finishes the merge, and ``before`` and ``after`` give the rows in focus.
     """
-    spark = warehouse.spark
 
-    def merge(entity: Entity) -> DataFrame:
-        decided = _record_decisions(warehouse, entity, changes[entity])
+    def __init__(self, warehouse: Warehouse, changes: Changes):
+        self.warehouse, self.changes = warehouse, changes
+        # The changes that took effect, one per id.
+        self.applied: dict[Entity, DataFrame] = {}
+        self._stored = warehouse.snapshot()
+        merged_before = [entity for entity in changes if entity.ledger in warehouse]
+        self._latest = for_each(warehouse.spark, merged_before, self._read_ledger)
+        self._focus: dict[str, DataFrame] = {}
+        self._slices: dict[Entity, DataFrame] = {}
+        self._judged: DataFrame | None = None
+
+    @property
+    def affects_verdicts(self) -> bool:
+        """Whether there are shipments to store, or stored ones whose order may have changed."""
+        has_shipments = t.STG_SHIPMENTS in self.warehouse
+        return has_shipments and (SHIPMENTS in self.changes or ORDERS in self.changes)
+
+    def aimed_at(self, entity: Entity) -> DataFrame:
+        """Key and parent, before the merge, of the staged rows whose id some change names."""
+        return self._shipments_aimed_at if entity is SHIPMENTS else self._locate(entity)
+
+    def apply(self, entity: Entity) -> None:
+        """Record each id's deciding change and, but for shipments, store its effect.
+
+        A change that breaks a staging rule is ignored, even a delete.
+        """
+        deciding = deciding_changes(self.changes[entity].where("broken_rule IS NULL"), entity.id)
+        if entity in self._latest:
+            latest = self._latest[entity].selectExpr(entity.id, "change_id AS _applied")
+            deciding = deciding.join(latest.hint("merge"), entity.id, "left")
+            deciding = deciding.where("_applied IS NULL OR change_id > _applied")
+        stamped = deciding.withColumn("applied_in", F.lit(self.warehouse.next_version))
+        self.applied[entity] = applied = self.warehouse.upsert(entity.ledger, stamped)
         if entity is not SHIPMENTS:
-            warehouse.upsert(entity.staged, decided, delete_if="change_type = 'DELETE'")
-        return decided
+            self.warehouse.upsert(entity.staged, applied, delete_if="change_type = 'DELETE'")
+
+    def focus(self, parents: DataFrame) -> None:
+        """Name distinct, stored order or product ids; they must include all that get new rows."""
+        self._focus[parents.columns[0]] = parents.select(parents.columns[0])
+
+    def before(self, entity: Entity) -> DataFrame:
+        """The staged rows in focus as they were before the merge."""
+        if entity not in self._slices:
+            self._slices[entity] = excerpt(self._stored, entity.staged, self._focus[entity.parent])
+        return self._slices[entity]
+
+    def after(self, entity: Entity) -> DataFrame:
+        """The staged rows in focus as the merge leaves them."""
+        if entity is SHIPMENTS:
+            return self.before(entity) if self._judged is None else self._judged
+        return self._with_changes(entity, self.before(entity))
+
+    def judge_shipments(self) -> None:
+        """Store the changed shipments, and those others whose verdict a changed order overturns."""
+        if not self.affects_verdicts:
+            return
+        table = t.STG_SHIPMENTS
+        stored = for_each(self.warehouse.spark, (SHIPMENTS, ORDERS), self.before)[SHIPMENTS]
+        merged = self._with_changes(SHIPMENTS, stored).withColumnRenamed("is_valid", "_was_valid")
+        judged = materialize(flag_shipments(merged, self.after(ORDERS)))
+        outdated = written = judged.where("NOT (is_valid <=> _was_valid)")
+        if SHIPMENTS in self.applied:
+            changed_ids = self.applied[SHIPMENTS].select("shipment_id")
+            outdated = union_all([written, restrict(self._shipments_aimed_at, changed_ids)])
+        self.warehouse.replace_keys(table, outdated.select(*table.key).distinct(), written)
+        self._judged = table.conform(judged)
+
+    @cached_property
+    def _shipments_aimed_at(self) -> DataFrame:
+        return materialize(self._locate(SHIPMENTS))
+
+    def _locate(self, entity: Entity) -> DataFrame:
+        table = entity.locator if entity.locator in self._stored else entity.staged
+        rows = entity.locator.conform(self._stored.read(table, among=self._named_ids(entity)))
+        if entity not in self._latest:
+            return rows
+        return apply_changes(rows, self._latest[entity], entity.id)
+
+    def _read_ledger(self, entity: Entity) -> DataFrame:
+        entries = self._stored.read_versions(entity.ledger, among=self._named_ids(entity))
+        return materialize(greatest_per_key(entries, entity.id, "change_id"))
+
+    def _named_ids(self, entity: Entity) -> DataFrame:
+        return self.changes[entity].select(entity.id).distinct()
+
+    def _with_changes(self, entity: Entity, rows: DataFrame) -> DataFrame:
+        if entity not in self.applied:
+            return rows
+        return apply_changes(rows, self.applied[entity], entity.id)
+
+
+def excerpt(warehouse: Warehouse, table: t.Table, keys: DataFrame) -> DataFrame:
+    """The stored rows of some distinct keys, read once however often they are used."""
+    rows = warehouse.read(table, among=keys)
+    # Left as scanned, the few rows would be written as one tiny file per partition of the table.
+    return materialize(rows if fits_broadcast(rows) else rows.hint("rebalance"))
 
-    applied = for_each(spark, changes, merge)
-    if SHIPMENTS in applied or (ORDERS in applied and t.STG_SHIPMENTS in warehouse):
-        shipments, orders = (
-            applied[entity] if entity in applied else entity.ledger.empty(spark)
-            for entity in (SHIPMENTS, ORDERS)
-        )
-        _merge_shipments(warehouse, shipments, orders.select("order_id"))
-    return applied
+
+def merge_changes(warehouse: Warehouse, changes: Changes) -> None:
+    """Apply changes to the staged tables. Shipments are judged by the merged orders."""
+    merge = Merge(warehouse, changes)
+    for_each(warehouse.spark, changes, merge.apply)
+    if merge.affects_verdicts:
+        named = (merge.applied[entity] for entity in (ORDERS, SHIPMENTS) if entity in changes)
+        merge.focus(materialize(union_all(named).select("order_id").distinct()))
+        merge.judge_shipments()
+
+
+def ensure_locators(warehouse: Warehouse, entities: Iterable[Entity]) -> None:
+    """Store the locators that spare every later batch a scan of these entities' staged tables."""
+
+    def store(entity: Entity) -> None:
+        if entity.parent != entity.id and entity.locator not in warehouse:
+            warehouse.write(entity.locator, warehouse.read(entity.staged))
+
+    for_each(warehouse.spark, entities, store)
 
 
 def with_applied_version(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """A staged table with ``applied_in``, the version whose merge wrote the row, or null."""
-    merged = warehouse.read(entity.ledger).groupBy(entity.id)
-    versions = merged.agg(F.max("applied_in").alias("applied_in"))
+    versions = warehouse.read(entity.ledger).select(entity.id, "applied_in")
     return lookup(warehouse.read(entity.staged), versions, entity.id)
-
-
-def _record_decisions(warehouse: Warehouse, entity: Entity, changes: DataFrame) -> DataFrame:
-    """Add to the ledger each id's deciding change, unless a later one is there already."""
-    deciding = deciding_changes(changes.where("broken_rule IS NULL"), entity.id)
-    if entity.ledger in warehouse:
-        earlier = warehouse.read(entity.ledger, among=changes.select(entity.id).distinct())
-        latest = earlier.groupBy(entity.id).agg(F.max("change_id").alias("_applied"))
-        deciding = deciding.join(latest.hint("merge"), entity.id, "left")
-        deciding = deciding.where("_applied IS NULL OR change_id > _applied")
-    stamped = deciding.withColumn("applied_in", F.lit(warehouse.next_version))
-    return warehouse.append(entity.ledger, stamped)
-
-
-def _merge_shipments(warehouse: Warehouse, decided: DataFrame, changed_orders: DataFrame) -> None:
-    """Replace the decided shipments, and those others whose verdict a changed order overturns."""
-    table = t.STG_SHIPMENTS
-    decided_ids = decided.select("shipment_id")
-    arriving = decided.where("change_type = 'INSERT'")
-    of_changed_orders = warehouse.read(table, among=changed_orders)
-    staying = lookup(of_changed_orders, decided_ids, "shipment_id", "left_anti")
-    candidates = union_all([arriving, staying.withColumnRenamed("is_valid", "_was_valid")])
-
-    order_ids = changed_orders.union(arriving.select("order_id")).distinct()
-    judged = flag_shipments(candidates, warehouse.read(t.STG_ORDERS, among=order_ids))
-    written = materialize(table.conform(judged.where("NOT (is_valid <=> _was_valid)")))
-    outdated = union_all([warehouse.read(table, among=decided_ids), written])
-    warehouse.replace_keys(table, outdated.select(*table.key).distinct(), written)

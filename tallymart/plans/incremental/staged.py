@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.frames import stack, union_all
 from tallymart.operators.ranking import greatest_per_key
-from tallymart.plans.incremental.merges import invalid_as_deletes, merge_changes, read_changes
+from tallymart.plans.incremental.merges import (
+    ensure_locators,
+    invalid_as_deletes,
+    merge_changes,
+    read_changes,
+)
 from tallymart.plans.incremental.tracking import merge_and_track
 from tallymart.plans.staging.entities import (
     EVENTS,
@@ -27,7 +32,9 @@ from tallymart.streaming.runner import ChangeJob
 
 def staging_job(spark: SparkSession, source: str, target: str | None = None) -> ChangeJob:
     """The job that merges the four logs into the staged tables, on demand or on a schedule."""
-    warehouse = ensure_staged(spark, source, target, [each.staged for each in LOGGED_ENTITIES])
+    tables = [entity.staged for entity in LOGGED_ENTITIES]
+    with ensure_staged(spark, source, target, tables) as warehouse:
+        ensure_locators(warehouse, LOGGED_ENTITIES)
     landing = Landing(spark, source)
     return ChangeJob("staging", landing, warehouse.root, LOGGED_ENTITIES, [merge_and_track])
 
@@ -38,7 +45,7 @@ def incremental_staging_merge(
     """Apply all pending changes of the four logs, and count what happened to each staged table.
 
     The run shares its place in the logs with the scheduled job, and only moves it on once the
-    merged tables and the tracking tables have been published.
+    merged tables and the tracking tables, pending_orders and pending_products, have been published.
     """
     job = staging_job(spark, source, target)
     before = Warehouse(spark, job.target)
@@ -89,7 +96,7 @@ def _merge_logs(
 
 def _merge_counts(before: Warehouse, after: Warehouse, entity: Entity) -> DataFrame:
     """Three rows that each hold some of the table's figures. Only changed ids are compared."""
-    applied = after.read(entity.ledger).where(F.col("applied_in") > before.version)
+    applied = after.read_versions(entity.ledger).where(F.col("applied_in") > before.version)
     decided = greatest_per_key(applied.select(entity.id, "change_id", "change_type"), entity.id)
     known = before.read(entity.staged, among=decided.select(entity.id))
     known = known.selectExpr(entity.id, "true AS known").distinct()

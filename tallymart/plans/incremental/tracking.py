@@ -1,10 +1,16 @@
-"""Which orders and products a set of changes touches, so that only those need to be rebuilt."""
+"""Which orders and products a set of changes touches, so that only those need to be rebuilt.
+
+Every change counts, whether it is valid or not.
+"""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.operators.frames import union_all
-from tallymart.plans.incremental.merges import Changes, MergedStaging, merge_changes, read_changes
+from tallymart.plans.incremental.merges import Changes, Merge, MergedStaging, read_changes
 from tallymart.plans.staging.entities import EVENTS, INVENTORY, ORDERS, SHIPMENTS, Entity
 from tallymart.plans.staging.load import Staging
 from tallymart.runtime import materialize, side_by_side
@@ -13,83 +19,107 @@ from tallymart.sources.warehouse import Warehouse
 
 ORDER_FLAGS = {ORDERS: "by_order", SHIPMENTS: "by_shipment", EVENTS: "by_event"}
 
+# Gives the staged rows of an entity whose id some change names.
+AimedAt = Callable[[Entity], DataFrame]
 
-def touched(
-    before: Staging | Warehouse, entity: Entity, changes: DataFrame, column: str
-) -> DataFrame:
-    """The non-null values of ``column`` in the changes and in the staged rows they aim at.
-
-    Both count, because a change that moves a row affects the old parent as well as the new one.
-    """
-    aimed_at = before.read(entity.staged, among=changes.select(entity.id).distinct())
-    return changes.select(column).union(aimed_at.select(column)).dropna()
 
+def touched(entity: Entity, changes: Changes, aimed_at: AimedAt) -> DataFrame:
+    """The orders or products that an entity's changes name, or the staged rows they aim at.
 
-def track_orders(warehouse: Warehouse, before: Staging | Warehouse, changes: Changes) -> DataFrame:
-    """Overwrite the table of changed orders. Every change counts, whether it is valid or not.
-
-    Orders that no refresh of the star has consumed yet stay listed.
+    Both count, because a change that moves a row affects the old parent as well as the new one.
     """
-    flagged = [
-        touched(before, entity, changes[entity], "order_id").withColumn(flag, F.lit(True))
-        for entity, flag in ORDER_FLAGS.items()
-        if entity in changes and entity is not ORDERS
-    ]
-    if ORDERS in changes:
-        flagged.append(changes[ORDERS].selectExpr("order_id", "true AS by_order").dropna())
-    orders = union_all([warehouse.read(t.CHANGED_ORDERS), *flagged]).groupBy("order_id")
-    flags = [F.expr(f"bool_or({flag} IS TRUE) AS {flag}") for flag in ORDER_FLAGS.values()]
-    return warehouse.write(t.CHANGED_ORDERS, orders.agg(*flags))
+    named = changes[entity].select(entity.parent)
+    if entity.parent != entity.id:
+        named = named.union(aimed_at(entity).select(entity.parent))
+    return named.dropna()
 
 
-def track_products(
-    warehouse: Warehouse, before: Staging | Warehouse, after: Staging | Warehouse, changes: Changes
-) -> DataFrame:
-    """Overwrite the table of changed products, with their total stock before and after.
+def merge_and_track(warehouse: Warehouse, changes: Changes) -> Merge:
+    """Apply changes to the staged tables and note what the star schema has to catch up on.
 
-    Products that no refresh has consumed yet stay listed and keep their earlier stock_before.
+    Orders and products stay pending until a refresh consumes them, and are in the merge's focus. A
+    product keeps the stock_before that it had when it became pending.
     """
-    pending = warehouse.read(t.CHANGED_PRODUCTS)
-    named = touched(before, INVENTORY, changes[INVENTORY], "product_id")
-    products = materialize(named.union(pending.select("product_id")).distinct())
-    parts = [
-        products,
-        pending.selectExpr("product_id", "stock_before AS earlier"),
-        before.read(t.STG_INVENTORY, products).selectExpr("product_id", "stock_quantity AS before"),
-        after.read(t.STG_INVENTORY, products).selectExpr("product_id", "stock_quantity AS after"),
-    ]
-    stock = [
-        F.expr("coalesce(max(earlier), sum(before), 0) AS stock_before"),
-        F.expr("coalesce(sum(after), 0) AS stock_after"),
-    ]
-    return warehouse.write(t.CHANGED_PRODUCTS, union_all(parts).groupBy("product_id").agg(*stock))
+    merge, spark = Merge(warehouse, changes), warehouse.spark
 
+    def track_orders() -> None:
+        orders = _flag_orders(changes, merge.aimed_at, warehouse.read(t.PENDING_ORDERS))
+        merge.focus(warehouse.write(t.PENDING_ORDERS, orders))
 
-def merge_and_track(warehouse: Warehouse, changes: Changes) -> None:
-    """Apply changes to the staged tables and note what the star schema has to catch up on."""
-    before = warehouse.snapshot()
-    of_orders = {entity: rows for entity, rows in changes.items() if entity in ORDER_FLAGS}
+    def merge_orders() -> None:
+        if steps := [partial(merge.apply, entity) for entity in ORDER_FLAGS if entity in changes]:
+            side_by_side(spark, track_orders, *steps)
+            merge.judge_shipments()
 
     def merge_inventory() -> None:
-        merge_changes(warehouse, {INVENTORY: changes[INVENTORY]})
-        track_products(warehouse, before, warehouse, changes)
+        if INVENTORY in changes:
+            pending = warehouse.read(t.PENDING_PRODUCTS)
+            named = partial(_name_products, changes, merge.aimed_at, pending)
+            products, _ = side_by_side(spark, named, partial(merge.apply, INVENTORY))
+            merge.focus(products)
+            stock = _total_stock(products, merge.before(INVENTORY), merge.after(INVENTORY), pending)
+            warehouse.write(t.PENDING_PRODUCTS, stock)
 
-    steps = [merge_inventory] if INVENTORY in changes else []
-    if of_orders:
-        steps.append(lambda: merge_changes(warehouse, of_orders))
-        steps.append(lambda: track_orders(warehouse, before, of_orders))
-    side_by_side(warehouse.spark, *steps)
+    side_by_side(spark, merge_orders, merge_inventory)
+    return merge
 
 
 def changed_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Track the orders whose fact rows the order, shipment and event logs can alter."""
+    """Track the orders whose fact rows the order, shipment and event logs can alter.
+
+    The table changed_orders is overwritten. What is pending for the star stays as it is.
+    """
     staging = Staging(spark, source, verdicts=False)
+    changes = read_changes(staging.landing, ORDER_FLAGS)
+    orders = _flag_orders(changes, _searching(staging, changes), t.CHANGED_ORDERS.empty(spark))
     with Warehouse(spark, target) as warehouse:
-        return track_orders(warehouse, staging, read_changes(staging.landing, ORDER_FLAGS))
+        return warehouse.write(t.CHANGED_ORDERS, orders)
 
 
 def changed_products(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Track the products that the inventory log touches, with their stock before and after."""
-    before, after = Staging(spark, source), MergedStaging(spark, source)
+    """Track the products that the inventory log touches, with their stock before and after.
+
+    The table changed_products is overwritten. What is pending for the star stays as it is.
+    """
+    before = Staging(spark, source)
+    after, none = MergedStaging(spark, before.landing), t.CHANGED_PRODUCTS.empty(spark)
+    changes = read_changes(before.landing, [INVENTORY])
+    products = _name_products(changes, _searching(before, changes), none)
+    records = (staging.read(t.STG_INVENTORY, among=products) for staging in (before, after))
     with Warehouse(spark, target) as warehouse:
-        return track_products(warehouse, before, after, read_changes(before.landing, [INVENTORY]))
+        return warehouse.write(t.CHANGED_PRODUCTS, _total_stock(products, *records, none))
+
+
+def _searching(staging: Staging, changes: Changes) -> AimedAt:
+    return lambda entity: staging.read(entity.staged, changes[entity].select(entity.id).distinct())
+
+
+def _flag_orders(changes: Changes, aimed_at: AimedAt, earlier: DataFrame) -> DataFrame:
+    flagged = [
+        touched(entity, changes, aimed_at).withColumn(flag, F.lit(True))
+        for entity, flag in ORDER_FLAGS.items()
+        if entity in changes
+    ]
+    flags = [F.expr(f"bool_or({flag} IS TRUE) AS {flag}") for flag in ORDER_FLAGS.values()]
+    return union_all([earlier, *flagged]).groupBy("order_id").agg(*flags)
+
+
+def _name_products(changes: Changes, aimed_at: AimedAt, earlier: DataFrame) -> DataFrame:
+    named = touched(INVENTORY, changes, aimed_at)
+    return materialize(named.union(earlier.select("product_id")).distinct())
+
+
+def _total_stock(
+    products: DataFrame, before: DataFrame, after: DataFrame, earlier: DataFrame
+) -> DataFrame:
+    parts = [
+        products,
+        earlier.selectExpr("product_id", "stock_before AS earlier"),
+        before.selectExpr("product_id", "stock_quantity AS before"),
+        after.selectExpr("product_id", "stock_quantity AS after"),
+    ]
+    stock = [
+        F.expr("coalesce(max(earlier), sum(before), 0) AS stock_before"),
+        F.expr("coalesce(sum(after), 0) AS stock_after"),
+    ]
+    return union_all(parts).groupBy("product_id").agg(*stock)

@@ -4,18 +4,27 @@ Values are compared as they came, repeated rows all count, and a null id matches
 ``find_`` function is one check; the job of the same name runs it on a landing folder.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import parse_date, parse_timestamp
 from tallymart.functions.text import looks_like_email, normalize_code
-from tallymart.operators.frames import sort_evenly, stack, with_costly_column
-from tallymart.operators.integrity import orphans
+from tallymart.operators.frames import (
+    literal_rows,
+    records,
+    sort_evenly,
+    stack,
+    union_all,
+    with_costly_column,
+)
 from tallymart.operators.joins import unmatched
 from tallymart.operators.pairs import join_repeats
-from tallymart.operators.profiling import row_counts, value_counts
+from tallymart.operators.profiling import value_counts
+from tallymart.plans.quality.suspects import suspects_by_check
 from tallymart.plans.staging.entities import ORDER_STATUSES, with_order_date, with_shipment_dates
-from tallymart.runtime import for_each
+from tallymart.runtime import fits_broadcast, for_each
 from tallymart.sources import tables as t
 from tallymart.sources.landing import Landing
 from tallymart.sources.warehouse import Warehouse
@@ -75,7 +84,10 @@ def find_invalid_emails(landing: Landing) -> DataFrame:
 
 def find_invalid_values(landing: Landing) -> DataFrame:
     """One row per raw row and value rule that it breaks, so an order can appear twice."""
-    return _list_invalid_values({rule: _breaking(landing, rule) for rule in VALUE_RULES})
+    rules_of = defaultdict(list)
+    for rule, (table, _, _) in VALUE_RULES.items():
+        rules_of[table].append(rule)
+    return union_all(_list_breaches(landing.read(table), rules_of[table]) for table in rules_of)
 
 
 def find_malformed_events(landing: Landing) -> DataFrame:
@@ -90,9 +102,16 @@ def find_low_stock(landing: Landing) -> DataFrame:
     return landing.read(t.RAW_INVENTORY).where("stock_quantity <= reorder_level")
 
 
-def find_orphan_rows(landing: Landing) -> DataFrame:
-    """The own and the parent's id of each row without a parent. Any raw parent row counts."""
-    return _list_orphans({table: _orphans_of(landing, table) for table in PARENTS})
+def find_orphan_rows(landing: Landing, by_order: Landing | None = None) -> DataFrame:
+    """The own and the parent's id of each row without a parent. Any raw parent row counts.
+
+    Shipments and events are taken from ``by_order``, if their suspects have been singled out.
+    """
+    found = {
+        table: _orphans_of(by_order if by_order and key == "order_id" else landing, table)
+        for table, (key, _) in PARENTS.items()
+    }
+    return _list_orphans(found)
 
 
 def find_delivery_before_shipment(landing: Landing) -> DataFrame:
@@ -161,14 +180,23 @@ CHECKS = {
 
 
 def anomaly_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Run all checks, store each one's findings as a report of its name, and count them."""
+    """Run all checks, store each one's findings as a report of its name, and count them.
+
+    Unless the orders are few enough to broadcast, the checks that join them share one join.
+    """
     landing = Landing(spark, source)
     landing.parse_events_once()
+    suspects = {} if fits_broadcast(landing.read(t.RAW_ORDERS)) else suspects_by_check(landing)
+
+    def run(name: str) -> int:
+        own, counter = suspects.get(name, landing), Observation()
+        found = find_orphan_rows(landing, own) if name == "orphan_rows" else CHECKS[name](own)
+        warehouse.write_report(name, found.observe(counter, F.count("*").alias("rows")))
+        return counter.get["rows"]
+
     with Warehouse(spark, target) as warehouse:
-        findings = for_each(
-            spark, CHECKS, lambda name: warehouse.write_report(name, CHECKS[name](landing))
-        )
-    return row_counts("check_name", findings).toDF("check_name", "finding_count")
+        counts = for_each(spark, CHECKS, run)
+    return literal_rows(spark, counts.items(), {"check_name": "string", "finding_count": "bigint"})
 
 
 def duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
@@ -192,7 +220,8 @@ def invalid_values(spark: SparkSession, source: str, target: str | None = None)
         return warehouse.write_report(rule.lower(), _breaking(landing, rule))
 
     with Warehouse(spark, target) as warehouse:
-        return _list_invalid_values(for_each(spark, VALUE_RULES, store))
+        offenders = for_each(spark, VALUE_RULES, store)
+    return union_all(_list_breaches(rows, [rule]) for rule, rows in offenders.items())
 
 
 def malformed_events(spark: SparkSession, source: str) -> DataFrame:
@@ -263,25 +292,31 @@ def _breaking(landing: Landing, rule: str) -> DataFrame:
     return landing.read(table).where(condition)
 
 
-def _list_invalid_values(offenders: dict[str, DataFrame]) -> DataFrame:
-    def listed(rule: str) -> DataFrame:
-        table, column, _ = VALUE_RULES[rule]
+def _list_breaches(rows: DataFrame, rules: list[str]) -> DataFrame:
+    """One row for each of a table's value ``rules`` that a row breaks, from a single scan."""
+
+    def breach(rule: str) -> dict[str, Column]:
+        table, column, condition = VALUE_RULES[rule]
         is_text = table.columns[column] == "string"
         as_text, as_number = (column, "NULL") if is_text else ("NULL", column)
-        return offenders[rule].selectExpr(
-            f"{table.first_column} AS record_id",
-            f"CAST({as_text} AS string) AS text_value",
-            f"CAST({as_number} AS decimal(12,2)) AS number_value",
-        )
+        return {
+            "rule_name": F.lit(rule),
+            "record_id": F.col(table.first_column),
+            "text_value": F.expr(f"CAST({as_text} AS string)"),
+            "number_value": F.expr(f"CAST({as_number} AS decimal(12,2))"),
+            "_is_broken": F.expr(condition),
+        }
 
-    return stack("rule_name", {rule: listed(rule) for rule in offenders})
+    offenders = rows.where(" OR ".join(f"({VALUE_RULES[rule][2]})" for rule in rules))
+    breaches = offenders.select(F.inline(records(map(breach, rules))))
+    return breaches.where("_is_broken").drop("_is_broken")
 
 
 def _orphans_of(landing: Landing, table: t.Table) -> DataFrame:
     key, parent = PARENTS[table]
     is_json = table == t.RAW_EVENTS
     rows = landing.events.select(*t.EVENT_FIELDS, "raw") if is_json else landing.read(table)
-    return orphans(rows, landing.read(parent), key)
+    return unmatched(rows, landing.read(parent), key)
 
 
 def _list_orphans(found: dict[t.Table, DataFrame]) -> DataFrame:

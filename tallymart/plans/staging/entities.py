@@ -45,12 +45,27 @@ class Entity:
         """The column by which changes name a record."""
         return self.staged.first_column
 
+    @property
+    def parent(self) -> str:
+        """The column of the order or product that a record belongs to."""
+        return self.staged.cluster
+
     @property
     def ledger(self) -> t.Table:
-        """The changes that were applied, each with the warehouse version that applied it."""
+        """Each id's last applied change, even a delete, and the version that applied it."""
         values = {name: kind for name, kind in self.staged.columns.items() if name not in VERDICT}
         header = {"change_id": "bigint", "change_type": "string", "applied_in": "bigint"}
-        return t.Table(f"applied_{self.name.lower()}", t.STATE, {**header, **values})
+        name = f"applied_{self.name.lower()}"
+        return t.Table(name, t.STATE, {**header, **values}, key=(self.id,), cluster=self.id)
+
+    @property
+    def locator(self) -> t.Table:
+        """Where the staged rows of each id lay when they were loaded; the ledger has any moves.
+
+        Changes name a record by its id, but most staged tables are stored by order or product.
+        """
+        places = {name: self.staged.columns[name] for name in (*self.staged.key, self.parent)}
+        return t.Table(f"located_{self.name.lower()}", t.STATE, places, cluster=self.id)
 
     def judge(self, rows: DataFrame) -> DataFrame:
         """All rows, cleaned, with the first rule they break in ``broken_rule``, or null."""

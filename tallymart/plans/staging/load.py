@@ -34,12 +34,12 @@ class Staging:
     def __init__(
         self,
         spark: SparkSession,
-        source: str,
+        source: str | Landing,
         warehouse: Warehouse | None = None,
         verdicts: bool = True,
     ):
         self.spark = spark
-        self.landing = Landing(spark, source)
+        self.landing = source if isinstance(source, Landing) else Landing(spark, source)
         self._warehouse = warehouse
         self._verdicts = verdicts
 
@@ -71,7 +71,7 @@ class Staging:
         )
         for entity in LOGGED_ENTITIES:
             if entity.staged in missing:
-                self._warehouse.drop(entity.ledger)
+                self._warehouse.drop(entity.ledger, entity.locator)
                 self._warehouse.rewind_streams()
 
     def _store_order_tables(self, tables: set[t.Table]) -> None:

@@ -52,6 +52,13 @@ def number_lines(orders: DataFrame) -> DataFrame:
     return lines.withColumn("order_item_id", _line_id(F.col("line_number")))
 
 
+def picked_numbers(orders: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """Each ``product_number`` that the lines of the orders pick."""
+    lines = number_lines(with_line_count(orders.select("order_id").dropna()))
+    number = _picked_number(F.col("order_item_id"), catalogue)
+    return lines.select(number.alias("product_number")).distinct()
+
+
 def split_into_lines(orders: DataFrame, catalogue: Catalogue) -> DataFrame:
     """The lines of ``unique_orders``, each with the columns of its order and of its product.
 
@@ -80,7 +87,7 @@ def _with_basket(orders: DataFrame, catalogue: Catalogue) -> DataFrame:
     picks = {line: f"_product_{line}" for line in range(1, MAX_LINES_PER_ORDER + 1)}
     orders = orders.withColumn("product_number", F.lit(0))
     for line, name in picks.items():
-        hashed = stable_hash(_line_id(F.lit(line))) % max(catalogue.size, 1)
+        hashed = _picked_number(_line_id(F.lit(line)), catalogue)
         number = F.coalesce(F.when(F.col("line_count") >= line, hashed), "product_number")
         products = catalogue.products.select("product_number", product.alias(name))
         orders = orders.withColumn("product_number", number).join(products, "product_number")
@@ -88,5 +95,9 @@ def _with_basket(orders: DataFrame, catalogue: Catalogue) -> DataFrame:
     return orders.withColumn("basket", basket).drop("product_number", *picks.values())
 
 
+def _picked_number(line_id: Column, catalogue: Catalogue) -> Column:
+    return stable_hash(line_id) % max(catalogue.size, 1)
+
+
 def _line_id(line_number: Column) -> Column:
     return F.concat_ws("-", "order_id", line_number)

@@ -17,6 +17,7 @@ from tallymart.plans.staging.load import Staging
 from tallymart.plans.staging.order_lines import unique_orders, unique_products
 from tallymart.runtime import side_by_side
 from tallymart.sources import tables as t
+from tallymart.sources.landing import Landing
 from tallymart.sources.warehouse import Warehouse
 
 # Name and region of the known sites. The source has no table of warehouses.
@@ -137,31 +138,29 @@ class Dimension:
             self.load(warehouse, source)
         return warehouse.read(self.table)
 
-    def load(self, warehouse: Warehouse, source: str) -> None:
+    def load(self, warehouse: Warehouse, source: str | Landing) -> None:
         """Upsert the members of the staged tables, taking those that aren't stored from landing."""
         staging = Staging(warehouse.spark, source, warehouse, verdicts=False)
         self.upsert(warehouse, self.members(staging))
 
-    def upsert(
-        self, warehouse: Warehouse, members: DataFrame, among: DataFrame | None = None
-    ) -> None:
-        """Store those members that are new or differ. Keys never change, and no row is removed.
-
-        If all members are ``among`` some distinct ids, no other stored row has to be compared.
-        """
+    def upsert(self, warehouse: Warehouse, members: DataFrame) -> None:
+        """Store those members that are new or differ. Keys never change, and no row is removed."""
         if self.table not in warehouse:
             warehouse.write(self.table, members.withColumn(self.key, surrogate_key(self.id)))
             return
         stored = warehouse.read(self.table)
-        known = stored if among is None else warehouse.read(self.table, among)
         highest = stored.agg(F.zeroifnull(F.max(self.key))).scalar()
         key = F.coalesce(self.key, surrogate_key(self.id, after=highest))
-        differing = differing_rows(members, known, self.id, carry=self.key)
+        differing = differing_rows(members, stored, self.id, carry=self.key)
         warehouse.upsert(self.table, differing.withColumn(self.key, key))
 
-    def keys(self, warehouse: Warehouse) -> DataFrame:
+    def update(self, warehouse: Warehouse, members: DataFrame, stored: DataFrame) -> None:
+        """Like ``upsert``, for members whose ``stored`` rows are at hand, so that none is read."""
+        warehouse.upsert(self.table, differing_rows(members, stored, self.id, carry=self.key))
+
+    def keys(self, stored: DataFrame) -> DataFrame:
         """Each stored member's id, and its key under the name it has in the fact table."""
-        return warehouse.read(self.table).select(self.id, F.col(self.key).alias(self.fact_key))
+        return stored.select(self.id, F.col(self.key).alias(self.fact_key))
 
 
 CUSTOMER = Dimension(t.DIM_CUSTOMER, "customer_key", (t.STG_CUSTOMERS,), customer_members)
@@ -174,9 +173,9 @@ WAREHOUSE = Dimension(
 DIMENSIONS = (CUSTOMER, PRODUCT, WAREHOUSE)
 
 
-def store_dimensions(warehouse: Warehouse, source: str, calendar: Calendar) -> None:
+def store_dimensions(warehouse: Warehouse, landing: Landing, calendar: Calendar) -> None:
     """Load all four dimensions. Stored members keep their keys, and a stored calendar stays."""
-    steps = [partial(dimension.load, warehouse, source) for dimension in DIMENSIONS]
+    steps = [partial(dimension.load, warehouse, landing) for dimension in DIMENSIONS]
     if t.DIM_DATE not in warehouse:
         steps.append(lambda: warehouse.write(t.DIM_DATE, calendar.rows(warehouse.spark)))
     side_by_side(warehouse.spark, *steps)

@@ -1,5 +1,7 @@
 """The order fact table: one row per order line, with its order's shipment and latest event."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,20 +44,22 @@ def join_by_order(orders: DataFrame, *details: DataFrame) -> DataFrame:
 
 
 def fact_rows(
-    warehouse: Warehouse,
+    members: Mapping[Dimension, DataFrame],
     lines: DataFrame,
     orders: DataFrame,
     shipments: DataFrame,
     events: DataFrame,
 ) -> DataFrame:
-    """The fact rows for staged rows, with keys of the dimensions stored in ``warehouse``.
+    """The fact rows for staged rows, with the keys of the stored dimension ``members``.
 
     Keys are looked up on the narrow inputs, so the wide rows are never shuffled. The primary key
     is a digest of order_item_id: it needs no coordination, and a rebuilt line keeps its key.
     """
 
     def with_key(rows: DataFrame, dimension: Dimension) -> DataFrame:
-        return lookup(rows, dimension.keys(warehouse), dimension.id)
+        # Products are picked by hash, so none is hot.
+        keys = dimension.keys(members[dimension])
+        return lookup(rows, keys, dimension.id, is_even=dimension is PRODUCT)
 
     by_order = join_by_order(
         unique_orders(with_key(orders, CUSTOMER)),
@@ -81,22 +85,20 @@ def fact_rows(
 
 def store_facts(warehouse: Warehouse, staging: Staging) -> None:
     """Replace the whole fact table. The dimensions must have been stored."""
-    warehouse.write(t.FACT_ORDER, fact_rows(warehouse, *map(staging.read, FACT_INPUTS)))
+    members = {dimension: warehouse.read(dimension.table) for dimension in DIMENSIONS}
+    warehouse.write(t.FACT_ORDER, fact_rows(members, *map(staging.read, FACT_INPUTS)))
 
 
 def facts_with_ids(warehouse: Warehouse) -> DataFrame:
     """The stored fact table with the ids that its dimension keys lead to in place of all keys."""
-    return resolve_keys(warehouse, warehouse.read(t.FACT_ORDER))
+    return without_keys(warehouse.read(t.FACT_ORDER))
 
 
-def resolve_keys(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    """Rows of the stored fact table with ids in place of their keys."""
-    ids = {dimension.fact_key: dimension.id for dimension in DIMENSIONS}
-    columns = [ids.get(name, name) for name in facts.columns if name != "fact_order_key"]
-    written = warehouse.written_rows(t.FACT_ORDER)
-    for dimension in DIMENSIONS:
-        facts = lookup(facts, dimension.keys(warehouse), dimension.fact_key, keys_from=written)
-    return facts.selectExpr(*columns)
+def without_keys(facts: DataFrame) -> DataFrame:
+    """Stored fact rows with only those ids that found a member. It takes no join."""
+    keys = {dimension.id: dimension.fact_key for dimension in DIMENSIONS}
+    matched = {name: F.when(F.isnotnull(key), F.col(name)) for name, key in keys.items()}
+    return facts.withColumns(matched).drop("fact_order_key", *keys.values())
 
 
 def best_shipment(spark: SparkSession, source: str) -> DataFrame:

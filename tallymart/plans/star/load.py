@@ -45,7 +45,28 @@ def ensure_loaded(spark: SparkSession, source: str, target: str | None = None) -
     with Warehouse(spark, target) as warehouse:
         is_complete = all(table in warehouse for table in t.RAW_TABLES + LOADED_TABLES)
         if not is_complete or _has_reloaded_inputs(warehouse):
-            _load_layers(warehouse, source, DEFAULT_CALENDAR)
+            _load_layers(warehouse, Landing(spark, source), DEFAULT_CALENDAR)
+    return warehouse
+
+
+def control_figures(summed: str | None) -> list[Column]:
+    """A table's row_count, and its control_total over the column ``summed`` if it has one."""
+    total = F.zeroifnull(F.sum(summed)) if summed else F.lit(None)
+    return [F.count("*").alias("row_count"), total.cast("decimal(22,2)").alias("control_total")]
+
+
+def load_anew(
+    landing: Landing, target: str | None = None, calendar: Calendar = DEFAULT_CALENDAR
+) -> Warehouse:
+    """Audit the landed tables and replace all three layers, from one listing of their files."""
+    landing.verify()
+    with Warehouse(landing.spark, target) as warehouse:
+        warehouse.drop(*t.RAW_TABLES, *LOADED_TABLES, t.PENDING_ORDERS, t.PENDING_PRODUCTS)
+        side_by_side(
+            landing.spark,
+            lambda: _load_layers(warehouse, landing, calendar),
+            lambda: warehouse.write_report("landing_audit", audit_raw_tables(landing)),
+        )
     return warehouse
 
 
@@ -60,18 +81,11 @@ def full_load(
     All tables replace their earlier versions together, or none does. Returns each one's row count
     and control total as read back; the audit is stored as the report landing_audit.
     """
-    landing = Landing(spark, source)
-    landing.verify()
-    with Warehouse(spark, target) as warehouse:
-        warehouse.drop(*t.RAW_TABLES, *LOADED_TABLES, t.CHANGED_ORDERS, t.CHANGED_PRODUCTS)
-        side_by_side(
-            spark,
-            lambda: _load_layers(warehouse, source, calendar),
-            lambda: warehouse.write_report("landing_audit", audit_raw_tables(landing)),
-        )
+    warehouse = load_anew(Landing(spark, source), target, calendar)
     loaded = {table.name: warehouse.read(table) for table in LOADED_TABLES}
     loaded[VIEW_NAME] = publish_view(warehouse)
-    return stack("table_name", {name: _control_figures(name, loaded[name]) for name in loaded})
+    figures = {name: control_figures(CONTROL_COLUMNS.get(name)) for name in loaded}
+    return stack("table_name", {name: loaded[name].select(*figures[name]) for name in loaded})
 
 
 def fact_order(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -96,17 +110,14 @@ def _has_reloaded_inputs(warehouse: Warehouse) -> bool:
     return max(map(warehouse.loaded_in, FACT_INPUTS)) > warehouse.loaded_in(t.FACT_ORDER)
 
 
-def _load_layers(warehouse: Warehouse, source: str, calendar: Calendar) -> None:
-    """Store the missing staged tables and the star. Raw tables stay where they landed."""
-    staging = Staging(warehouse.spark, source, warehouse)
+def _load_layers(warehouse: Warehouse, landing: Landing, calendar: Calendar) -> None:
+    """Store the missing staged tables, and the star from them. Raw ones stay where they landed."""
     for table in t.RAW_TABLES:
         if table not in warehouse:
-            warehouse.attach(table, staging.landing.path(table))
-    side_by_side(
-        warehouse.spark,
-        lambda: staging.store_missing(t.STAGED_TABLES),
-        lambda: store_dimensions(warehouse, source, calendar),
-    )
+            warehouse.attach(table, landing.path(table))
+    staging = Staging(warehouse.spark, landing, warehouse)
+    staging.store_missing(t.STAGED_TABLES)
+    store_dimensions(warehouse, landing, calendar)
     store_facts(warehouse, staging)
 
 
@@ -116,7 +127,7 @@ def _load_star(warehouse: Warehouse, source: str) -> None:
     side_by_side(
         warehouse.spark,
         lambda: staging.catalogue,
-        lambda: store_dimensions(warehouse, source, DEFAULT_CALENDAR),
+        lambda: store_dimensions(warehouse, staging.landing, DEFAULT_CALENDAR),
     )
     store_facts(warehouse, staging)
 
@@ -142,10 +153,3 @@ def _constraint(name: str, checked: str, nulls: str, violations: str) -> dict[st
         "null_count": F.col(nulls),
         "violation_count": F.col(violations),
     }
-
-
-def _control_figures(name: str, rows: DataFrame) -> DataFrame:
-    total = f"coalesce(sum({CONTROL_COLUMNS[name]}), 0)" if name in CONTROL_COLUMNS else "NULL"
-    return rows.selectExpr(
-        "count(*) AS row_count", f"CAST({total} AS decimal(22,2)) AS control_total"
-    )

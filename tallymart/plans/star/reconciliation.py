@@ -8,20 +8,14 @@ from tallymart.operators.frames import union_all
 from tallymart.operators.joins import lookup, null_safe_join
 from tallymart.plans.staging.load import Staging
 from tallymart.plans.staging.order_lines import split_into_lines, unique_orders
-from tallymart.plans.star.dimensions import (
-    DEFAULT_CALENDAR,
-    OVERSTOCK_FACTOR,
-    PRODUCT,
-    WAREHOUSE,
-    Calendar,
-)
-from tallymart.plans.star.facts import best_shipments, join_by_order
+from tallymart.plans.star.dimensions import DEFAULT_CALENDAR, OVERSTOCK_FACTOR, Calendar
+from tallymart.plans.star.facts import best_shipments, facts_with_ids, join_by_order
 from tallymart.runtime import materialize, side_by_side
 from tallymart.sources import tables as t
 from tallymart.sources.warehouse import Warehouse
 
 VIEW_NAME = "inventory_reconciliation"
-VIEW_INPUTS = (t.FACT_ORDER, t.DIM_DATE, t.DIM_PRODUCT, t.DIM_WAREHOUSE, t.STG_INVENTORY)
+VIEW_INPUTS = (t.FACT_ORDER, t.DIM_DATE, t.STG_INVENTORY)
 STOCK_KEY = ("product_id", "warehouse_id")
 # A stock count is stale if its product was ordered there more than this many days later.
 STALE_AFTER_DAYS = 30
@@ -78,19 +72,15 @@ def reconcile_staged(staging: Staging, calendar: Calendar) -> DataFrame:
     """The reconciliation that a star built from ``staging`` would give, without building it."""
     reported_day = F.when(calendar.covers("order_date"), F.col("order_date"))
     lines = shipped_lines(staging).withColumn("full_date", reported_day)
-    demand = materialize(_sum_demand(lines, *STOCK_KEY))
+    demand = materialize(_sum_demand(lines))
     return reconcile(demand, staging.read(t.STG_INVENTORY))
 
 
 def reconciliation_view(warehouse: Warehouse) -> DataFrame:
     """The reconciliation of a warehouse's stored facts with its staged inventory."""
     days = warehouse.read(t.DIM_DATE).selectExpr("date_key AS order_date_key", "full_date")
-    facts = lookup(warehouse.read(t.FACT_ORDER), days, "order_date_key")
-    demand = _sum_demand(facts, PRODUCT.fact_key, WAREHOUSE.fact_key)
-    # By now a product has one row per warehouse at most.
-    demand = demand.join(PRODUCT.keys(warehouse), PRODUCT.fact_key, "left")
-    demand = lookup(demand, WAREHOUSE.keys(warehouse), WAREHOUSE.fact_key, keys_from=facts)
-    return reconcile(demand, warehouse.read(t.STG_INVENTORY))
+    facts = lookup(facts_with_ids(warehouse), days, "order_date_key")
+    return reconcile(_sum_demand(facts), warehouse.read(t.STG_INVENTORY))
 
 
 def publish_view(warehouse: Warehouse, name: str = VIEW_NAME) -> DataFrame:
@@ -112,8 +102,8 @@ def inventory_reconciliation(
     return view
 
 
-def _sum_demand(lines: DataFrame, *by: str) -> DataFrame:
-    return lines.groupBy(*by).agg(
+def _sum_demand(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*STOCK_KEY).agg(
         F.sum("quantity").alias("total_qty_ordered"),
         F.count("*").alias("order_line_count"),
         F.max("full_date").alias("last_order_date"),

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache, partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_scratch_to_release: ContextVar[list[str]] = ContextVar("scratch_to_release")
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master, memory and shuffle partitions are left to spark-submit."""
@@ -41,15 +45,14 @@ def new_shared_folder(spark: SparkSession, label: str) -> str:
     if not root:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymart-"))
-        root = context.getCheckpointDir()
+        root = _local_folder()
     return f"{root.rstrip('/')}/tallymart/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where losing an executor can't lose them."""
     spark = rows.sparkSession
-    folder = new_shared_folder(spark, "scratch")
+    folder = _new_scratch(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -57,23 +60,39 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_parts(rows: DataFrame, by: str) -> dict[str, DataFrame]:
     """Like ``materialize``, but apart for each of the few plain words in the column ``by``."""
     spark = rows.sparkSession
-    folder = new_shared_folder(spark, "scratch")
+    folder = _new_scratch(spark)
     rows.write.partitionBy(by).parquet(folder)
     reader = spark.read.schema(rows.drop(by).schema)
     parts = [name for name in Files(spark, folder).names_in(folder) if name.startswith(f"{by}=")]
     return {part.removeprefix(f"{by}="): reader.parquet(f"{folder}/{part}") for part in parts}
 
 
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, at its end, what a block has materialized. Nothing may read those rows afterwards."""
+    folders: list[str] = []
+    token = _scratch_to_release.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_to_release.reset(token)
+        for folder in folders:
+            Files(spark, folder).remove(folder)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all input files of ``rows``. It takes no job, being known from listing them."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return sum(int(str(size)) for size in sizes)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether all input files of ``rows`` together are within the session's broadcast threshold.
 
-    This is stricter than the planner's estimate, which takes credit for dropped columns. It runs
-    no job, since the sizes are known from listing the files.
+    This is stricter than the planner's estimate, which takes credit for dropped columns.
     """
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return sum(int(str(size)) for size in sizes) <= threshold
+    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -87,8 +106,9 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. If a step fails, the error is raised once all have ended.
     """
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]
 
 
@@ -98,3 +118,14 @@ def for_each(
     """Run ``step`` on all items side by side and return each item's result."""
     items = list(items)
     return dict(zip(items, side_by_side(spark, *(partial(step, item) for item in items))))
+
+
+def _new_scratch(spark: SparkSession) -> str:
+    folder = new_shared_folder(spark, "scratch")
+    _scratch_to_release.get([]).append(folder)
+    return folder
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="tallymart-")

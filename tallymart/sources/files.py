@@ -53,5 +53,16 @@ class Files:
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(path)
 
+    def move(self, path: str, to: str) -> None:
+        """Give a file or folder a path that isn't taken."""
+        destination = self._path(to)
+        self._system.mkdirs(destination.getParent())
+        if self.exists(to) or not self._system.rename(self._path(path), destination):
+            raise OSError(f"could not move {path} to {to}")
+
+    def remove(self, folder: str) -> None:
+        """Delete a scratch folder that this run has made."""
+        self._system.delete(self._path(folder), True)
+
     def _matches(self, pattern: str):
         return self._system.globStatus(self._path(pattern)) or []

@@ -1,6 +1,6 @@
 """The folder in which the source system delivers raw tables, extracts and change logs."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +29,19 @@ class Landing:
     def read(self, table: Table) -> DataFrame:
         """The files that were there when the table was first read through this object."""
         if table not in self._opened:
-            self._opened[table] = self.spark.read.schema(table.schema).parquet(self.path(table))
+            files = self.spark.read.schema(table.schema).parquet(self.path(table))
+            # Of two threads that list the files at once, both get the listing of the first.
+            self._opened.setdefault(table, files)
         return self._opened[table]
 
+    def substitute(self, tables: Mapping[Table, DataFrame]) -> "Landing":
+        """The same folder with other rows in place of some tables; for events, parsed rows."""
+        other = Landing(self.spark, self.folder)
+        other._opened = self._opened | {table: table.conform(tables[table]) for table in tables}
+        if RAW_EVENTS in tables:
+            other.events = tables[RAW_EVENTS]
+        return other
+
     def stream(self, table: Table, max_batch_bytes: int | None = None) -> DataFrame:
         """The table's files as they arrive, at most ``max_batch_bytes`` of them per batch."""
         reader = self.spark.readStream.schema(table.schema)

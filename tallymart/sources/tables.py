@@ -1,7 +1,7 @@
 """The declared tables: name, layer, typed columns and the key by which rows are replaced."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,12 +16,18 @@ MONEY = "decimal(10,2)"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's declaration. ``key`` need not be unique: rows that share it change together."""
+    """A table's declaration.
+
+    Attributes:
+        key: need not be unique; rows that share it change together.
+        cluster: the column by which batches of changes look rows up, and by which they are stored.
+    """
 
     name: str
     layer: str
     columns: Mapping[str, str] = field(hash=False)
     key: tuple[str, ...] = ()
+    cluster: str | None = None
 
     @classmethod
     def like(cls, name: str, layer: str, rows: DataFrame) -> "Table":
@@ -106,7 +112,9 @@ LANDING_TABLES = (*RAW_TABLES, NEXT_CUSTOMERS, NEXT_PRODUCTS, *CHANGE_LOGS)
 
 STG_CUSTOMERS = Table("stg_customers", STAGED, _CUSTOMER)
 STG_PRODUCTS = Table("stg_products", STAGED, _PRODUCT)
-STG_ORDERS = Table("stg_orders", STAGED, {**_ORDER, "order_date": "date"}, key=("order_id",))
+STG_ORDERS = Table(
+    "stg_orders", STAGED, {**_ORDER, "order_date": "date"}, key=("order_id",), cluster="order_id"
+)
 STG_SHIPMENTS = Table(
     "stg_shipments",
     STAGED,
@@ -120,15 +128,21 @@ STG_SHIPMENTS = Table(
     # The key holds everything a verdict depends on, so that one of several rows with the same
     # shipment_id, or with none, can be judged again without touching the others.
     key=("shipment_id", "order_id", "shipment_date", "delivery_date"),
+    cluster="order_id",
 )
 STG_INVENTORY = Table(
-    "stg_inventory", STAGED, {**_INVENTORY, "last_updated": "date"}, key=("inventory_id",)
+    "stg_inventory",
+    STAGED,
+    {**_INVENTORY, "last_updated": "date"},
+    key=("inventory_id",),
+    cluster="product_id",
 )
 STG_EVENTS = Table(
     "stg_events",
     STAGED,
     {**text(*EVENT_FIELDS), "event_timestamp": "timestamp_ntz"},
     key=("event_id",),
+    cluster="order_id",
 )
 STG_ORDER_ITEMS = Table(
     "stg_order_items",
@@ -146,6 +160,7 @@ CATALOGUE = Table(
     "product_catalogue",
     STATE,
     {"product_number": "bigint", "product_id": "string", "unit_price": MONEY},
+    cluster="product_number",
 )
 STAGED_TABLES = (
     STG_CUSTOMERS,
@@ -160,7 +175,11 @@ STAGED_TABLES = (
 # The star schema. Each table's first column is its primary key.
 
 DIM_CUSTOMER = Table(
-    "dim_customer", CURATED, {"dim_customer_key": "bigint", **_CUSTOMER}, key=("customer_id",)
+    "dim_customer",
+    CURATED,
+    {"dim_customer_key": "bigint", **_CUSTOMER},
+    key=("customer_id",),
+    cluster="customer_id",
 )
 DIM_DATE = Table(
     "dim_date",
@@ -190,6 +209,7 @@ DIM_PRODUCT = Table(
         "is_overstock": "boolean",
     },
     key=("product_id",),
+    cluster="product_id",
 )
 DIM_WAREHOUSE = Table(
     "dim_warehouse",
@@ -203,6 +223,8 @@ FACT_ORDER = Table(
     {
         "fact_order_key": "binary",
         **text("order_item_id", "order_id"),
+        # The ids that the keys were looked up by; they stay if a dimension had no such member.
+        **text("product_id", "customer_id", "warehouse_id"),
         "product_key": "bigint",
         "customer_key": "bigint",
         "warehouse_key": "bigint",
@@ -224,7 +246,7 @@ FACT_ORDER = Table(
 )
 CURATED_TABLES = (DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_WAREHOUSE, FACT_ORDER)
 
-# What the staging merges have touched and the star schema doesn't show yet.
+# What one reading of the change logs touches.
 
 CHANGED_ORDERS = Table(
     "changed_orders",
@@ -236,3 +258,6 @@ CHANGED_PRODUCTS = Table(
     STATE,
     {"product_id": "string", "stock_before": "bigint", "stock_after": "bigint"},
 )
+# What the staging merges have touched and the star schema doesn't show yet.
+PENDING_ORDERS = replace(CHANGED_ORDERS, name="pending_orders")
+PENDING_PRODUCTS = replace(CHANGED_PRODUCTS, name="pending_products")

@@ -15,14 +15,16 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.operators.clustering import SMALL_PAGES, clustered, key_ranges, within
 from tallymart.operators.joins import restrict
 from tallymart.operators.patches import PATCH_COLUMNS, inserting, live_rows, replacing, upserting
-from tallymart.runtime import new_shared_folder
+from tallymart.runtime import input_bytes, new_shared_folder
 from tallymart.sources.files import Files
 from tallymart.sources.tables import REPORTS, STATE, Table
 
-# A table is rewritten once it has this many patches: a day's worth at one every five minutes.
-MAX_PATCHES = 288
+# Ranges of keys are worth working out if the keys are only a handful, or if the table is many times
+# larger than they are. Otherwise scanning the table is in proportion to them anyway.
+FEW_KEYS_BYTES, WORTH_SKIPPING = 2**15, 16
 # Makes the fact table a quarter smaller than the default codec does, in the same time.
 COMPRESSION = "zstd"
 
@@ -105,18 +107,20 @@ class Warehouse:
 
         A table of the state layer is empty until something is written to it.
         """
-        patches, rows = self._find(table).patches, self.written_rows(table)
-        if table.key and patches:
-            rows = live_rows(rows, self._scan(table, patches), table.key, among)
-        elif among is not None:
-            rows = restrict(rows, among)
-        return rows.drop(*PATCH_COLUMNS)
-
-    def written_rows(self, table: Table) -> DataFrame:
-        """A plain scan of the table's files, with the patch columns and all outdated rows."""
-        stored = self._find(table)
-        folders = stored.base + stored.patches
-        return self._scan(table, folders) if folders else table.empty(self.spark)
+        return self._rows(table, among, only_live=True).drop(*PATCH_COLUMNS)
+
+    def read_marked(self, table: Table, flag: str, since: "Warehouse") -> DataFrame:
+        """The table's rows, and in ``flag`` whether they were patched in after a ``snapshot``."""
+        is_newer = F.expr(f"coalesce(_patch, 0) > {len(since._find(table).patches)}")
+        rows = self._rows(table, None, only_live=True)
+        return rows.withColumn(flag, is_newer).drop(*PATCH_COLUMNS)
+
+    def read_versions(self, table: Table, among: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, but cheaper: rows that were replaced since the last compaction are there.
+
+        It suits a table from which nothing is deleted, and a reader that picks the latest anyway.
+        """
+        return self._rows(table, among, only_live=False).drop(*PATCH_COLUMNS)
 
     def snapshot(self) -> "Warehouse":
         """The tables as they are now, for reading, whatever is written afterwards."""
@@ -138,7 +142,7 @@ class Warehouse:
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as stored."""
-        self._set_base(table, self._save(table, table.conform(rows)))
+        self._set_base(table, self._save_whole(table, table.conform(rows)))
         return self.read(table)
 
     def write_report(self, name: str, rows: DataFrame) -> DataFrame:
@@ -153,16 +157,19 @@ class Warehouse:
         """Store another warehouse's table as one folder of plain Parquet."""
         # The table remembers versions of the other warehouse, which later writes here must exceed.
         self.version = max(self.version, other.version)
-        folder = self._save(table, other.read(table))
+        folder = self._save_whole(table, other.read(table))
         self._stored[table.name] = replace(other._find(table), base=(folder,), patches=())
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return the added rows as stored."""
         return self._add_patch(table, inserting(rows))
 
-    def upsert(self, table: Table, rows: DataFrame, delete_if: str = "false") -> None:
-        """Let each of ``rows``, one per key, take the place of its key's rows or delete them."""
-        self._add_patch(table, upserting(rows, delete_if))
+    def upsert(self, table: Table, rows: DataFrame, delete_if: str = "false") -> DataFrame:
+        """Let each of ``rows``, one per key, take the place of its key's rows or delete them.
+
+        Returns the new rows as stored.
+        """
+        return self._add_patch(table, upserting(rows, delete_if))
 
     def replace_keys(self, table: Table, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Delete all rows of the distinct ``keys``, insert ``rows``, and return those as stored."""
@@ -173,9 +180,9 @@ class Warehouse:
         for table in tables:
             self._stored.pop(table.name, None)
 
-    def compact(self, table: Table) -> None:
+    def compact(self, table: Table, min_patches: int = 1) -> None:
         """Rewrite a patched table as one folder of plain Parquet, which reads without a join."""
-        if self._find(table).patches:
+        if len(self._find(table).patches) >= min_patches:
             self.copy_from(self, table)
 
     def stream_position(self, job: str) -> str:
@@ -219,6 +226,24 @@ class Warehouse:
             return _Stored(table)
         return self._stored[self.table(table.name).name]
 
+    def _rows(self, table: Table, among: DataFrame | None, only_live: bool) -> DataFrame:
+        """One scan of the table's files, with the patch columns, that skips what it can."""
+        stored = self._find(table)
+        if not stored.base + stored.patches:
+            return table.empty(self.spark)
+        rows, is_near = self._scan(table, stored.base + stored.patches), F.lit(True)
+        if among is not None:
+            are_few = input_bytes(among) < max(FEW_KEYS_BYTES, input_bytes(rows) / WORTH_SKIPPING)
+            if are_few and table.cluster in among.columns:
+                is_near = within(table.cluster, key_ranges(among, table.cluster))
+            rows = restrict(rows.where(is_near), among)
+        if not (only_live and table.key and stored.patches):
+            return rows
+        patches = self._scan(table, stored.patches)
+        if table.cluster in table.key:
+            patches = patches.where(is_near)
+        return live_rows(rows, patches, table.key)
+
     def _path(self, folder: str) -> str:
         return folder if urlparse(folder).scheme else f"{self.root}/{folder}"
 
@@ -230,9 +255,13 @@ class Warehouse:
             self._scans[folders] = reader.parquet(*map(self._path, folders))
         return self._scans[folders]
 
+    def _save_whole(self, table: Table, rows: DataFrame) -> str:
+        return self._save(table, clustered(rows, table.cluster) if table.cluster else rows)
+
     def _save(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.layer}/{table.name}/v{self.next_version}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(self._path(folder), compression=COMPRESSION)
+        writer = rows.write.options(**SMALL_PAGES) if table.cluster else rows.write
+        writer.parquet(self._path(folder), compression=COMPRESSION)
         _log.info("wrote %s", self._path(folder))
         return folder
 
@@ -241,11 +270,11 @@ class Warehouse:
         self._stored[table.name] = _Stored(table, (folder,), loaded_in=version, changed_in=version)
 
     def _add_patch(self, table: Table, patch: DataFrame) -> DataFrame:
-        if len(self._find(table).patches) >= MAX_PATCHES:
-            self.compact(table)
         stored = self._find(table)
         numbered = patch.withColumn("_patch", F.lit(len(stored.patches) + 1))
-        folder = self._save(table, table.conform(numbered, *PATCH_COLUMNS))
+        rows = table.conform(numbered, *PATCH_COLUMNS)
+        in_order = rows.sortWithinPartitions(table.cluster) if table.cluster else rows
+        folder = self._save(table, in_order)
         patches = (*stored.patches, folder)
         self._stored[table.name] = replace(stored, patches=patches, changed_in=self.next_version)
         return self._scan(table, (folder,)).where("NOT _deleted").drop(*PATCH_COLUMNS)

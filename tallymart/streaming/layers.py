@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.operators.frames import stack
-from tallymart.plans.incremental.curated import refresh_star
+from tallymart.plans.incremental.curated import merge_and_refresh, refresh_star
 from tallymart.plans.incremental.staged import staging_job
 from tallymart.plans.incremental.tracking import merge_and_track
 from tallymart.plans.staging.entities import EVENTS, INVENTORY, ORDERS, SHIPMENTS
@@ -57,8 +57,7 @@ def curated_job(spark: SparkSession, source: str, target: str | None = None) ->
     """
     with ensure_loaded(spark, source, target) as warehouse:
         refresh_star(warehouse)
-    job = staging_job(spark, source, warehouse.root)
-    return replace(job, steps=[*job.steps, lambda merged, _: refresh_star(merged)])
+    return replace(staging_job(spark, source, warehouse.root), steps=[merge_and_refresh])
 
 
 def order_merge_job(spark: SparkSession, source: str, target: str | None = None) -> ChangeJob:

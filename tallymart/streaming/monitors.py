@@ -2,8 +2,8 @@
 
 No change may be dropped for being late, so no watermark could bound the state of Spark's streaming
 deduplication or join. These jobs keep what they have seen in Parquet instead, where it takes no
-executor memory and a hot order isn't tied to one task. A batch reads back only the stretch of
-commit times that it can relate to, and Parquet's statistics skip the rest.
+executor memory and a hot order isn't tied to one task. It is stored by the hour of commit, and a
+batch reads back only the hours that its own changes can relate to, however far apart those are.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.operators.changes import TAKES_EFFECT
+from tallymart.operators.clustering import key_ranges, within
 from tallymart.operators.frames import stack
 from tallymart.operators.pairs import join_where_less
 from tallymart.plans.incremental.merges import Changes
@@ -24,6 +25,8 @@ from tallymart.streaming.runner import ChangeJob, Step
 
 QUALITY_WINDOW = "5 minutes"
 ALERT_WITHIN_HOURS = 48
+# More periods copy each shipment more often, but form fewer pairs that prove too far apart.
+PERIODS_PER_LIMIT = 3
 
 _COUNTS = {
     "insert_count": "change_type = 'INSERT' AND NOT is_update",
@@ -49,15 +52,17 @@ EARLY_SHIPMENT_ALERTS = Table(
     },
 )
 
-_COUNTED = Table(
-    "counted_changes", STATE, {"log_name": "string", **CHANGE_HEADER, "is_rejected": "boolean"}
-)
+
+def _history(name: str, **columns: str) -> Table:
+    return Table(name, STATE, {**columns, "commit_hour": "bigint"}, cluster="commit_hour")
+
+
+_COMMIT_HOUR = "timestampdiff(HOUR, TIMESTAMP_NTZ '0001-01-01', committed_at)"
+_COUNTED = _history("counted_changes", log_name="string", **CHANGE_HEADER, is_rejected="boolean")
 _ARRIVAL = {"change_id": "bigint", "committed_at": "timestamp_ntz", "order_id": "string"}
 _SEEN = {
-    SHIPMENTS: Table(
-        "seen_shipments", STATE, {**_ARRIVAL, "shipment_id": "string", "shipment_date": "date"}
-    ),
-    ORDERS: Table("seen_orders", STATE, {**_ARRIVAL, "order_date": "date"}),
+    SHIPMENTS: _history("seen_shipments", **_ARRIVAL, shipment_id="string", shipment_date="date"),
+    ORDERS: _history("seen_orders", **_ARRIVAL, order_date="date"),
 }
 
 
@@ -137,16 +142,17 @@ def _raise_alerts(warehouse: Warehouse, changes: Changes) -> None:
 
 
 def _early_pairs(shipments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Commit times are cut into periods as long as the limit, and only neighbouring ones meet."""
-    hours = "timestampdiff(HOUR, TIMESTAMP_NTZ '0001-01-01', committed_at)"
-    period = f"{hours} div {ALERT_WITHIN_HOURS}"
+    """Commit times are cut into periods, and only those that can be within the limit meet."""
+    period = f"commit_hour div {ALERT_WITHIN_HOURS // PERIODS_PER_LIMIT}"
+    in_reach = f"sequence({period} - {PERIODS_PER_LIMIT}, {period} + {PERIODS_PER_LIMIT})"
 
     def placed(rows: DataFrame, side: str, periods: str) -> DataFrame:
         names = {"change_id": f"{side}_change_id", "committed_at": f"{side}_at"}
-        return rows.withColumn("period", F.expr(periods)).withColumnsRenamed(names)
+        in_periods = rows.withColumn("period", F.expr(periods)).drop("commit_hour")
+        return in_periods.withColumnsRenamed(names)
 
     pairs = join_where_less(
-        placed(shipments, "shipment", f"explode(sequence({period} - 1, {period} + 1))"),
+        placed(shipments, "shipment", f"explode({in_reach})"),
         placed(orders, "order", period),
         on=["order_id", "period"],
         lower="shipment_date",
@@ -157,7 +163,7 @@ def _early_pairs(shipments: DataFrame, orders: DataFrame) -> DataFrame:
 
 def _remember(warehouse: Warehouse, history: Table, changes: DataFrame) -> DataFrame:
     """Add to ``history`` the changes it doesn't hold yet, and return them."""
-    distinct = history.conform(changes).distinct()
+    distinct = history.conform(changes.withColumn("commit_hour", F.expr(_COMMIT_HOUR))).distinct()
     if history in warehouse:
         identity = [name for name in ("log_name", "change_id") if name in history.columns]
         known = _committed_near(warehouse.read(history), changes, hours=0)
@@ -166,10 +172,7 @@ def _remember(warehouse: Warehouse, history: Table, changes: DataFrame) -> DataF
 
 
 def _committed_near(history: DataFrame, changes: DataFrame, hours: int) -> DataFrame:
-    """The part of ``history`` within ``hours`` of the span in which ``changes`` were committed."""
-    first, last = changes.selectExpr(
-        f"string(min(committed_at) - INTERVAL {hours} HOURS)",
-        f"string(max(committed_at) + INTERVAL {hours} HOURS)",
-    ).first()
-    bounds = (F.lit(bound).cast("timestamp_ntz") for bound in (first, last))
-    return history.where(F.col("committed_at").between(*bounds))
+    """The rows of ``history`` committed within ``hours`` of some change's hour, and few others."""
+    named = changes.selectExpr(f"{_COMMIT_HOUR} AS hour").distinct()
+    near = named.selectExpr(f"explode(sequence(hour - {hours}, hour + {hours})) AS hour")
+    return history.where(within("commit_hour", key_ranges(near, "hour")))

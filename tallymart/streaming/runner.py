@@ -3,19 +3,23 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymart.operators.frames import stack
 from tallymart.plans.staging.entities import Entity
-from tallymart.runtime import materialize_parts
+from tallymart.runtime import for_each, materialize_parts, releasing_scratch
 from tallymart.sources.landing import Landing
 from tallymart.sources.warehouse import ConcurrentWriteError, Warehouse
 
 SCHEDULE = "5 minutes"
+# When a job starts it rewrites the tables with this many patches, half a day's worth on schedule.
+MAX_PATCHES = 144
+SECONDS_BETWEEN_COMPACTIONS = 24 * 3600
 
-Step = Callable[[Warehouse, Mapping[Entity, DataFrame]], None]
+Step = Callable[[Warehouse, Mapping[Entity, DataFrame]], object]
 
 _log = logging.getLogger(__name__)
 
@@ -45,6 +49,11 @@ class ChangeJob:
         """Run on a schedule, skipping turns without new data. Stop the query to suspend the job."""
         return self._start(processingTime=every)
 
+    def follow(self, every: str = SCHEDULE) -> None:
+        """Run on a schedule until stopped, starting anew once a day to compact the tables."""
+        while not (query := self.start(every)).awaitTermination(SECONDS_BETWEEN_COMPACTIONS):
+            query.stop()
+
     def run_pending(self) -> Warehouse:
         """Process what has arrived since the job last ran, stop, and return the warehouse."""
         self._start(availableNow=True).awaitTermination()
@@ -56,10 +65,18 @@ class ChangeJob:
             for entity in self.entities
         }
         columns = {name: stream.columns for name, stream in streams.items()}
-        position = Warehouse(self.landing.spark, self.target).stream_position(self.name)
+        with Warehouse(self.landing.spark, self.target) as warehouse:
+            compact = partial(warehouse.compact, min_patches=MAX_PATCHES)
+            for_each(warehouse.spark, warehouse.tables, compact)
+        position = warehouse.stream_position(self.name)
+
+        def process(batch: DataFrame, _: int) -> None:
+            with releasing_scratch(batch.sparkSession):
+                self._process(batch, columns, position)
+
         return (
             stack("entity", streams)
-            .writeStream.foreachBatch(lambda batch, _: self._process(batch, columns, position))
+            .writeStream.foreachBatch(process)
             .option("checkpointLocation", position)
             .trigger(**trigger)
             .start()

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.plans.incremental.merges import Changes, merge_changes
+from tallymart.plans.incremental.merges import Changes, Merge, ensure_locators
 from tallymart.plans.incremental.tracking import touched
 from tallymart.plans.staging.entities import EVENTS, INVENTORY, Entity
 from tallymart.plans.staging.load import Staging
@@ -41,19 +41,19 @@ class LiveSummary:
                     raise ValueError(f"{self.table.name} needs a target of its own, not {target}")
                 Staging(spark, source, warehouse).store_missing([self.entity.staged])
                 warehouse.write(self.table, self.summarise(warehouse.read(self.entity.staged)))
+            ensure_locators(warehouse, [self.entity])
         landing = Landing(spark, source)
         return ChangeJob(self.table.name, landing, warehouse.root, [self.entity], [self._update])
 
     def _update(self, warehouse: Warehouse, changes: Changes) -> None:
-        (group,) = self.table.key
-        affected = touched(warehouse, self.entity, changes[self.entity], group).distinct()
+        merge = Merge(warehouse, changes)
         groups, _ = side_by_side(
             warehouse.spark,
-            lambda: materialize(affected),
-            lambda: merge_changes(warehouse, changes),
+            lambda: materialize(touched(self.entity, changes, merge.aimed_at).distinct()),
+            lambda: merge.apply(self.entity),
         )
-        rows = warehouse.read(self.entity.staged, among=groups)
-        warehouse.replace_keys(self.table, groups, self.summarise(rows))
+        merge.focus(groups)
+        warehouse.replace_keys(self.table, groups, self.summarise(merge.after(self.entity)))
 
 
 def latest_events_with_counts(events: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 import pytest
 
 from tallymart.operators.frames import stack
-from tallymart.operators.integrity import count_differing_rows, fingerprints, key_census, orphans
+from tallymart.operators.integrity import count_differing_rows, fingerprints, key_census
+from tallymart.operators.joins import unmatched
 from tests.support.compare import listed
 from tests.support.spark import frame
 
@@ -25,7 +26,7 @@ def test_a_null_key_is_an_orphan_even_if_a_parent_has_none_either(spark):
     parent = frame(spark, "id int", [(1,), (1,), (4,), (None,)])
     strays = [(None, "a"), (3, "b"), (3, "b")]
     rows = frame(spark, "id int, name string", [(1, "c"), *strays])
-    assert listed(orphans(rows, parent, "id")) == strays
+    assert listed(unmatched(rows, parent, "id")) == strays
 
 
 def test_checksums_ignore_row_order_but_notice_moved_values_and_repeats(spark):

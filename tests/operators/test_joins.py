@@ -1,8 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallymart.operators import joins
-from tallymart.operators.joins import lookup, restrict, split_by_bloom_filter, unmatched
+from tallymart.operators.joins import lookup, restrict, sift, unmatched
 from tests.support.compare import assert_same_rows, bag, listed
 from tests.support.skew import largest_share, plain_join, skewed
 from tests.support.spark import NO_BROADCASTS, NO_COALESCING, frame, plan_of, setting
@@ -59,17 +58,24 @@ def test_restrict_and_unmatched_split_the_rows_between_them(spark):
     assert_same_rows(kept.union(unmatched(rows, other, "key")), rows)
 
 
-def test_the_bloom_filter_misses_no_match_and_suspects_few_other_rows(spark, monkeypatch):
-    monkeypatch.setattr(joins, "FILTER_WORDS", 100)
-    rows, keys = spark.range(20_000), spark.range(1_000)
-    suspects, others = map(bag, split_by_bloom_filter(rows, keys))
-    assert suspects + others == bag(rows)
-    assert bag(keys) <= suspects
-    assert others.total() > 0.9 * 19_000
+@pytest.mark.usefixtures("either_join")
+@pytest.mark.parametrize("how", ["inner", "left_anti"])
+def test_sift_equals_a_plain_join(spark, how):
+    rows, table = skewed(spark, "a", 1), skewed(spark, "b", 9)
+    assert_same_rows(
+        sift(rows, table, ["key"], how, where=F.expr("a < b"), match_nulls=True),
+        plain_join(rows, table, "key <=> other AND a < b", how),
+    )
 
 
-def test_restrict_stays_exact_when_its_bloom_filter_is_full(spark, monkeypatch):
-    monkeypatch.setattr(joins, "FILTER_WORDS", 2)
-    keys = spark.range(0, 3_000, step=3)
-    with setting(spark, NO_BROADCASTS):
-        assert_same_rows(restrict(spark.range(3_000), keys), keys)
+def test_spark_splits_a_hot_key_in_successive_sifts_against_aggregates(spark):
+    rows = spark.range(120_000, numPartitions=32).selectExpr("if(id % 2 = 0, 7, id) AS key", "id")
+    wanted = spark.range(120_000).selectExpr("id AS key").distinct()
+    small_sizes = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with setting(spark, NO_BROADCASTS | NO_COALESCING | small_sizes):
+        kept = unmatched(restrict(rows, wanted), wanted.where("key < 5"), "key")
+        assert largest_share(kept) < 0.25

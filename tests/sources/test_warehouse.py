@@ -2,13 +2,13 @@ import random
 
 import pytest
 
-from tallymart.sources import warehouse as warehouse_module
 from tallymart.sources.tables import STAGED, STATE, Table
 from tallymart.sources.warehouse import ConcurrentWriteError, MissingTableError, Warehouse
 from tests.support.compare import assert_same_rows, listed
-from tests.support.spark import frame, plan_of
+from tests.support.spark import NO_BROADCASTS, frame, plan_of, setting
+from tests.support.work import recorded_work
 
-ITEMS = Table("items", STAGED, {"key": "string", "value": "int"}, key=("key",))
+ITEMS = Table("items", STAGED, {"key": "string", "value": "int"}, key=("key",), cluster="key")
 OTHERS = Table("others", STAGED, ITEMS.columns)
 
 
@@ -75,13 +75,13 @@ def test_a_patch_leaves_the_files_of_the_table_in_place(spark, target, items):
 
 
 @pytest.mark.usefixtures("either_join")
-def test_a_series_of_patches_equals_the_same_edits_to_a_list(spark, target, items, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 5)
+def test_a_series_of_patches_equals_the_same_edits_to_a_list(spark, target, items):
     draw, warehouse = random.Random(4), Warehouse(spark, target)
     keys = [None, *"abcdefghijk"]
     expected = [(key, 0) for key in keys * 2]
     warehouse.write(ITEMS, items(*expected))
     for step in range(1, 10):
+        warehouse.compact(ITEMS, min_patches=5)
         chosen = draw.sample(keys, 3)
         rows = [(key, step) for key in chosen]
         if step % 3 == 0:
@@ -100,3 +100,13 @@ def test_a_series_of_patches_equals_the_same_edits_to_a_list(spark, target, item
         items(*(row for row in expected if row[1] in (0, 7))),
     )
     assert len(warehouse.unused_folders()) == 6
+
+
+def test_a_heavily_patched_table_is_read_in_one_scan(spark, target):
+    warehouse = Warehouse(spark, target)
+    rows = spark.range(10_000).selectExpr("string(id) AS key", "0 AS value")
+    warehouse.write(ITEMS, rows)
+    warehouse.upsert(ITEMS, rows.where("key LIKE '%7'"))
+    with setting(spark, NO_BROADCASTS), recorded_work(spark) as work:
+        assert len(listed(warehouse.read(ITEMS))) == 10_000
+    assert work.rows_read == 10_000 + 2 * 1_000

@@ -1,9 +1,11 @@
+import random
 from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallymart.plans.incremental.staged import staging_job
+from tallymart.plans.incremental.tracking import merge_and_track
 from tallymart.plans.star.dimensions import PRODUCT, WAREHOUSE
 from tallymart.plans.star.facts import facts_with_ids
 from tallymart.plans.star.reconciliation import reconciliation_view
@@ -11,11 +13,25 @@ from tallymart.sources import tables as t
 from tallymart.streaming.layers import curated_job
 from tests.support.compare import (
     MERGED_TABLES,
+    PENDING_TABLES,
     assert_same_rows,
     assert_stored_as_defined,
     bag,
     defined,
 )
+from tests.support.rows import (
+    customer,
+    deliver,
+    event,
+    insert,
+    order,
+    product,
+    shipment,
+    stock,
+    write_landing,
+)
+from tests.support.spark import NO_BROADCASTS, NO_COALESCING, setting
+from tests.support.work import recorded_work
 
 
 def test_the_star_equals_a_rebuild_however_changes_arrive_and_runs_stop(spark, trickle, target):
@@ -26,9 +42,8 @@ def test_the_star_equals_a_rebuild_however_changes_arrive_and_runs_stop(spark, t
 
     trickle.deliver_next()
     job = curated_job(spark, source, target)
-    merge, _ = job.steps
     with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
-        replace(job, steps=[merge, lambda *_: 1 / 0]).run_pending()
+        replace(job, steps=[merge_and_track, lambda *_: 1 / 0]).run_pending()
 
     trickle.deliver_next()
     warehouse = curated_job(spark, source, target).run_pending()
@@ -43,7 +58,7 @@ def test_the_star_equals_a_rebuild_however_changes_arrive_and_runs_stop(spark, t
     known = bag(warehouse.read(t.DIM_WAREHOUSE).drop(WAREHOUSE.key))
     assert bag(WAREHOUSE.members(warehouse)) <= known
     assert set(known.values()) == {1}
-    assert warehouse.read(t.CHANGED_ORDERS).isEmpty()
+    assert warehouse.read(t.PENDING_ORDERS).isEmpty()
 
 
 def test_changed_orders_and_products_pile_up_until_the_star_is_refreshed(spark, trickle, target):
@@ -51,5 +66,38 @@ def test_changed_orders_and_products_pile_up_until_the_star_is_refreshed(spark,
         trickle.deliver_next()
         warehouse = staging_job(spark, trickle.source, target).run_pending()
 
-    tracked = {name: name for name in ("changed_orders", "changed_products")}
-    assert_stored_as_defined(warehouse, trickle.source, MERGED_TABLES | tracked)
+    assert_stored_as_defined(warehouse, trickle.source, MERGED_TABLES | PENDING_TABLES)
+
+
+def test_a_batch_of_neighbouring_ids_reads_a_small_part_of_each_table_once(spark, inbox, target):
+    size = 40_000
+    ids = [f"{number:06d}" for number in random.Random(1).sample(range(size), size)]
+    source = write_landing(
+        inbox,
+        raw_customers=[customer(name) for name in ids],
+        raw_products=[product(name) for name in ids[:100]],
+        raw_orders=[order(name, customer_id=name) for name in ids],
+        raw_shipments=[shipment(name, name) for name in ids],
+        raw_inventory=[stock(name, name) for name in ids],
+        raw_events_json=[event(name, name) for name in ids],
+    )
+    with setting(spark, NO_BROADCASTS | NO_COALESCING):
+        job = curated_job(spark, source, target)
+    changed = list(enumerate(sorted(ids)[20_500:20_505]))
+    deliver(
+        source,
+        order_changes=[insert(at, order(name, "5.00", customer_id=name)) for at, name in changed],
+        shipment_changes=[insert(at, shipment(name, "020510")) for at, name in changed],
+        inventory_changes=[insert(at, stock(name, name, 1)) for at, name in changed],
+        event_changes=[insert(at, event(name, "020510")) for at, name in changed],
+    )
+    with recorded_work(spark) as work:
+        warehouse = job.run_pending()
+
+    large = [t.STG_ORDERS, t.STG_SHIPMENTS, t.STG_INVENTORY, t.STG_EVENTS, t.DIM_CUSTOMER]
+    assert all(len(warehouse.read(table).inputFiles()) >= 8 for table in large)
+    assert [work.scans[table.name] for table in large] == [1] * len(large)
+    assert (work.scans["dim_product"], work.scans["fact_order"]) == (1, 0)
+    assert max(work.rows_of.values()) <= size / 20
+    moved = warehouse.read(t.FACT_ORDER).where("order_total = 5")
+    assert bag(moved, "shipment_status", "latest_event_type").keys() == {(None, None)}

@@ -12,6 +12,7 @@ from tallymart.streaming.monitors import (
 )
 from tests.support.compare import assert_same_rows, defined, listed
 from tests.support.rows import deliver, insert, order, shipment, write_landing
+from tests.support.work import recorded_work
 
 
 @pytest.mark.parametrize(
@@ -47,3 +48,17 @@ def test_a_shipment_waits_for_orders_committed_up_to_48_hours_either_side(spark,
     deliver(source, order_changes=orders)
     alerts = stream_shipment_before_order(spark, source, target)
     assert listed(alerts, "order_change_id") == [(2,), (3,)]
+
+
+def test_one_late_change_does_not_make_a_batch_read_the_days_between(spark, inbox, target):
+    def logged(change_id: int, minute: int) -> dict:
+        committed_at = datetime(2025, 3, 1) + timedelta(minutes=minute)
+        return insert(change_id, order("O1"), committed_at=committed_at)
+
+    source = write_landing(inbox, order_changes=[logged(at, at) for at in range(30_000)])
+    change_quality_job(spark, source, target).run_pending()
+    deliver(source, order_changes=[logged(7, 7), logged(40_000, 9), logged(40_001, 29_990)])
+    with recorded_work(spark) as work:
+        warehouse = change_quality_job(spark, source, target).run_pending()
+    assert 0 < work.rows_of["counted_changes"] <= 3_000
+    assert warehouse.read(CHANGE_QUALITY).groupBy().sum("insert_count").first()[0] == 30_002

@@ -1,10 +1,14 @@
 import os
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallymart.plans.staging.entities import INVENTORY, ORDERS
+from tallymart.runtime import materialize, side_by_side
 from tallymart.sources.landing import Landing
+from tallymart.sources.tables import STATE, Table
+from tallymart.streaming import runner
 from tallymart.streaming.runner import ChangeJob
 from tests.support.compare import listed
 from tests.support.rows import deliver, insert, order, stock, write_landing
@@ -90,3 +94,32 @@ def test_a_scheduled_job_picks_up_changes_as_they_arrive(new_job, source, batche
     finally:
         query.stop()
     assert batches == [{"ORDERS": [1]}, {"ORDERS": [2]}]
+
+
+def test_a_batch_leaves_no_scratch_behind(spark, new_job):
+    used = []
+
+    def store_more(_, changes) -> None:
+        for rows in [changes[ORDERS], *side_by_side(spark, lambda: materialize(spark.range(3)))]:
+            used.extend(urlparse(file).path for file in rows.inputFiles())
+        assert all(map(os.path.exists, used))
+
+    earlier = materialize(spark.range(3))
+    new_job(store_more).run_pending()
+    assert used and not any(map(os.path.exists, used))
+    assert earlier.count() == 3
+
+
+def test_tables_are_compacted_when_a_job_starts_and_never_within_a_batch(
+    new_job, source, monkeypatch
+):
+    monkeypatch.setattr(runner, "MAX_PATCHES", 2)
+    seen = Table("seen", STATE, {"change_id": "bigint"})
+    for change_id in (2, 3):
+        deliver(source, order_changes=[insert(change_id, order("O1"))])
+    job = new_job(lambda stored, changes: stored.append(seen, changes[ORDERS]), max_batch_bytes=1)
+
+    assert job.run_pending().unused_folders() == []
+    warehouse = job.run_pending()
+    assert len(warehouse.unused_folders()) == 3
+    assert listed(warehouse.read(seen)) == [(1,), (2,), (3,)]

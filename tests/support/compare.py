@@ -17,6 +17,8 @@ from tallymart.sources.warehouse import Warehouse
 MERGED_TABLES = {
     name: f"merge_{name}" for name in ("stg_orders", "stg_shipments", "stg_inventory", "stg_events")
 }
+# And those that the lists of what the star has to catch up on then equal.
+PENDING_TABLES = {"pending_orders": "changed_orders", "pending_products": "changed_products"}
 
 
 def run_sql(query: str, landing: str) -> pa.Table:
