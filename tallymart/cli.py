@@ -3,7 +3,6 @@
 import argparse
 import inspect
 import logging
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
@@ -12,13 +11,33 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tallymart.jobs import AREAS, JOBS, STREAMS, Job
-from tallymart.plans.governance.access import offer_views
+from tallymart.plans.governance.access import AccessDeniedError, query_as
+from tallymart.plans.governance.export import export_star
+from tallymart.plans.incremental.repair import repair_customer_keys
+from tallymart.plans.planning.replenishment import StockPolicy
 from tallymart.plans.star.dimensions import Calendar
 from tallymart.runtime import build_session, for_each
 from tallymart.sources.landing import LandingError
 from tallymart.sources.warehouse import ConcurrentWriteError, MissingTableError, Warehouse
 from tallymart.streaming.runner import SCHEDULE
 
+# The parameters of jobs that `run` can set, and the option for each.
+JOB_OPTIONS = {
+    "target": "--target",
+    "calendar": "--calendar",
+    "policy": "--history",
+    "as_of": "--as-of",
+}
+# These say all that a user needs, so they are shown without a traceback.
+EXPECTED_ERRORS = (
+    AccessDeniedError,
+    AnalysisException,
+    ConcurrentWriteError,
+    FileExistsError,
+    LandingError,
+    MissingTableError,
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -27,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tallymart").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (LandingError, MissingTableError, ConcurrentWriteError, AnalysisException) as error:
+    except EXPECTED_ERRORS as error:
         raise SystemExit(f"tallymart: {error}") from error
 
 
@@ -43,10 +62,10 @@ def _list(_: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run one job to its end."""
     job = JOBS[options.job]
-    given = {name: value for name in ("target", "calendar") if (value := getattr(options, name))}
+    given = {name: value for name in JOB_OPTIONS if (value := getattr(options, name))}
     for name in given:
         if not _takes(job, name):
-            raise SystemExit(f"tallymart: {options.job} takes no --{name}")
+            raise SystemExit(f"tallymart: {options.job} takes no {JOB_OPTIONS[name]}")
     _deliver(job(build_session(), options.source, **given), options)
 
 
@@ -57,14 +76,23 @@ def _follow(options: argparse.Namespace) -> None:
     if options.once:
         job.run_pending()
     else:
-        job.start(options.every).awaitTermination()
+        job.follow(options.every)
 
 
 def _query(options: argparse.Namespace) -> None:
-    """Run SQL on the stored tables, as a role sees them."""
-    warehouse = _open_loaded(options.target)
-    offer_views(warehouse, options.role, only=re.findall(r"\w+", options.sql.lower()))
-    _deliver(warehouse.spark.sql(options.sql), options)
+    """Run an SQL query on the stored tables, as a role sees them."""
+    _deliver(query_as(_open_loaded(options.target), options.sql, options.role), options)
+
+
+def _export(options: argparse.Namespace) -> None:
+    """Publish the star and the reconciliation as plain Parquet, as a role sees them."""
+    export_star(_open_loaded(options.target), options.location, options.role)
+
+
+def _repair(options: argparse.Namespace) -> None:
+    """Link stored facts to the customers who have reached the dimension since."""
+    with _open_loaded(options.target) as warehouse:
+        repair_customer_keys(warehouse)
 
 
 def _tables(options: argparse.Namespace) -> None:
@@ -91,6 +119,10 @@ def _period(text: str) -> Calendar:
     return Calendar(first, days=(last - first).days + 1)
 
 
+def _history(text: str) -> StockPolicy:
+    return StockPolicy(history=_period(text))
+
+
 def _open_loaded(target: str) -> Warehouse:
     warehouse = Warehouse(build_session(), target)
     if not warehouse.tables:
@@ -117,19 +149,24 @@ def _parser() -> argparse.ArgumentParser:
     add("list", _list)
     run, follow = add("run", _run), add("follow", _follow)
     query, tables, compact = add("query", _query), add("tables", _tables), add("compact", _compact)
+    export, repair = add("export", _export), add("repair", _repair)
 
     run.add_argument("job", choices=JOBS, metavar="job", help="a name that `list` shows")
     run.add_argument("--target", help="the warehouse folder; by default a new scratch folder")
     run.add_argument("--calendar", type=_period, help="a period such as 2025-01-01/2025-12-31")
+    run.add_argument("--history", type=_history, dest="policy", help="the sales to plan stock from")
+    run.add_argument("--as-of", type=date.fromisoformat, help="the day on which orders are judged")
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("--every", default=SCHEDULE, help="the interval; default: %(default)s")
     follow.add_argument("--once", action="store_true", help="process what is pending, then stop")
     follow.add_argument("--max-batch-bytes", type=int, help="how much of each log a batch may hold")
     query.add_argument("sql")
-    query.add_argument("--role", required=True, help="such as admin, analyst or prod_operations")
+    export.add_argument("location", help="the folder that gets one subfolder per table")
+    for command in (query, export):
+        command.add_argument("--role", required=True, help="such as analyst or prod_operations")
     for command in (run, follow):
         command.add_argument("--source", required=True, help="the landing folder")
-    for command in (follow, query, tables, compact):
+    for command in (follow, query, tables, compact, export, repair):
         command.add_argument("--target", required=True, help="the warehouse folder")
     for command in (run, query):
         command.add_argument("--output", help="write the whole result to this new folder")

@@ -4,8 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallymart.plans.governance import access, environments
-from tallymart.plans.incremental import curated, feeds, staged, tracking
+from tallymart.plans.governance import access, environments, export
+from tallymart.plans.incremental import curated, feeds, repair, staged, tracking
 from tallymart.plans.planning import forecast, replenishment
 from tallymart.plans.quality import anomalies, audit, distributions, profiles
 from tallymart.plans.reports import customers, fulfillment, sales, stock
@@ -89,6 +89,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         curated.merge_dim_product,
         curated.merge_dim_warehouse,
         curated.refreshed_reconciliation,
+        repair.late_customer_repair,
         tracking.changed_orders,
         tracking.changed_products,
         feeds.net_order_changes,
@@ -108,6 +109,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         access.role_layer_access,
         environments.promote_environments,
         environments.environment_role_access,
+        export.export_curated,
     ),
     "Reports": (
         sales.monthly_order_trend,

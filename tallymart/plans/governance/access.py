@@ -4,6 +4,7 @@ This is the policy for code that serves data to people. It doesn't replace permi
 storage: whoever can read the files can read them unmasked.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +34,9 @@ CUSTOMER_TABLES = (t.RAW_CUSTOMERS, t.STG_CUSTOMERS, t.DIM_CUSTOMER)
 HIDDEN_EMAIL = "********"
 HIDDEN_PHONE = "XXX-XXX-XXXX"
 
+_SQL_ON_FILES = "spark.sql.runSQLOnFiles"
+_OUTSIDE_CODE = re.compile(r'\.(CallMethodViaReflection|TryReflect|ScriptTransformation)"')
+
 
 class AccessDeniedError(PermissionError):
     """A role asked for a table in a layer or environment that it may not read."""
@@ -66,9 +70,10 @@ def read_as(warehouse: Warehouse, name: str, role: str) -> DataFrame:
 
 
 def offer_views(warehouse: Warehouse, role: str, only: Iterable[str] | None = None) -> None:
-    """Let SQL in this session select from what ``role`` may read, and from nothing else.
+    """Give this session a view of each table that ``role`` may read, and of no other.
 
-    Opening a large patched table takes a scan of its keys, so name those needed in ``only``.
+    Opening a table lists its files, so name those needed in ``only``. SQL can reach files in other
+    ways, so statements that come from the role's users belong in ``query_as``.
     """
     names = {table.name for table in warehouse.tables}
     if all(table in warehouse for table in VIEW_INPUTS):
@@ -80,6 +85,25 @@ def offer_views(warehouse: Warehouse, role: str, only: Iterable[str] | None = No
             warehouse.spark.catalog.dropTempView(name)
 
 
+def query_as(warehouse: Warehouse, sql: str, role: str) -> DataFrame:
+    """Run a query on what ``role`` may read.
+
+    Commands are refused, and so are queries that name files or call code outside of SQL.
+    """
+    spark = warehouse.spark
+    spark._jsparkSession.sessionState().sqlParser().parseQuery(sql)
+    offer_views(warehouse, role, only=re.findall(r"\w+", sql.lower()))
+    earlier = spark.conf.get(_SQL_ON_FILES, "true")
+    spark.conf.set(_SQL_ON_FILES, "false")
+    try:
+        result = spark.sql(sql)
+    finally:
+        spark.conf.set(_SQL_ON_FILES, earlier)
+    if _OUTSIDE_CODE.search(result._jdf.queryExecution().analyzed().toJSON()):
+        raise AccessDeniedError(f"{role} may not call code outside of SQL")
+    return result
+
+
 def ensure_customers(spark: SparkSession, source: str, target: str | None) -> Warehouse:
     """Open a warehouse, first loading the customers into those layers that lack them."""
     with Warehouse(spark, target) as warehouse:

@@ -4,18 +4,22 @@ from tallymart.plans.incremental.curated import (
     merge_dim_product,
 )
 from tallymart.plans.incremental.feeds import stale_staged_orders
+from tallymart.plans.incremental.repair import late_customer_repair, repair_customer_keys
 from tallymart.plans.incremental.staged import (
     incremental_staging_merge,
     merge_stg_orders,
     merge_stg_shipments,
     strict_order_merge,
 )
+from tallymart.plans.incremental.tracking import changed_orders, changed_products
+from tallymart.plans.staging.entities import ORDERS
 from tallymart.plans.staging.load import stg_customers, stg_orders
-from tallymart.plans.star.load import ensure_loaded
+from tallymart.plans.star.load import ensure_loaded, fact_order
 from tallymart.sources import tables as t
 from tallymart.sources.warehouse import Warehouse
 from tests.support.compare import (
     MERGED_TABLES,
+    PENDING_TABLES,
     assert_same_rows,
     assert_stored_as_defined,
     bag,
@@ -121,8 +125,68 @@ def test_a_second_manual_run_finds_nothing_to_do(spark, messy, target):
 
     for _, before, *changed_ids, after in listed(report):
         assert (before, changed_ids) == (after, [0, 0, 0])
-    tracked = {name: name for name in ("changed_orders", "changed_products")}
-    assert_stored_as_defined(Warehouse(spark, target), messy, MERGED_TABLES | tracked)
+    assert_stored_as_defined(Warehouse(spark, target), messy, MERGED_TABLES | PENDING_TABLES)
+
+
+def test_tracking_lists_only_what_its_own_logs_touch_and_leaves_pending_work(spark, inbox, target):
+    def logs(name: str) -> str:
+        return write_landing(
+            inbox / name,
+            order_changes=[insert(1, order(name))],
+            inventory_changes=[insert(1, stock("I1", name, 7))],
+        )
+
+    first, second = logs("A"), logs("B")
+    incremental_staging_merge(spark, first, target)
+    changed_orders(spark, first, target)
+    changed_products(spark, first, target)
+
+    assert listed(changed_orders(spark, second, target)) == [("B", True, False, False)]
+    assert listed(changed_products(spark, second, target)) == [("B", 0, 7)]
+    warehouse = Warehouse(spark, target)
+    assert listed(warehouse.read(t.CHANGED_ORDERS), "order_id") == [("B",)]
+    assert listed(warehouse.read(t.PENDING_ORDERS), "order_id") == [("A",)]
+
+
+def test_late_customers_are_linked_as_a_rebuild_would_and_only_once(spark, inbox, target):
+    names = ("both", "old", "new", "neither", None)
+    source = write_landing(
+        inbox,
+        raw_customers=[customer("both", city="Before"), customer("old")],
+        raw_customers_next=[customer("both", city="After"), customer("new")],
+        raw_products=[product("P1")],
+        raw_orders=[order(f"by {name}", customer_id=name) for name in names],
+    )
+    facts = late_customer_repair(spark, source, target)
+    assert bag(facts, "order_id", "customer_id", "is_repaired").keys() == {
+        ("by both", "both", False),
+        ("by old", "old", True),
+        ("by new", "new", False),
+        ("by neither", None, False),
+        ("by None", None, False),
+    }
+    repaired = Warehouse(spark, target)
+    assert ("both", "After") in bag(repaired.read(t.DIM_CUSTOMER), "customer_id", "city")
+    with Warehouse(spark, target) as again:
+        repair_customer_keys(again)
+    assert again.version == repaired.version
+
+    fact_order(spark, source, target)
+    assert_same_rows(Warehouse(spark, target).read(t.FACT_ORDER), repaired.read(t.FACT_ORDER))
+
+
+def test_a_compacted_ledger_has_one_row_per_id_and_still_knows_deletes(spark, inbox, target):
+    source = write_landing(inbox, order_changes=[insert(5, order("O1")), insert(6, order("O2"))])
+    merge_stg_orders(spark, source, target)
+    deliver(source, order_changes=[delete(8, order("O1")), insert(9, order("O2", "9.00"))])
+    merge_stg_orders(spark, source, target)
+    with Warehouse(spark, target) as warehouse:
+        warehouse.compact(ORDERS.ledger)
+    entries = listed(warehouse.read_versions(ORDERS.ledger), "order_id", "change_id", "change_type")
+    assert entries == [("O1", 8, "DELETE"), ("O2", 9, "INSERT")]
+
+    late = write_landing(inbox / "late", order_changes=[insert(7, order("O1"))])
+    assert amounts(merge_stg_orders(spark, late, target)) == [("O2", 9)]
 
 
 def test_upserting_the_same_extract_again_changes_no_attribute_or_key(spark, messy, target):

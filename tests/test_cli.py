@@ -6,7 +6,7 @@ from tallymart.jobs import JOBS
 from tallymart.sources import tables as t
 from tallymart.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, defined, listed
-from tests.support.rows import customer, insert, order, write_landing
+from tests.support.rows import customer, deliver, insert, order, product, write_landing
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -65,6 +65,42 @@ def test_query_shows_a_role_its_masked_tables_and_no_others(inbox, target, capsy
         main(["query", "SELECT email FROM stg_customers", "--target", target, "--role", "analyst"])
 
 
+def test_query_gives_a_role_no_way_around_its_masks(spark, inbox, target):
+    source = write_landing(inbox, raw_customers=[customer("C1")])
+    main(["run", "dim_customer", "--source", source, "--target", target])
+    files = f"{source}/raw_customers.parquet"
+    attempts = {
+        f"SELECT email FROM parquet.`{files}`": "cannot be found",
+        f"CREATE TEMPORARY VIEW mine USING parquet OPTIONS (path '{files}')": "Syntax error",
+        "SELECT (SELECT java_method('java.lang.System', 'getProperty', 'user.dir'))": "outside",
+        f"SELECT TRANSFORM(1) USING 'ls {files}'": "outside",
+    }
+    for sql, refusal in attempts.items():
+        with pytest.raises(SystemExit, match=refusal):
+            main(["query", sql, "--target", target, "--role", "intern"])
+    assert spark.sql(f"SELECT email FROM parquet.`{files}`").count() == 1
+
+
+def test_stock_planning_can_be_held_to_a_period(inbox, tmp_path):
+    source = write_landing(inbox, raw_products=[product("P1")], raw_orders=[order("O1")])
+    for year, places in {2025: 1, 2026: 0}.items():
+        options = ["--history", f"{year}-01-01/{year}-12-31", "--output", f"{tmp_path}/{year}"]
+        main(["run", "order_quantity_recommendation", "--source", source, *options])
+        assert pq.read_table(tmp_path / str(year)).num_rows == places
+
+
+def test_repaired_facts_can_be_exported(inbox, target, tmp_path):
+    source = write_landing(inbox, raw_products=[product("P1")], raw_orders=[order("O1")])
+    main(["run", "full_load", "--source", source, "--target", target])
+    deliver(source, raw_customers=[customer("C1")])
+    for job in ("stg_customers", "dim_customer"):
+        main(["run", job, "--source", source, "--target", target])
+    main(["repair", "--target", target])
+    main(["export", str(tmp_path / "out"), "--target", target, "--role", "analyst"])
+    (key,) = pq.read_table(tmp_path / "out/dim_customer")["dim_customer_key"].to_pylist()
+    assert set(pq.read_table(tmp_path / "out/fact_order")["customer_key"].to_pylist()) == {key}
+
+
 def test_follow_merges_pending_changes_and_compact_keeps_them(spark, inbox, target, capsys):
     source = write_landing(inbox, raw_orders=[order("O1")], order_changes=[insert(1, order("O2"))])
     main(["follow", "orders", "--once", "--source", source, "--target", target])
