@@ -1,10 +1,15 @@
-"""Every job against its SQL definition, on ordinary, messy and empty source tables."""
+"""Every job against its SQL definition, on ordinary, messy and empty source tables.
 
+On the way, the plan of all that a job writes or returns is checked for steps that would not scale.
+"""
+
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tallymart import sql_definitions
 from tallymart.jobs import JOBS
@@ -35,6 +40,13 @@ SESSIONS = {
     "messy": {**NO_BROADCASTS, "spark.sql.session.timeZone": "America/New_York"},
     "empty": {},
 }
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|collect_list|collect_set")
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    """No plan for large tables may pair all rows, gather a group or call Python."""
+    if all(rows.sparkSession.conf.get(name) == value for name, value in NO_BROADCASTS.items()):
+        assert not UNSCALABLE.findall(rows._jdf.queryExecution().sparkPlan().toString())
 
 
 @pytest.fixture(scope="module", params=SESSIONS)
@@ -44,13 +56,29 @@ def source(request, spark) -> Iterator[str]:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, source) -> Iterator[dict[str, Future]]:
+def plans_are_checked() -> Iterator[None]:
+    """Makes a job fail if the plan of anything that it writes would not scale."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", checked_write)
+        yield
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, source, plans_are_checked) -> Iterator[dict[str, Future]]:
     """Starts the jobs of all selected tests side by side, since each one leaves most cores idle."""
     tests = [test for test in request.session.items if "results" in test.fixturenames]
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
 
     def run(name: str) -> pa.Table:
-        return JOBS[name](spark, source).toArrow()
+        result = JOBS[name](spark, source)
+        assert_scalable(result)
+        return result.toArrow()
 
     pool = ThreadPoolExecutor(8)
     yield {name: pool.submit(run, name) for name in names}
