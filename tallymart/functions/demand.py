@@ -1,46 +1,44 @@
 """The formulas of stock control."""
 
-from collections.abc import Callable
 from math import sqrt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallymart.functions.beta import incomplete_beta
+
+# The Poisson distribution is the limit of no excess variance; this is as good as none.
+LEAST_EXCESS = 1e-12
+# Doubles tell whole numbers apart up to here.
+MOST_UNITS = 2**53
+
 
 def demand_quantile(mean: Column, dispersion: Column, probability: float) -> Column:
     """The fewest units that cover demand with the given probability.
 
     Demand is negative binomial with variance ``dispersion * mean``, which is Poisson at a
-    dispersion of 1. Its terms are summed one by one, however large or lumpy it is. Each is derived
-    from the last as a logarithm, because the first ones of a large demand underflow.
+    dispersion of 1. However large or lumpy it is, the answer comes from bisecting its exact
+    distribution function, so a best seller costs only a few more steps than a slow one.
     """
-    excess = dispersion - 1
-    log_no_demand = -mean * F.when(excess > 0, F.log1p(excess) / excess).otherwise(1.0)
+    excess = F.greatest(dispersion - 1, F.lit(LEAST_EXCESS))
     # Cantelli's inequality: the quantile of no distribution lies further out.
     bound = mean + F.sqrt(mean * dispersion) * sqrt(probability / (1 - probability))
-    # Two nested loops reach the bound without an array of its length.
-    turns = F.sequence(F.lit(0), F.ceil(F.sqrt(bound)))
-
-    def state(units: Column, log_term: Column, below: Column) -> Column:
-        covered = below + F.exp(log_term)
-        return F.struct(units.alias("units"), log_term.alias("log_term"), covered.alias("covered"))
-
-    def add_unit(so_far: Column) -> Column:
-        ratio = (mean + so_far.units * excess) / (dispersion * (so_far.units + 1))
-        return state(so_far.units + 1, so_far.log_term + F.log(ratio), so_far.covered)
-
-    def until_covered(start: Column, step: Callable[[Column], Column]) -> Column:
-        def turn(so_far: Column, _: Column) -> Column:
-            return F.when(so_far.covered < probability, step(so_far)).otherwise(so_far)
+    bound = F.floor(F.least(bound, F.lit(MOST_UNITS)))
 
-        return F.aggregate(turns, start, turn)
+    def halve(span: Column, _: Column) -> Column:
+        low, high = span[0], span[1]
+        middle = F.shiftright(low + high, 1)
+        chances = 1 / (1 + excess), excess / (1 + excess)
+        suffices = incomplete_beta(mean / excess, middle + 1.0, *chances) >= probability
+        narrower = F.when(suffices, F.array(low, middle)).otherwise(F.array(middle + 1, high))
+        return F.when(low < high, narrower).otherwise(span)
 
-    no_units = state(F.lit(0).cast("bigint"), log_no_demand, F.lit(0.0))
-    return until_covered(no_units, lambda so_far: until_covered(so_far, add_unit)).units
+    halvings = F.sequence(F.lit(0), F.ceil(F.log2(bound + 1)))
+    return F.aggregate(halvings, F.array(F.lit(0), bound), halve)[0]
 
 
 def economic_order_quantity(
-    yearly_demand: Column, order_cost: float, holding_cost: Column
+    yearly_demand: Column, order_cost: Column | float, holding_cost: Column
 ) -> Column:
     """The whole lot size with the lowest yearly cost of ordering plus holding; 0 without demand."""
     # One more unit per lot stops paying at the first q with q * (q + 1) >= 2 * D * K / h.

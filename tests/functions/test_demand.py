@@ -1,5 +1,6 @@
 from itertools import count, product
 from math import exp, lgamma, log
+from statistics import NormalDist
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,14 @@ def test_lumpy_demand_gets_no_more_than_it_needs(spark):
     assert listed(rows.withColumn("units", units)) == cases
 
 
+def test_a_best_sellers_quantile_takes_no_longer_and_meets_the_limiting_curves(spark):
+    rows = frame(spark, "mean double, dispersion double", [(1e12, 1.0), (1e12, 1e12)])
+    units = demand_quantile(F.col("mean"), F.col("dispersion"), 0.95)
+    (steady,), (lumpy,) = listed(rows.select(units))
+    assert steady == pytest.approx(NormalDist(1e12, 1e6).inv_cdf(0.95), abs=1)
+    assert lumpy == pytest.approx(-1e12 * log(0.05), rel=1e-10)
+
+
 def test_no_whole_lot_size_is_cheaper_than_the_economic_one(spark):
     cases = product([0.3, 12.0, 365.0, 9_000.0], [0.25, 7.0, 900.0])
     rows = frame(spark, "demand double, holding double", cases)
