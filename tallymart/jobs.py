@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallymart.plans.governance import access, environments, export
 from tallymart.plans.incremental import curated, feeds, repair, staged, tracking
-from tallymart.plans.planning import forecast, replenishment
+from tallymart.plans.planning import forecast, purchasing, replenishment
 from tallymart.plans.quality import anomalies, audit, distributions, profiles
 from tallymart.plans.reports import customers, fulfillment, sales, stock
 from tallymart.plans.staging import checks
@@ -128,6 +128,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         fulfillment.delivery_lead_times,
         fulfillment.warehouse_fulfillment,
         fulfillment.on_time_fulfillment,
+        fulfillment.promise_keeping,
         fulfillment.order_lifecycle_summary,
     ),
     "Planning": (
@@ -135,6 +136,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         forecast.forecast_accuracy,
         replenishment.order_quantity_recommendation,
         replenishment.inventory_optimization,
+        purchasing.purchase_plan,
     ),
 }
 

@@ -62,8 +62,8 @@ class StockPolicy:
 DEFAULT_POLICY = StockPolicy()
 
 
-def stock_positions(staging: Staging, policy: StockPolicy) -> DataFrame:
-    """Demand, stock and lead time of each product in each warehouse that sells or stocks it.
+def stock_positions(staging: Staging, lines: DataFrame, policy: StockPolicy) -> DataFrame:
+    """Demand, stock, lead time and costs of each product in each warehouse that sells or stocks it.
 
     Sales that no warehouse has shipped yet are shared among the product's warehouses by their own
     sales. They only stay under a null warehouse if the product has no other.
@@ -73,19 +73,21 @@ def stock_positions(staging: Staging, policy: StockPolicy) -> DataFrame:
     trading days, so that a date which is years off doesn't dilute the rate.
     """
     orders = staging.read(t.STG_ORDERS).where(policy.learns_from("order_date"))
-    places = _share_unshipped_sales(_sales_and_stock(staging, policy)).withColumn(
+    places = _share_unshipped_sales(_sales_and_stock(staging, lines, policy)).withColumn(
         "history_days", F.lit(max(trading_days(orders).count(), 1))
     )
     priced = places.join(staging.catalogue.products, "product_id", "left")
     # Once stored, the few transit times can be seen to be small enough to broadcast.
     timed = lookup(priced, materialize(_transit_times(staging, policy)), "warehouse_id")
+    unit_value = f"greatest(double(unit_price), {policy.least_unit_value}D)"
     return timed.selectExpr(
         *STOCK_KEY,
         "units_sold",
         "stock_on_hand",
         "current_reorder_level",
         "history_days",
-        f"greatest(double(unit_price), {policy.least_unit_value}D) AS unit_value",
+        f"{policy.order_cost}D AS ordering_cost",
+        f"{unit_value} * {policy.holding_rate}D AS holding_cost",
         f"(demand_units + {PRIOR_UNITS}D) / history_days AS daily_demand",
         "greatest(try_divide(squares, units_sold) - units_sold / history_days, 1D) AS dispersion",
         f"{policy.supplier_days}D + coalesce(transit_days, 0) AS lead_time_days",
@@ -108,16 +110,21 @@ def recommend_orders(positions: DataFrame, policy: StockPolicy) -> DataFrame:
     )
 
 
-def optimize_levels(positions: DataFrame, policy: StockPolicy) -> DataFrame:
-    """The lowest reorder level that meets the service level, and the cheapest lot size."""
-    holding_cost = F.col("unit_value") * policy.holding_rate
-    lot = economic_order_quantity(F.col("daily_demand") * 365, policy.order_cost, holding_cost)
+def with_levels(positions: DataFrame, policy: StockPolicy) -> DataFrame:
+    """Add the lowest reorder_level that meets the service level and the cheapest order_quantity."""
+    costs = F.col("ordering_cost"), F.col("holding_cost")
+    lot = economic_order_quantity(F.col("daily_demand") * 365, *costs)
     reorder_level = _units_to_cover(F.col("lead_time_days"), policy)
-    levels = {"reorder_level": reorder_level, "order_quantity": lot}
+    return positions.withColumns({"reorder_level": reorder_level, "order_quantity": lot})
+
+
+def optimize_levels(positions: DataFrame, policy: StockPolicy) -> DataFrame:
+    """The levels of ``with_levels``, the stock they lead to, and what holding it costs."""
+    holding_cost = F.col("holding_cost")
     safety_stock = F.expr("greatest(reorder_level - daily_demand * lead_time_days, 0)")
     average_stock = safety_stock + (F.col("order_quantity") + 1) / 2
     max_stock = F.expr("reorder_level + order_quantity")
-    return positions.withColumns(levels).select(
+    return with_levels(positions, policy).select(
         *STOCK_KEY,
         "daily_demand",
         "lead_time_days",
@@ -142,7 +149,8 @@ def order_quantity_recommendation(
     recommended_quantity fills stock_on_hand up to target_stock, which covers demand until the
     delivery after the next review at the policy's service level. days_of_cover shows the urgency.
     """
-    return recommend_orders(stock_positions(Staging(spark, source), policy), policy)
+    staging = Staging(spark, source)
+    return recommend_orders(stock_positions(staging, shipped_lines(staging), policy), policy)
 
 
 def inventory_optimization(
@@ -154,12 +162,13 @@ def inventory_optimization(
     max_stock; what does today is excess_stock. safety_stock is the part of the reorder level beyond
     the demand expected while the delivery is under way.
     """
-    return optimize_levels(stock_positions(Staging(spark, source), policy), policy)
+    staging = Staging(spark, source)
+    return optimize_levels(stock_positions(staging, shipped_lines(staging), policy), policy)
 
 
-def _sales_and_stock(staging: Staging, policy: StockPolicy) -> DataFrame:
+def _sales_and_stock(staging: Staging, lines: DataFrame, policy: StockPolicy) -> DataFrame:
     """Per product and warehouse: units sold, the summed squares of its daily sales, and stock."""
-    sold = shipped_lines(staging).where(
+    sold = lines.where(
         policy.learns_from("order_date") & ~F.col("order_status").isin(*UNSOLD_STATUSES)
     )
     units = F.sum(F.coalesce("quantity", F.lit(1))).alias("units")

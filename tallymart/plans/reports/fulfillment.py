@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.functions.dates import parse_date
 from tallymart.operators.frames import literal_rows, union_all
 from tallymart.operators.profiling import count_by
+from tallymart.operators.ranking import first_per_key
 from tallymart.operators.statistics import MEDIAN, exact_summary
 from tallymart.plans.reports.sales import order_totals
 from tallymart.plans.reports.trading import trading_days
@@ -80,19 +82,27 @@ def on_time_fulfillment(
     flatter the rate. A week without due orders has no rate.
     """
     staging = Staging(spark, source)
-    as_of = as_of or trading_days(staging.read(t.STG_ORDERS)).agg(F.max("order_date")).first()[0]
-    orders = _orders_with_shipment(staging).where("order_status <> 'CANCELLED'")
-    is_due = F.datediff(F.lit(as_of), "order_date") >= promised_days
-    has_arrived = F.expr(IS_FULFILLED) & (F.col("delivery_date") <= F.lit(as_of))
-    is_in_time = F.when(has_arrived, F.datediff("delivery_date", "order_date") <= promised_days)
-    return orders.groupBy(F.trunc("order_date", "week").alias("order_week"), "channel").agg(
-        F.count("*").alias("order_count"),
-        F.count_if(is_due & is_in_time).alias("on_time_count"),
-        F.count_if(is_due & ~is_in_time).alias("late_count"),
-        F.count_if(is_due & is_in_time.isNull()).alias("unfulfilled_count"),
-        F.count_if(~is_due).alias("not_due_count"),
-        F.try_divide(F.count_if(is_due & is_in_time), F.count_if(is_due)).alias("on_time_rate"),
+    promised = F.date_add("order_date", promised_days)
+    orders = _orders_with_shipment(staging).withColumn("promised_date", promised)
+    return _punctuality(orders, "channel", as_of or _last_trading_day(staging))
+
+
+def promise_keeping(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
+    """Show per order week and warehouse the share of due orders delivered by their promised date.
+
+    An order is held to the earliest date it was promised, so that a later promise can't hide a
+    delay. Promises that are unreadable or precede the order are ignored, and so are orders without
+    one. All else is as in ``on_time_fulfillment``.
+    """
+    staging = Staging(spark, source)
+    promises = staging.landing.read(t.ORDER_PROMISES).select(
+        "order_id", parse_date("promised_date").alias("promised_date")
     )
+    # After this an order has one row per different date, however often it was promised.
+    orders = _orders_with_shipment(staging).join(promises.distinct().hint("merge"), "order_id")
+    possible = orders.where("promised_date >= order_date")
+    earliest = first_per_key(possible, "order_id", ["promised_date"])
+    return _punctuality(earliest, "warehouse_id", as_of or _last_trading_day(staging))
 
 
 def order_lifecycle_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -111,3 +121,22 @@ def order_lifecycle_summary(spark: SparkSession, source: str) -> DataFrame:
 def _orders_with_shipment(staging: Staging) -> DataFrame:
     orders = unique_orders(staging.read(t.STG_ORDERS))
     return join_by_order(orders, best_shipments(staging.read(t.STG_SHIPMENTS)))
+
+
+def _last_trading_day(staging: Staging) -> date | None:
+    return trading_days(staging.read(t.STG_ORDERS)).agg(F.max("order_date")).first()[0]
+
+
+def _punctuality(orders: DataFrame, by: str, as_of: date | None) -> DataFrame:
+    is_due = F.col("promised_date") <= F.lit(as_of)
+    has_arrived = F.expr(IS_FULFILLED) & (F.col("delivery_date") <= F.lit(as_of))
+    is_in_time = F.when(has_arrived, F.col("delivery_date") <= F.col("promised_date"))
+    binding = orders.where("order_status <> 'CANCELLED'")
+    return binding.groupBy(F.trunc("order_date", "week").alias("order_week"), by).agg(
+        F.count("*").alias("order_count"),
+        F.count_if(is_due & is_in_time).alias("on_time_count"),
+        F.count_if(is_due & ~is_in_time).alias("late_count"),
+        F.count_if(is_due & is_in_time.isNull()).alias("unfulfilled_count"),
+        F.count_if(~is_due).alias("not_due_count"),
+        F.try_divide(F.count_if(is_due & is_in_time), F.count_if(is_due)).alias("on_time_rate"),
+    )

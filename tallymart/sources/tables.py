@@ -106,7 +106,27 @@ INVENTORY_CHANGES = Table("inventory_changes", RAW, {**CHANGE_HEADER, **_INVENTO
 EVENT_CHANGES = Table("event_changes", RAW, {**CHANGE_HEADER, **text("raw")})
 CHANGE_LOGS = (ORDER_CHANGES, SHIPMENT_CHANGES, INVENTORY_CHANGES, EVENT_CHANGES)
 
-LANDING_TABLES = (*RAW_TABLES, NEXT_CUSTOMERS, NEXT_PRODUCTS, *CHANGE_LOGS)
+# Only some planning jobs need these. Rows with the same id in the first column are copies.
+ORDER_PROMISES = Table(
+    "order_promises", RAW, {"promise_id": "bigint", **text("order_id", "promised_date")}
+)
+SALES_LINES = Table(
+    "sales_lines", RAW, {"line_id": "bigint", **text("order_id", "product_id"), "quantity": "int"}
+)
+SUPPLY_TERMS = Table(
+    "supply_terms",
+    RAW,
+    {
+        "terms_id": "bigint",
+        **text("product_id", "warehouse_id"),
+        "lead_time_days": "int",
+        "ordering_cost": MONEY,
+        "holding_cost": MONEY,
+    },
+)
+PLANNING_TABLES = (ORDER_PROMISES, SALES_LINES, SUPPLY_TERMS)
+
+LANDING_TABLES = (*RAW_TABLES, NEXT_CUSTOMERS, NEXT_PRODUCTS, *CHANGE_LOGS, *PLANNING_TABLES)
 
 # Cleaned and typed. Repeated rows and repeated or null ids are still there.
 

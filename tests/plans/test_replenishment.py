@@ -2,14 +2,16 @@ from datetime import date, timedelta
 
 import pytest
 
+from tallymart.plans.planning.purchasing import purchase_plan
 from tallymart.plans.planning.replenishment import (
     StockPolicy,
     inventory_optimization,
     order_quantity_recommendation,
 )
 from tallymart.plans.star.dimensions import Calendar
+from tallymart.sources import tables as t
 from tests.support.compare import bag, listed, run_sql
-from tests.support.rows import order, product, shipment, stock, write_landing
+from tests.support.rows import money, order, product, shipment, stock, write_landing
 
 SALES = """
 SELECT product_id, warehouse_id, strptime(order_date_key::VARCHAR, '%Y%m%d')::DATE AS day
@@ -88,7 +90,29 @@ def test_sales_of_any_year_count_and_a_stray_date_does_not_dilute_them(spark, in
     assert advice(2025) == (answer, units)
 
 
-@pytest.mark.parametrize("job", [order_quantity_recommendation, inventory_optimization])
+def test_purchases_follow_real_lines_and_the_latest_usable_terms(spark, inbox):
+    def terms(terms_id: int, days: int, ordering: str, holding: str | None) -> dict:
+        figures = (terms_id, "P1", "W1", days, money(ordering), money(holding))
+        return dict(zip(t.SUPPLY_TERMS.columns, figures))
+
+    days = range(1, 11)
+    lines = [dict(zip(t.SALES_LINES.columns, (day, f"O{day}", "P1", 4))) for day in days]
+    source = write_landing(
+        inbox,
+        raw_orders=[order(f"O{day}", order_date=f"2/{day}/2025") for day in days],
+        raw_shipments=[shipment(f"S{day}", f"O{day}") for day in days],
+        raw_inventory=[stock("I1", "P1", 3), stock("I2", "P2", 50)],
+        sales_lines=[*lines, lines[0], lines[1] | {"line_id": 99, "quantity": -4}],
+        supply_terms=[terms(1, 30, "9.00", "20.00"), terms(2, 5, "1.00", None)],
+    )
+    sold, unsold = purchase_plan(spark, source).orderBy("product_id").collect()
+    assert tuple(sold) == ("P1", "W1", 40, 4.05, 5, 1, 20, False, 3, 30, 12, 36)
+    assert (unsold.is_assumed, unsold.lead_time_days, unsold.units_to_order) == (True, 7 + 3, 0)
+
+
+@pytest.mark.parametrize(
+    "job", [order_quantity_recommendation, inventory_optimization, purchase_plan]
+)
 def test_each_place_gets_one_usable_answer_whatever_the_rows(spark, messy, empty, job):
     answers = job(spark, messy).toArrow()
     assert set(bag(answers, "product_id", "warehouse_id").values()) == {1}

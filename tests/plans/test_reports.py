@@ -3,7 +3,7 @@
 from datetime import date
 
 from tallymart.plans.reports.customers import duplicate_customer_groups
-from tallymart.plans.reports.fulfillment import on_time_fulfillment
+from tallymart.plans.reports.fulfillment import on_time_fulfillment, promise_keeping
 from tallymart.plans.reports.sales import monthly_order_trend, top_customers
 from tests.support.compare import listed
 from tests.support.rows import customer, order, shipment, write_landing
@@ -67,3 +67,21 @@ def test_orders_that_are_not_due_on_the_last_trading_day_do_not_lower_the_rate(s
         (date(2025, 3, 10), "WEB", 30, 0, 0, 0, 30, None),
         (date(2100, 3, 1), "WEB", 1, 0, 0, 0, 1, None),
     ]
+
+
+def test_an_order_is_held_to_its_earliest_possible_promise(spark, inbox):
+    dates = {
+        "kept": ["3/5/2025", "2/1/2025", "soon"],
+        "postponed": ["3/9/2025", "3/4/2025"],
+        "open": ["1/1/2099"],
+        "unpromised": [None],
+    }
+    promises = [{"order_id": name, "promised_date": day} for name in dates for day in dates[name]]
+    source = write_landing(
+        inbox,
+        raw_orders=[order(name) for name in dates],
+        raw_shipments=[shipment(name, name) for name in dates],
+        order_promises=promises * 2,
+    )
+    rates = promise_keeping(spark, source, as_of=date(2025, 3, 31))
+    assert listed(rates) == [(date(2025, 2, 24), "W1", 3, 1, 1, 0, 1, 0.5)]

@@ -73,8 +73,15 @@ class MessySource:
             "shipment_changes": self._log(shipments, self._shipment),
             "inventory_changes": self._log(inventory, self._stock),
             "event_changes": self._log(events, self._event),
+            "order_promises": self._numbered("promise_id", self._promise, 500),
+            "sales_lines": self._numbered("line_id", self._line, 900),
+            "supply_terms": self._numbered("terms_id", self._terms, 150),
         }
 
+    def _numbered(self, key: str, draw: Callable[[], dict], size: int) -> list[dict]:
+        ids = iter(range(2**40, 2**41))
+        return self._table(lambda: {key: next(ids), **draw()}, size)
+
     def _table(self, draw: Callable[[], dict], size: int) -> list[dict]:
         drawn = [draw() for _ in range(size)]
         return drawn + self._random.choices(drawn, k=size // 10)
@@ -160,6 +167,25 @@ class MessySource:
         )
         return {"raw": self._usually(sound["raw"], ODD_DOCUMENTS)}
 
+    def _promise(self) -> dict:
+        return {"order_id": self._id("O", 320), "promised_date": self._date(3)}
+
+    def _line(self) -> dict:
+        return {
+            "order_id": self._id("O", 320),
+            "product_id": self._id("P", 40),
+            "quantity": self._usually(self._random.randint(1, 5), ODD_QUANTITIES),
+        }
+
+    def _terms(self) -> dict:
+        return {
+            "product_id": self._id("P", 40),
+            "warehouse_id": self._id("W", 6),
+            "lead_time_days": self._usually(self._random.randint(1, 14), ODD_QUANTITIES),
+            "ordering_cost": rows.money(self._usually("20.00", ODD_AMOUNTS)),
+            "holding_cost": rows.money(self._usually("2.00", ODD_AMOUNTS)),
+        }
+
     def _id(self, letter: str, count: int) -> str | None:
         number = 1 if self._random.random() < 0.38 else self._random.randint(2, count)
         return self._usually(f"{letter}{number}", (*ODD_IDS, f"{letter.lower()}1", f"{letter}1 "))

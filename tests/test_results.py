@@ -33,6 +33,7 @@ ESTIMATING_JOBS = {
     "forecast_accuracy",
     "inventory_optimization",
     "order_quantity_recommendation",
+    "purchase_plan",
 }
 # The messy tables get the plans of large tables, in a zone that skips one of their event times.
 SESSIONS = {
