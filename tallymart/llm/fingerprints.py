@@ -22,6 +22,8 @@ SAMPLE_TYPE = np.dtype(">u2")
 # A term's draws are shared by the texts of a chunk, so larger chunks save work.
 CHUNK_BYTES = 3 * 2**20
 TERMS_PER_STEP = 256
+# A text with very many different words draws its samples in turns of at most 64 MB of scores.
+MAX_SCORES = 2**24
 UNIFORMS_PER_DRAW = 5
 
 
@@ -60,21 +62,15 @@ def _agreement(first: pa.Array, second: pa.Array) -> pa.Array:
 def _signatures(texts: pa.Array, keys: np.ndarray) -> pa.Array:
     words, samples = Words.of(texts), keys.shape[1]
     vocabulary, word = np.unique(words.hashes, return_inverse=True)
-    bags, counts = np.unique(words.owners() << 32 | word, return_counts=True)
-    bounds = np.searchsorted(bags >> 32, np.arange(len(texts) + 1))
-    weighted, rows = np.unique(counts << 32 | bags & LOW_32, return_inverse=True)
+    uses, counts = np.unique(words.owners() << 32 | word, return_counts=True)
+    bounds = np.searchsorted(uses >> 32, np.arange(len(texts) + 1))
+    weighted, rows = np.unique(counts << 32 | uses & LOW_32, return_inverse=True)
     terms, log_weights = vocabulary[weighted & LOW_32], np.log(weighted >> 32).astype(np.float32)
 
-    scores = np.empty((len(terms), samples), np.float32)
-    for start in range(0, len(terms), TERMS_PER_STEP):
-        step = slice(start, start + TERMS_PER_STEP)
-        scores[step] = _draw(terms[step, None], log_weights[step, None], keys)[0]
-
     worded = np.flatnonzero(np.diff(bounds))
-    winners = np.empty((len(worded), samples), np.int64)
-    for index, text in enumerate(worded):
-        own = rows[bounds[text] : bounds[text + 1]]
-        winners[index] = own[scores.take(own, axis=0).argmin(axis=0)]
+    bags = [rows[bounds[text] : bounds[text + 1]] for text in worded]
+    turns = np.array_split(keys, min(len(terms) * samples // MAX_SCORES + 1, samples), axis=1)
+    winners = np.hstack([_winners(terms, log_weights, bags, some_keys) for some_keys in turns])
     levels = _draw(terms[winners], log_weights[winners], keys)[1]
 
     signatures = np.zeros((len(texts), samples), SAMPLE_TYPE)
@@ -82,6 +78,16 @@ def _signatures(texts: pa.Array, keys: np.ndarray) -> pa.Array:
     return binary_array(signatures, np.arange(len(texts) + 1) * samples * SAMPLE_TYPE.itemsize)
 
 
+def _winners(terms: np.ndarray, log_weights: np.ndarray, bags: list, keys: np.ndarray):
+    """For each bag of term numbers and each sample, the term with the least score."""
+    scores = np.empty((len(terms), keys.shape[1]), np.float32)
+    for start in range(0, len(terms), TERMS_PER_STEP):
+        step = slice(start, start + TERMS_PER_STEP)
+        scores[step] = _draw(terms[step, None], log_weights[step, None], keys)[0]
+    winners = [bag[scores.take(bag, axis=0).argmin(axis=0)] for bag in bags]
+    return np.array(winners, np.int64).reshape(len(bags), keys.shape[1])
+
+
 def _draw(terms: np.ndarray, log_weights: np.ndarray, keys: np.ndarray):
     """For weighted terms and each sample, the score that competes and the level of the weight.
 
