@@ -21,7 +21,7 @@ NO_PAIR = np.iinfo(np.int32).max
 
 @dataclass(frozen=True)
 class MergeTable:
-    """The ``pairs`` of ids, as ``left << 32 | right``, that form ``pieces`` of certain ``ranks``."""
+    """The ``pairs`` of ids, as ``left << 32 | right``, that form ``pieces``, with their ranks."""
 
     pairs: pd.Index
     pieces: np.ndarray

@@ -91,7 +91,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     # Spark orders NaN above infinity.
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    usable = typed.where(F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda x: x != 0))
+    has_length = F.exists("embedding", lambda value: value != 0)
+    usable = typed.where(F.isnotnull("vec_id") & is_finite & has_length)
     single = usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
     return single.withColumn("dimensions", F.size("embedding"))
 

@@ -63,7 +63,9 @@ class PieceModel:
 
         spellings = {number: piece.encode() for piece, number in ids.items()}
         spellings |= {number: bytes([byte]) for byte, number in enumerate(self._byte_ids)}
-        self._spellings = pa.array([spellings.get(number, b"") for number in range(len(source) + 1)])
+        # One more than there are ids, to stand for those that are out of range.
+        numbers = range(len(source) + 1)
+        self._spellings = pa.array([spellings.get(number, b"") for number in numbers])
 
     def encode(self, texts: pa.Array, keys: pa.Array, dropout: float) -> pa.Array:
         """Lists of ids for UTF-8 ``texts``, whose draws depend on their 64-bit ``keys``."""

@@ -62,7 +62,9 @@ def score_documents(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def keep_good(documents: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD) -> DataFrame:
+def keep_good(
+    documents: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows, as they are, that ``score_documents`` predicts to be good."""
     return documents.where(quality_score("text", model) >= threshold)
 

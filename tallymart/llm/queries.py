@@ -62,7 +62,7 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove passages of 50 words that resemble earlier ones; list them and the text that is left."""
+    """Remove passages of 50 words that resemble earlier ones; list them and what is left."""
     lost = F.octet_length(text_bytes()) - F.octet_length(text_bytes("kept"))
     return remove_passages(_texts(spark, folder)).select(
         "doc_id",
@@ -104,7 +104,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*wanted))
 
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        spans = F.transform(secrets, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(spans, ",")
 
     return find_secrets(_texts(spark, folder)).select(

@@ -133,7 +133,7 @@ def _scan(
 
 
 def _spans(text: Column, rule: Rule, number: int) -> Column:
-    """Where a rule's secrets are. Spark gives no places, so the lengths before them are added up."""
+    """Where a rule's secrets are. Spark gives no places, so what precedes them is added up."""
     matches, secrets = (
         F.regexp_extract_all(text, F.lit(rule.pattern), group) for group in (0, rule.group)
     )

@@ -89,5 +89,5 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: str = "doc_i
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write a new folder with a subfolder per shard, whose files by name hold the slots in order."""
+    """Write a new folder with a subfolder per shard, whose files hold the slots in order."""
     assigned.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)

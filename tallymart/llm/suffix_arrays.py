@@ -205,7 +205,7 @@ def _later_windows(suffixes: Suffixes) -> np.ndarray:
 
 
 def _fold_periods(array: Suffixes) -> Suffixes:
-    """Let one suffix stand for its equals in a text such as ``ababab``, which would fill a shard."""
+    """Let one suffix stand for its equals in a text like ``ababab``, which would fill a shard."""
     gaps = np.diff(array.position)
     follows = (gaps > 0) & (gaps <= array.window_bytes())
     for values in (array.doc_id, array.variant, array.windows):

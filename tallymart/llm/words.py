@@ -48,7 +48,7 @@ class Words:
         return ranges(self.bounds[:-1], np.maximum(self.counts() - length + 1, 0))
 
     def phrase_hashes(self, length: int) -> np.ndarray:
-        """A hash of the ``length`` words from each word on; it has a meaning at ``phrase_starts``."""
+        """A hash of the ``length`` words from each word on, valid at ``phrase_starts``."""
         sums = np.zeros(len(self.hashes) + 1, np.uint64)
         np.cumsum(self.hashes * _powers(GOLDEN_RATIO, len(self.hashes)), out=sums[1:])
         shifted = sums[length:] - sums[:-length]

@@ -52,7 +52,8 @@ def test_the_sample_is_packed_nearly_without_waste(spark, sample):
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_every_capacity_holds_across_groups(spark, rule):
     fit = BestFit(tokens=100, documents=4, attention=3000, weights=(1, 1, 1), rule=rule)
-    lengths = np.random.default_rng(1).integers(1, fit.longest_piece() + 1, 400).tolist() + [1] * 200
+    lengths = np.random.default_rng(1).integers(1, fit.longest_piece() + 1, 400).tolist()
+    lengths += [1] * 200
     packed = pack(frame(spark, "length int", zip(lengths)), fit, group_size=150)
     assert sorted(sum(sequences_of(packed, fit), [])) == sorted(lengths)
 

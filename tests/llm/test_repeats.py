@@ -62,10 +62,8 @@ def marked(rows, spans) -> list[bytearray]:
 @given(st.randoms(use_true_random=True), st.sampled_from([8, 9, 17, 50, 100]))
 def test_a_family_finds_every_repeat_in_whatever_order_batches_come(chance, length):
     parts = ["a", "ab", "\0", "abcé", *(prose(seed, 6) for seed in range(3))]
-    texts = [
-        "".join(chance.choice(parts) * chance.choice([1, 2, 40]) for _ in range(chance.randrange(6)))
-        for _ in range(12)
-    ]
+    stretches = [part * times for part in parts for times in (1, 2, 40)]
+    texts = ["".join(chance.choices(stretches, k=chance.randrange(6))) for _ in range(12)]
     rows, family = list(zip(chance.sample(range(12), 12), texts)), Family()
     for start in range(0, len(rows), 2):
         for part in suffixes_of(rows[start : start + 2], length):
@@ -91,7 +89,8 @@ def test_neither_a_common_passage_nor_a_periodic_text_crowds_a_shard():
 
 
 def test_more_shards_than_one_shuffle_serves_are_reached_in_steps(spark):
-    suffixes, dealer = Suffixes.concat(suffixes_of([(1, prose(1, 900))], 50)), Dealer(Suffixes, 20, 3)
+    suffixes = Suffixes.concat(suffixes_of([(1, prose(1, 900))], 50))
+    dealer = Dealer(Suffixes, shards=20, fan_out=3)
     dealt = dealer.deal(suffixes)
     assert len(dealt) == 3
     blocks = spark.createDataFrame(pa.Table.from_batches([dealt]), BLOCK_COLUMNS)

@@ -32,7 +32,9 @@ LEAKS = [
     (26, f"{HEX} " * 3000),
     (27, "paſſword=abcdefghijklmn toKen=abcdefghijklmn"),
 ]
-ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 PLAINLY = [Rule("assign", ASSIGN, 2, 12), Rule("access", "AKIA[A-Z0-9]+", 0, 18)]
 PLAINLY += [Rule("hex", "[0-9a-f]+", 0, 16), *FORMAT_RULES]
 
@@ -59,7 +61,7 @@ def allows(query: Query | str, text: str) -> bool:
 
 def test_queries_ask_for_what_a_match_must_hold():
     query = query_of("(?i)(Token|api_?key) *=\\d+end")
-    assert allows(query, "token end") and allows(query, "API_KEY end") and allows(query, "apikeyend")
+    assert all(allows(query, text) for text in ("token end", "API_KEY end", "apikeyend"))
     assert not allows(query, "token") and not allows(query, "api key end")
     assert [rule.kind for rule in RULES if query_of(rule.pattern) == EVERY_TEXT] == ["hex"]
 

@@ -72,4 +72,5 @@ def counted(rows: DataFrame, *columns) -> Counter:
 
 def stored_rows(folder: str, table: str = "documents", columns=("doc_id", "text")) -> list[tuple]:
     """Some columns of a sample table."""
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet").select(columns).to_pydict().values()))
+    stored = pq.read_table(f"{folder}/{table}.parquet").select(columns)
+    return list(zip(*stored.to_pydict().values()))
