@@ -25,6 +25,8 @@ from tallymart.sources.tables import REPORTS, STATE, Table
 # Ranges of keys are worth working out if the keys are only a handful, or if the table is many times
 # larger than they are. Otherwise scanning the table is in proportion to them anyway.
 FEW_KEYS_BYTES, WORTH_SKIPPING = 2**15, 16
+# Opening a warehouse lists only the latest folder of them.
+MANIFESTS_PER_FOLDER = 1000
 # Makes the fact table a quarter smaller than the default codec does, in the same time.
 COMPRESSION = "zstd"
 
@@ -66,8 +68,7 @@ class Warehouse:
         self.spark = spark
         self._files = Files(spark, root)
         self.root = self._files.qualify(root)
-        latest = self._files.last_match(f"{self.root}/_manifests/*.json")
-        manifest = json.loads(self._files.read_text(latest)) if latest else {}
+        manifest = self._latest_manifest()
         self.version: int = manifest.get("version", 0)
         self.environment: str = manifest.get("environment", "dev")
         self._load_id: str = manifest.get("load_id", "initial")
@@ -210,13 +211,20 @@ class Warehouse:
             return
         version = self.next_version
         content = json.dumps({"version": version, **manifest}, indent=1)
+        folder = f"{self.root}/_manifests/{version // MANIFESTS_PER_FOLDER:07d}"
         try:
-            self._files.create_text(f"{self.root}/_manifests/{version:010d}.json", content)
+            self._files.create_text(f"{folder}/{version:010d}.json", content)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} changed while this job ran") from error
         self.version, self._published = version, manifest
         _log.info("published version %d of %s", version, self.root)
 
+    def _latest_manifest(self) -> dict:
+        for folder in reversed(self._files.glob(f"{self.root}/_manifests/*")):
+            if latest := self._files.last_match(f"{folder}/*.json"):
+                return json.loads(self._files.read_text(latest))
+        return {}
+
     def _manifest(self) -> dict:
         tables = [asdict(self._stored[name]) for name in sorted(self._stored)]
         return {"environment": self.environment, "load_id": self._load_id, "tables": tables}

@@ -52,7 +52,7 @@ class ChangeJob:
     def follow(self, every: str = SCHEDULE) -> None:
         """Run on a schedule until stopped, starting anew once a day to compact the tables."""
         while not (query := self.start(every)).awaitTermination(SECONDS_BETWEEN_COMPACTIONS):
-            query.stop()
+            _stop_between_batches(query)
 
     def run_pending(self) -> Warehouse:
         """Process what has arrived since the job last ran, stop, and return the warehouse."""
@@ -98,3 +98,13 @@ class ChangeJob:
                 if warehouse.stream_position(self.name) != position:
                     raise ConcurrentWriteError(f"{self.target} was reloaded; restart {self.name}")
                 step(warehouse, changes)
+
+
+def _stop_between_batches(query: StreamingQuery) -> None:
+    def last_turn() -> str | None:
+        return query.lastProgress and query.lastProgress["timestamp"]
+
+    earlier = last_turn()
+    while query.status["isTriggerActive"] and last_turn() == earlier:
+        query.awaitTermination(1)
+    query.stop()

@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pytest
 
@@ -54,6 +55,16 @@ def test_the_slower_of_two_writers_is_refused(spark, target, items):
     assert listed(Warehouse(spark, target).read(ITEMS)) == [("fast", 1)]
 
 
+def test_the_latest_version_is_found_across_folders_of_manifests(spark, target, monkeypatch):
+    monkeypatch.setattr("tallymart.sources.warehouse.MANIFESTS_PER_FOLDER", 2)
+    for _ in range(5):
+        with Warehouse(spark, target) as warehouse:
+            warehouse.rewind_streams()
+    # A job that failed while publishing may have left the next folder empty.
+    Path(target, "_manifests", "0000003").mkdir()
+    assert Warehouse(spark, target).version == 5
+
+
 def test_only_job_state_may_be_read_before_it_is_written(spark, target):
     warehouse = Warehouse(spark, target)
     assert listed(warehouse.read(Table("seen", STATE, ITEMS.columns))) == []

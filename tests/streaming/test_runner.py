@@ -1,4 +1,5 @@
 import os
+import time
 from urllib.parse import urlparse
 
 import pytest
@@ -123,3 +124,20 @@ def test_tables_are_compacted_when_a_job_starts_and_never_within_a_batch(
     warehouse = job.run_pending()
     assert len(warehouse.unused_folders()) == 3
     assert listed(warehouse.read(seen)) == [(1,), (2,), (3,)]
+
+
+def test_following_starts_anew_without_cutting_a_batch_short(new_job, batches, monkeypatch):
+    monkeypatch.setattr(runner, "SECONDS_BETWEEN_COMPACTIONS", 2)
+    start = ChangeJob.start
+
+    def start_unless_done(job: ChangeJob, every: str):
+        if finished:
+            raise InterruptedError
+        return start(job, every)
+
+    finished = []
+    monkeypatch.setattr(ChangeJob, "start", start_unless_done)
+    with pytest.raises(InterruptedError):
+        new_job(lambda *_: finished.append(time.sleep(3))).follow()
+    new_job().run_pending()
+    assert batches == [{"ORDERS": [1]}]
