@@ -21,7 +21,7 @@ def incomplete_beta(a: Column, b: Column, x: Column, y: Column) -> Column:
     is_lower = (a + 1) * y > (b + 1) * x
     arguments = F.when(is_lower, F.array(a, b, x, y)).otherwise(F.array(b, a, y, x))
     tail = _given(arguments, lambda values: _lower_tail(*(values[at] for at in range(4))))
-    return F.when(is_lower, tail).otherwise(1 - tail)
+    return F.abs(F.when(is_lower, 0).otherwise(1) - tail)
 
 
 def _lower_tail(a: Column, b: Column, x: Column, y: Column) -> Column:
@@ -40,24 +40,31 @@ def _lower_tail(a: Column, b: Column, x: Column, y: Column) -> Column:
 def _fraction(a: Column, b: Column, x: Column, distance: Column) -> Column:
     """Lentz's method, which multiplies the value by two ratios until their product is 1."""
 
-    def state(value: Column, upper: Column, lower: Column) -> Column:
-        return F.struct(value.alias("value"), upper.alias("upper"), lower.alias("lower"))
+    def state(*values: Column) -> Column:
+        names = ("terms", "value", "upper", "lower")
+        return F.struct(*(value.alias(name) for value, name in zip(values, names)))
 
-    def extend(so_far: Column, number: Column) -> Column:
-        m = number.cast("double")
+    def extend(so_far: Column) -> Column:
+        m = so_far.terms + 1
         share = m * (b - m) * x / (a + 2 * m - 1)
         numerator = (a + (m - 1)) * (a + b + m - 1) * share * x / (a + 2 * m - 1)
         denominator = m + share + (a + m) * (distance + 1 + m * (2 - x)) / (a + 2 * m + 1)
         upper = denominator + numerator / so_far.upper
         lower = 1 / (denominator + numerator * so_far.lower)
-        is_settled = F.abs(so_far.upper * so_far.lower - 1) < PRECISION
-        extended = state(so_far.value * upper * lower, upper, lower)
-        return F.when(is_settled, so_far).otherwise(extended)
+        return state(m, so_far.value * upper * lower, upper, lower)
 
+    def until_settled(start: Column, turns: Column, step: Callable[[Column], Column]) -> Column:
+        def turn(so_far: Column, _: Column) -> Column:
+            is_settled = F.abs(so_far.upper * so_far.lower - 1) < PRECISION
+            return F.when(is_settled, so_far).otherwise(step(so_far))
+
+        return F.aggregate(turns, start, turn)
+
+    # A loop can't be left early, but of two nested ones the inner can be skipped.
+    turns = F.sequence(F.lit(1), F.ceil(F.sqrt(100 + 10 * F.cbrt(F.least(a, b)))))
     first = a * (distance + 1) / (a + 1)
-    most_terms = F.ceil(100 + 10 * F.cbrt(F.least(a, b)))
-    terms = F.sequence(F.lit(1), most_terms)
-    return F.aggregate(terms, state(first, first, F.lit(0.0)), extend).value
+    start = state(F.lit(0.0), first, first, F.lit(0.0))
+    return until_settled(start, turns, lambda so_far: until_settled(so_far, turns, extend)).value
 
 
 def _stirling_remainder(z: Column) -> Column:
@@ -67,7 +74,8 @@ def _stirling_remainder(z: Column) -> Column:
         return total + (z + step + 0.5) * F.log1p(1 / (z + step)) - 1
 
     inverse = 1 / (z + STIRLING_SHIFT)
-    series = inverse / 12 - inverse**3 / 360 + inverse**5 / 1260 - inverse**7 / 1680
+    square = inverse * inverse
+    series = inverse * (1 / 12 - square * (1 / 360 - square * (1 / 1260 - square / 1680)))
     return F.aggregate(F.lit(list(range(STIRLING_SHIFT))), series, add_step)
 
 

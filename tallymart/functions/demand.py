@@ -11,18 +11,52 @@ from tallymart.functions.beta import incomplete_beta
 LEAST_EXCESS = 1e-12
 # Doubles tell whole numbers apart up to here.
 MOST_UNITS = 2**53
+# Summing these is a shortcut that changes no answer.
+FIRST_TERMS = 40
 
 
 def demand_quantile(mean: Column, dispersion: Column, probability: float) -> Column:
     """The fewest units that cover demand with the given probability.
 
     Demand is negative binomial with variance ``dispersion * mean``, which is Poisson at a
-    dispersion of 1. However large or lumpy it is, the answer comes from bisecting its exact
-    distribution function, so a best seller costs only a few more steps than a slow one.
+    dispersion of 1. However large or lumpy it is, the answer is that of its exact distribution
+    function. Most products sell so rarely that the first few terms settle it.
     """
     excess = F.greatest(dispersion - 1, F.lit(LEAST_EXCESS))
+    return F.coalesce(_first_terms(mean, excess, probability), _bisect(mean, excess, probability))
+
+
+def economic_order_quantity(
+    yearly_demand: Column, order_cost: Column | float, holding_cost: Column
+) -> Column:
+    """The whole lot size with the lowest yearly cost of ordering plus holding; 0 without demand."""
+    # One more unit per lot stops paying at the first q with q * (q + 1) >= 2 * D * K / h.
+    return F.ceil(F.sqrt(yearly_demand * 2 * order_cost / holding_cost + 0.25) - 0.5)
+
+
+def _first_terms(mean: Column, excess: Column, probability: float) -> Column:
+    """The quantile if it is at most ``FIRST_TERMS``, otherwise null."""
+
+    def state(units: Column, term: Column, below: Column) -> Column:
+        return F.struct(units.alias("units"), term.alias("term"), (below + term).alias("covered"))
+
+    def add_unit(so_far: Column, units: Column) -> Column:
+        term = so_far.term * (mean + so_far.units * excess) / ((1 + excess) * units)
+        more = state(units, term, so_far.covered)
+        return F.when(so_far.covered < probability, more).otherwise(so_far)
+
+    return F.aggregate(
+        F.sequence(F.lit(1), F.lit(FIRST_TERMS)),
+        state(F.lit(0), F.exp(-mean * F.log1p(excess) / excess), F.lit(0.0)),
+        add_unit,
+        lambda last: F.when(last.covered >= probability, last.units),
+    )
+
+
+def _bisect(mean: Column, excess: Column, probability: float) -> Column:
+    """The quantile, in a number of steps that grows only with its logarithm."""
     # Cantelli's inequality: the quantile of no distribution lies further out.
-    bound = mean + F.sqrt(mean * dispersion) * sqrt(probability / (1 - probability))
+    bound = mean + F.sqrt(mean * (1 + excess)) * sqrt(probability / (1 - probability))
     bound = F.floor(F.least(bound, F.lit(MOST_UNITS)))
 
     def halve(span: Column, _: Column) -> Column:
@@ -35,11 +69,3 @@ def demand_quantile(mean: Column, dispersion: Column, probability: float) -> Col
 
     halvings = F.sequence(F.lit(0), F.ceil(F.log2(bound + 1)))
     return F.aggregate(halvings, F.array(F.lit(0), bound), halve)[0]
-
-
-def economic_order_quantity(
-    yearly_demand: Column, order_cost: Column | float, holding_cost: Column
-) -> Column:
-    """The whole lot size with the lowest yearly cost of ordering plus holding; 0 without demand."""
-    # One more unit per lot stops paying at the first q with q * (q + 1) >= 2 * D * K / h.
-    return F.ceil(F.sqrt(yearly_demand * 2 * order_cost / holding_cost + 0.25) - 0.5)

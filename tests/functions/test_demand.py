@@ -5,7 +5,7 @@ from statistics import NormalDist
 import pytest
 from pyspark.sql import functions as F
 
-from tallymart.functions.demand import demand_quantile, economic_order_quantity
+from tallymart.functions.demand import FIRST_TERMS, demand_quantile, economic_order_quantity
 from tests.support.compare import listed
 from tests.support.spark import frame
 
@@ -33,7 +33,9 @@ def quantiles(spark, means: list[float], probability: float) -> list[tuple]:
 
 
 @pytest.mark.parametrize("probability", [0.5, 0.95, 0.99])
-def test_small_demand_is_covered_by_the_exact_quantile(spark, probability):
+@pytest.mark.parametrize("terms", [1, FIRST_TERMS])
+def test_small_demand_is_covered_by_the_exact_quantile(spark, monkeypatch, probability, terms):
+    monkeypatch.setattr("tallymart.functions.demand.FIRST_TERMS", terms)
     for mean, dispersion, units in quantiles(spark, [0.01, 0.4, 3.0, 25.0, 80.0], probability):
         assert units == summed_quantile(mean, dispersion, probability)
 
