@@ -38,7 +38,12 @@ def signature(text: Column | str, samples: int = SAMPLES, seed: int = 0) -> Colu
 
 
 def add_fingerprints(documents: DataFrame, samples: int = SAMPLES, seed: int = 0) -> DataFrame:
-    """Add each row's ``signature`` as ``fingerprint``, without a shuffle. Ids play no part."""
+    """Add each row's ``signature`` as ``fingerprint``, without a shuffle.
+
+    Texts of any length count whole, and null or empty ones get the zero fingerprint. Ids play no
+    part, so repeated rows get equal ones. A tie between words goes to the lower hash. Other columns
+    pass through, but for one called ``fingerprint``, and no rows give no rows.
+    """
     return documents.withColumn("fingerprint", signature("text", samples, seed))
 
 

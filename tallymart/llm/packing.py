@@ -81,7 +81,8 @@ def cut_into_pieces(
 
     Returns ``doc_id``, ``piece`` from 0, ``start`` within the document, ``length``, and the ``ids``
     as little-endian unsigned 32-bit numbers; other columns are dropped. A null or empty text is
-    just ``end_id``. Every row gets its pieces, also if its ``doc_id`` is null or repeated.
+    just ``end_id``. Every row gets its pieces, also if its ``doc_id`` is null or repeated, and no
+    rows give no rows.
     """
     encode, end = shared_encoder(documents.sparkSession, tokenizer_file), pack_ids([end_id])
 
@@ -104,6 +105,7 @@ def pack(pieces: DataFrame, fit: BestFit = BestFit(), group_size: int = 16_384)
     number and dealt by its hash into groups of about ``group_size``, so no value in them can
     overload a group. Groups are packed independently, at the cost of a part-filled sequence each.
     Equal lengths are placed in input order, repeated rows each get a place, and no rows give none.
+    Other columns pass through unless they have the name of a result.
     """
     stored = materialize(
         wrap(pieces, number=F.monotonically_increasing_id(), length=F.col("length").cast("bigint"))

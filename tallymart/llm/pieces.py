@@ -117,7 +117,8 @@ def encode_pieces(
 
     They depend only on ``seed``, ``doc_id`` and the text; take another seed for each epoch. A null
     or empty text has no ids. Repeated rows get the same ones, and null serves as an id like any
-    other. Bytes that aren't UTF-8 count as U+FFFD. There is no shuffle.
+    other. Bytes that aren't UTF-8 count as U+FFFD, and of equally good merges the leftmost comes
+    first. Other columns pass through, but for ``ids``. There is no shuffle, and no rows give none.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout is a probability")

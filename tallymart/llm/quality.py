@@ -56,7 +56,9 @@ def score_documents(
 ) -> DataFrame:
     """Add ``score``, and ``predicted``: 1 from ``threshold`` on, else 0.
 
-    Nothing but the text counts, so equal texts score alike. There is no shuffle.
+    Nothing but the whole text counts, so repeated rows score alike, ids may be null, and a null
+    text scores as the empty one. Other columns pass through unless they have those two names. There
+    is no shuffle, and no rows give no rows.
     """
     scored = documents.withColumn("score", quality_score("text", model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -94,6 +94,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50) -> DataFrame:
     Null, empty and short texts lose nothing, and neither does a text for repeating itself. Rows
     that share a ``doc_id`` take nothing from each other; those without one take no part and are
     kept whole. Texts of any length are indexed in bounded memory. No rows give no rows.
+    Other columns pass through unless they have the name of a result.
     """
     texts = KeyedTexts(documents)
     index = SuffixIndex(group_count(documents, texts.size, TEXT_BYTES_PER_SHARD), min_bytes)

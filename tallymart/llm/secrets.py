@@ -65,6 +65,7 @@ def find_secrets(
     They are ordered by start and then as ``rules`` are; those of different rules may overlap. Whole
     texts are searched, and a null or empty one has none. Rows with a repeated ``doc_id`` are each
     verified on their own text, and those without one by every rule. No rows give no rows.
+    Other columns pass through unless they have the name of a result.
 
     Args:
         postings: a stored index of these documents from ``build_postings``. By default one is

@@ -60,7 +60,8 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: str = "doc_i
 
     The result doesn't depend on how the input is partitioned, and no other column needs a value.
     Null keys come first. Rows with the same key are ordered by a hash of their content, and
-    identical ones each get a slot. No rows give no rows.
+    identical ones each get a slot. No rows give no rows. Other columns pass through unless they
+    have the name of a result.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
