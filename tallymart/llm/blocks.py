@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tallymart.llm.arrays import runs
 
 BLOCK_COLUMNS = "shard bigint, block array<binary>"
+# Higher levels save little more, at several times the cost.
+COMPRESSION_LEVEL = 5
 
 
 @dataclass
@@ -61,7 +63,7 @@ class Records:
 
     def pack(self) -> list[bytes]:
         """Each array compressed. Numbers go byte plane by byte plane, as most planes are flat."""
-        compressor, packed = zstandard.ZstdCompressor(), []
+        compressor, packed = zstandard.ZstdCompressor(COMPRESSION_LEVEL), []
         for values in vars(self).values():
             if values.ndim == 1:
                 values = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
