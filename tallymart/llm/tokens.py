@@ -1,6 +1,7 @@
 """Token ids of texts, by a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
 import struct
 from collections.abc import Callable
 from pathlib import Path
@@ -13,6 +14,10 @@ ID_BYTES = 4
 MAX_REMEMBERED_WORDS = 1_000_000
 MAX_REMEMBERED_WORD_BYTES = 40
 
+_PLAIN_WORD = re.compile(rb"([A-Za-z]+)([,.]?)")
+# A text on which any tokenizer that can't be served word by word gives itself away.
+_PROBE = " It 's  ONE, of\tthe\n12 3\r\n, . Zxqv. caf\u00e9 \u0301\x0bx\x0cy ".encode()
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -48,23 +53,30 @@ def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[bytes]
 class WordEncoder(dict):
     """The packed ids of each word, worked out when first asked for.
 
-    If a tokenizer splits at white space and drops it, a word's ids don't depend on its neighbours,
-    and remembering them is several times faster. Any other tokenizer is given whole texts.
+    Some tokenizers fold case, drop white space and split letters from punctuation. Then a word's
+    ids don't depend on its neighbours and can be remembered, and plain letters can go straight to
+    the model, which is many times faster. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        probe = " It 's  one of\tthe\n12 3\r\n, . caf\u00e9 \u0301\x0bx\x0cy ".encode()
-        self._ignores_spacing = self._by_word(probe) == self._whole(probe)
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        adds_words = any(re.fullmatch("[A-Za-z,. ]+", token) for token in added)
+        self._goes_by_word = not adds_words and self._by_word(_PROBE) == self._whole(_PROBE)
 
     def encode(self, text: bytes) -> bytes:
         """The packed ids of a text."""
-        return self._by_word(text) if self._ignores_spacing else self._whole(text)
+        return self._by_word(text) if self._goes_by_word else self._whole(text)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._whole(word)
+        if word.isalpha() and word.islower():
+            ids = pack_ids([token.id for token in self._model.tokenize(word.decode())])
+        elif plain := _PLAIN_WORD.fullmatch(word):
+            ids = self[plain[1].lower()] + self[plain[2]]
+        else:
+            ids = self._whole(word)
         if len(self) < MAX_REMEMBERED_WORDS and len(word) <= MAX_REMEMBERED_WORD_BYTES:
             self[word] = ids
         return ids
