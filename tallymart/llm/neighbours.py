@@ -14,7 +14,8 @@ from tallymart.runtime import materialize, shuffle_tasks
 
 # Sixteen megabytes of doubles.
 NUMBERS_PER_SHARD = 2**21
-QUERIES_PER_BLOCK = 512
+# Every tree is sent to each block, so blocks should not be much smaller than shards.
+QUERIES_PER_BLOCK = 8192
 
 
 @dataclass(frozen=True)
