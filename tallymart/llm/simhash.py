@@ -70,7 +70,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each of the ``near_duplicate_groups``: that with the smallest ``doc_id``.
 
-    Null ids come last, a hash of the text decides between equal ids, and of repeated rows one stays.
+    Null ids come last, a hash of the text decides between equal ids, and one of any copies stays.
     """
     members = _members(documents, shingle_words, max_distance, identity=_identity())
     winners = members.groupBy("cluster").agg(F.min("identity").alias("identity"))
@@ -93,8 +93,10 @@ def close_links(
         raise ValueError(f"the keys cover distances from 0 to {MAX_DISTANCE}")
     if max_bucket < 2**max_distance:
         raise ValueError(f"buckets of up to {2**max_distance} fingerprints can't always be split")
-    keyed, buckets = fingerprints.mapInArrow(golay_keys, KEY_COLUMNS), []
     total = fingerprints.count() * MAX_KEYS
+    # Fingerprints are so small that, as they are stored, a few tasks would make all the keys.
+    spread = fingerprints.repartition(total // KEYS_PER_GROUP + 1)
+    keyed, buckets = spread.mapInArrow(golay_keys, KEY_COLUMNS), []
     while not (crowded := _crowded_keys(keyed, max_bucket)).isEmpty():
         marked = lookup(keyed, crowded, "key")
         buckets.append(marked.where("varying IS NULL").drop("varying"))
