@@ -41,6 +41,12 @@ def test_a_fingerprint_depends_on_its_own_text_and_the_seed_only(spark, odd):
     assert not counted(reseeded, "text", "fingerprint").keys() & together.keys()
 
 
+def test_drawing_the_samples_in_turns_changes_no_fingerprint(odd, monkeypatch):
+    at_once = counted(add_fingerprints(odd))
+    monkeypatch.setattr("tallymart.llm.fingerprints.MAX_SCORES", 20_000)
+    assert counted(add_fingerprints(odd)) == at_once
+
+
 def test_texts_without_words_share_the_zero_fingerprint(spark):
     blank = add_fingerprints(corpus(spark, [(1, None), (2, ""), (3, " \n")]))
     assert counted(blank, "fingerprint") == {(bytes(2 * SAMPLES),): 3}
