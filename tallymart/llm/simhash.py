@@ -71,14 +71,17 @@ def drop_near_duplicates(
     """Keep one row of each of the ``near_duplicate_groups``: that with the smallest ``doc_id``.
 
     Null ids come last, a hash of the text decides between equal ids, and one of any copies stays.
+    Rows are judged on their ids and hashes. The texts are shuffled only if the list of those that
+    go is too large to broadcast.
     """
     members = _members(documents, shingle_words, max_distance, identity=_identity())
-    winners = members.groupBy("cluster").agg(F.min("identity").alias("identity"))
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("content"))
+    contested = _contested(members)
     rows = wrap(documents, identity=_identity())
-    rows = rows.withColumn("content", F.xxhash64(F.col("row").cast("string")))
-    singles = rows.withColumn("copy", copy).where("copy = 1")
-    return unwrap(singles.join(winners, "identity", "left_semi"), {})
+    kept = lookup(rows, contested, "identity", "left_anti", keys_from=members)
+    if not (repeated := materialize(contested.where("stays"))).isEmpty():
+        copies = lookup(rows, repeated, "identity", "left_semi", keys_from=members)
+        kept = kept.union(_one_copy_each(copies))
+    return unwrap(kept, {})
 
 
 def close_links(
@@ -143,6 +146,22 @@ def _members(
     return materialize(members.withColumn("cluster", F.coalesce("cluster", "fingerprint")))
 
 
+def _contested(members: DataFrame) -> DataFrame:
+    """Each ``identity`` that loses a row, and whether one of its copies ``stays``."""
+    winners = members.groupBy("cluster").agg(F.min("identity").alias("winner"))
+    judged = lookup(members, winners, "cluster").withColumn("stays", F.expr("identity = winner"))
+    counted = judged.groupBy("identity", "stays").count()
+    return materialize(counted.where("count > 1 OR NOT stays").drop("count"))
+
+
+def _one_copy_each(copies: DataFrame) -> DataFrame:
+    """Spark applies the limit of one row before the shuffle too, so copies can't crowd a task."""
+    by_content = Window.partitionBy("identity").orderBy("content")
+    hashed = copies.withColumn("content", F.xxhash64(F.col("row").cast("string")))
+    numbered = hashed.withColumn("copy", F.row_number().over(by_content))
+    return numbered.where("copy = 1").select(*copies.columns)
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     majorities = np.zeros((len(texts), 64), bool)
     for majority, text in zip(majorities, texts.to_pylist()):

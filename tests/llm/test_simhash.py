@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from tallymart.llm.golay import GolayCode
-from tallymart.llm.queries import simhash_groups
+from tallymart.llm.queries import read_table, simhash_groups
 from tallymart.llm.simhash import (
     close_links,
     drop_near_duplicates,
@@ -17,7 +17,7 @@ from tallymart.llm.simhash import (
     near_duplicate_groups,
 )
 from tests.llm.texts import ODD_ROWS, assert_clashes_pass, counted, stored_rows, with_clashes
-from tests.support.spark import frame
+from tests.support.spark import frame, plan_of
 
 
 def fingerprint_of(text: str | None) -> int:
@@ -96,13 +96,29 @@ def test_odd_rows_are_grouped_by_their_own_texts(odd, either_join):
     )
 
 
-def test_one_row_of_each_group_stays(odd):
+def test_one_row_of_each_group_stays(odd, either_join):
     kept = drop_near_duplicates(with_clashes(odd, "identity"))
     ids = sorted(doc_id for (doc_id,) in kept.select("doc_id").collect())
     assert ids == [-5, 0, 3, 4, 6, 7, 7, 8, 9, 10, 2**62]
     assert_clashes_pass(kept)
 
 
+def test_dropping_agrees_with_the_groups_and_shuffles_no_text(spark, sample):
+    kept = drop_near_duplicates(read_table(spark, sample, "documents"))
+    firsts = {component for _, _, component in expected_groups(stored_rows(sample))}
+    assert counted(kept.select("doc_id")) == Counter(zip(firsts))
+    assert "hashpartitioning" not in plan_of(kept)
+
+
+def test_a_row_that_fills_the_table_is_reduced_before_its_shuffle(spark):
+    rows = [(1, "one row many times", f"delivery {number % 3}") for number in range(900)]
+    rows += [(2, "one row many times", "a later copy"), (3, "quite another text", "alone")]
+    documents = frame(spark, "doc_id bigint, text string, source string", rows)
+    kept = drop_near_duplicates(documents.repartition(6))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    assert "row_number(), 1, Partial" in plan_of(kept)
+
+
 def test_no_rows_give_none_and_wider_distances_are_refused(nothing):
     assert near_duplicate_groups(nothing).collect() == []
     with pytest.raises(ValueError, match="distances"):
