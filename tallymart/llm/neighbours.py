@@ -59,7 +59,8 @@ class VectorIndex:
         The score is the exact inner product in double precision, and ties go to the smaller id. A
         query gets ``count`` rows, or all other vectors of its length if there are fewer; without
         queries or vectors there are no rows. ``factor`` 1 finds exactly the nearest. A larger one
-        prunes more boldly, and may miss some.
+        prunes more boldly, and may miss some, in shards whose vectors all have the same norm. Other
+        shards are searched exactly.
 
         Queries travel in blocks, and each block meets each shard's tree once.
         """

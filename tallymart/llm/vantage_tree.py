@@ -15,6 +15,8 @@ from tallymart.llm.arrays import bounds_of, mix, ranges, runs
 LEAF_SIZE = 128
 # Allowances for rounding, in products of unit vectors and in the distances derived from them.
 PRODUCT_SLACK, DISTANCE_SLACK = 1e-12, 1e-5
+# Lengths count as equal within this share, which allows for vectors normalised in half precision.
+LENGTH_SLACK = 1e-3
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,12 @@ class VantageTree:
 
         A node is skipped if the least distance that the triangle inequality allows it, times
         ``factor``, exceeds the distance to beat. With factor 1 no nearer vector can be in it.
+
+        Vectors of unequal lengths are always searched with factor 1. Lifting moves the shorter ones
+        away from every query, so a larger factor would skip them however well they match.
         """
+        if np.linalg.norm(_lifted(self.vectors)[:, :-1], axis=1).min() < 1 - LENGTH_SLACK:
+            factor = 1.0
         # One more than asked for, as one of them may be the query itself.
         query, vector = _Search(self, queries, count + 1, factor).run()
         # Adding in a fixed order gives equal vectors equal scores in every shard.
