@@ -4,6 +4,8 @@ The folder holds ``documents.parquet``, ``labels.parquet`` and ``embeddings.parq
 operator's real output is as large as the corpus, most jobs report its sizes and checksums.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tallymart.llm.passages import remove_passages
 from tallymart.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from tallymart.llm.quality import score_documents, train_classifier
 from tallymart.llm.repeats import remove_repeats
-from tallymart.llm.secrets import GENERIC_RULES, find_secrets
+from tallymart.llm.secrets import FORMAT_RULES, GENERIC_RULES, find_secrets
 from tallymart.llm.sharding import assign_shards
 from tallymart.llm.simhash import near_duplicate_groups
 from tallymart.llm.tokens import vocabulary_file
@@ -97,8 +99,12 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """List each document's secrets, with counts and a checksum of the generic kinds."""
+    """List each document's secrets, with counts and a checksum of the generic kinds.
+
+    The span of a generic kind is its whole match, so that of an assignment starts at the name.
+    """
     kinds = [rule.kind for rule in GENERIC_RULES]
+    rules = [*(replace(rule, spans_match=True) for rule in GENERIC_RULES), *FORMAT_RULES]
 
     def of_kinds(*wanted: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*wanted))
@@ -107,7 +113,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         spans = F.transform(secrets, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(spans, ",")
 
-    return find_secrets(_texts(spark, folder)).select(
+    return find_secrets(_texts(spark, folder), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -22,12 +22,14 @@ class Rule:
 
     Matches are leftmost and don't overlap. The secret is the match's ``group``, which must reach to
     its end; what follows can be asked for by a lookahead. Secrets below ``min_length`` are dropped.
+    With ``spans_match``, a secret's span is that of its whole match, such as a name and its value.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    spans_match: bool = False
 
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal keys.
@@ -141,14 +143,19 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
     steps = F.zip_with(
         F.split(text, rule.pattern), matches, lambda gap, match: F.length(gap) + F.length(match)
     )
+
+    def length_if_kept(match: Column, secret: Column) -> Column:
+        spanned = match if rule.spans_match else secret
+        return F.when(F.length(secret) >= rule.min_length, F.length(spanned))
+
     spans = F.zip_with(
         _running_sums(steps),
-        secrets,
-        lambda end, secret: F.struct(
-            (end - F.length(secret)).alias("start"), F.lit(number).alias("rule"), end.alias("end")
+        F.zip_with(matches, secrets, length_if_kept),
+        lambda end, length: F.struct(
+            (end - length).alias("start"), F.lit(number).alias("rule"), end.alias("end")
         ),
     )
-    return F.filter(spans, lambda span: span["end"] - span["start"] >= rule.min_length)
+    return F.filter(spans, lambda span: span["start"].isNotNull())
 
 
 def _running_sums(numbers: Column) -> Column:

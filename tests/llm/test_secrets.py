@@ -39,9 +39,9 @@ PLAINLY = [Rule("assign", ASSIGN, 2, 12), Rule("access", "AKIA[A-Z0-9]+", 0, 18)
 PLAINLY += [Rule("hex", "[0-9a-f]+", 0, 16), *FORMAT_RULES]
 
 
-def scanned(text: str | None, rules=PLAINLY) -> tuple:
+def scanned(text: str | None, rules=PLAINLY, whole=()) -> tuple:
     spans = [
-        (rule.kind, *match.span(rule.group))
+        (rule.kind, *match.span(0 if rule.kind in whole else rule.group))
         for rule in rules
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -117,7 +117,7 @@ def test_rules_need_not_use_the_index(spark, rules):
 
 def test_the_sample_report_equals_a_full_scan(spark, larger_sample):
     def report(doc_id: int, text: str) -> tuple:
-        generic, every = scanned(text, PLAINLY[:3]), scanned(text)
+        generic, every = (scanned(text, rules, ["assign"]) for rules in (PLAINLY[:3], PLAINLY))
         counts = [sum(span[0] == rule.kind for span in generic) for rule in PLAINLY[:3]]
         generic, every = (",".join("%s:%d:%d" % span for span in own) for own in (generic, every))
         return doc_id, *counts, hashlib.sha256(generic.encode()).hexdigest(), every
@@ -126,6 +126,16 @@ def test_the_sample_report_equals_a_full_scan(spark, larger_sample):
     assert counted(secret_spans(spark, larger_sample)) == expected
 
 
+def test_the_report_spans_a_whole_assignment_whose_value_is_long_enough(spark, tmp_path):
+    rows = [(1, f'\U0001f600 Token = "{HEX}"'), (2, "password = elevenchars")]
+    corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    report = secret_spans(spark, str(tmp_path))
+    assert counted(report, "doc_id", "n_assign", "spans", "base_sha256") == Counter(
+        (doc_id, count, spans, hashlib.sha256(spans.encode()).hexdigest())
+        for doc_id, count, spans in [(1, 1, "assign:2:27,hex:11:27"), (2, 0, "")]
+    )
+
+
 def test_redaction_masks_each_secret_once_and_leaves_the_rest(spark, nothing):
     clean = [row for row in ODD_ROWS if not scanned(row[1])]
     result = redact_secrets(corpus(spark, clean + LEAKS[:2] + LEAKS[4:5]), mask="#")
