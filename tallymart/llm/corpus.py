@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 
 from tallymart.llm.arrays import chunks, flat_bytes
 from tallymart.operators.joins import lookup
-from tallymart.runtime import materialize, shuffle_tasks
+from tallymart.runtime import materialize, releasing_shuffles, shuffle_tasks
 
 # How much text NumPy works on at a time. Its temporary arrays are some tens of times as large.
 CHUNK_BYTES = 2**20
 
-RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def text_bytes(text: Column | str = "text") -> Column:
     """A text in UTF-8; null counts as empty."""
@@ -54,13 +52,8 @@ def unwrap(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
 
 def store_step(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and free the disk that their shuffles took."""
-    settings = rows.sparkSession.conf
-    earlier = settings.get(RELEASE_SHUFFLES)
-    settings.set(RELEASE_SHUFFLES, "true")
-    try:
+    with releasing_shuffles(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(RELEASE_SHUFFLES, earlier)
 
 
 def group_count(rows: DataFrame, amount: int, per_group: int) -> int:

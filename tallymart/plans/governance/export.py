@@ -18,11 +18,11 @@ from tallymart.plans.incremental.curated import refresh_star
 from tallymart.plans.incremental.staged import staging_job
 from tallymart.plans.star.load import control_figures, load_anew
 from tallymart.plans.star.reconciliation import VIEW_NAME
-from tallymart.runtime import for_each, materialize
+from tallymart.runtime import for_each, materialize, releasing_shuffles
 from tallymart.sources import tables as t
 from tallymart.sources.files import Files
 from tallymart.sources.landing import Landing
-from tallymart.sources.warehouse import Warehouse
+from tallymart.sources.warehouse import COMPRESSION, Warehouse
 
 EXPORTED = (*(table.name for table in t.CURATED_TABLES), VIEW_NAME)
 # The column whose sum shows whether a table was exported completely.
@@ -43,7 +43,9 @@ def export_star(warehouse: Warehouse, location: str, role: str) -> dict[str, Dat
     _claim(files, location, role)
     run = f"v{warehouse.version}-{uuid.uuid4().hex[:12]}"
     drafts = {name: f"{location}/_drafts/{name}-{run}" for name in tables}
-    for_each(spark, tables, lambda name: tables[name].write.parquet(drafts[name]))
+    writers = {name: tables[name].write.option("compression", COMPRESSION) for name in tables}
+    with releasing_shuffles(spark):
+        for_each(spark, tables, lambda name: writers[name].parquet(drafts[name]))
     for name, draft in drafts.items():
         if files.exists(f"{location}/{name}"):
             files.move(f"{location}/{name}", f"{location}/_replaced/by-{run}/{name}")

@@ -53,7 +53,8 @@ def fact_rows(
     """The fact rows for staged rows, with the keys of the stored dimension ``members``.
 
     Keys are looked up on the narrow inputs, so the wide rows are never shuffled. The primary key
-    is a digest of order_item_id: it needs no coordination, and a rebuilt line keeps its key.
+    is order_item_id in bytes: it needs no coordination, a rebuilt line keeps its key, and unlike
+    a digest it compresses.
     """
 
     def with_key(rows: DataFrame, dimension: Dimension) -> DataFrame:
@@ -68,7 +69,7 @@ def fact_rows(
     )
     facts = with_key(lines, PRODUCT).join(by_order.hint("merge"), "order_id")
     measures = {
-        "fact_order_key": F.unhex(F.md5("order_item_id")),
+        "fact_order_key": F.col("order_item_id").cast("binary"),
         "order_date_key": date_key("order_date"),
         "shipment_date_key": date_key("shipment_date"),
         "delivery_date_key": date_key("delivery_date"),

@@ -1,10 +1,11 @@
 """The Spark session, the cluster's shared scratch folder, size checks and concurrent steps."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache, partial
 from typing import Any, TypeVar
@@ -26,7 +27,11 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scratch_to_release: ContextVar[list[str]] = ContextVar("scratch_to_release")
+_earlier_settings: dict[tuple[SparkSession, str], list[str | None]] = {}
+_settings_lock = threading.Lock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,6 +40,31 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Hold settings during a block. Of blocks in several threads, the last to end restores them."""
+    with _settings_lock:
+        for name, value in values.items():
+            _earlier_settings.setdefault((spark, name), []).append(spark.conf.get(name, None))
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for name in values:
+                if (earlier := _earlier_settings[spark, name].pop()) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, earlier)
+                if not _earlier_settings[spark, name]:
+                    del _earlier_settings[spark, name]
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free the shuffle files of each query in a block when it ends, not at a garbage collection."""
+    return session_settings(spark, {RELEASE_SHUFFLES: "true"})
+
+
 def new_shared_folder(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallymart.operators.clustering import SMALL_PAGES, clustered, key_ranges, within
 from tallymart.operators.joins import restrict
 from tallymart.operators.patches import PATCH_COLUMNS, inserting, live_rows, replacing, upserting
-from tallymart.runtime import input_bytes, new_shared_folder
+from tallymart.runtime import input_bytes, new_shared_folder, releasing_shuffles
 from tallymart.sources.files import Files
 from tallymart.sources.tables import REPORTS, STATE, Table
 
@@ -269,7 +269,8 @@ class Warehouse:
     def _save(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.layer}/{table.name}/v{self.next_version}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.options(**SMALL_PAGES) if table.cluster else rows.write
-        writer.parquet(self._path(folder), compression=COMPRESSION)
+        with releasing_shuffles(rows.sparkSession):
+            writer.parquet(self._path(folder), compression=COMPRESSION)
         _log.info("wrote %s", self._path(folder))
         return folder
 

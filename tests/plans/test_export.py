@@ -54,3 +54,10 @@ def test_an_export_replaces_nothing_but_its_own_roles_earlier_one(folder, wareho
     (tmp_path / "dim_date").mkdir()
     with pytest.raises(FileExistsError, match="no export has written"):
         export_star(warehouse, str(tmp_path), "analyst")
+
+
+def test_exported_facts_are_compressed_and_have_short_unique_keys(folder):
+    files = [pq.read_metadata(path) for path in (folder / "out/fact_order").glob("*.parquet")]
+    assert {each.row_group(0).column(0).compression for each in files if each.num_rows} == {"ZSTD"}
+    keys = pq.read_table(folder / "out/fact_order")["fact_order_key"].to_pylist()
+    assert len(set(keys)) == len(keys) and max(map(len, keys)) == len("same-1")

@@ -9,6 +9,7 @@ from tallymart.runtime import (
     materialize,
     materialize_parts,
     new_shared_folder,
+    session_settings,
     side_by_side,
 )
 from tests.support.compare import listed
@@ -70,3 +71,12 @@ def test_a_failing_step_is_raised_once_the_others_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, lambda: ended.append(spark.range(3).count()))
     assert ended == [3]
+
+
+def test_a_setting_holds_until_the_last_of_overlapping_blocks_ends(spark):
+    first, second = (session_settings(spark, {"tallymart.example": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("tallymart.example") == "on"
+    assert spark.conf.get("tallymart.example", None) is None
