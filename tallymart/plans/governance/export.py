@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.frames import stack
 from tallymart.plans.governance.access import read_as
-from tallymart.plans.incremental.curated import refresh_star
-from tallymart.plans.incremental.staged import staging_job
+from tallymart.plans.incremental.curated import refresh_from_logs
 from tallymart.plans.star.load import control_figures, load_anew
 from tallymart.plans.star.reconciliation import VIEW_NAME
 from tallymart.runtime import for_each, materialize, releasing_shuffles
@@ -67,8 +66,7 @@ def export_curated(
     loaded = load_anew(Landing(spark, source), target)
     location = location or f"{loaded.root}/export"
     first = materialize(_figures(export_star(loaded, location, role)))
-    with staging_job(spark, source, loaded.root).run_pending() as refreshed:
-        refresh_star(refreshed)
+    refreshed = refresh_from_logs(loaded, source)
     second = materialize(_figures(export_star(refreshed, location, role)))
     return stack("export_run", {1: first, 2: second})
 

@@ -1,6 +1,7 @@
 """Bringing the stored star schema up to date without rebuilding it."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,7 @@ from tallymart.runtime import for_each, side_by_side
 from tallymart.sources import tables as t
 from tallymart.sources.landing import Landing
 from tallymart.sources.warehouse import Warehouse
+from tallymart.streaming.runner import MAX_PATCHES
 
 
 def refresh_star(warehouse: Warehouse, merge: Merge | None = None) -> None:
@@ -75,6 +77,17 @@ def merge_and_refresh(warehouse: Warehouse, changes: Changes) -> None:
     refresh_star(warehouse, merge_and_track(warehouse, changes))
 
 
+def refresh_from_logs(loaded: Warehouse, source: str) -> Warehouse:
+    """Merge all pending changes, and refresh the star from the staged rows that the merge read.
+
+    Orders that an earlier run merged but didn't get to refresh are caught up on as well.
+    """
+    job = replace(staging_job(loaded.spark, source, loaded.root), steps=[merge_and_refresh])
+    with job.run_pending() as warehouse:
+        refresh_star(warehouse)
+    return warehouse
+
+
 def incremental_star_refresh(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
@@ -82,11 +95,11 @@ def incremental_star_refresh(
 
     ``is_rebuilt`` marks the rows of changed orders. An empty warehouse is first loaded in full.
     """
-    job = staging_job(spark, source, ensure_loaded(spark, source, target).root)
-    with job.run_pending() as warehouse:
-        merged = warehouse.snapshot()
-        refresh_star(warehouse)
-    return without_keys(warehouse.read_marked(t.FACT_ORDER, "is_rebuilt", since=merged))
+    with ensure_loaded(spark, source, target) as loaded:
+        # Left to the job, this would renumber the patches by which rebuilt rows are told.
+        loaded.compact(t.FACT_ORDER, MAX_PATCHES)
+    refreshed = refresh_from_logs(loaded, source)
+    return without_keys(refreshed.read_marked(t.FACT_ORDER, "is_rebuilt", since=loaded))
 
 
 def refreshed_reconciliation(

@@ -38,6 +38,7 @@ from tests.support.rows import (
     update,
     write_landing,
 )
+from tests.support.work import recorded_work
 
 
 def amounts(orders) -> list[tuple]:
@@ -262,3 +263,18 @@ def test_a_refresh_rebuilds_changed_orders_only_and_keeps_all_keys(spark, inbox,
     again = incremental_star_refresh(spark, source, target)
     assert_same_rows(again.drop("is_rebuilt"), facts.drop("is_rebuilt"))
     assert Warehouse(spark, target).version == after.version
+
+
+def test_a_refresh_reuses_the_staged_rows_that_its_merge_has_read(spark, inbox, target):
+    source = write_landing(
+        inbox,
+        raw_products=[product("P1")],
+        raw_orders=[order("O1")],
+        raw_shipments=[shipment("S1", "O1")],
+        order_changes=[insert(1, order("O1", "5.00"))],
+    )
+    ensure_loaded(spark, source, target)
+    with recorded_work(spark) as work:
+        facts = incremental_star_refresh(spark, source, target)
+    assert work.scans["stg_orders"] == 1
+    assert bag(facts, "order_total", "is_rebuilt").keys() == {(5, True)}
