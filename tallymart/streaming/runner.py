@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymart.operators.frames import stack
 from tallymart.plans.staging.entities import Entity
-from tallymart.runtime import for_each, materialize_parts, releasing_scratch
+from tallymart.runtime import for_each, materialize_parts, releasing_scratch, releasing_shuffles
 from tallymart.sources.landing import Landing
 from tallymart.sources.warehouse import ConcurrentWriteError, Warehouse
 
@@ -71,7 +71,7 @@ class ChangeJob:
         position = warehouse.stream_position(self.name)
 
         def process(batch: DataFrame, _: int) -> None:
-            with releasing_scratch(batch.sparkSession):
+            with releasing_scratch(batch.sparkSession), releasing_shuffles(batch.sparkSession):
                 self._process(batch, columns, position)
 
         return (
