@@ -4,35 +4,39 @@ A refresh touches only the orders that changed, so without this step the key wou
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymart.operators.joins import sift, unmatched
 from tallymart.plans.staging.entities import CUSTOMERS
 from tallymart.plans.star.dimensions import CUSTOMER
 from tallymart.plans.star.facts import without_keys
 from tallymart.plans.star.load import load_anew
-from tallymart.runtime import materialize
+from tallymart.runtime import materialize, releasing_scratch, releasing_shuffles
 from tallymart.sources import tables as t
 from tallymart.sources.landing import Landing
 from tallymart.sources.warehouse import Warehouse
 
+IS_UNLINKED = "customer_key IS NULL AND customer_id IS NOT NULL"
+
 
 def add_late_customers(warehouse: Warehouse, extract: DataFrame) -> None:
     """Add the customers of a raw extract whom the dimension lacks; the others stay as they are."""
-    members = CUSTOMER.derive(CUSTOMERS.accept(extract))
-    CUSTOMER.upsert(warehouse, unmatched(members, warehouse.read(t.DIM_CUSTOMER), CUSTOMER.id))
+    late = unmatched(CUSTOMERS.accept(extract), warehouse.read(t.DIM_CUSTOMER), CUSTOMER.id)
+    CUSTOMER.upsert(warehouse, CUSTOMER.derive(late))
 
 
 def repair_customer_keys(warehouse: Warehouse) -> None:
     """Give its key to each fact row whose customer has since become known, and change nothing else.
 
-    Fact rows remember the id they were looked up by, so no staged table is needed. All lines of an
-    order share their customer, and are therefore replaced together.
+    Fact rows remember the id they were looked up by, so no staged table is needed. All unlinked
+    rows are replaced together, so that reading the table afterwards takes no shuffle.
     """
-    unlinked = warehouse.read(t.FACT_ORDER).where("customer_key IS NULL").drop("customer_key")
+    unlinked = warehouse.read(t.FACT_ORDER).where(IS_UNLINKED).drop("customer_key")
     keys = CUSTOMER.keys(warehouse.read(t.DIM_CUSTOMER))
-    linked = materialize(sift(unlinked, keys, [CUSTOMER.id], "inner"))
-    if not linked.isEmpty():
-        warehouse.replace_keys(t.FACT_ORDER, linked.select("order_id").distinct(), linked)
+    with releasing_scratch(warehouse.spark), releasing_shuffles(warehouse.spark):
+        looked_up = materialize(sift(unlinked, keys, [CUSTOMER.id], "left"))
+        if not looked_up.where("customer_key IS NOT NULL").isEmpty():
+            warehouse.replace_where(t.FACT_ORDER, IS_UNLINKED, looked_up)
 
 
 def late_customer_repair(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -46,4 +50,6 @@ def late_customer_repair(spark: SparkSession, source: str, target: str | None =
         loaded = warehouse.snapshot()
         add_late_customers(warehouse, landing.read(t.RAW_CUSTOMERS))
         repair_customer_keys(warehouse)
-    return without_keys(warehouse.read_marked(t.FACT_ORDER, "is_repaired", since=loaded))
+    facts = warehouse.read_marked(t.FACT_ORDER, "is_repaired", since=loaded)
+    is_repaired = F.col("is_repaired") & F.isnotnull("customer_key")
+    return without_keys(facts.withColumn("is_repaired", is_repaired))

@@ -48,12 +48,15 @@ class _Stored:
     patches: tuple[str, ...] = ()
     loaded_in: int = 0
     changed_in: int = 0
+    # The numbers of the patches that replace all rows with some condition, and that condition.
+    conditions: tuple[tuple[int, str], ...] = ()
 
     @classmethod
     def from_json(cls, entry: dict) -> "_Stored":
         table = Table(**{**entry["table"], "key": tuple(entry["table"]["key"])})
         folders = {part: tuple(entry[part]) for part in ("base", "patches")}
-        return cls(**{**entry, **folders, "table": table})
+        conditions = tuple(map(tuple, entry.get("conditions", ())))
+        return cls(**{**entry, **folders, "table": table, "conditions": conditions})
 
 
 class Warehouse:
@@ -159,7 +162,8 @@ class Warehouse:
         # The table remembers versions of the other warehouse, which later writes here must exceed.
         self.version = max(self.version, other.version)
         folder = self._save_whole(table, other.read(table))
-        self._stored[table.name] = replace(other._find(table), base=(folder,), patches=())
+        stored = other._find(table)
+        self._stored[table.name] = replace(stored, base=(folder,), patches=(), conditions=())
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return the added rows as stored."""
@@ -176,6 +180,17 @@ class Warehouse:
         """Delete all rows of the distinct ``keys``, insert ``rows``, and return those as stored."""
         return self._add_patch(table, replacing(keys, table.conform(rows)))
 
+    def replace_where(self, table: Table, condition: str, rows: DataFrame) -> DataFrame:
+        """Delete the rows that meet an SQL condition, insert ``rows``, and return those as stored.
+
+        Readers leave out the deleted rows with a filter, where deleted keys take a join.
+        """
+        added = self.append(table, rows)
+        stored = self._find(table)
+        conditions = (*stored.conditions, (len(stored.patches), condition))
+        self._stored[table.name] = replace(stored, conditions=conditions)
+        return added
+
     def drop(self, *tables: Table) -> None:
         """Take tables off the list. Their files stay."""
         for table in tables:
@@ -245,9 +260,15 @@ class Warehouse:
             if are_few and table.cluster in among.columns:
                 is_near = within(table.cluster, key_ranges(among, table.cluster))
             rows = restrict(rows.where(is_near), among)
-        if not (only_live and table.key and stored.patches):
+        if not only_live:
+            return rows
+        keyed = dict(enumerate(stored.patches, 1))
+        for number, condition in stored.conditions:
+            rows = rows.where(f"coalesce(_patch, 0) >= {number} OR ({condition}) IS NOT TRUE")
+            del keyed[number]
+        if not (table.key and keyed):
             return rows
-        patches = self._scan(table, stored.patches)
+        patches = self._scan(table, tuple(keyed.values()))
         if table.cluster in table.key:
             patches = patches.where(is_near)
         return live_rows(rows, patches, table.key)

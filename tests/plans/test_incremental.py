@@ -38,6 +38,7 @@ from tests.support.rows import (
     update,
     write_landing,
 )
+from tests.support.spark import plan_of
 from tests.support.work import recorded_work
 
 
@@ -278,3 +279,22 @@ def test_a_refresh_reuses_the_staged_rows_that_its_merge_has_read(spark, inbox,
         facts = incremental_star_refresh(spark, source, target)
     assert work.scans["stg_orders"] == 1
     assert bag(facts, "order_total", "is_rebuilt").keys() == {(5, True)}
+
+
+def test_repaired_facts_are_read_without_a_join(spark, inbox):
+    source = write_landing(
+        inbox,
+        raw_customers=[customer("late")],
+        raw_customers_next=[customer("known")],
+        raw_products=[product("P1")],
+        raw_orders=[order(str(name), customer_id=name) for name in ("late", "known", "lost", None)],
+    )
+    facts = late_customer_repair(spark, source)
+    assert "Join" not in plan_of(facts)
+    assert set(bag(facts, "order_item_id").values()) == {1}
+    assert bag(facts, "order_id", "customer_id", "is_repaired").keys() == {
+        ("late", "late", True),
+        ("known", "known", False),
+        ("lost", None, False),
+        ("None", None, False),
+    }

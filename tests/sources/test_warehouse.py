@@ -121,3 +121,15 @@ def test_a_heavily_patched_table_is_read_in_one_scan(spark, target):
     with setting(spark, NO_BROADCASTS), recorded_work(spark) as work:
         assert len(listed(warehouse.read(ITEMS))) == 10_000
     assert work.rows_read == 10_000 + 2 * 1_000
+
+
+def test_replacing_by_a_condition_hides_only_earlier_rows(spark, target, items):
+    with Warehouse(spark, target) as warehouse:
+        warehouse.write(ITEMS, items(("a", 0), ("b", 1), ("c", None), ("d", 2)))
+        warehouse.upsert(ITEMS, items(("b", 0)))
+        warehouse.replace_where(ITEMS, "value = 0", items(("e", 0), ("f", 0)))
+        warehouse.upsert(ITEMS, items(("d", 0), ("f", 3)))
+    reopened = Warehouse(spark, target)
+    patched = listed(reopened.read(ITEMS))
+    reopened.compact(ITEMS)
+    assert patched == listed(reopened.read(ITEMS)) == [("c", None), ("d", 0), ("e", 0), ("f", 3)]
