@@ -161,8 +161,10 @@ class Warehouse:
         """Store another warehouse's table as one folder of plain Parquet."""
         # The table remembers versions of the other warehouse, which later writes here must exceed.
         self.version = max(self.version, other.version)
-        folder = self._save_whole(table, other.read(table))
         stored = other._find(table)
+        # Without patches the files are in key order already.
+        save = self._save_whole if stored.patches else self._save
+        folder = save(table, other.read(table))
         self._stored[table.name] = replace(stored, base=(folder,), patches=(), conditions=())
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:

@@ -133,3 +133,12 @@ def test_replacing_by_a_condition_hides_only_earlier_rows(spark, target, items):
     patched = listed(reopened.read(ITEMS))
     reopened.compact(ITEMS)
     assert patched == listed(reopened.read(ITEMS)) == [("c", None), ("d", 0), ("e", 0), ("f", 3)]
+
+
+def test_a_table_without_patches_is_copied_without_a_shuffle(spark, target, items):
+    origin, copy = Warehouse(spark, f"{target}/origin"), Warehouse(spark, f"{target}/copy")
+    rows = origin.write(ITEMS, items(("b", 1), ("a", 2), (None, 3)))
+    with setting(spark, NO_BROADCASTS), recorded_work(spark) as work:
+        copy.copy_from(origin, ITEMS)
+    assert not any("Exchange" in plan for plan in work.plans)
+    assert_same_rows(copy.read(ITEMS), rows)
