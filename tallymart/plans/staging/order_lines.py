@@ -6,11 +6,12 @@ gets the same lines, so rebuilding a few orders agrees with rebuilding them all.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.numbers import share_of
 from tallymart.functions.text import stable_hash
+from tallymart.operators.joins import lookup
 from tallymart.operators.numbering import number_in_order
 from tallymart.operators.ranking import greatest_per_key
 
@@ -59,13 +60,23 @@ def picked_numbers(orders: DataFrame, catalogue: Catalogue) -> DataFrame:
     return lines.select(number.alias("product_number")).distinct()
 
 
-def split_into_lines(orders: DataFrame, catalogue: Catalogue) -> DataFrame:
+def split_into_lines(
+    orders: DataFrame, catalogue: Catalogue, ids_from: DataFrame | None = None
+) -> DataFrame:
     """The lines of ``unique_orders``, each with the columns of its order and of its product.
 
     The order's amount is shared out by price. A single line has no quantity and no line_total.
     The first line_count products in ``basket`` are those of the order's lines.
+
+    Args:
+        ids_from: rows with the same order ids that are cheaper to scan. Products are then fetched
+            for the ids alone, so that wide orders needn't be shuffled to each of them.
     """
-    lines = number_lines(_with_basket(with_line_count(orders), catalogue))
+    if ids_from is None:
+        orders = _with_basket(with_line_count(orders), catalogue)
+    else:
+        orders = orders.join(_baskets(ids_from, catalogue).hint("merge"), "order_id")
+    lines = number_lines(orders)
     priced = lines.selectExpr("*", "basket[line_number - 1] AS _product").select("*", "_product.*")
     order_prices = " + ".join(
         f"if(line_count > {index}, coalesce(basket[{index}].unit_price, 0.00), 0.00)"
@@ -95,6 +106,20 @@ def _with_basket(orders: DataFrame, catalogue: Catalogue) -> DataFrame:
     return orders.withColumn("basket", basket).drop("product_number", *picks.values())
 
 
+def _baskets(orders: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """The line_count and ``basket`` of each non-null order_id, partitioned and sorted by it."""
+    lines = number_lines(with_line_count(orders.select("order_id").dropna().distinct()))
+    number = _picked_number(F.col("order_item_id"), catalogue).alias("product_number")
+    picks = lines.select("order_id", "line_number", number)
+    picked = lookup(picks, catalogue.products, "product_number", "inner", is_even=True)
+    product = F.struct(*catalogue.products.drop("product_number").columns)
+    in_order = Window.partitionBy("order_id").orderBy("line_number")
+    following = (F.lead(product, ahead).over(in_order) for ahead in range(1, MAX_LINES_PER_ORDER))
+    baskets = picked.withColumn("basket", F.array(product, *following)).where("line_number = 1")
+    is_filled = (F.col("basket")[at].isNotNull().cast("int") for at in range(MAX_LINES_PER_ORDER))
+    return baskets.select("order_id", sum(is_filled).alias("line_count"), "basket")
+
+
 def _picked_number(line_id: Column, catalogue: Catalogue) -> Column:
     return stable_hash(line_id) % max(catalogue.size, 1)
 

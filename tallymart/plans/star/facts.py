@@ -9,7 +9,7 @@ from tallymart.functions.dates import date_key
 from tallymart.operators.joins import lookup
 from tallymart.operators.ranking import first_per_key, greatest_per_key
 from tallymart.plans.staging.load import Staging
-from tallymart.plans.staging.order_lines import unique_orders
+from tallymart.plans.staging.order_lines import Catalogue, split_into_lines, unique_orders
 from tallymart.plans.star.dimensions import CUSTOMER, DIMENSIONS, PRODUCT, WAREHOUSE, Dimension
 from tallymart.sources import tables as t
 from tallymart.sources.warehouse import Warehouse
@@ -45,13 +45,15 @@ def join_by_order(orders: DataFrame, *details: DataFrame) -> DataFrame:
 
 def fact_rows(
     members: Mapping[Dimension, DataFrame],
-    lines: DataFrame,
+    lines: DataFrame | Catalogue,
     orders: DataFrame,
     shipments: DataFrame,
     events: DataFrame,
 ) -> DataFrame:
     """The fact rows for staged rows, with the keys of the stored dimension ``members``.
 
+    ``lines`` are the order lines or, if there are none yet, the catalogue to pick them from.
+
     Keys are looked up on the narrow inputs, so the wide rows are never shuffled. The primary key
     is order_item_id in bytes: it needs no coordination, a rebuilt line keeps its key, and unlike
     a digest it compresses.
@@ -67,7 +69,11 @@ def fact_rows(
         best_shipments(with_key(shipments, WAREHOUSE)),
         last_events(events),
     )
-    facts = with_key(lines, PRODUCT).join(by_order.hint("merge"), "order_id")
+    if isinstance(lines, Catalogue):
+        keyed = lines._replace(products=with_key(lines.products, PRODUCT))
+        facts = split_into_lines(by_order, keyed, ids_from=orders)
+    else:
+        facts = with_key(lines, PRODUCT).join(by_order.hint("merge"), "order_id")
     measures = {
         "fact_order_key": F.col("order_item_id").cast("binary"),
         "order_date_key": date_key("order_date"),
@@ -87,7 +93,9 @@ def fact_rows(
 def store_facts(warehouse: Warehouse, staging: Staging) -> None:
     """Replace the whole fact table. The dimensions must have been stored."""
     members = {dimension: warehouse.read(dimension.table) for dimension in DIMENSIONS}
-    warehouse.write(t.FACT_ORDER, fact_rows(members, *map(staging.read, FACT_INPUTS)))
+    items, *others = FACT_INPUTS
+    lines = staging.read(items) if items in warehouse else staging.catalogue
+    warehouse.write(t.FACT_ORDER, fact_rows(members, lines, *map(staging.read, others)))
 
 
 def facts_with_ids(warehouse: Warehouse) -> DataFrame:
