@@ -16,7 +16,7 @@ from tallymart.plans.staging.order_lines import (
     unique_products,
     with_line_count,
 )
-from tallymart.runtime import for_each, side_by_side
+from tallymart.runtime import fits_broadcast, for_each, materialize, releasing_scratch, side_by_side
 from tallymart.sources import tables as t
 from tallymart.sources.landing import Landing
 from tallymart.sources.warehouse import Warehouse
@@ -86,7 +86,15 @@ class Staging:
         self._store(dependants)
 
     def _store(self, tables: set[t.Table]) -> None:
-        for_each(self.spark, tables, lambda each: self._warehouse.write(each, self._compute(each)))
+        for_each(self.spark, tables, self._store_one)
+
+    def _store_one(self, table: t.Table) -> None:
+        rows = self._compute(table)
+        with releasing_scratch(self.spark):
+            # Sorting a large table samples it first, which would parse all the JSON a second time.
+            if table == t.STG_EVENTS and not fits_broadcast(rows):
+                rows = materialize(rows)
+            self._warehouse.write(table, rows)
 
     def _is_stored(self, table: t.Table) -> bool:
         return self._warehouse is not None and table in self._warehouse

@@ -116,9 +116,19 @@ def _load_layers(warehouse: Warehouse, landing: Landing, calendar: Calendar) ->
         if table not in warehouse:
             warehouse.attach(table, landing.path(table))
     staging = Staging(warehouse.spark, landing, warehouse)
-    staging.store_missing(t.STAGED_TABLES)
-    store_dimensions(warehouse, landing, calendar)
+    has_lines = t.STG_ORDER_ITEMS in warehouse
+    if not has_lines:
+        warehouse.drop(t.CATALOGUE)
+    staging.store_missing(set(t.STAGED_TABLES) - {t.STG_ORDER_ITEMS})
+    side_by_side(
+        warehouse.spark,
+        lambda: staging.store_missing([] if has_lines else [t.CATALOGUE]),
+        lambda: store_dimensions(warehouse, landing, calendar),
+    )
     store_facts(warehouse, staging)
+    if not has_lines:
+        # Stored first, the lines would take two more shuffles to meet their products and orders.
+        warehouse.write(t.STG_ORDER_ITEMS, warehouse.read(t.FACT_ORDER))
 
 
 def _load_star(warehouse: Warehouse, source: str) -> None:
