@@ -24,7 +24,7 @@ from tallymart.operators.pairs import join_repeats
 from tallymart.operators.profiling import value_counts
 from tallymart.plans.quality.suspects import suspects_by_check
 from tallymart.plans.staging.entities import ORDER_STATUSES, with_order_date, with_shipment_dates
-from tallymart.runtime import fits_broadcast, for_each
+from tallymart.runtime import fits_broadcast, for_each, materialize_counts
 from tallymart.sources import tables as t
 from tallymart.sources.landing import Landing
 from tallymart.sources.warehouse import Warehouse
@@ -201,7 +201,7 @@ def anomaly_report(spark: SparkSession, source: str, target: str | None = None)
 
 def duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
     """List the ids, emails and product names that occur more than once; null is one id."""
-    return find_duplicate_keys(Landing(spark, source))
+    return materialize_counts(find_duplicate_keys(Landing(spark, source)))
 
 
 def invalid_emails(spark: SparkSession, source: str) -> DataFrame:

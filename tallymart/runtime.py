@@ -19,6 +19,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+# Compressed, a key takes a few bytes in a file or a shuffle; a task that counts it needs a hundred.
+KEY_FILE_BYTES, KEY_SHUFFLE_BYTES = 2**24, 2**22
 
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -87,6 +89,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_counts(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for counts by nearly unique keys: more input gets more small tasks."""
+    spark = rows.sparkSession
+    tasks = max(shuffle_tasks(spark), input_bytes(rows) // KEY_FILE_BYTES)
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": str(KEY_FILE_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(KEY_SHUFFLE_BYTES),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks),
+    }
+    with session_settings(spark, small_tasks):
+        return materialize(rows)
+
+
 def materialize_parts(rows: DataFrame, by: str) -> dict[str, DataFrame]:
     """Like ``materialize``, but apart for each of the few plain words in the column ``by``."""
     spark = rows.sparkSession

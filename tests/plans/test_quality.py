@@ -1,4 +1,5 @@
 import json
+import re
 from bisect import bisect_left, bisect_right
 
 import pytest
@@ -22,6 +23,7 @@ from tallymart.sources import tables as t
 from tallymart.sources.warehouse import Warehouse
 from tests.support.compare import assert_stored_as_defined, bag, defined, listed, run_sql, stored
 from tests.support.rows import customer, order, stock, write_landing
+from tests.support.work import recorded_work
 
 MEASURED_VALUES = """
 SELECT * FROM numeric_values
@@ -119,3 +121,15 @@ def test_half_open_buckets_leave_only_high_values_in_the_last(spark, inbox):
         ("stock_quantity", None, 1),
         *(("total_amount", bucket, 1) for bucket in amounts),
     }
+
+
+def test_more_input_is_searched_for_duplicates_in_more_tasks(spark, inbox, monkeypatch):
+    def tasks_for(size: int) -> int:
+        orders = [order(f"O{number}") for number in (0, *range(size))]
+        source = write_landing(inbox / str(size), raw_orders=orders)
+        with recorded_work(spark) as work:
+            assert listed(duplicate_keys(spark, source)) == [("raw_orders", "order_id", "O0", 2)]
+        return max(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\)", "".join(work.plans))))
+
+    monkeypatch.setattr("tallymart.runtime.KEY_FILE_BYTES", 2**12)
+    assert tasks_for(20_000) > 2 * tasks_for(10)
