@@ -110,10 +110,17 @@ def _baskets(orders: DataFrame, catalogue: Catalogue) -> DataFrame:
     """The line_count and ``basket`` of each non-null order_id, partitioned and sorted by it."""
     lines = number_lines(with_line_count(orders.select("order_id").dropna().distinct()))
     number = _picked_number(F.col("order_item_id"), catalogue).alias("product_number")
-    picks = lines.select("order_id", "line_number", number)
+    picks = lines.select("order_item_id", number)
     picked = lookup(picks, catalogue.products, "product_number", "inner", is_even=True)
-    product = F.struct(*catalogue.products.drop("product_number").columns)
-    in_order = Window.partitionBy("order_id").orderBy("line_number")
+    line = "substring_index(order_item_id, '-', -1)"
+    order_id = F.expr(f"left(order_item_id, length(order_item_id) - length({line}) - 1)")
+    # Left to the window, this shuffle would carry each product both as columns and as a struct.
+    picked = picked.repartition(order_id).select(
+        order_id.alias("order_id"),
+        F.expr(f"int({line}) AS line_number"),
+        F.struct(*catalogue.products.drop("product_number").columns).alias("product"),
+    )
+    product, in_order = F.col("product"), Window.partitionBy("order_id").orderBy("line_number")
     following = (F.lead(product, ahead).over(in_order) for ahead in range(1, MAX_LINES_PER_ORDER))
     baskets = picked.withColumn("basket", F.array(product, *following)).where("line_number = 1")
     is_filled = (F.col("basket")[at].isNotNull().cast("int") for at in range(MAX_LINES_PER_ORDER))

@@ -11,6 +11,7 @@ from tallymart.operators.ranking import first_per_key, greatest_per_key
 from tallymart.plans.staging.load import Staging
 from tallymart.plans.staging.order_lines import Catalogue, split_into_lines, unique_orders
 from tallymart.plans.star.dimensions import CUSTOMER, DIMENSIONS, PRODUCT, WAREHOUSE, Dimension
+from tallymart.runtime import fits_broadcast
 from tallymart.sources import tables as t
 from tallymart.sources.warehouse import Warehouse
 
@@ -65,7 +66,7 @@ def fact_rows(
         return lookup(rows, keys, dimension.id, is_even=dimension is PRODUCT)
 
     by_order = join_by_order(
-        unique_orders(with_key(orders, CUSTOMER)),
+        _keyed_orders(orders, CUSTOMER.keys(members[CUSTOMER])),
         best_shipments(with_key(shipments, WAREHOUSE)),
         last_events(events),
     )
@@ -118,3 +119,13 @@ def best_shipment(spark: SparkSession, source: str) -> DataFrame:
 def last_event(spark: SparkSession, source: str) -> DataFrame:
     """Find the most recent event of each order."""
     return last_events(Staging(spark, source).read(t.STG_EVENTS))
+
+
+def _keyed_orders(orders: DataFrame, customer_keys: DataFrame) -> DataFrame:
+    """``unique_orders`` with their customer's key. Of large tables, only the ids go to fetch it."""
+    if fits_broadcast(orders) or fits_broadcast(customer_keys):
+        return unique_orders(lookup(orders, customer_keys, CUSTOMER.id))
+    unique, key = unique_orders(orders), CUSTOMER.fact_key
+    ids = unique.select("order_id", CUSTOMER.id)
+    found = lookup(ids, customer_keys, CUSTOMER.id, "inner", keys_from=orders)
+    return join_by_order(unique, found.groupBy("order_id").agg(F.max(key).alias(key)))
